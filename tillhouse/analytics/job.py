@@ -1,0 +1,92 @@
+"""The analysis run: validate the mart, then publish its standing outputs together."""
+
+import logging
+from collections.abc import Callable
+from datetime import date
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillhouse.analytics.features import with_features
+from tillhouse.analytics.rfm import score_customers
+from tillhouse.analytics.sales import SUMMARY_TABLE, as_summary, monthly_sales, weekly_sales
+from tillhouse.functions.conditions import any_of
+from tillhouse.functions.money import sum_amount
+from tillhouse.operators.frames import literal_rows, union_tagged
+from tillhouse.quality.counting import DataQualityError, count_where, require_none
+from tillhouse.quality.rules import analysis_checks
+from tillhouse.session import concurrently
+from tillhouse.sources.formats import CSV, PARQUET, FileFormat
+from tillhouse.sources.inputs import read_mart
+from tillhouse.sources.tables import Draft, Warehouse
+
+log = logging.getLogger(__name__)
+
+INVALID_ROWS = "invalid_rows"
+
+# Per output: its columns of sales and of order counts, which must add up to the mart's.
+CONTROL_COLUMNS = {
+    "mart_features": ("item_unit_total", None),
+    "customer_rfm": ("monetary", "frequency"),
+    "sales_monthly": ("total_sales", "total_orders"),
+    "sales_weekly": ("total_sales", "total_orders"),
+    "monthly_sales_summary": ("total_sales", "total_orders"),
+}
+
+
+def publish_analysis(mart: DataFrame, warehouse: Warehouse) -> dict[str, DataFrame]:
+    """Replace the five outputs and return them. None is published before all are written."""
+
+    def stage(name: str, analyse: Callable[[DataFrame], DataFrame], file_format: FileFormat) -> Draft:
+        return warehouse.table(f"analysis.{name}", file_format=file_format).stage(analyse(mart))
+
+    outputs = {
+        "mart_features": (with_features, PARQUET),
+        "customer_rfm": (score_customers, CSV),
+        "sales_monthly": (monthly_sales, CSV),
+        "sales_weekly": (weekly_sales, CSV),
+    }
+    drafts = concurrently(warehouse.spark, {name: partial(stage, name, *how) for name, how in outputs.items()})
+    summary = as_summary(drafts["sales_monthly"].read())
+    drafts["monthly_sales_summary"] = warehouse.table(SUMMARY_TABLE).stage(summary)
+    return {name: draft.publish() for name, draft in drafts.items()}
+
+
+def _control_totals(rows: DataFrame, sales: str, orders: str | None) -> DataFrame:
+    total_orders = F.coalesce(F.sum(orders), F.lit(0)) if orders else F.lit(None).cast("long")
+    return rows.agg(
+        F.count("*").alias("n_rows"),
+        F.coalesce(sum_amount(sales), F.lit(0.0)).alias("total_sales"),
+        total_orders.alias("total_orders"),
+    )
+
+
+def analysis_job(
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    *,
+    since: date | None = None,
+    strict: bool = False,
+) -> DataFrame:
+    """Validate the mart, then publish features, RFM scores, monthly and weekly sales and the summary.
+
+    Returns the number of invalid rows and each output's control totals. If any row is invalid, nothing
+    is published and every broken rule is logged, or raised with ``strict``.
+    """
+    mart = read_mart(spark, source_dir, since)
+    checks = analysis_checks(mart.columns)
+    counts = dict(count_where(mart, checks | {INVALID_ROWS: any_of(checks.values())}).collect())
+    invalid = [(counts.pop(INVALID_ROWS), None, None)]
+    totals = {INVALID_ROWS: literal_rows(spark, invalid, "n_rows bigint, total_sales double, total_orders bigint")}
+    try:
+        require_none(counts)
+    except DataQualityError as error:
+        if strict:
+            raise
+        log.error("the mart isn't fit for analysis, so nothing is published:\n%s", error)
+    else:
+        published = publish_analysis(mart, Warehouse(spark, warehouse_dir))
+        totals |= {name: _control_totals(rows, *CONTROL_COLUMNS[name]) for name, rows in published.items()}
+    return union_tagged(totals, "output_name")

@@ -1,5 +1,6 @@
-"""Numbering rows in a total order, and top lists."""
+"""Numbering rows in a total order, top lists and random samples."""
 
+import math
 from collections.abc import Sequence
 from itertools import accumulate
 
@@ -44,3 +45,16 @@ def top_per_group(rows: DataFrame, group: str, order: Sequence[Column | str], si
     """
     position = F.row_number().over(Window.partitionBy(group).orderBy(*order))
     return rows.withColumn("position", position).where(F.col("position") <= size)
+
+
+def uniform_sample(rows: DataFrame, key: Sequence[str], size: int, seed: int) -> DataFrame:
+    """``size`` rows, or all if there are fewer: those whose unique ``key`` has the smallest seeded hash.
+
+    The draw depends on neither row order nor partitioning. Hashes far too large to be among the smallest
+    are dropped at the scan, so the final task gets about ``size`` rows in all, not that many per task.
+    The margin kept is ten standard deviations.
+    """
+    ticket = F.xxhash64(F.lit(seed), *key)
+    share = (size + 10 * math.sqrt(size) + 100) / max(rows.count(), 1)
+    candidates = rows if share >= 1 else rows.where(ticket < int(share * 2**64) - 2**63)
+    return candidates.orderBy(ticket, *key).limit(size)

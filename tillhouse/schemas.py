@@ -1,6 +1,7 @@
 """Declared schemas of the input and warehouse tables. Nothing in the library infers a schema."""
 
 from pyspark.sql.types import (
+    BooleanType,
     DataType,
     DecimalType,
     DoubleType,
@@ -16,6 +17,7 @@ LONG = LongType()
 INT = IntegerType()
 TEXT = StringType()
 DOUBLE = DoubleType()
+FLAG = BooleanType()
 INSTANT = TimestampType()
 PRICE = DecimalType(10, 2)
 LINE_AMOUNT = DecimalType(12, 2)

@@ -87,3 +87,9 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
     shared_root(rows.sparkSession)
     return rows.checkpoint()
+
+
+def written_to(rows: DataFrame, folder: str, spark: SparkSession | None = None) -> DataFrame:
+    """Write ``rows`` to a new folder and read them from there, in their own session or in ``spark``."""
+    rows.write.parquet(folder)
+    return (spark or rows.sparkSession).read.schema(rows.schema).parquet(folder)

@@ -1,0 +1,76 @@
+"""The sink of the streaming jobs: a table that is merged into by key, one batch at a time."""
+
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tillhouse.operators.dedupe import keep_first
+from tillhouse.operators.joins import having_key, narrow_to_keys
+from tillhouse.schemas import LONG, extended
+from tillhouse.sources.tables import Warehouse
+from tillhouse.streaming.runner import batch_label, run_until_caught_up
+
+COMPACT_AFTER = 16
+
+
+class KeyedTable:
+    """A table with one row per ``key``, into which a batch writes only the rows that it changed.
+
+    Rewriting a large table for every batch would cost far more than the batch. So changes are appended,
+    readers take each key's latest, and every ``compact_after`` batches they are folded into the table.
+    A row for which ``present`` is false deletes its key.
+    """
+
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        name: str,
+        schema: StructType,
+        key: str,
+        present: Column | None = None,
+        compact_after: int = COMPACT_AFTER,
+    ):
+        self.table = warehouse.table(name, extended(schema, batch_id=LONG))
+        self.key = key
+        self.present = F.lit(True) if present is None else present
+        self.compact_after = compact_after
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self._latest(self.table.live_folders()).drop("batch_id")
+
+    def look_up(self, column: str, wanted: DataFrame, before: int | None = None) -> DataFrame:
+        """The rows whose ``column`` occurs in that of ``wanted``: now, or as batch ``before`` found them."""
+        rows = self._latest(self._folders(before), lambda rows: narrow_to_keys(rows, column, wanted, column))
+        return having_key(rows, column, wanted, column).drop("batch_id")
+
+    def merge(self, changed: DataFrame, batch_id: int) -> DataFrame:
+        """Store a batch's rows, one per key, and return them as written. Doing so again changes nothing."""
+        earlier = self._folders(before=batch_id)
+        if len(earlier) > self.compact_after:
+            self.table.replace(self._latest(earlier))
+        rows = changed.withColumn("batch_id", F.lit(batch_id).cast(LONG))
+        return self.table.append(rows, batch_label(batch_id)).drop("batch_id")
+
+    def _folders(self, before: int | None) -> list[str]:
+        # Batches run in order, so the only write that isn't earlier is a stopped attempt at this batch.
+        attempt = None if before is None else batch_label(before)
+        return sorted(folder for label, folder in self.table.folders_by_label().items() if label != attempt)
+
+    def _latest(self, folders: list[str], narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        rows = narrow(self.table.read_folders(folders[:1]))
+        if len(folders) > 1:
+            changes = self.table.read_folders(folders[1:])
+            changed_keys = changes.select(F.col(self.key).alias("_changed_key"))
+            untouched = rows.join(changed_keys, F.col(self.key).eqNullSafe(F.col("_changed_key")), "left_anti")
+            rows = untouched.union(narrow(keep_first(changes, [self.key], [-F.col("batch_id")])))
+        return rows.where(self.present)
+
+
+def keep_current(updates: DataFrame, warehouse: Warehouse, name: str, key: str) -> DataFrame:
+    """Run a streaming aggregation by ``key`` into the table ``stream.<name>``, and return that table."""
+    table = KeyedTable(warehouse, f"stream.{name}", updates.schema, key)
+    run_until_caught_up(updates, warehouse, name, table.merge)
+    return table.read()

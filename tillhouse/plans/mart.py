@@ -10,9 +10,9 @@ from tillhouse.functions.text import LENIENT_EMAIL_PATTERN, cut, full_name, matc
 from tillhouse.operators.joins import join_on
 from tillhouse.plans.audit import record_loads
 from tillhouse.plans.cleansing import PRODUCT_TEXT, CleansedTables, cleanse
-from tillhouse.plans.ods import read_cleansed
+from tillhouse.plans.ods import find_cleansed
 from tillhouse.quality.rules import ROW_COUNT, collect_findings, enforce_constraints, standing_report
-from tillhouse.schemas import ID_COLUMN, MART, MART_KEY, MART_TABLE, MAX_LENGTH
+from tillhouse.schemas import MART, MART_KEY, MART_TABLE, MAX_LENGTH
 from tillhouse.settings import FIRST_RUN
 from tillhouse.sources.inputs import RawTables, read_raw
 from tillhouse.sources.tables import PARTITION_COLUMN, Warehouse
@@ -86,10 +86,7 @@ def flatten_unchecked(raw: RawTables) -> DataFrame:
 
 def cleansed_input(spark: SparkSession, source_dir: str) -> CleansedTables:
     """The cleansed layer of ``source_dir`` if it has one, else its raw tables cleansed on the way."""
-    source = Warehouse(spark, source_dir)
-    if all(source.table(f"ods.{name}").exists() for name in ID_COLUMN):
-        return read_cleansed(source)
-    return cleanse(read_raw(spark, source_dir))
+    return find_cleansed(spark, source_dir) or cleanse(read_raw(spark, source_dir))
 
 
 def load_mart(cleansed: CleansedTables, warehouse: Warehouse, run_time: datetime) -> DataFrame:

@@ -15,7 +15,6 @@ from tillhouse.plans.audit import record_loads
 from tillhouse.plans.cleansing import CleansedTables
 from tillhouse.quality.rules import enforce_constraints
 from tillhouse.schemas import ID_COLUMN, MAX_LENGTH, TOTAL_AMOUNT
-from tillhouse.session import concurrently
 from tillhouse.settings import FIRST_RUN
 from tillhouse.sources.inputs import RawTables, read_customers, read_items, read_orders, read_raw
 from tillhouse.sources.tables import Draft, Warehouse
@@ -26,6 +25,12 @@ def read_cleansed(warehouse: Warehouse) -> CleansedTables:
     return CleansedTables(*(warehouse.table(f"ods.{name}").read() for name in ID_COLUMN))
 
 
+def find_cleansed(spark: SparkSession, source_dir: str) -> CleansedTables | None:
+    """The cleansed layer of ``source_dir``, or ``None`` if that isn't a warehouse with a complete one."""
+    source = Warehouse(spark, source_dir)
+    return read_cleansed(source) if all(source.table(f"ods.{name}").exists() for name in ID_COLUMN) else None
+
+
 def stage_without_orphans(cleansed: CleansedTables, warehouse: Warehouse) -> dict[str, Draft]:
     """Stage the order and item tables, and the ``orphans`` tables of the rows taken out of them.
 

@@ -9,7 +9,9 @@ from tillhouse.functions.conditions import any_negative, modified_before_created
 from tillhouse.functions.text import DIRT_PATTERN, GENDERS, clean, is_email
 from tillhouse.operators.frames import literal_rows, named, union_all, union_tagged, with_zero_counts
 from tillhouse.operators.joins import join_on
-from tillhouse.plans.mart import cleansed_input, customer_columns, item_columns, order_columns
+from tillhouse.plans.cleansing import CleansedTables, cleanse
+from tillhouse.plans.mart import customer_columns, item_columns, order_columns
+from tillhouse.plans.ods import find_cleansed
 from tillhouse.quality.counting import count_orphans, count_repeated, count_where, orphan_statistics, require_none
 from tillhouse.quality.rules import (
     ITEM_AMOUNTS,
@@ -41,7 +43,9 @@ def dq_cleansed_report(spark: SparkSession, source_dir: str) -> DataFrame:
     On a loaded warehouse everything but the row counts is 0. On raw tables it shows the orphans that
     cleansing leaves for the purge.
     """
-    tables = cleansed_input(spark, source_dir, reused=True)
+    tables = find_cleansed(spark, source_dir)
+    if tables is None:
+        tables = CleansedTables(*map(checkpointed, cleanse(read_raw(spark, source_dir))))
     return constraint_report(tables.by_name())
 
 

@@ -87,7 +87,8 @@ def top_prices_boxplot(spark: SparkSession, source_dir: str, *, size: int = 100)
         *[F.percentile("cents", k / 4).alias(QUARTILES[k]) for k in (1, 2, 3)],
     )
     reach = WHISKER_REACH * (F.col("q75") - F.col("q25"))
-    low_fence, high_fence = F.col("q25") - reach, F.col("q75") + reach
+    box = box.withColumns({"low_fence": F.col("q25") - reach, "high_fence": F.col("q75") + reach})
+    low_fence, high_fence = F.col("low_fence"), F.col("high_fence")
     inside = F.filter("values", lambda cents: cents.between(low_fence, high_fence))
     return box.where(F.col("n") > 0).select(
         "n",

@@ -183,10 +183,11 @@ def items_by_sku(spark: SparkSession, source_dir: str, *, pattern: str = DIRT_PA
 def customer_min_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     """Collapse each customer's records into one by taking the smallest value of every column.
 
-    Text is only trimmed, and the result can mix values of different records, so one record's missing
-    gender or billing address is filled from another.
+    Text is only trimmed, and an email has to be valid as it stands. The result can mix values of
+    different records, so one record's missing gender or billing address is filled from another.
     """
-    trimmed = read_customers(spark, source_dir).withColumns({c: F.trim(c) for c in cleansing.CUSTOMER_TEXT})
-    usable = cleansing.without(trimmed, cleansing.customer_defects(), tolerate=("blank_text",))
+    trimmed = {name: F.trim(name) for name in cleansing.CUSTOMER_TEXT if name != "email"}
+    customers = read_customers(spark, source_dir).withColumns(trimmed)
+    usable = cleansing.without(customers, cleansing.customer_defects(), tolerate=("blank_text",))
     smallest = [cut(F.min(name), MAX_LENGTH.get(name)).alias(name) for name in cleansing.CUSTOMER_TEXT]
     return cleansing.with_normal_spelling(usable).groupBy("id").agg(*smallest, F.count("*").alias("n_records"))

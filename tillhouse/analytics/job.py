@@ -48,7 +48,7 @@ def publish_analysis(mart: DataFrame, warehouse: Warehouse) -> dict[str, DataFra
         "sales_weekly": (weekly_sales, CSV),
     }
     drafts = concurrently(warehouse.spark, {name: partial(stage, name, *how) for name, how in outputs.items()})
-    summary = as_summary(drafts["sales_monthly"].read())
+    summary = as_summary(drafts["sales_monthly"].rows)
     drafts["monthly_sales_summary"] = warehouse.table(SUMMARY_TABLE).stage(summary)
     return {name: draft.publish() for name, draft in drafts.items()}
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # What cleaning deletes: control characters, the no-break space and the stray "Â" of double encoding.
-DIRT_PATTERN = r"[\x00-\x1F\x7F-\x9F\xA0\xC2]+"
+DIRT_PATTERN = r"[\p{Cc}\xA0\xC2]"
 
 # The form of an email address that the warehouse accepts, and the one the lenient load accepts.
 EMAIL_PATTERN = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}"

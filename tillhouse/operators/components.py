@@ -2,17 +2,44 @@
 
 The method is that of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). Each sweep
 roughly halves the longest chain and never adds edges, and no step gathers a node's neighbours: they are
-reduced to their minimum, which is joined back.
+reduced to their minimum, which is joined back. Between sweeps every task also collapses the chains
+among the edges it happens to hold, which costs no shuffle and saves most of the sweeps.
 """
 
-from itertools import count
+import sys
+from collections.abc import Iterator
+from itertools import count, islice
 
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import join_on
 from tillhouse.sources.storage import checkpointed, scratch_folder, written_to
 
+# Tasks get these functions with the job, so executors need numpy and Arrow but not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# A million edges at Spark's default Arrow batch size.
+_BATCHES_AT_ONCE = 100
+
+
+def _collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace some edges by ones that lead from each of their nodes straight to the lowest it reaches."""
+    while held := list(islice(batches, _BATCHES_AT_ONCE)):
+        edges = pa.Table.from_batches(held)
+        nodes, ends = np.unique(np.concatenate([edges["high"], edges["low"]]), return_inverse=True)
+        one, other = np.split(ends, 2)
+        lowest = np.arange(len(nodes))
+        while (lowest[one] != lowest[other]).any():
+            np.minimum.at(lowest, np.maximum(lowest[one], lowest[other]), np.minimum(lowest[one], lowest[other]))
+            while (lowest != lowest[lowest]).any():
+                lowest = lowest[lowest]
+        linked = nodes != nodes[lowest]
+        yield pa.record_batch({"high": nodes[linked], "low": nodes[lowest][linked]})
+
 
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:
     return edges.groupBy("high").agg(F.min("low").alias("lowest"))
@@ -28,24 +55,23 @@ def _small_star(edges: DataFrame) -> DataFrame:
     """Leave each node only the edge to its lowest neighbour, and tie its other low neighbours to that."""
     joined = join_on(edges, "high", _lowest_neighbours(edges), "high")
     high = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
-    return joined.select(high.alias("high"), F.col("lowest").alias("low")).distinct()
+    return joined.select(high.alias("high"), F.col("lowest").alias("low"))
 
 
 def _only_stars(edges: DataFrame) -> bool:
-    """Whether every node that points to a lower one has no other edge."""
-    ends = edges.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
-    nodes = ends.groupBy("node").agg(F.count("*").alias("degree"), F.max("is_high").alias("is_high"))
-    return nodes.where((F.col("is_high") == 1) & (F.col("degree") > 1)).isEmpty()
+    """Whether every node that points to a lower one points nowhere else, and none points to it."""
+    pointers = edges.select("high", "low").union(edges.select("low", "low")).toDF("node", "target")
+    return pointers.groupBy("node").agg((F.min("target") < F.max("target")).alias("torn")).where("torn").isEmpty()
 
 
 def connected_components(links: DataFrame, one: str, other: str) -> DataFrame:
-    """``(node, component)`` for every linked node but the smallest of its component, which names it."""
+    """``(node, component)`` for every linked id but the smallest of its component, which names it."""
     edges = links.where(F.col(one) != F.col(other))
-    edges = edges.select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low")).distinct()
+    edges = edges.select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
     with scratch_folder(links.sparkSession) as scratch:
         for sweep in count():
             # A written table, unlike a checkpoint, also resets the size estimates that joins multiply.
-            edges = written_to(edges, f"{scratch}/sweep-{sweep}")
+            edges = written_to(edges.distinct().mapInArrow(_collapse, edges.schema), f"{scratch}/sweep-{sweep}")
             if _only_stars(edges):
-                return checkpointed(edges.toDF("node", "component"))
+                return checkpointed(edges.distinct().toDF("node", "component"))
             edges = _small_star(_large_star(edges))

@@ -2,34 +2,27 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def newest_first(instant: str = "modified_at") -> Column:
-    """A rank that puts later instants first, and a missing one before all others."""
-    return -F.unix_micros(instant)
+def newest_first() -> Column:
+    """The order that puts later changes first, and an undated one before all others."""
+    return F.desc_nulls_first("modified_at")
 
 
-def keep_first(
-    rows: DataFrame, key: Sequence[str], rank: Sequence[Column] = (), nulls_last: Sequence[str] = ()
-) -> DataFrame:
-    """The first row per key, in ascending order of ``rank`` and then of the other columns, left to right.
+def keep_first(rows: DataFrame, key: str, order: Sequence[Column | str] = ()) -> DataFrame:
+    """The first row per key in ``order``; on a tie the smallest, left to right and with nulls last.
 
-    As every column takes part, the winner doesn't depend on row order or on retried tasks. Nulls come
-    first except in the columns ``nulls_last``. This is an aggregate rather than a window, so each task
-    sends one candidate per key however many versions it read, and it works on streams too.
+    As every column takes part, the winner doesn't depend on row order or on retried tasks. Spark applies
+    ``row_number = 1`` in every task before the shuffle (a partial ``WindowGroupLimit``), so each task
+    sends one candidate per key, however many rows of a hot key it read.
     """
-    fields = [column.alias(f"_rank_{position}") for position, column in enumerate(rank)]
-    for name in rows.columns:
-        if name in nulls_last:
-            fields.append(F.isnull(name).alias(f"_no_{name}"))
-        if name not in key:
-            fields.append(F.col(name))
-    firsts = rows.groupBy(*key).agg(F.min(F.struct(*fields)).alias("_first"))
-    return firsts.select(*[name if name in key else f"_first.{name}" for name in rows.columns])
+    tie_break = [F.asc_nulls_last(name) for name in rows.columns if name != key]
+    place = F.row_number().over(Window.partitionBy(key).orderBy(*order, *tie_break))
+    return rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
 
 
 def keep_latest(rows: DataFrame, key: str) -> DataFrame:
     """The version of each key with the latest ``modified_at``; on a tie the smallest, left to right."""
-    return keep_first(rows, [key], [newest_first()])
+    return keep_first(rows, key, [newest_first()])

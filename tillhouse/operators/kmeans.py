@@ -1,31 +1,58 @@
-"""K-means from a given grouping.
+"""K-means on a few standardised features, from a given grouping.
 
 MLlib's k-means starts from a random draw that depends on how the rows are partitioned, and may leave
 clusters empty. Starting from a grouping needs no seed, gives the same clusters on any cluster, and can
-only improve on that grouping. A sweep is one aggregation that returns a row per cluster.
+only improve on that grouping. A sweep is one aggregation that returns a row per cluster. Most of the way
+is covered beforehand on a coarse grid of the points, so a few sweeps are enough.
 """
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_SWEEPS = 200
 
+# The grid has this many cells per standard deviation, out to three of them: 25 cells along each feature.
+_CELLS_PER_UNIT = 4
+_OUTERMOST_CELL = 3 * _CELLS_PER_UNIT
+
 # Centres are rounded so that the order in which floats were added can't decide a tie.
 _CENTRE_DIGITS = 12
 
+Centres = list[list[float]]
+
 
-def _nearest(features: Sequence[str], centres: Sequence[Sequence[float]]) -> Column:
+def _nearest(features: Sequence[str], centres: Centres) -> Column:
     def squared_distance(centre: Sequence[float]) -> Column:
-        gaps = [F.col(name) - value for name, value in zip(features, centre, strict=True)]
-        return sum(gap * gap for gap in gaps)
+        return sum(F.pow(F.col(name) - value, 2) for name, value in zip(features, centre, strict=True))
 
-    distances = F.array(*map(squared_distance, centres))
+    distances = F.array(*map(squared_distance, np.round(centres, _CENTRE_DIGITS).tolist()))
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 
-def _spare_centres(points: DataFrame, features: Sequence[str], cluster: Column, wanted: int) -> list[list[float]]:
+def _grid_centres(points: DataFrame, features: Sequence[str], start: Column) -> Centres:
+    """Where k-means ends if the points of a start group that share a grid cell have to move together."""
+    address = [
+        F.least(F.greatest(F.floor(F.col(name) * _CELLS_PER_UNIT), F.lit(-_OUTERMOST_CELL)), F.lit(_OUTERMOST_CELL))
+        for name in features
+    ]
+    grid = points.groupBy(start.alias("group"), F.array(*address).alias("address"))
+    cells = sorted(grid.agg(F.count("*").alias("size"), F.array(*map(F.avg, features)).alias("mean")).collect())
+    if not cells:
+        return []
+    cluster, sizes, means = (np.array([cell[name] for cell in cells]) for name in ("group", "size", "mean"))
+    means = means.round(_CENTRE_DIGITS)
+    for _ in range(MAX_SWEEPS):
+        centres = np.array([np.average(means, 0, sizes * (cluster == number)) for number in np.unique(cluster)])
+        previous, cluster = cluster, ((means[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1)
+        if (cluster == previous).all():
+            break
+    return centres.tolist()
+
+
+def _spare_centres(points: DataFrame, features: Sequence[str], cluster: Column, wanted: int) -> Centres:
     """An outermost point from each of the largest clusters that hold more than one distinct point."""
     point = F.array(*features)
     spans = points.groupBy(cluster.alias("_cluster")).agg(
@@ -36,13 +63,17 @@ def _spare_centres(points: DataFrame, features: Sequence[str], cluster: Column,
 
 
 def kmeans(points: DataFrame, features: Sequence[str], start: Column, k: int, tolerance: float = 0.01) -> Column:
-    """An expression that assigns each point to one of ``k`` clusters, refined from the grouping ``start``.
+    """An expression that assigns each point to one of ``k`` clusters, refined from ``k`` groups ``start``.
 
     All clusters have points, unless there are fewer distinct points than clusters. At most the share
     ``tolerance`` of the points is nearer to another cluster's mean than to its own. ``points`` is read
-    once per sweep and should be cached.
+    once per sweep and should be checkpointed.
     """
-    previous, cluster, previous_size = start, start, None
+    centres = _grid_centres(points, features, start)
+    if not centres:
+        return start
+    cluster = _nearest(features, centres)
+    previous, previous_count = cluster, None
     for _ in range(MAX_SWEEPS):
         assigned = points.select(*features, cluster.alias("_cluster"), previous.alias("_previous"))
         summary = assigned.groupBy("_cluster").agg(
@@ -51,14 +82,12 @@ def kmeans(points: DataFrame, features: Sequence[str], start: Column, k: int, to
             F.array(*map(F.avg, features)).alias("centre"),
         )
         clusters = sorted(summary.collect())
-        if not clusters:
-            return start
         moved, size = (sum(row[name] for row in clusters) for name in ("moved", "size"))
-        if previous_size == len(clusters) and moved <= tolerance * size:
+        if previous_count == len(clusters) and moved <= tolerance * size:
             return previous
-        centres = [[round(value, _CENTRE_DIGITS) for value in row.centre] for row in clusters]
         spare = _spare_centres(points, features, cluster, k - len(clusters)) if len(clusters) < k else []
-        # The start may part equal points, and a grouping that needs spare centres isn't complete.
-        previous_size = None if spare or cluster is start else len(clusters)
-        previous, cluster = cluster, _nearest(features, centres + spare)
+        is_complete = not spare and len(clusters) == len(centres)
+        previous, previous_count = cluster, len(clusters) if is_complete else None
+        centres = [row.centre for row in clusters] + spare
+        cluster = _nearest(features, centres)
     raise RuntimeError(f"k-means didn't settle in {MAX_SWEEPS} sweeps")

@@ -3,20 +3,21 @@
 Spark's exact ``percentile`` collects every distinct value in one task. Here a first aggregation counts
 the values in cells of logarithmic width, which tells the cell that holds each wanted rank. Further
 aggregations split only those cells until each holds a single value. Amounts below some 80,000.00 take
-two passes and any long at most five. Only cell counts are collected: under 45,000 per series from the
-first pass and about 16,000 per wanted rank from the others, whatever the size or skew of the table.
+two passes and any long at most five. A pass yields under 45,000 cells per series or split cell, whatever
+the size or skew of the table, and at most two cells per quantile are collected.
 """
 
 import math
-from bisect import bisect_right
 from collections.abc import Hashable, Mapping, Sequence
 from fractions import Fraction
-from itertools import accumulate
 from typing import NamedTuple, TypeVar
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions.conditions import any_of
+from tillhouse.operators.frames import literal_rows
+
 K = TypeVar("K", bound=Hashable)
 
 _CELLS_PER_LOG_UNIT = 512
@@ -24,32 +25,55 @@ _SPLIT_BITS = 14
 
 
 class _Cell(NamedTuple):
+    """The values from ``low`` to ``high``, which have the ranks ``start`` up to ``end`` among ``n``."""
+
     series: int
     low: int
     high: int
-    size: int
+    start: int
+    end: int
+    n: int
+
+
+def _logarithmic_cells(values: DataFrame) -> DataFrame:
+    magnitude = F.log1p(F.abs(F.col("value").cast("double")))
+    cell = F.floor(F.signum("value") * magnitude * _CELLS_PER_LOG_UNIT)
+    cells = values.groupBy("series", cell).agg(*_cell_figures())
+    return cells.withColumns({"offset": F.lit(0), "n": F.sum("size").over(Window.partitionBy("series"))})
+
 
+def _split_cells(values: DataFrame, wide: Sequence[_Cell]) -> DataFrame:
+    splits = [(c.series, c.low, c.high, c.start, c.n, max((c.high - c.low).bit_length() - _SPLIT_BITS, 0)) for c in wide]
+    schema = "series int, lowest long, highest long, offset long, n long, shift int"
+    two_per_quantile = F.broadcast(literal_rows(values.sparkSession, splits, schema))
+    inside = values.join(two_per_quantile, "series").where("value BETWEEN lowest AND highest")
+    return inside.groupBy("series", "offset", "n", F.expr("shiftright(value, shift)")).agg(*_cell_figures())
 
-def _count_cells(values: DataFrame, cell: Column) -> set[_Cell]:
-    cells = values.withColumn("cell", cell).where(F.isnotnull("cell")).groupBy("series", "cell")
-    counted = cells.agg(F.min("value"), F.max("value"), F.count("*")).drop("cell").toArrow()
-    return set(map(_Cell, *(column.to_pylist() for column in counted.columns)))
 
+def _cell_figures() -> list[Column]:
+    return [F.min("value").alias("low"), F.max("value").alias("high"), F.count("*").alias("size")]
 
-def _split(cell: _Cell) -> Column:
-    inside = (F.col("series") == cell.series) & F.col("value").between(cell.low, cell.high)
-    shift = max((cell.high - cell.low).bit_length() - _SPLIT_BITS, 0)
-    return F.when(inside, F.greatest(F.shiftleft(F.shiftright("value", shift), shift), F.lit(cell.low)))
 
+def _wanted(cells: DataFrame, fractions: Sequence[Fraction]) -> list[_Cell]:
+    """The cells that hold one of the two values between which a quantile lies."""
+    end = F.col("offset") + F.sum("size").over(Window.partitionBy("series", "offset").orderBy("low"))
+    ranked = cells.withColumn("end", end).withColumn("start", F.col("end") - F.col("size"))
+    before, after, last = F.col("start") - 1, F.col("end"), F.col("n") - 1
 
-def _neighbours(cells: Sequence[_Cell], fractions: Sequence[Fraction]) -> list[tuple[_Cell, _Cell, Fraction]]:
-    """Per fraction: the cells of the two values that it lies between, and its way from one to the other."""
-    ends = list(accumulate(cell.size for cell in cells))
-    positions = [fraction * (ends[-1] - 1) for fraction in fractions] if cells else []
-    return [
-        (cells[bisect_right(ends, math.floor(at))], cells[bisect_right(ends, math.ceil(at))], at % 1)
-        for at in positions
-    ]
+    def borders_on(fraction: Fraction) -> Column:
+        position = last * fraction.numerator
+        return (before * fraction.denominator < position) & (position < after * fraction.denominator)
+
+    return [_Cell(*row) for row in ranked.where(any_of(map(borders_on, fractions))).select(*_Cell._fields).collect()]
+
+
+def _interpolate(cells: Sequence[_Cell], fraction: Fraction) -> Fraction:
+    def value_at(rank: int) -> int:
+        return next(cell.low for cell in cells if cell.start <= rank < cell.end)
+
+    position = fraction * (cells[0].n - 1)
+    below, above = value_at(math.floor(position)), value_at(math.ceil(position))
+    return below + position % 1 * (above - below)
 
 
 def exact_quantiles(
@@ -61,22 +85,12 @@ def exact_quantiles(
     ``rows`` is read once per pass, so it should be a stored or checkpointed table.
     """
     stacked = F.array(*[column.cast("long") for column in series.values()])
-    values = rows.select(F.posexplode(stacked).alias("series", "value"))
-    magnitude = F.log1p(F.abs(F.col("value").cast("double")))
-    cells = _count_cells(values, F.floor(F.signum("value") * magnitude * _CELLS_PER_LOG_UNIT))
-    while True:
-        found = {
-            name: _neighbours(sorted(cell for cell in cells if cell.series == index), fractions)
-            for index, name in enumerate(series)
-        }
-        wanted = {cell for places in found.values() for place in places for cell in place[:2]}
-        wide = sorted(cell for cell in wanted if cell.low < cell.high)
-        if not wide:
-            return {
-                name: [below.low + way * (above.low - below.low) for below, above, way in places]
-                for name, places in found.items()
-            }
-        cells = cells.difference(wide) | _count_cells(values, F.coalesce(*map(_split, wide)))
+    values = rows.select(F.posexplode(stacked).alias("series", "value")).dropna()
+    cells = _wanted(_logarithmic_cells(values), fractions)
+    while wide := [cell for cell in cells if cell.low < cell.high]:
+        cells = [cell for cell in cells if cell not in wide] + _wanted(_split_cells(values, wide), fractions)
+    by_name = {name: [cell for cell in cells if cell.series == index] for index, name in enumerate(series)}
+    return {name: [_interpolate(own, fraction) for fraction in fractions if own] for name, own in by_name.items()}
 
 
 def exceeds(value: Column, quantile: Fraction) -> Column:

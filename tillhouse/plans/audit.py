@@ -26,7 +26,8 @@ def merge_audit(warehouse: Warehouse, batch: DataFrame, earlier: DataFrame | Non
     """
     table = warehouse.table(AUDIT_TABLE)
     stored = table.read() if earlier is None or table.exists() else earlier
-    return table.replace(merge(stored, batch, ["table_name"]).coalesce(1))
+    # One row per warehouse table: a single task merges them without a shuffle.
+    return table.replace(merge(stored.coalesce(1), batch.coalesce(1), ["table_name"]))
 
 
 def record_loads(

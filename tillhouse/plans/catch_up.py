@@ -16,7 +16,7 @@ from tillhouse.schemas import schema_of
 from tillhouse.session import concurrently
 from tillhouse.settings import CATCH_UP_RUN, FIRST_MARK
 from tillhouse.sources.inputs import RawTables, find_input, read_raw
-from tillhouse.sources.tables import Warehouse
+from tillhouse.sources.tables import Warehouse, publish_all
 
 LANDING_TABLES = ("lz.customer", "lz.salesorder", "lz.salesorderitem")
 MINUTES_PER_DAY = 24 * 60
@@ -36,6 +36,13 @@ def first_outstanding_day(audit: DataFrame) -> date:
     return landing_rows.agg(F.min(utc_date("last_loaded"))).first()[0] or FIRST_MARK.date()
 
 
+def _own_first_day(warehouse: Warehouse) -> date:
+    # A run that stopped between its audit and its mark isn't finished, so the earlier of the two counts.
+    audited = first_outstanding_day(warehouse.table(AUDIT_TABLE).read())
+    mark = read_mark(warehouse)
+    return audited if mark is None else min(audited, mark.date())
+
+
 def first_unfinished(warehouse: Warehouse, days: TimeSlices) -> datetime:
     """The start of the first day that some landing table lacks, or that the mark hasn't passed."""
     mark = read_mark(warehouse) or days.window.start
@@ -50,8 +57,7 @@ def land_days(raw: RawTables, warehouse: Warehouse, days: TimeSlices) -> RawTabl
         rows = sliced.select("*", _window_day(days, "slice_no"))
         targets = {number: (name, _label(day)) for number, day in enumerate(days)}
         drafts = warehouse.stage_routed(rows, F.col("slice_no"), targets).values()
-        for draft in drafts:
-            draft.publish()
+        publish_all(drafts)
         return warehouse.table(name).read_folders([draft.folder for draft in drafts], rows.schema)
 
     def land_orders_and_customers() -> tuple[DataFrame, DataFrame]:
@@ -71,7 +77,7 @@ def landing_catch_up(
     warehouse_dir: str | None = None,
     *,
     run_date: date = CATCH_UP_RUN.date(),
-    days_per_scan: int = 7,
+    days_per_scan: int = 31,
 ) -> DataFrame:
     """Land each day from the oldest stored load mark up to the run date, and count its rows per table.
 
@@ -81,14 +87,14 @@ def landing_catch_up(
     """
     raw, warehouse = read_raw(spark, source_dir), Warehouse(spark, warehouse_dir)
     earlier_audit = find_input(spark, source_dir, "load_audit")
-    first_day = first_outstanding_day(earlier_audit or warehouse.table(AUDIT_TABLE).read())
+    first_day = _own_first_day(warehouse) if earlier_audit is None else first_outstanding_day(earlier_audit)
     days = TimeWindow(first_day, max(first_day, as_instant(run_date).date())).sliced(MINUTES_PER_DAY)
     outstanding = TimeWindow(first_unfinished(warehouse, days), days.window.end)
     for stretch in outstanding.sliced(days_per_scan * MINUTES_PER_DAY):
         landed = land_days(raw, warehouse, stretch.sliced(MINUTES_PER_DAY))
         findings = collect_findings(standing_report(landed.by_name()), "lz")
-        store_mark(warehouse, stretch.end)
         record_loads(warehouse, stretch.end, findings, earlier_audit)
+        store_mark(warehouse, stretch.end)
 
     stored_days = {name: warehouse.table(name).read(schema_of(window_day=DateType())) for name in LANDING_TABLES}
     in_run = (F.col("window_day") >= first_day) & (F.col("window_day") < days.window.end.date())

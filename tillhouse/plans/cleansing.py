@@ -95,7 +95,7 @@ def with_normal_spelling(customers: DataFrame) -> DataFrame:
 def cleanse_customers(raw: DataFrame, pattern: str = DIRT_PATTERN) -> DataFrame:
     """One row per id. No time stamp tells records apart, so the smallest usable one is kept."""
     usable = without(_with_stored_text(raw, CUSTOMER_TEXT, pattern), customer_defects())
-    return keep_first(with_normal_spelling(usable), ["id"], nulls_last=OPTIONAL_CUSTOMER_TEXT)
+    return keep_first(with_normal_spelling(usable), "id")
 
 
 def cleanse_orders(raw: DataFrame, pattern: str = DIRT_PATTERN) -> DataFrame:
@@ -104,9 +104,14 @@ def cleanse_orders(raw: DataFrame, pattern: str = DIRT_PATTERN) -> DataFrame:
     return keep_latest(keep_latest(usable, "id"), "order_number")
 
 
+def usable_items(raw: DataFrame) -> DataFrame:
+    """The item versions without a defect, in the cleansed table's columns. Works on a stream as well."""
+    return without(raw.select(*schemas.ITEM.names), item_defects())
+
+
 def cleanse_items(raw: DataFrame) -> DataFrame:
-    """The latest usable version of each item. Works on a stream as well."""
-    return keep_latest(without(raw.select(*schemas.ITEM.names), item_defects()), "item_id")
+    """The latest usable version of each item."""
+    return keep_latest(usable_items(raw), "item_id")
 
 
 def product_records(raw_items: DataFrame, pattern: str = DIRT_PATTERN) -> DataFrame:
@@ -116,9 +121,14 @@ def product_records(raw_items: DataFrame, pattern: str = DIRT_PATTERN) -> DataFr
     return cleaned.where((F.col("product_sku") != "") & (F.col("product_name") != ""))
 
 
+def product_record_order() -> list[Column]:
+    """From best to worst: an undated record, then the latest; on a tie that of the smallest item."""
+    return [newest_first(), F.asc_nulls_last("item_id")]
+
+
 def first_product_record(records: DataFrame, key: str) -> DataFrame:
-    """The best record per key: an undated one, else the latest; on a tie that of the smallest item."""
-    return keep_first(records, [key], [newest_first(), F.isnull("item_id"), F.col("item_id")])
+    """The best record per product id or per sku."""
+    return keep_first(records, key, product_record_order())
 
 
 def derive_products(raw_items: DataFrame, pattern: str = DIRT_PATTERN) -> DataFrame:

@@ -5,8 +5,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.text import DIRT_PATTERN
-from tillhouse.operators.ranges import TimeWindow
-from tillhouse.plans.landing import land_window
+from tillhouse.plans.audit import store_mark
+from tillhouse.plans.landing import land_window, load_window
 from tillhouse.plans.mart import load_mart
 from tillhouse.plans.ods import load_cleansed
 from tillhouse.settings import FIRST_RUN
@@ -21,14 +21,19 @@ def warehouse_daily_run(
     *,
     run_time: datetime = FIRST_RUN,
     interval_days: int = 1,
+    from_mark: bool = False,
     pattern: str = DIRT_PATTERN,
 ) -> DataFrame:
     """Land the window that ends at the run time, cleanse it and flatten it; return the new mart.
 
     Each stage reads what the one before published, so a failure stops the later ones. Every table is
-    replaced whole, so the run can simply be started again. All layers hold this window only; the
-    upsert jobs are the ones that keep history.
+    replaced whole and the high-water mark moves last, so the run can simply be started again, also if
+    its window starts at that mark (``from_mark``). All layers hold this window only; the upsert jobs are
+    the ones that keep history.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    landed = land_window(read_raw(spark, source_dir), warehouse, TimeWindow.ending_at(run_time, interval_days))
-    return load_mart(load_cleansed(landed, warehouse, run_time, pattern), warehouse, run_time)
+    window = load_window(warehouse, run_time, interval_days, from_mark)
+    landed = land_window(read_raw(spark, source_dir), warehouse, window, advance_mark=False)
+    mart = load_mart(load_cleansed(landed, warehouse, window.end, pattern), warehouse, window.end)
+    store_mark(warehouse, window.end)
+    return mart

@@ -6,16 +6,16 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.schemas import MART, MART_KEY, MART_TABLE
+from tillhouse.schemas import INT, MART, MART_KEY, MART_TABLE, extended
 from tillhouse.session import concurrently
 from tillhouse.settings import FIRST_EXPORT_DATE, HASH_PARTITIONS
 from tillhouse.sources.formats import CSV
 from tillhouse.sources.inputs import read_customers, read_mart
-from tillhouse.sources.tables import Draft, Table, Warehouse
+from tillhouse.sources.tables import PARTITION_COLUMN, Draft, Table, Warehouse, publish_all
 
 
 def _publish_if_complete(draft: Draft, original: DataFrame) -> DataFrame:
-    sizes = concurrently(original.sparkSession, {"written": draft.read().count, "original": original.count})
+    sizes = concurrently(original.sparkSession, {"written": draft.rows.count, "original": original.count})
     if sizes["written"] != sizes["original"]:
         raise RuntimeError(f"{draft.folder} holds {sizes['written']} rows instead of {sizes['original']}")
     return draft.publish()
@@ -30,9 +30,13 @@ def _current_rows(table: Table) -> DataFrame:
 def hash_partition(
     table: Table, key: Sequence[str], partitions: int = HASH_PARTITIONS, rows: DataFrame | None = None
 ) -> DataFrame:
-    """Rewrite a table, or ``rows`` in its place, in partitions by the hash of ``key``."""
-    rows = rows or _current_rows(table)
-    return _publish_if_complete(table.stage_hashed(rows, key, partitions), rows)
+    """Rewrite a table, or ``rows`` in its place, in partitions by the hash of ``key``.
+
+    Returns the new table with each row's ``partition_no``.
+    """
+    rows = _current_rows(table) if rows is None else rows
+    _publish_if_complete(table.stage_hashed(rows, key, partitions), rows)
+    return table.read(extended(rows.schema, **{PARTITION_COLUMN: INT}))
 
 
 def consolidate(table: Table) -> DataFrame:
@@ -96,5 +100,5 @@ def mart_export(
             "csv": lambda: warehouse.table("exports.mart_csv", MART, CSV).stage(mart),
         },
     )
-    drafts["parquet"].publish()
-    return drafts["csv"].publish()
+    publish_all(drafts.values())
+    return drafts["csv"].rows

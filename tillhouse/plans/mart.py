@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 from tillhouse.functions.text import LENIENT_EMAIL_PATTERN, cut, full_name, matches
 from tillhouse.operators.joins import join_on
 from tillhouse.plans.audit import record_loads
-from tillhouse.plans.cleansing import PRODUCT_TEXT, CleansedTables, cleanse
-from tillhouse.plans.ods import find_cleansed
+from tillhouse.plans.cleansing import PRODUCT_TEXT, CleansedTables
+from tillhouse.plans.ods import cleansed_input
 from tillhouse.quality.rules import ROW_COUNT, collect_findings, enforce_constraints, standing_report
 from tillhouse.schemas import MART, MART_KEY, MART_TABLE, MAX_LENGTH
 from tillhouse.settings import FIRST_RUN
 from tillhouse.sources.inputs import RawTables, read_raw
-from tillhouse.sources.tables import PARTITION_COLUMN, Warehouse
+from tillhouse.sources.tables import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -84,16 +84,11 @@ def flatten_unchecked(raw: RawTables) -> DataFrame:
     )
 
 
-def cleansed_input(spark: SparkSession, source_dir: str) -> CleansedTables:
-    """The cleansed layer of ``source_dir`` if it has one, else its raw tables cleansed on the way."""
-    return find_cleansed(spark, source_dir) or cleanse(read_raw(spark, source_dir))
-
-
 def load_mart(cleansed: CleansedTables, warehouse: Warehouse, run_time: datetime) -> DataFrame:
     """Replace and audit the mart, and return it. It is published only if its constraints hold."""
     draft = warehouse.table(MART_TABLE).stage_hashed(flatten(cleansed), MART_KEY)
-    findings = enforce_constraints({"sales_order_item_flat": draft.read()}, "dm")
-    mart = draft.publish().drop(PARTITION_COLUMN)
+    findings = enforce_constraints({"sales_order_item_flat": draft.rows}, "dm")
+    mart = draft.publish()
     record_loads(warehouse, run_time, findings)
     return mart
 
@@ -101,7 +96,10 @@ def load_mart(cleansed: CleansedTables, warehouse: Warehouse, run_time: datetime
 def mart_job(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, *, run_time: datetime = FIRST_RUN
 ) -> DataFrame:
-    """Flatten the cleansed tables of ``source_dir`` into the warehouse's mart, then check and audit it."""
+    """Flatten the cleansed layer ``source_dir`` into the warehouse's mart, then check and audit it.
+
+    Raw tables in its place are cleansed on the way.
+    """
     return load_mart(cleansed_input(spark, source_dir), Warehouse(spark, warehouse_dir), run_time)
 
 

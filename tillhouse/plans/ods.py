@@ -16,8 +16,8 @@ from tillhouse.plans.cleansing import CleansedTables
 from tillhouse.quality.rules import enforce_constraints
 from tillhouse.schemas import ID_COLUMN, MAX_LENGTH, TOTAL_AMOUNT
 from tillhouse.settings import FIRST_RUN
-from tillhouse.sources.inputs import RawTables, read_customers, read_items, read_orders, read_raw
-from tillhouse.sources.tables import Draft, Warehouse
+from tillhouse.sources.inputs import RawTables, locate_layer, read_customers, read_items, read_orders, read_raw
+from tillhouse.sources.tables import Draft, Warehouse, publish_all
 
 
 def read_cleansed(warehouse: Warehouse) -> CleansedTables:
@@ -26,9 +26,16 @@ def read_cleansed(warehouse: Warehouse) -> CleansedTables:
 
 
 def find_cleansed(spark: SparkSession, source_dir: str) -> CleansedTables | None:
-    """The cleansed layer of ``source_dir``, or ``None`` if that isn't a warehouse with a complete one."""
-    source = Warehouse(spark, source_dir)
-    return read_cleansed(source) if all(source.table(f"ods.{name}").exists() for name in ID_COLUMN) else None
+    """The tables of ``source_dir`` if it is the complete cleansed layer of a warehouse, else ``None``."""
+    warehouse, layer = locate_layer(spark, source_dir) or (None, None)
+    if layer == "ods" and all(warehouse.table(f"ods.{name}").exists() for name in ID_COLUMN):
+        return read_cleansed(warehouse)
+    return None
+
+
+def cleansed_input(spark: SparkSession, source_dir: str) -> CleansedTables:
+    """The tables of ``source_dir`` as they are if it is a cleansed layer, else cleansed on the way."""
+    return find_cleansed(spark, source_dir) or cleansing.cleanse(read_raw(spark, source_dir))
 
 
 def stage_without_orphans(cleansed: CleansedTables, warehouse: Warehouse) -> dict[str, Draft]:
@@ -39,7 +46,7 @@ def stage_without_orphans(cleansed: CleansedTables, warehouse: Warehouse) -> dic
     is_orphan = F.isnotnull("missing")
     orders = cleansing.mark_orphan_orders(cleansed.orders, cleansed.customers)
     drafts = warehouse.stage_with_rejects(orders, is_orphan, "ods.salesorder", "orphans.salesorder")
-    items = cleansing.mark_orphan_items(cleansed.items, drafts["ods.salesorder"].read(), cleansed.products)
+    items = cleansing.mark_orphan_items(cleansed.items, drafts["ods.salesorder"].rows, cleansed.products)
     return drafts | warehouse.stage_with_rejects(items, is_orphan, "ods.salesorderitem", "orphans.salesorderitem")
 
 
@@ -53,11 +60,10 @@ def load_cleansed(
     """
     cleansed = cleansing.cleanse(raw, pattern)
     drafts = warehouse.stage_all({"ods.customer": cleansed.customers, "ods.product": cleansed.products})
-    cleansed = cleansed._replace(customers=drafts["ods.customer"].read(), products=drafts["ods.product"].read())
+    cleansed = cleansed._replace(customers=drafts["ods.customer"].rows, products=drafts["ods.product"].rows)
     drafts |= stage_without_orphans(cleansed, warehouse)
-    findings = enforce_constraints({name: drafts[f"ods.{name}"].read() for name in ID_COLUMN}, "ods")
-    for draft in drafts.values():
-        draft.publish()
+    findings = enforce_constraints({name: drafts[f"ods.{name}"].rows for name in ID_COLUMN}, "ods")
+    publish_all(drafts.values())
     record_loads(warehouse, run_time, findings)
     return read_cleansed(warehouse)
 
@@ -132,11 +138,10 @@ def ods_salesorderitem(spark: SparkSession, source_dir: str, warehouse_dir: str
 
 def ods_orphan_purge(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Write the cleansed orders and items without orphans, and list what went and what it was missing."""
-    cleansed = cleansing.cleanse(read_raw(spark, source_dir))
-    drafts = stage_without_orphans(cleansed, Warehouse(spark, warehouse_dir))
-    written = {name: draft.publish() for name, draft in drafts.items()}
+    drafts = stage_without_orphans(cleansed_input(spark, source_dir), Warehouse(spark, warehouse_dir))
+    publish_all(drafts.values())
     orphans = {
-        name: written[f"orphans.{name}"].select(F.col(ID_COLUMN[name]).alias("row_id"), "missing")
+        name: drafts[f"orphans.{name}"].rows.select(F.col(ID_COLUMN[name]).alias("row_id"), "missing")
         for name in ("salesorder", "salesorderitem")
     }
     return union_tagged(orphans, "table_name")

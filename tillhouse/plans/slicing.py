@@ -1,4 +1,7 @@
-"""Landing the changed items in pieces: by change time, by id range or by page."""
+"""Landing a table's changes in pieces: by change time, by id range or by page.
+
+Each job lands the items unless ``table`` names ``salesorder`` or ``customer``.
+"""
 
 import logging
 from datetime import datetime
@@ -7,25 +10,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import with_zero_counts
-from tillhouse.operators.ranges import IdSlices, TimeWindow, slice_width
+from tillhouse.operators.ranges import IdSlices, TimeSlices, TimeWindow, slice_width
 from tillhouse.operators.ranking import number_rows
 from tillhouse.plans import extracts
+from tillhouse.plans.landing import read_changes
+from tillhouse.schemas import ID_COLUMN
 from tillhouse.settings import FIRST_MARK, FIRST_RUN, ID_SLICES, MIN_SLICE_SIZE, PAGE_ROWS, SLICE_MINUTES
-from tillhouse.sources.inputs import read_items, read_orders
+from tillhouse.sources.inputs import read_customers, read_items, read_orders
 from tillhouse.sources.storage import checkpointed
-from tillhouse.sources.tables import Warehouse
+from tillhouse.sources.tables import Warehouse, publish_all
 
 log = logging.getLogger(__name__)
 
-ITEM_TABLE = "lz.salesorderitem"
-
 
 def _or_default(size: int | None, count: int | None, default: int) -> int | None:
     return default if size is None and count is None else size
 
 
-def _changed_items(spark: SparkSession, source_dir: str, window: TimeWindow) -> DataFrame:
-    return extracts.changed_items(read_orders(spark, source_dir), read_items(spark, source_dir), window)
+def _read_changes_by_slice(spark: SparkSession, source_dir: str, table: str, slices: TimeSlices) -> DataFrame:
+    orders, items = read_orders(spark, source_dir), read_items(spark, source_dir)
+    if table == "customer":
+        buyers = extracts.changed_orders_by_slice(orders, items, slices).select("slice_no", "customer_id")
+        return extracts.customers_by_slice(read_customers(spark, source_dir), checkpointed(buyers))
+    extract = {"salesorder": extracts.changed_orders_by_slice, "salesorderitem": extracts.changed_items_by_slice}
+    return extract[table](orders, items, slices)
 
 
 def landing_time_slices(
@@ -33,6 +41,7 @@ def landing_time_slices(
     source_dir: str,
     warehouse_dir: str | None = None,
     *,
+    table: str = "salesorderitem",
     start: datetime = FIRST_MARK,
     end: datetime = FIRST_RUN,
     slice_minutes: int | None = None,
@@ -44,28 +53,27 @@ def landing_time_slices(
     All slices come from one scan and are stored apart, so ``retry_slice`` can load one of them again
     without touching the others. An item stands in each slice in which it or its order changed.
     """
-    warehouse = Warehouse(spark, warehouse_dir)
-    table = warehouse.table(ITEM_TABLE)
+    warehouse, name = Warehouse(spark, warehouse_dir), f"lz.{table}"
+    landing = warehouse.table(name)
     slices = TimeWindow(start, end).sliced(_or_default(slice_minutes, slice_count, SLICE_MINUTES), slice_count)
     if retry_slice is None:
-        orders, items = read_orders(spark, source_dir), read_items(spark, source_dir)
-        rows = extracts.changed_items_by_slice(orders, items, slices)
-        emptied = table.stage_empty()
-        targets = {number: (ITEM_TABLE, f"slice-{number}") for number in range(len(slices))}
-        for draft in (emptied, *warehouse.stage_routed(rows, F.col("slice_no"), targets).values()):
-            draft.publish()
+        rows = _read_changes_by_slice(spark, source_dir, table, slices)
+        emptied = landing.stage_empty()
+        targets = {number: (name, f"slice-{number}") for number in range(len(slices))}
+        # The empty replacement has the lowest number, so it discards only what earlier runs landed.
+        publish_all([emptied, *warehouse.stage_routed(rows, F.col("slice_no"), targets).values()])
     else:
-        changed = _changed_items(spark, source_dir, slices[retry_slice])
+        changed = read_changes(spark, source_dir, table, slices[retry_slice])
         rows = changed.select(F.lit(retry_slice).alias("slice_no"), "*")
-        table.append(rows, f"slice-{retry_slice}")
+        landing.append(rows, f"slice-{retry_slice}")
     return (
-        table.read(rows.schema)
+        landing.read(rows.schema)
         .where(F.isnotnull("slice_no"))
         .select(
             "slice_no",
             slices.start_of(F.col("slice_no")).alias("slice_start"),
             slices.start_of(F.col("slice_no") + 1).alias("slice_end"),
-            *table.schema.names,
+            *landing.schema.names,
         )
     )
 
@@ -75,28 +83,27 @@ def landing_id_slices(
     source_dir: str,
     warehouse_dir: str | None = None,
     *,
+    table: str = "salesorderitem",
     start: datetime = FIRST_MARK,
     end: datetime = FIRST_RUN,
     slice_count: int | None = None,
     slice_ids: int | None = None,
 ) -> DataFrame:
-    """Land changed items in equal ranges of ``item_id``, four unless a count or width is given.
+    """Land changed items in equal id ranges, four unless a count or a width in ids is given.
 
-    Returns each range with the rows and ids it holds. Items without an id are in no range, and if no
+    Returns each range with the rows and ids it holds. Rows without an id are in no range, and if no
     range is left the load is skipped.
     """
-    changed = _changed_items(spark, source_dir, TimeWindow(start, end)).where(F.isnotnull("item_id"))
-    changed = checkpointed(changed)
-    lowest, highest = changed.agg(F.min("item_id"), F.max("item_id")).first()
+    key = ID_COLUMN[table]
+    changed = checkpointed(read_changes(spark, source_dir, table, TimeWindow(start, end)).where(F.isnotnull(key)))
+    lowest, highest = changed.agg(F.min(key), F.max(key)).first()
     slices = IdSlices.covering(lowest, highest, slice_ids, _or_default(slice_count, slice_ids, ID_SLICES))
-    sliced = changed.withColumn("slice_no", slices.number_of("item_id"))
+    sliced = changed.withColumn("slice_no", slices.number_of(key))
     if slices:
-        sliced = Warehouse(spark, warehouse_dir).table(ITEM_TABLE).replace(sliced, partition_by="slice_no")
+        sliced = Warehouse(spark, warehouse_dir).table(f"lz.{table}").replace(sliced, partition_by="slice_no")
     else:
-        log.info("no item changed between %s and %s; the load is skipped", start, end)
-    counts = sliced.groupBy("slice_no").agg(
-        F.count("*").alias("n_rows"), F.count_distinct("item_id").alias("n_ids")
-    )
+        log.info("%s has no changes between %s and %s; the load is skipped", table, start, end)
+    counts = sliced.groupBy("slice_no").agg(F.count("*").alias("n_rows"), F.count_distinct(key).alias("n_ids"))
     numbers = spark.range(len(slices)).select(F.col("id").cast("int").alias("slice_no"))
     return with_zero_counts(counts, numbers).select(
         "slice_no",
@@ -125,11 +132,12 @@ def landing_pages(
     source_dir: str,
     warehouse_dir: str | None = None,
     *,
+    table: str = "salesorderitem",
     start: datetime = FIRST_MARK,
     end: datetime = FIRST_RUN,
     page_rows: int | None = None,
     page_count: int | None = None,
 ) -> DataFrame:
     """Land changed items numbered in one total order, in pages of 1000 unless a size or count is given."""
-    pages = paginate(_changed_items(spark, source_dir, TimeWindow(start, end)), page_rows, page_count)
-    return Warehouse(spark, warehouse_dir).table(ITEM_TABLE).replace(pages)
+    pages = paginate(read_changes(spark, source_dir, table, TimeWindow(start, end)), page_rows, page_count)
+    return Warehouse(spark, warehouse_dir).table(f"lz.{table}").replace(pages)

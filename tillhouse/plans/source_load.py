@@ -24,7 +24,7 @@ def first_valid_lines(lines: DataFrame, table: str) -> DataFrame:
     schema = WAREHOUSE_TABLES[f"source.{table}"]
     rows = parse_lines(lines, schema).where(F.col("outcome") == VALID).select(*schema.names, *LINE_KEY)
     for key in UNIQUE_KEYS[table]:
-        rows = keep_first(rows, [key], [F.col(name) for name in LINE_KEY])
+        rows = keep_first(rows, key, LINE_KEY)
     return rows
 
 
@@ -73,12 +73,12 @@ def source_load_job(spark: SparkSession, source_dir: str, warehouse_dir: str | N
         firsts, name = first_valid_lines(lines, table), f"source.{table}"
         if table in PARENTS:
             key, parent = PARENTS[table]
-            flagged = flag_missing(firsts, key, drafts[f"source.{parent}"].read(), "id", "is_orphan")
+            flagged = flag_missing(firsts, key, drafts[f"source.{parent}"].rows, "id", "is_orphan")
             drafts |= warehouse.stage_with_rejects(flagged, F.col("is_orphan"), name, f"source_orphans.{table}")
-            firsts = drafts[name].read().union(drafts[f"source_orphans.{table}"].read())
+            firsts = drafts[name].rows.union(drafts[f"source_orphans.{table}"].rows)
         else:
             drafts[name] = warehouse.table(name).stage(firsts)
-            firsts = drafts[name].read().withColumn("is_orphan", F.lit(False))
+            firsts = drafts[name].rows.withColumn("is_orphan", F.lit(False))
         skipped[f"source_skipped.{table}"] = skipped_lines(lines, table, firsts)
     written = {name: draft.publish() for name, draft in (drafts | warehouse.stage_all(skipped)).items()}
 

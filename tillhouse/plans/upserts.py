@@ -20,7 +20,8 @@ from tillhouse.operators.merge import MERGE_ACTIONS, merge
 from tillhouse.operators.ranges import as_instant
 from tillhouse.plans import cleansing
 from tillhouse.plans.audit import record_loads
-from tillhouse.plans.mart import cleansed_input, flatten
+from tillhouse.plans.mart import flatten
+from tillhouse.plans.ods import cleansed_input
 from tillhouse.quality.counting import count_where
 from tillhouse.quality.rules import collect_findings, standing_checks
 from tillhouse.schemas import ID_COLUMN, MART_AMOUNTS, MART_KEY, MART_TABLE
@@ -28,7 +29,7 @@ from tillhouse.session import concurrently
 from tillhouse.settings import FIRST_MARK, FIRST_RUN
 from tillhouse.sources.inputs import find_input, read_customers, read_items, read_orders
 from tillhouse.sources.storage import checkpointed
-from tillhouse.sources.tables import PARTITION_COLUMN, Table, Warehouse
+from tillhouse.sources.tables import Table, Warehouse
 
 SKIPPED = "skipped"
 
@@ -50,7 +51,7 @@ class Upsert:
 
 def _stored_or_earlier(table: Table, source_dir: str, input_name: str) -> DataFrame:
     earlier = None if table.exists() else find_input(table.spark, source_dir, input_name)
-    return earlier or table.read()
+    return table.read() if earlier is None else earlier
 
 
 def _by_change_time(
@@ -141,7 +142,7 @@ def upsert_mart(
     stored = _stored_or_earlier(table, source_dir, "sales_order_item_flat")
     batch = flatten(cleansed_input(spark, source_dir))
     merged = merge(stored, batch, MART_KEY, compare_as=dict.fromkeys(MART_AMOUNTS, to_cents))
-    mart = table.stage_hashed(merged, MART_KEY).publish().drop(PARTITION_COLUMN)
+    mart = table.stage_hashed(merged, MART_KEY, rebalance=False).publish()
     checks = standing_checks("sales_order_item_flat", mart) | {a: F.col("action") == a for a in MERGE_ACTIONS}
     record_loads(warehouse, run_time, {MART_TABLE: dict(count_where(mart, checks).collect())})
     return mart
@@ -192,6 +193,7 @@ def ods_upsert_job(
     }
     every_action = [(name, action) for name in actions for action in (*MERGE_ACTIONS, SKIPPED)]
     expected = literal_rows(spark, every_action, "table_name string, action string")
-    counts = with_zero_counts(union_tagged(actions, "table_name").withColumn("n_rows", F.lit(1)), expected)
+    keys = union_tagged(actions, "table_name").withColumn("n_rows", F.lit(1))
+    counts = checkpointed(with_zero_counts(keys, expected))
     record_loads(warehouse, run_time, collect_findings(counts, "ods"))
     return counts

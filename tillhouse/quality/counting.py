@@ -42,23 +42,25 @@ def count_repeated(rows: DataFrame, key: Sequence[str], check_name: str, null_fa
 
 
 def orphan_statistics(children: DataFrame, key: str, parents: DataFrame, parent_key: str) -> DataFrame:
-    """One row on a foreign key: ``n_children``, ``n_null_keys``, ``n_orphans`` and ``n_strict``.
+    """One row on a foreign key: ``n_children``, ``n_null_keys``, ``n_orphans``, ``n_strict``, ``n_bad_parents``.
 
     ``n_strict`` is what ``key NOT IN (parent keys)`` counts: nothing once a parent key is null, and
     everything if there are no parents. Spark would broadcast all parents to answer that; counting both
-    tables by key takes one shuffle of combined counts instead.
+    tables by key takes one shuffle of combined counts instead. The same counts check the primary key:
+    ``n_bad_parents`` are the parent rows whose key is null or repeated.
     """
     both = children.select(F.col(key).alias("key"), F.lit(False).alias("is_parent")).union(
         parents.select(parent_key, F.lit(True))
     )
     per_key = both.groupBy("key").agg(
-        F.count_if(~F.col("is_parent")).alias("children"), F.bool_or("is_parent").alias("has_parent")
+        F.count_if(~F.col("is_parent")).alias("children"), F.count_if("is_parent").alias("parents")
     )
+    has_parent = F.col("parents") > 0
     n_children = _total("children", F.lit(True))
-    n_orphans = _total("children", F.isnotnull("key") & ~F.col("has_parent"))
+    n_orphans = _total("children", F.isnotnull("key") & ~has_parent)
     n_strict = (
-        F.when(F.count_if("has_parent") == 0, n_children)
-        .when(F.bool_or(F.isnull("key") & F.col("has_parent")), 0)
+        F.when(F.count_if(has_parent) == 0, n_children)
+        .when(F.bool_or(F.isnull("key") & has_parent), 0)
         .otherwise(n_orphans)
     )
     return per_key.agg(
@@ -66,12 +68,14 @@ def orphan_statistics(children: DataFrame, key: str, parents: DataFrame, parent_
         _total("children", F.isnull("key")).alias("n_null_keys"),
         n_orphans.alias("n_orphans"),
         n_strict.alias("n_strict"),
+        _total("parents", F.isnull("key") | (F.col("parents") > 1)).alias("n_bad_parents"),
     )
 
 
-def count_orphans(
-    children: DataFrame, key: str, parents: DataFrame, parent_key: str, check_name: str
+def count_broken_keys(
+    children: DataFrame, key: str, parents: DataFrame, parent_key: str, foreign_check: str, primary_check: str
 ) -> DataFrame:
-    """Count the rows whose non-null key no parent has."""
-    statistics = orphan_statistics(children, key, parents, parent_key)
-    return statistics.select(F.lit(check_name).alias("check_name"), F.col("n_orphans").alias("n_rows"))
+    """Two rows ``(check_name, n_rows)``: the orphans of a foreign key, and the faults of the key it points to."""
+    statistics = orphan_statistics(children, key, parents, parent_key).select("n_orphans", "n_bad_parents")
+    checks = [foreign_check, primary_check]
+    return statistics.toDF(*checks).unpivot([], checks, "check_name", "n_rows")

@@ -82,6 +82,15 @@ CLEANSED_CHECK_COUNTS = WITH_CLEANSED_TABLES + _counts(
     },
 )
 
+_MART_LOAD_CHECKS = _standing_checks(
+    "order_number order_created_at customer_email product_sku product_name", "item_price item_qty_order item_unit_total"
+) | {
+    "key_violations": _bad_key("sales_order_item_flat", "(item_id || '/' || order_id)"),
+    "customer_email_malformed": f"NOT {is_email('customer_email')}",
+}
+
+MART_CHECK_COUNTS = _counts("table_name", {"sales_order_item_flat": ("sales_order_item_flat", _MART_LOAD_CHECKS)})
+
 ORPHAN_COUNTS = union_all(
     f"""SELECT '{relation}' AS relation, count(*) AS n_children, count(*) - count({key}) AS n_null_keys,
                count(*) FILTER ({_orphaned(key, parent, parent_key)}) AS n_orphans,

@@ -12,7 +12,7 @@ from tillhouse.operators.joins import join_on
 from tillhouse.plans.cleansing import CleansedTables, cleanse
 from tillhouse.plans.mart import customer_columns, item_columns, order_columns
 from tillhouse.plans.ods import find_cleansed
-from tillhouse.quality.counting import count_orphans, count_repeated, count_where, orphan_statistics, require_none
+from tillhouse.quality.counting import count_broken_keys, count_repeated, count_where, orphan_statistics, require_none
 from tillhouse.quality.rules import (
     ITEM_AMOUNTS,
     ORDER_AMOUNTS,
@@ -40,7 +40,7 @@ def dq_landing_report(spark: SparkSession, source_dir: str) -> DataFrame:
 def dq_cleansed_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Count the rows, nulls, negatives, duplicate keys and orphans of the four cleansed tables.
 
-    On a loaded warehouse everything but the row counts is 0. On raw tables it shows the orphans that
+    On a loaded cleansed layer everything but the row counts is 0. On raw tables it shows the orphans that
     cleansing leaves for the purge.
     """
     tables = find_cleansed(spark, source_dir)
@@ -49,6 +49,11 @@ def dq_cleansed_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return constraint_report(tables.by_name())
 
 
+def dq_mart_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Count the rows, critical nulls, negatives, malformed emails and repeated keys of the stored mart."""
+    return constraint_report({"sales_order_item_flat": read_mart(spark, source_dir)})
+
+
 def dq_orphan_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Count landed rows whose parent is missing from the landed and from the stored tables.
 
@@ -62,7 +67,7 @@ def dq_orphan_counts(spark: SparkSession, source_dir: str) -> DataFrame:
         "item_to_raw_order": orphan_statistics(raw.items, "order_id", raw.orders, "id"),
         "item_to_stored_product": orphan_statistics(raw.items, "product_id", mart, "product_id"),
     }
-    return union_tagged(relations, "relation")
+    return union_tagged(relations, "relation").drop("n_bad_parents")
 
 
 def duplicate_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -93,12 +98,10 @@ def dq_constraint_violations(spark: SparkSession, source_dir: str, *, strict: bo
     customers, orders, items = read_raw(spark, source_dir)
     bad_times = modified_before_created()
     counts = [
-        count_repeated(customers, ["id"], "customer_pk", null_fails=True),
-        count_repeated(orders, ["id"], "order_pk", null_fails=True),
+        count_broken_keys(orders, "customer_id", customers, "id", "order_customer_fk", "customer_pk"),
+        count_broken_keys(items, "order_id", orders, "id", "item_order_fk", "order_pk"),
         count_repeated(items, ["item_id"], "item_pk", null_fails=True),
         count_repeated(orders, ["order_number"], "order_number_unique", null_fails=False),
-        count_orphans(orders, "customer_id", customers, "id", "order_customer_fk"),
-        count_orphans(items, "order_id", orders, "id", "item_order_fk"),
         count_where(
             customers, {"customer_email": ~is_email("email"), "customer_gender": ~F.col("gender").isin(*GENDERS)}
         ),

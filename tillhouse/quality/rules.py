@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from tillhouse.functions.conditions import is_true
 from tillhouse.functions.text import GENDERS, is_email
 from tillhouse.operators.frames import union_all, union_tagged
-from tillhouse.quality.counting import count_orphans, count_repeated, count_where, require_none
+from tillhouse.quality.counting import count_broken_keys, count_repeated, count_where, require_none
 from tillhouse.schemas import ID_COLUMN, MART_KEY
 
 ROW_COUNT = "row_count"
+KEY_VIOLATIONS = "key_violations"
 ORDER_AMOUNTS = ("order_total", "total_qty_ordered")
 ITEM_AMOUNTS = ("qty_ordered", "price", "line_total")
 
@@ -76,22 +77,25 @@ def standing_report(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def constraint_report(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The standing report, plus the rows that break keys, foreign keys or the email form."""
-
-    def counts(name: str, rows: DataFrame) -> DataFrame:
-        rules = RULES[name]
+    """The standing report, plus the rows that break keys, foreign keys or the email form.
+
+    A parent's key is checked in the same shuffle as the foreign key that points to it.
+    """
+    parents = {parent for name in tables for parent in RULES[name].parents.values()}
+    counts: list[tuple[Column, DataFrame]] = []
+    for name, rows in tables.items():
+        rules, own = RULES[name], F.lit(name)
         malformed = {f"{column}_malformed": ~is_email(column) for column in rules.emails}
-        parts = [
-            count_where(rows, standing_checks(name, rows) | malformed),
-            count_repeated(rows, rules.key, "key_violations", null_fails=True),
-        ]
+        counts.append((own, count_where(rows, standing_checks(name, rows) | malformed)))
+        if name not in parents:
+            counts.append((own, count_repeated(rows, rules.key, KEY_VIOLATIONS, null_fails=True)))
         for column in rules.unique:
-            parts.append(count_repeated(rows, [column], f"{column}_duplicates", null_fails=False))
+            counts.append((own, count_repeated(rows, [column], f"{column}_duplicates", null_fails=False)))
         for column, parent in rules.parents.items():
-            parts.append(count_orphans(rows, column, tables[parent], ID_COLUMN[parent], f"{column}_orphans"))
-        return union_all(parts)
-
-    return union_tagged({name: counts(name, rows) for name, rows in tables.items()}, "table_name")
+            relation = (rows, column, tables[parent], ID_COLUMN[parent])
+            owner = F.when(F.col("check_name") == KEY_VIOLATIONS, parent).otherwise(name)
+            counts.append((owner, count_broken_keys(*relation, f"{column}_orphans", KEY_VIOLATIONS)))
+    return union_all(rows.select(table.alias("table_name"), "*") for table, rows in counts)
 
 
 def collect_findings(report: DataFrame, layer: str) -> Findings:

@@ -10,26 +10,21 @@ from pyspark.sql import SparkSession
 K = TypeVar("K")
 T = TypeVar("T")
 
-# Streaming state grows with the number of keys, so it is kept off the heap and saved as a change log.
-STATE_STORE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A side whose partitions were all measured to be this small is hashed, which spares sorting both.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Unlike the default INT96, this type carries the statistics that let time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    **STATE_STORE_SETTINGS,
+    # A daily run generates several hundred classes, and a stream the same ones for every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

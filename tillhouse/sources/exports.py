@@ -53,12 +53,14 @@ def read_export_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_export(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     """The lines of a table's export: the input ``<table>_csv``, or the files in the folder of that name."""
-    return find_input(spark, source_dir, f"{table}_csv") or read_export_files(spark, f"{source_dir}/{table}_csv")
+    lines = find_input(spark, source_dir, f"{table}_csv")
+    return read_export_files(spark, f"{source_dir}/{table}_csv") if lines is None else lines
 
 
 def _fields(line: str) -> Column:
-    terminated = F.concat(F.regexp_replace(line, r"\r\z", ""), F.lit(","))
-    return F.regexp_extract_all(terminated, F.lit(f"({_QUOTED}|[^,]*+),"))
+    text = F.regexp_replace(line, r"\r\z", "")
+    respecting_quotes = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(f"({_QUOTED}|[^,]*+),"))
+    return F.when(F.col(line).contains('"'), respecting_quotes).otherwise(F.split(text, ","))
 
 
 def _unquoted(field: Column) -> Column:

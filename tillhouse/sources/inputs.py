@@ -1,7 +1,8 @@
 """Reading a job's inputs by their declared schemas.
 
-A source folder holds each input as ``<name>.parquet``, a file or a folder of files. A warehouse can
-stand in for it, so the output of one job is the input of the next.
+A source folder holds each input as ``<name>.parquet``, a file or a folder of files. A layer of a
+warehouse, such as ``<warehouse>/lz``, can stand in for it, so the output of one job is the input of the
+next.
 """
 
 from datetime import date, datetime
@@ -27,14 +28,14 @@ INPUT_SCHEMAS = {
     "load_audit": schemas.LOAD_AUDIT,
 }
 
-# The tables that stand in for an input when the source folder is a warehouse, by preference.
+# The table that stands in for each input when the source folder is a layer of a warehouse.
 _STAND_INS = {
-    "raw_customer": ("lz.customer", "source.customer"),
-    "raw_salesorder": ("lz.salesorder", "source.salesorder"),
-    "raw_salesorderitem": ("lz.salesorderitem", "source.salesorderitem"),
-    "stored_customer": ("ods.customer",),
-    "sales_order_item_flat": (schemas.MART_TABLE,),
-    "load_audit": ("meta.load_audit",),
+    "raw_customer": "{layer}.customer",
+    "raw_salesorder": "{layer}.salesorder",
+    "raw_salesorderitem": "{layer}.salesorderitem",
+    "stored_customer": "ods.customer",
+    "sales_order_item_flat": schemas.MART_TABLE,
+    "load_audit": "meta.load_audit",
 }
 
 
@@ -50,13 +51,22 @@ class RawTables(NamedTuple):
         return {"customer": self.customers, "salesorder": self.orders, "salesorderitem": self.items}
 
 
+def locate_layer(spark: SparkSession, source_dir: str) -> tuple[Warehouse, str] | None:
+    """The warehouse and the layer that ``source_dir`` names, or ``None`` if it isn't named like a layer."""
+    root, _, layer = source_dir.rstrip("/").rpartition("/")
+    return (Warehouse(spark, root or "."), layer) if layer in schemas.LAYERS else None
+
+
 def find_input(spark: SparkSession, source_dir: str, name: str) -> DataFrame | None:
     """The input ``name``, or ``None`` if ``source_dir`` doesn't have it."""
     path = f"{source_dir}/{name}.parquet"
     if storage.exists(spark, path):
         return spark.read.schema(INPUT_SCHEMAS[name]).parquet(path).select(*INPUT_SCHEMAS[name].names)
-    tables = map(Warehouse(spark, source_dir).table, _STAND_INS.get(name, ()))
-    return next((table.read() for table in tables if table.exists()), None)
+    if name not in _STAND_INS or (place := locate_layer(spark, source_dir)) is None:
+        return None
+    warehouse, layer = place
+    table = warehouse.table(_STAND_INS[name].format(layer=layer))
+    return table.read() if table.exists() else None
 
 
 def read_input(spark: SparkSession, source_dir: str, name: str) -> DataFrame:

@@ -89,7 +89,7 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def written_to(rows: DataFrame, folder: str, spark: SparkSession | None = None) -> DataFrame:
-    """Write ``rows`` to a new folder and read them from there, in their own session or in ``spark``."""
+def written_to(rows: DataFrame, folder: str) -> DataFrame:
+    """Write ``rows`` to a new folder and read them from there."""
     rows.write.parquet(folder)
-    return (spark or rows.sparkSession).read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -10,9 +10,10 @@ earlier write with the same label, which makes appends safe to retry. Earlier wr
 """
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,14 +40,21 @@ class Draft:
     folder: str
     schema: StructType
 
-    def read(self) -> DataFrame:
+    @cached_property
+    def rows(self) -> DataFrame:
         """The rows as written, including columns beyond the table's declared ones."""
         return self.table.read_folders([self.folder], self.schema)
 
     def publish(self) -> DataFrame:
         """Make the rows visible and return them."""
-        storage.create_marker(self.table.spark, self.folder + _PUBLISHED)
-        return self.read()
+        publish_all([self])
+        return self.rows
+
+
+def publish_all(drafts: Iterable[Draft]) -> None:
+    """Make the drafts visible, in the order given."""
+    for draft in drafts:
+        storage.create_marker(draft.table.spark, draft.folder + _PUBLISHED)
 
 
 @dataclass(frozen=True)
@@ -102,25 +110,30 @@ class Table:
 
     def stage(self, rows: DataFrame, label: str = WHOLE, partition_by: str | None = None) -> Draft:
         """Write ``rows`` without publishing them."""
-        folder = self.next_folder(label)
+        folder = self.folder(self.next_number(), label)
         options = self.file_format.write_options
         rows.write.save(folder, self.file_format.source, "errorifexists", partition_by, **options)
         return Draft(self, folder, rows.schema)
 
-    def stage_hashed(self, rows: DataFrame, key: Sequence[str], partitions: int = HASH_PARTITIONS) -> Draft:
+    def stage_hashed(
+        self, rows: DataFrame, key: Sequence[str], partitions: int = HASH_PARTITIONS, rebalance: bool = True
+    ) -> Draft:
         """Write a replacement in ``partitions`` sub-folders by the hash of ``key``.
 
-        Partitions are folders, not tasks: every task writes to all of them, so their number neither
-        limits parallelism nor costs a shuffle.
+        Partitions are folders, not tasks: rebalancing cuts each into tasks of the advisory size, so
+        neither their number nor a hot key limits parallelism, and files come out full. The hash is that of
+        Spark's shuffle, so rows that were just shuffled by ``key`` need no ``rebalance``.
         """
         if partitions < 1:
             raise ValueError("a table needs at least one partition")
-        partition_no = F.pmod(F.xxhash64(*key), partitions).cast("int")
-        return self.stage(rows.withColumn(PARTITION_COLUMN, partition_no), partition_by=PARTITION_COLUMN)
+        placed = rows.withColumn(PARTITION_COLUMN, F.pmod(F.hash(*key), partitions))
+        if rebalance:
+            placed = placed.hint("rebalance", PARTITION_COLUMN)
+        return Draft(self, self.stage(placed, partition_by=PARTITION_COLUMN).folder, rows.schema)
 
     def stage_empty(self) -> Draft:
         """Prepare a replacement without rows."""
-        folder = self.next_folder(WHOLE)
+        folder = self.folder(self.next_number(), WHOLE)
         storage.make_folder(self.spark, folder)
         return Draft(self, folder, self.schema)
 
@@ -132,10 +145,14 @@ class Table:
         """Add rows and return them as written. Appending under the same label again adds nothing twice."""
         return self.stage(rows, label).publish()
 
-    def next_folder(self, label: str) -> str:
-        """Where the next write goes: after every earlier one, published or not."""
+    def next_number(self) -> int:
+        """The number of the next write: higher than that of every earlier one, published or not."""
         earlier = filter(None, map(_FOLDER_NAME.match, storage.list_names(self.spark, self.path)))
-        name = f"{max((int(match['number']) for match in earlier), default=0) + 1:08d}-{label}"
+        return max((int(match["number"]) for match in earlier), default=0) + 1
+
+    def folder(self, number: int, label: str) -> str:
+        """Where a write goes."""
+        name = f"{number:08d}-{label}"
         if not _FOLDER_NAME.fullmatch(name):
             raise ValueError(f"a label consists of letters, digits, hyphens and underscores: {label!r}")
         return f"{self.path}/{name}"
@@ -171,9 +188,10 @@ class Warehouse:
             written = {name for name in storage.list_names(self.spark, f"{scratch}/rows") if "=" in name}
             if unrouted := written - {f"route={number}" for number in targets}:
                 raise ValueError(f"rows have no target: {sorted(unrouted)}")
+            write_numbers = {name: count(self.table(name).next_number()) for name in dict(targets.values())}
             for number, (name, label) in targets.items():
                 table = self.table(name)
-                drafts[number] = Draft(table, table.next_folder(label), rows.schema)
+                drafts[number] = Draft(table, table.folder(next(write_numbers[name]), label), rows.schema)
                 if f"route={number}" in written:
                     storage.move_folder(self.spark, f"{scratch}/rows/route={number}", drafts[number].folder)
                 else:

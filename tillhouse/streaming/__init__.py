@@ -1,6 +1,7 @@
 """Structured Streaming jobs that keep warehouse tables current as input files arrive.
 
 Each job processes what is available and stops; called again with the same warehouse it resumes from
-its checkpoint. None sets a watermark, because a correction may arrive any time after the sale and
-must still be applied.
+its checkpoint. None sets a watermark, because a correction may arrive any time after the sale and must
+still be applied. What a job has to remember per item, order or customer would therefore never leave
+Spark's state store, so it is kept in tables instead.
 """

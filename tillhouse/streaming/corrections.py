@@ -1,25 +1,21 @@
 """Streams in which a new version takes back what an earlier one contributed.
 
 An item that moves has to leave its old order, and a product that changes its sku frees the old one.
-Spark's streaming state doesn't tell what a key's previous value was, so these jobs keep the current
-versions in a table, look up the batch's keys there, and correct only what those keys touch.
+These jobs keep the current versions in a table, look up what a batch replaced there, and correct only
+what the old and new versions touch.
 """
 
-from collections.abc import Callable
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse import schemas
 from tillhouse.functions.money import sum_decimal
 from tillhouse.functions.text import DIRT_PATTERN
-from tillhouse.operators.dedupe import keep_first, keep_latest, newest_first
-from tillhouse.plans.cleansing import first_product_record, product_records
-from tillhouse.sources.storage import checkpointed
+from tillhouse.operators.dedupe import newest_first
+from tillhouse.plans.cleansing import first_product_record, product_record_order, product_records
 from tillhouse.sources.tables import Warehouse
-from tillhouse.streaming.keyed_table import KeyedTable
-from tillhouse.streaming.runner import BATCH_BYTES, read_stream, run_until_caught_up, settled
+from tillhouse.streaming.runner import read_stream, run_until_caught_up
+from tillhouse.streaming.sinks import KeyedTable
 
 ITEM_VERSION = schemas.schema_of(
     item_id=schemas.LONG, order_id=schemas.LONG, line_total=schemas.LINE_AMOUNT, modified_at=schemas.INSTANT
@@ -35,36 +31,27 @@ ORDER_TOTALS = schemas.schema_of(
 )
 
 
-def _advance(
-    versions: KeyedTable, arrivals: DataFrame, choose: Callable[[DataFrame], DataFrame], batch_id: int
-) -> tuple[DataFrame, DataFrame]:
-    """Let arrivals compete with the stored version of their keys; return those keys' rows before and after."""
-    before = checkpointed(versions.look_up(versions.key, arrivals, before=batch_id))
-    return before, versions.merge(choose(before.unionByName(arrivals)), batch_id)
-
-
 def stream_product_dimension(
     spark: SparkSession,
     source_dir: str,
     warehouse_dir: str | None = None,
     *,
     pattern: str = DIRT_PATTERN,
-    batch_bytes: int = BATCH_BYTES,
+    batch_files: int | None = None,
 ) -> DataFrame:
     """Maintain the product table from streaming items, letting a sku pass between ids and back.
 
     Every id's best record is kept as its claim to a sku, also while another id holds that sku.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    records = product_records(read_stream(spark, source_dir, "raw_salesorderitem", batch_bytes), pattern)
+    records = product_records(read_stream(spark, source_dir, "raw_salesorderitem", batch_files), pattern)
     claims = KeyedTable(warehouse, "stream.product_claims", records.schema, "product_id")
     products = KeyedTable(warehouse, "stream.product", schemas.PRODUCT, "product_sku", F.isnotnull("product_id"))
-    best_per_id = partial(first_product_record, key="product_id")
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        with settled(best_per_id(batch), spark) as arrivals:
-            before, after = _advance(claims, arrivals, best_per_id, batch_id)
-        contested = before.select("product_sku").union(after.select("product_sku"))
+        new_claims = claims.merge_versions(batch, product_record_order(), batch_id)
+        old_claims = claims.look_up("product_id", new_claims, before=batch_id)
+        contested = old_claims.select("product_sku").union(new_claims.select("product_sku"))
         winners = first_product_record(claims.look_up("product_sku", contested), "product_sku")
         holders = contested.distinct().join(winners, "product_sku", "left")
         products.merge(holders.select(*schemas.PRODUCT.names), batch_id)
@@ -77,23 +64,8 @@ def _contribution(items: DataFrame, sign: int) -> DataFrame:
     return items.select("order_id", F.lit(sign).alias("n_items"), (sign * F.col("line_total")).alias("items_total"))
 
 
-def _add_up(*parts: DataFrame) -> DataFrame:
-    """Per order: the latest header among the parts, and the sum of their item counts and amounts."""
-    rows = parts[0]
-    for part in parts[1:]:
-        rows = rows.unionByName(part, allowMissingColumns=True)
-    ranked = F.struct(newest_first().alias("rank"), "order_total", "modified_at")
-    header = F.min(F.when(F.isnotnull("modified_at"), ranked))
-    return rows.groupBy("order_id").agg(
-        header["order_total"].alias("order_total"),
-        header["modified_at"].alias("modified_at"),
-        F.coalesce(F.sum("n_items"), F.lit(0)).alias("n_items"),
-        sum_decimal("items_total").alias("items_total"),
-    )
-
-
 def stream_order_totals(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, *, batch_bytes: int = BATCH_BYTES
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, *, batch_files: int | None = None
 ) -> DataFrame:
     """Combine the order and item streams into current totals per order; either may run ahead.
 
@@ -102,18 +74,27 @@ def stream_order_totals(
     warehouse = Warehouse(spark, warehouse_dir)
     current_items = KeyedTable(warehouse, "stream.order_totals_items", ITEM_VERSION, "item_id")
     has_content = F.isnotnull("modified_at") | (F.col("n_items") > 0)
-    totals = KeyedTable(warehouse, "stream.order_totals", ORDER_TOTALS, "order_id", has_content)
-    items = read_stream(spark, source_dir, "raw_salesorderitem", batch_bytes).select(*ITEM_VERSION.names)
-    headers = read_stream(spark, source_dir, "raw_salesorder", batch_bytes).select("id", "order_total", "modified_at")
-    versions = items.dropna().unionByName(headers.dropna(), allowMissingColumns=True)
+    orders = KeyedTable(warehouse, "stream.order_totals", ORDER_TOTALS, "order_id", has_content)
+    items = read_stream(spark, source_dir, "raw_salesorderitem", batch_files).select(*ITEM_VERSION.names)
+    headers = read_stream(spark, source_dir, "raw_salesorder", batch_files).select(
+        F.col("id").alias("order_id"), "order_total", "modified_at"
+    )
+    current_first = F.struct(-F.unix_micros("modified_at"), "order_total")
+    totals = [
+        F.min_by("order_total", F.when(F.isnotnull("modified_at"), current_first)).alias("order_total"),
+        F.max("modified_at").alias("modified_at"),
+        F.coalesce(F.sum("n_items"), F.lit(0)).alias("n_items"),
+        sum_decimal("items_total").alias("items_total"),
+    ]
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        with settled(keep_first(batch, ["item_id", "id"], [newest_first()]), spark) as arrivals:
-            new_items = arrivals.where(F.isnotnull("item_id")).select(*ITEM_VERSION.names)
-            before, after = _advance(current_items, new_items, partial(keep_latest, key="item_id"), batch_id)
-            new_headers = arrivals.where(F.isnotnull("id")).select(*headers.columns).withColumnRenamed("id", "order_id")
-            changes = checkpointed(_add_up(new_headers, _contribution(before, -1), _contribution(after, 1)))
-        totals.merge(_add_up(totals.look_up("order_id", changes, before=batch_id), changes), batch_id)
+        is_item = F.isnotnull("item_id")
+        arrivals = batch.where(is_item).select(*items.columns)
+        new_items = current_items.merge_versions(arrivals, [newest_first()], batch_id)
+        old_items = current_items.look_up("item_id", new_items, before=batch_id)
+        new_headers = batch.where(~is_item).select(*headers.columns)
+        orders.merge_totals([new_headers, _contribution(old_items, -1), _contribution(new_items, 1)], totals, batch_id)
 
+    versions = items.dropna().unionByName(headers.dropna(), allowMissingColumns=True)
     run_until_caught_up(versions, warehouse, "order_totals", update)
-    return totals.read().drop("modified_at")
+    return orders.read().drop("modified_at")

@@ -7,17 +7,16 @@ from tillhouse import schemas
 from tillhouse.functions.conditions import any_of, is_true
 from tillhouse.functions.dates import floor_to_minutes
 from tillhouse.functions.money import sum_decimal
-from tillhouse.operators.frames import union_all
+from tillhouse.operators.dedupe import newest_first
 from tillhouse.operators.joins import join_on, narrow_to_keys
-from tillhouse.plans.cleansing import cleanse_items, item_defects
+from tillhouse.plans.cleansing import item_defects, usable_items
 from tillhouse.plans.mart import customer_columns
 from tillhouse.settings import SLICE_MINUTES
 from tillhouse.sources.exports import HEADER, INVALID, VALID, parse_lines
 from tillhouse.sources.inputs import read_input
-from tillhouse.sources.storage import checkpointed
 from tillhouse.sources.tables import Warehouse
-from tillhouse.streaming.keyed_table import KeyedTable, keep_current
-from tillhouse.streaming.runner import BATCH_BYTES, batch_label, read_stream, run_until_caught_up, settled
+from tillhouse.streaming.runner import read_stream, run_until_caught_up
+from tillhouse.streaming.sinks import KeyedTable, batch_label, unseen_rows
 
 # Where each kind of export line is appended.
 LINE_TABLES = {VALID: "stream.export_items", INVALID: "stream.export_quarantine", HEADER: "stream.export_headers"}
@@ -43,48 +42,61 @@ ENRICHED_ORDER = schemas.extended(
 )
 
 
-def _add_up(entries: DataFrame) -> DataFrame:
-    return entries.groupBy("file_name").agg(
-        *[F.sum(name).alias(name) for name in ("n_lines", "n_valid", "n_invalid")],
-        sum_decimal("total_amount").alias("total_amount"),
-        F.max("max_modified_at").alias("max_modified_at"),
+def _ledger_entries(lines: DataFrame, outcome: str) -> DataFrame:
+    return lines.select(
+        "file_name",
+        F.lit(1).alias("n_lines"),
+        F.lit(int(outcome == VALID)).alias("n_valid"),
+        F.lit(int(outcome == INVALID)).alias("n_invalid"),
+        F.col("line_total").alias("total_amount"),
+        F.col("modified_at").alias("max_modified_at"),
     )
 
 
 def stream_export_ingest(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, *, batch_bytes: int = BATCH_BYTES
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, *, batch_files: int | None = None
 ) -> DataFrame:
     """Ingest item exports as they arrive: append valid lines, quarantine the rest, keep a ledger per file."""
     warehouse = Warehouse(spark, warehouse_dir)
     ledger = KeyedTable(warehouse, "stream.export_ledger", LEDGER, "file_name")
-    is_valid = F.col("outcome") == VALID
+    totals = [
+        *[F.sum(name).alias(name) for name in ("n_lines", "n_valid", "n_invalid")],
+        sum_decimal("total_amount").alias("total_amount"),
+        F.max("max_modified_at").alias("max_modified_at"),
+    ]
     # A valid line is kept as its typed fields, any other as its text.
+    is_valid = F.col("outcome") == VALID
     kept = {name: F.when(is_valid, F.col(name)) for name in schemas.RAW_ITEM.names}
     kept["line"] = F.when(~is_valid, F.col("line"))
-    lines = parse_lines(read_stream(spark, source_dir, "salesorderitem_csv", batch_bytes), schemas.RAW_ITEM)
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
+        lines = parse_lines(batch, schemas.RAW_ITEM).withColumns(kept)
         route = F.array_position(F.lit(list(LINE_TABLES)), F.col("outcome"))
         targets = {number: (name, batch_label(batch_id)) for number, name in enumerate(LINE_TABLES.values(), 1)}
-        written = union_all(draft.publish() for draft in warehouse.stage_routed(batch, route, targets).values())
-        counted = (F.lit(True), is_valid, F.col("outcome") == INVALID)
-        entries = written.select("file_name", *[flag.cast("long") for flag in counted], "line_total", "modified_at")
-        entries = checkpointed(_add_up(entries.toDF(*LEDGER.names)))
-        ledger.merge(_add_up(ledger.look_up("file_name", entries, before=batch_id).union(entries)), batch_id)
+        written = [draft.publish() for draft in warehouse.stage_routed(lines, route, targets).values()]
+        ledger.merge_totals(list(map(_ledger_entries, written, LINE_TABLES)), totals, batch_id)
 
-    run_until_caught_up(lines.withColumns(kept), warehouse, "export_ingest", ingest)
+    exports = read_stream(spark, source_dir, "salesorderitem_csv", batch_files)
+    run_until_caught_up(exports, warehouse, "export_ingest", ingest)
     return ledger.read()
 
 
 def stream_item_upsert(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, *, batch_bytes: int = BATCH_BYTES
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, *, batch_files: int | None = None
 ) -> DataFrame:
     """Keep the latest valid version of every item, whatever the order in which versions arrive.
 
-    This is the batch cleansing rule run as a streaming aggregation, so the two always agree.
+    The rules are those of the batch load, so the two always agree.
     """
-    latest = cleanse_items(read_stream(spark, source_dir, "raw_salesorderitem", batch_bytes))
-    return keep_current(latest, Warehouse(spark, warehouse_dir), "salesorderitem", "item_id")
+    warehouse = Warehouse(spark, warehouse_dir)
+    items = KeyedTable(warehouse, "stream.salesorderitem", schemas.ITEM, "item_id")
+    versions = usable_items(read_stream(spark, source_dir, "raw_salesorderitem", batch_files))
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        items.merge_versions(batch, [newest_first()], batch_id)
+
+    run_until_caught_up(versions, warehouse, "item_upsert", update)
+    return items.read()
 
 
 def stream_quality_windows(
@@ -93,12 +105,15 @@ def stream_quality_windows(
     warehouse_dir: str | None = None,
     *,
     window_minutes: int = SLICE_MINUTES,
-    batch_bytes: int = BATCH_BYTES,
+    batch_files: int | None = None,
 ) -> DataFrame:
-    """Count incoming item rows and their defects in windows of change time; undated rows form their own."""
-    defects = item_defects()
-    windows = (
-        read_stream(spark, source_dir, "raw_salesorderitem", batch_bytes)
+    """Count incoming item rows and their defects in windows of change time; undated rows form their own.
+
+    Its state is a row per window, so it grows with the calendar and not with the data.
+    """
+    warehouse, defects = Warehouse(spark, warehouse_dir), item_defects()
+    counts = (
+        read_stream(spark, source_dir, "raw_salesorderitem", batch_files)
         .groupBy(floor_to_minutes("modified_at", window_minutes).alias("window_start"))
         .agg(
             F.count("*").alias("n_rows"),
@@ -108,26 +123,24 @@ def stream_quality_windows(
             F.count_if(~is_true(any_of(defects.values()))).alias("n_valid"),
         )
     )
-    return keep_current(windows, Warehouse(spark, warehouse_dir), "quality_windows", "window_start")
+    windows = KeyedTable(warehouse, "stream.quality_windows", counts.schema, "window_start")
+    run_until_caught_up(counts, warehouse, "quality_windows", windows.merge)
+    return windows.read()
 
 
 def stream_order_enrichment(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, *, batch_bytes: int = BATCH_BYTES
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, *, batch_files: int | None = None
 ) -> DataFrame:
     """Append every order version once, with its stored customer's details or flagged as unknown."""
     warehouse = Warehouse(spark, warehouse_dir)
     output = warehouse.table("stream.enriched_orders", ENRICHED_ORDER)
     customers = customer_columns(read_input(spark, source_dir, "stored_customer"))
-    orders = read_stream(spark, source_dir, "raw_salesorder", batch_bytes)
-    new_versions = orders.select(*ORDER_VERSION.names).dropna().dropDuplicates()
+    versions = read_stream(spark, source_dir, "raw_salesorder", batch_files).select(*ORDER_VERSION.names).dropna()
 
     def enrich(batch: DataFrame, batch_id: int) -> None:
-        with settled(batch, spark) as versions:
-            buyers = narrow_to_keys(customers, "customer_id", versions, "customer_id")
-            buyers = buyers.withColumn("known_customer", F.lit(True))
-            enriched = join_on(versions, "customer_id", buyers, "customer_id", "left")
-            enriched = enriched.fillna({"known_customer": False}).select(*ENRICHED_ORDER.names)
-            output.append(enriched, batch_label(batch_id))
-
-    run_until_caught_up(new_versions, warehouse, "order_enrichment", enrich)
+        buyers = narrow_to_keys(customers, "customer_id", batch, "customer_id").withColumn("known_customer", F.lit(True))
+        enriched = join_on(unseen_rows(batch, output, "id", batch_id), "customer_id", buyers, "customer_id", "left")
+        output.append(enriched.fillna({"known_customer": False}).select(*ENRICHED_ORDER.names), batch_label(batch_id))
+
+    run_until_caught_up(versions, warehouse, "order_enrichment", enrich)
     return output.read()

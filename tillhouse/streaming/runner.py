@@ -1,69 +1,40 @@
 """Reading inputs as file streams and running a stream until it has caught up."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.session import STATE_STORE_SETTINGS
 from tillhouse.sources.inputs import INPUT_SCHEMAS
-from tillhouse.sources.storage import exists, scratch_folder, written_to
+from tillhouse.sources.storage import exists
 from tillhouse.sources.tables import Warehouse
 
-# A backlog is worked off in batches of this much input, which bounds what one key can bring to one task.
-BATCH_BYTES = 16 << 30
 
+def read_stream(spark: SparkSession, source_dir: str, name: str, batch_files: int | None = None) -> DataFrame:
+    """The input ``name`` as a stream of the files that are in it or arrive later.
 
-def read_stream(spark: SparkSession, source_dir: str, name: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
-    """The input ``name`` as a stream of the files that are in it or arrive later."""
+    A batch takes all files that are waiting, which is cheapest. With ``batch_files`` a backlog is worked
+    off in smaller batches, of which a restart repeats only the last.
+    """
     if not exists(spark, f"{source_dir}/{name}.parquet"):
         raise FileNotFoundError(f"{source_dir} holds no input {name}")
-    reader = spark.readStream.schema(INPUT_SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
+    reader = spark.readStream.schema(INPUT_SCHEMAS[name])
+    if batch_files is not None:
+        reader = reader.option("maxFilesPerTrigger", batch_files)
     # A plain path has to be a folder; as a glob it may name a single file too.
     return reader.parquet(f"{source_dir}/{{{name}.parquet}}").select(*INPUT_SCHEMAS[name].names)
 
 
-@contextmanager
-def _default_state_store(spark: SparkSession) -> Iterator[None]:
-    """Use the library's state store unless the session chose one. A stream copies settings as it starts."""
-    unset = [key for key in STATE_STORE_SETTINGS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, STATE_STORE_SETTINGS[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
-
-
 def run_until_caught_up(
     stream: DataFrame, warehouse: Warehouse, job: str, on_batch: Callable[[DataFrame, int], object]
 ) -> None:
     """Hand every batch of new or changed rows to ``on_batch``, and return when no input is left.
 
-    Progress and state are checkpointed in the warehouse, beside the tables they describe. After a stop
-    the unfinished batch comes again with the same id and rows, so ``on_batch`` has to be repeatable.
+    Progress is checkpointed in the warehouse, beside the tables it describes. After a stop the
+    unfinished batch comes again with the same id and rows, so ``on_batch`` has to be repeatable.
     """
     writer = stream.writeStream.outputMode("update").foreachBatch(on_batch).trigger(availableNow=True)
-    with _default_state_store(warehouse.spark):
-        query = writer.option("checkpointLocation", f"{warehouse.root}/checkpoints/{job}").start()
+    query = writer.option("checkpointLocation", f"{warehouse.root}/checkpoints/{job}").start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
-
-
-def batch_label(batch_id: int) -> str:
-    """The label under which a batch appends, so that its repetition replaces it."""
-    return f"batch-{batch_id}"
-
-
-@contextmanager
-def settled(batch: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
-    """A batch as a table of the job's own session, for the length of the ``with`` block.
-
-    It can then be read more than once, and its joins get the adaptive execution that Spark turns off
-    inside stateful streams.
-    """
-    with scratch_folder(spark) as scratch:
-        yield written_to(batch, f"{scratch}/batch", spark)

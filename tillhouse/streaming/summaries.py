@@ -1,60 +1,89 @@
-"""Summaries that follow the mart as its rows stream in. A late row corrects the month or customer it is for."""
+"""Summaries that follow the mart as its rows stream in. A late row corrects the month or customer it is for.
+
+Distinct orders are counted exactly: a table remembers which orders each month or customer has met, and
+a batch adds only those that are new to it.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse import schemas
 from tillhouse.analytics.measures import order_date
 from tillhouse.functions.dates import month_label
 from tillhouse.functions.money import sum_amount
-from tillhouse.operators.dedupe import newest_first
 from tillhouse.sources.tables import Warehouse
-from tillhouse.streaming.keyed_table import keep_current
-from tillhouse.streaming.runner import BATCH_BYTES, read_stream
+from tillhouse.streaming.runner import read_stream, run_until_caught_up
+from tillhouse.streaming.sinks import KeyedTable, batch_label, unseen_rows
 
+CUSTOMER_TOTALS = schemas.schema_of(
+    customer_id=schemas.LONG,
+    customer_name=schemas.TEXT,
+    first_order_at=schemas.INSTANT,
+    last_order_at=schemas.INSTANT,
+    frequency=schemas.LONG,
+    monetary=schemas.DOUBLE,
+)
 
-def _with_new_orders(rows: DataFrame, key: str) -> DataFrame:
-    """Add a row with ``new_order`` set whenever a key meets an order for the first time.
 
-    Streams can't count distinct values, but they can drop duplicates; counting these rows is exact.
-    """
-    first_meetings = rows.select(key, F.col("order_id").alias("new_order")).dropDuplicates()
-    return rows.unionByName(first_meetings, allowMissingColumns=True)
+def _new_orders(warehouse: Warehouse, batch: DataFrame, key: str, batch_id: int) -> DataFrame:
+    """The ``key`` once for every order that it meets for the first time."""
+    meetings = batch.select(key, "order_id")
+    met = warehouse.table(f"stream.orders_by_{key}", meetings.schema)
+    return met.append(unseen_rows(meetings, met, "order_id", batch_id), batch_label(batch_id)).select(key)
 
 
 def stream_monthly_summary(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, *, batch_bytes: int = BATCH_BYTES
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, *, batch_files: int | None = None
 ) -> DataFrame:
-    """Keep sales, distinct orders and units per month current."""
-    mart = read_stream(spark, source_dir, "sales_order_item_flat", batch_bytes)
-    rows = mart.select(month_label(order_date()).alias("month"), "order_id", "item_unit_total", "item_qty_order")
-    months = (
-        _with_new_orders(rows, "month")
-        .groupBy("month")
-        .agg(
-            sum_amount("item_unit_total").alias("total_sales"),
-            F.count("new_order").alias("total_orders"),
-            F.sum("item_qty_order").alias("total_qty"),
-        )
+    """Keep sales, distinct orders and units per month current as mart rows stream in."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    summary = KeyedTable(warehouse, "stream.monthly_sales_summary", schemas.MONTHLY_SUMMARY, "month")
+    rows = read_stream(spark, source_dir, "sales_order_item_flat", batch_files).select(
+        month_label(order_date()).alias("month"),
+        "order_id",
+        F.col("item_unit_total").alias("total_sales"),
+        F.col("item_qty_order").alias("total_qty"),
     )
-    return keep_current(months, Warehouse(spark, warehouse_dir), "monthly_sales_summary", "month")
+    totals = [
+        sum_amount("total_sales").alias("total_sales"),
+        F.sum("total_orders").alias("total_orders"),
+        F.sum("total_qty").alias("total_qty"),
+    ]
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        new_orders = _new_orders(warehouse, batch, "month", batch_id).withColumn("total_orders", F.lit(1))
+        summary.merge_totals([batch.drop("order_id"), new_orders], totals, batch_id)
+
+    run_until_caught_up(rows, warehouse, "monthly_sales_summary", update)
+    return summary.read()
 
 
 def stream_customer_totals(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, *, batch_bytes: int = BATCH_BYTES
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, *, batch_files: int | None = None
 ) -> DataFrame:
     """Keep each customer's latest name, first and last order, order count and spend current."""
-    mart = read_stream(spark, source_dir, "sales_order_item_flat", batch_bytes)
-    name = F.struct(newest_first("order_created_at").alias("rank"), "customer_name")
-    rows = mart.select("customer_id", "order_id", "order_created_at", "item_unit_total", name.alias("ranked_name"))
-    customers = (
-        _with_new_orders(rows, "customer_id")
-        .groupBy("customer_id")
-        .agg(
-            F.min("ranked_name")["customer_name"].alias("customer_name"),
-            F.min("order_created_at").alias("first_order_at"),
-            F.max("order_created_at").alias("last_order_at"),
-            F.count("new_order").alias("frequency"),
-            sum_amount("item_unit_total").alias("monetary"),
-        )
+    warehouse = Warehouse(spark, warehouse_dir)
+    customers = KeyedTable(warehouse, "stream.customer_totals", CUSTOMER_TOTALS, "customer_id")
+    rows = read_stream(spark, source_dir, "sales_order_item_flat", batch_files).select(
+        "customer_id",
+        "customer_name",
+        "order_id",
+        F.col("order_created_at").alias("first_order_at"),
+        F.col("order_created_at").alias("last_order_at"),
+        F.col("item_unit_total").alias("monetary"),
     )
-    return keep_current(customers, Warehouse(spark, warehouse_dir), "customer_totals", "customer_id")
+    newest_name_first = F.struct(-F.unix_micros("last_order_at"), "customer_name")
+    totals = [
+        F.min_by("customer_name", F.when(F.isnotnull("last_order_at"), newest_name_first)).alias("customer_name"),
+        F.min("first_order_at").alias("first_order_at"),
+        F.max("last_order_at").alias("last_order_at"),
+        F.sum("frequency").alias("frequency"),
+        sum_amount("monetary").alias("monetary"),
+    ]
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        new_orders = _new_orders(warehouse, batch, "customer_id", batch_id).withColumn("frequency", F.lit(1))
+        customers.merge_totals([batch.drop("order_id"), new_orders], totals, batch_id)
+
+    run_until_caught_up(rows, warehouse, "customer_totals", update)
+    return customers.read()

@@ -44,20 +44,36 @@ def _types(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, plain(field.type)) for field in table.schema]
 
 
-def assert_matches_sql(result: DataFrame, source_dir: str, statement: str) -> None:
-    """The result has the statement's columns, types and rows; doubles may differ by rounding noise."""
-    actual, expected = result.toArrow(), run_sql(source_dir, statement)
+def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
+    """Both have the same columns, types and rows; doubles may differ by rounding noise."""
     assert _types(actual) == _types(expected), f"{_types(actual)} instead of {_types(expected)}"
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
     for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected), strict=True):
         assert all(map(_same, got, wanted)), f"{got} instead of {wanted}"
 
 
+def assert_matches_sql(result: DataFrame, source_dir: str, statement: str) -> None:
+    """The result equals that of the statement over the source folder."""
+    assert_same_table(result.toArrow(), run_sql(source_dir, statement))
+
+
+def records(rows: DataFrame) -> list[dict]:
+    """All rows as dictionaries. Their times carry a zone, so they compare as instants."""
+    return rows.toArrow().to_pylist()
+
+
 def bag(rows: DataFrame, *columns: str) -> Counter:
     """How often each row occurs, as tuples of all or the given columns."""
-    return Counter(map(tuple, rows.select(*columns or rows.columns).collect()))
+    return Counter(tuple(record.values()) for record in records(rows.select(*columns or rows.columns)))
 
 
 def values(rows: DataFrame, column: str) -> list:
     """One column's values in ascending order, nulls first."""
-    return sorted((row[0] for row in rows.select(column).collect()), key=lambda value: (value is not None, value))
+    return sorted((row[0] for row in bag(rows, column).elements()), key=lambda value: (value is not None, value))
+
+
+def by_key(rows: DataFrame, key: str, value: str) -> dict:
+    """One column's value for each value of another, which must be unique."""
+    pairs = list(bag(rows, key, value).elements())
+    assert len(dict(pairs)) == len(pairs), f"{key} isn't unique in {pairs}"
+    return dict(pairs)

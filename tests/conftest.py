@@ -2,6 +2,7 @@
 
 import os
 from collections.abc import Callable, Iterator
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -62,18 +63,45 @@ def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
-@pytest.fixture
-def stop_before_publishing(monkeypatch) -> Callable[..., None]:
-    """Makes a job fail, once, at the moment it would publish a folder whose path holds all the given parts."""
+def _stop_once(monkeypatch, *parts: str, published: bool) -> None:
     create_marker = storage.create_marker
 
-    def arm(*parts: str) -> None:
-        def create_or_stop(spark: SparkSession, path: str) -> None:
-            if all(part in path for part in parts):
-                monkeypatch.setattr(storage, "create_marker", create_marker)
-                raise InterruptedError("stopped by the test")
+    def create_or_stop(spark: SparkSession, path: str) -> None:
+        stops = all(part in path for part in parts)
+        if published or not stops:
             create_marker(spark, path)
+        if stops:
+            monkeypatch.setattr(storage, "create_marker", create_marker)
+            raise InterruptedError("stopped by the test")
+
+    monkeypatch.setattr(storage, "create_marker", create_or_stop)
 
-        monkeypatch.setattr(storage, "create_marker", create_or_stop)
 
-    return arm
+@pytest.fixture
+def stop_before_publishing(monkeypatch) -> Callable[..., None]:
+    """Makes a job fail, once, when it is about to publish a folder whose path holds all the given parts."""
+    return partial(_stop_once, monkeypatch, published=False)
+
+
+@pytest.fixture
+def stop_after_publishing(monkeypatch) -> Callable[..., None]:
+    """Makes a job fail, once, when it has just published a folder whose path holds all the given parts."""
+    return partial(_stop_once, monkeypatch, published=True)
+
+
+@pytest.fixture
+def settings(spark) -> Iterator[Callable[[dict[str, str]], None]]:
+    """Changes session settings until the test ends."""
+    before = {}
+
+    def change(changes: dict[str, str]) -> None:
+        for name, value in changes.items():
+            before.setdefault(name, spark.conf.get(name, None))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)

@@ -2,17 +2,26 @@
 
 Each row is one ``metric`` with its ``value``, in a ``section``, about ``column_name``. The ``label`` says
 which value, word, bin, pattern or second column it concerns. Times are given in microseconds since 1970.
+
+What concerns a single column follows from the counts of its values. The table itself is read again only
+for what concerns several: duplicates, missing-value patterns and associations.
 """
 
-from collections.abc import Mapping
+import math
+from collections.abc import Mapping, Sequence
+from fractions import Fraction
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from tillhouse.analytics import profile
 from tillhouse.analytics.features import with_features
 from tillhouse.operators.association import cramers_v
 from tillhouse.operators.frames import literal_rows, named, union_all
+from tillhouse.operators.joins import narrow_to_keys
+from tillhouse.operators.quantiles import exact_quantiles
 from tillhouse.operators.ranking import top_per_group
 from tillhouse.operators.series import evenly_spaced
 from tillhouse.session import concurrently
@@ -22,7 +31,7 @@ from tillhouse.sources.tables import Warehouse
 
 HISTOGRAM_BINS = 50
 DECILES = tuple(range(10, 100, 10))
-PERCENTS = (5, 25, 75, 95, *DECILES)
+PERCENTS = tuple(sorted((5, 25, 75, 95, *DECILES)))
 
 CHARACTER_CLASSES = {
     "n_letters": r"\p{L}",
@@ -31,52 +40,53 @@ CHARACTER_CLASSES = {
     "n_punctuation": r"\p{P}",
     "n_symbols": r"\p{S}",
     "n_control": r"\p{Cc}",
-    "n_non_ascii": r"\x{80}-\x{10FFFF}",
+    "n_non_ascii": r"\P{ASCII}",
 }
 
 # An alert is raised when the size of a section's metric is within the given bounds.
 ALERTS = {
-    "duplicate_rows": ("table", "n_duplicate_rows", 1, float("inf")),
+    "duplicate_rows": ("table", "n_duplicate_rows", 1, math.inf),
     "constant": ("column", "n_distinct", 1, 1),
     "unique": ("column", "distinct_share", 1, 1),
     "missing": ("column", "null_share", 0.01, 1),
     "zeros": ("column", "zero_share", 0.01, 1),
-    "high_cardinality": ("text", "n_distinct", 51, float("inf")),
-    "skewed": ("distribution", "skewness", 20, float("inf")),
+    "high_cardinality": ("text", "n_distinct", 51, math.inf),
+    "skewed": ("distribution", "skewness", 20, math.inf),
     "imbalanced": ("top_value", "share", 0.9, 1),
-    "high_association": ("association", "cramers_v", 0.5, float("inf")),
-    "high_correlation": ("association", "pearson_r", 0.5, float("inf")),
+    "high_association": ("association", "cramers_v", 0.5, math.inf),
+    "high_correlation": ("association", "pearson_r", 0.5, math.inf),
 }
 
+# Values by column name and percent.
+Percentiles = dict[str, dict[int, float]]
+
 
-def _section(
-    rows: DataFrame, section: str, metrics: Mapping[str, Column], label: Column | None = None
-) -> DataFrame:
-    """Turn rows about a ``column_name`` into report rows, one per metric that has a value."""
-    keys = [F.lit(section).alias("section"), F.col("column_name"), F.lit(label).cast("string").alias("label")]
-    wide = rows.select(*keys, *[value.cast("double").alias(name) for name, value in metrics.items()])
-    long = wide.unpivot(["section", "column_name", "label"], list(metrics), "metric", "value")
-    return long.where(F.isnotnull("value"))
+def _section(rows: DataFrame, section: str, metrics: Mapping[str, Column], label: Column | None = None) -> DataFrame:
+    """Turn rows about a ``column_name``, or the whole table, into one report row per metric with a value."""
+    column_name = F.col("column_name") if "column_name" in rows.columns else F.lit(None)
+    keys = {"section": F.lit(section), "column_name": column_name.cast("string"), "label": F.lit(label).cast("string")}
+    figures = F.map_from_arrays(F.lit(list(metrics)), F.array(*[value.cast("double") for value in metrics.values()]))
+    return rows.select(*named(keys), F.explode(figures).alias("metric", "value")).where(F.isnotnull("value"))
 
 
 def _as_they_are(*names: str) -> dict[str, Column]:
     return {name: F.col(name) for name in names}
 
 
-def _table_sections(rows: DataFrame) -> DataFrame:
-    """The table's size and duplicates, and which combinations of columns are missing together."""
+def _table_sections(rows: DataFrame, size: int) -> DataFrame:
+    """The table's size and duplicates, and which combinations of columns are missing together.
+
+    Whole rows are compared, and so shuffled, only if they may share their hash with another.
+    """
     missing = F.concat_ws(",", *[F.when(F.isnull(name), name) for name in rows.columns])
-    distinct_rows = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
-    patterns = distinct_rows.groupBy(missing.alias("missing")).agg(
-        F.sum("_copies").alias("n_rows"), F.sum(F.col("_copies") - 1).alias("n_duplicate_rows")
-    )
-    patterns = checkpointed(patterns.withColumn("column_name", F.lit(None).cast("string")))
-    sizes = ("n_rows", "n_duplicate_rows")
-    totals = patterns.agg(
-        F.first("column_name").alias("column_name"), *[F.coalesce(F.sum(n), F.lit(0)).alias(n) for n in sizes]
-    )
-    overview = _section(totals, "table", _as_they_are(*sizes) | {"n_columns": F.lit(len(rows.columns))})
-    return overview.union(_section(patterns, "missing_pattern", _as_they_are("n_rows"), F.col("missing")))
+    patterns = rows.groupBy(missing.alias("missing")).agg(F.count("*").alias("n_rows"))
+    hashed = rows.withColumn("_hash", F.xxhash64(*rows.columns))
+    suspects = narrow_to_keys(hashed, "_hash", hashed.groupBy("_hash").count().where(F.col("count") > 1), "_hash")
+    copies = suspects.groupBy(*rows.columns).agg((F.count("*") - 1).alias("_surplus"))
+    duplicates = copies.agg(F.coalesce(F.sum("_surplus"), F.lit(0)).alias("n_duplicate_rows"))
+    overview = {"n_rows": F.lit(size), "n_columns": F.lit(len(rows.columns))} | _as_they_are("n_duplicate_rows")
+    by_pattern = _section(patterns, "missing_pattern", _as_they_are("n_rows"), F.col("missing"))
+    return _section(duplicates, "table", overview).union(by_pattern)
 
 
 def _column_section(summaries: DataFrame) -> DataFrame:
@@ -86,38 +96,59 @@ def _column_section(summaries: DataFrame) -> DataFrame:
     return _section(summaries, "column", figures)
 
 
-def _shapes(ordered: DataFrame) -> DataFrame:
-    """Range, spread, shape and estimated quantiles of every column; they must all be doubles."""
-    quantiles = F.percentile_approx("value", [percent / 100 for percent in PERCENTS])
-    aggregates = {"low": F.min, "high": F.max, "std": F.stddev_samp, "skewness": F.skewness, "kurtosis": F.kurtosis}
-    values = ordered.unpivot([], ordered.columns, "column_name", "value").dropna()
-    return values.groupBy("column_name").agg(
-        *[aggregate("value").alias(name) for name, aggregate in aggregates.items()],
-        *[quantiles[index].alias(f"p{percent}") for index, percent in enumerate(PERCENTS)],
-    )
+def _ranges(numbers: DataFrame) -> DataFrame:
+    figures = {"low": F.min("value"), "high": F.max("value"), "mean": profile.weighted_mean(F.col("value"))}
+    return numbers.groupBy("column_name").agg(*named(figures))
+
+
+def _percentiles(numbers: DataFrame, fields: Sequence[StructField]) -> Percentiles:
+    """Exact percentiles by column, of numbers taken to two decimals and of times taken to the second."""
+    units = {f.name: Fraction(10**6) if profile.kind_of(f) == profile.TIME else Fraction(1, 100) for f in fields}
+    series = {
+        name: F.when(F.col("column_name") == name, F.rint(F.col("value") / float(unit))) for name, unit in units.items()
+    }
+    found = exact_quantiles(numbers, series, [Fraction(percent, 100) for percent in PERCENTS], weight="n_rows")
+    return {
+        name: {percent: float(value * units[name]) for percent, value in zip(PERCENTS, values, strict=True)}
+        for name, values in found.items()
+        if values
+    }
 
 
-def _histogram_section(counts: DataFrame, shapes: DataFrame) -> DataFrame:
-    low, high = F.col("low"), F.col("high")
-    way = F.coalesce(F.try_divide(profile.value_as_number() - low, high - low), F.lit(0.0))
+def _distribution_sections(numbers: DataFrame, percentiles: Percentiles) -> DataFrame:
+    """Percentiles, spread, shape and a histogram. ``numbers`` come with the ``_ranges`` of their column."""
+    value, low, high = F.col("value"), F.col("low"), F.col("high")
+    n = F.sum("n_rows")
+    deviation = F.when(low < high, value - F.col("mean")).otherwise(0)
+    second, third, fourth = (profile.weighted_mean(F.pow(deviation, power)) for power in (2, 3, 4))
+    shape = {
+        "std": F.sqrt(F.try_divide(second * n, n - 1)),
+        "skewness": F.try_divide(third, F.pow(second, 1.5)),
+        "kurtosis": F.try_divide(fourth, second * second) - 3,
+    }
+    shapes = _section(numbers.groupBy("column_name").agg(*named(shape)), "distribution", _as_they_are(*shape))
+
+    way = F.coalesce(F.try_divide(value - low, high - low), F.lit(0.0))
     bin_no = F.least(F.floor(way * HISTOGRAM_BINS), F.lit(HISTOGRAM_BINS - 1))
-    bins = (
-        counts.where(profile.value_as_number().isNotNull())
-        .join(shapes, "column_name")
-        .groupBy("column_name", "low", "high", bin_no.alias("bin_no"))
-        .agg(F.sum("n_rows").alias("n_rows"))
-    )
+    bins = numbers.groupBy("column_name", "low", "high", bin_no.alias("bin_no")).agg(n.alias("n_rows"))
     start, end = (evenly_spaced(low, high, F.col("bin_no") + step, HISTOGRAM_BINS + 1) for step in (0, 1))
-    return _section(bins, "histogram", {"bin_start": start, "bin_end": end, "n_rows": F.col("n_rows")}, F.col("bin_no"))
+    histogram = _section(bins, "histogram", {"start": start, "end": end, "n_rows": F.col("n_rows")}, F.col("bin_no"))
+
+    known = [
+        ("distribution", name, None, f"p{percent}", figure)
+        for name, figures in percentiles.items()
+        for percent, figure in figures.items()
+    ]
+    return union_all([shapes, histogram, literal_rows(numbers.sparkSession, known, shapes.schema)])
 
 
 def _text_sections(counts: DataFrame) -> DataFrame:
     texts = counts.where(F.isnotnull("text"))
     words = F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
-    figures = {"n_distinct": F.count("*"), "mean_words": profile.weighted_mean(F.size(words))}
+    figures = {"n_distinct": F.count("*"), "mean_words": profile.weighted_mean(F.col("n_words"))}
     for name, characters in CHARACTER_CLASSES.items():
         figures[name] = F.sum(F.length(F.regexp_replace("text", f"[^{characters}]+", "")) * F.col("n_rows"))
-    columns = texts.groupBy("column_name").agg(*named(figures))
+    columns = texts.withColumn("n_words", F.size(words)).groupBy("column_name").agg(*named(figures))
     uses = texts.select("column_name", F.explode(words).alias("word"), "n_rows")
     word_counts = uses.groupBy("column_name", "word").agg(F.sum("n_rows").alias("n_uses"))
     top_words = top_per_group(word_counts, "column_name", [F.desc("n_uses"), "word"], profile.TOP_VALUES)
@@ -125,34 +156,34 @@ def _text_sections(counts: DataFrame) -> DataFrame:
     return statistics.union(_section(top_words, "top_word", _as_they_are("n_uses"), F.col("word")))
 
 
-def _category_codes(rows: DataFrame, shapes: list[Row], leaders: list[Row]) -> dict[str, Column]:
-    """Deciles for numbers and times, the leading values and "other" for the rest; null is a category."""
-    edges = {row.column_name: sorted({row[f"p{percent}"] for percent in DECILES}) for row in shapes}
-    codes = {}
+def _association_section(rows: DataFrame, percentiles: Percentiles, leaders: Sequence[Row]) -> DataFrame:
+    """Cramér's V of all pairs. Numbers and times are cut at their deciles, text into leading values and a rest."""
+    numbers, edges = {}, {}
     for field in rows.schema:
-        value = profile.native_value(field)[1]
-        if field.name in edges:
-            code = sum((value > edge).cast("int") for edge in edges[field.name])
+        name, value = field.name, profile.native_value(field)[1]
+        if name in percentiles:
+            numbers[name], edges[name] = value, sorted({percentiles[name][percent] for percent in DECILES})
         else:
-            leading = [row.value for row in leaders if row.column_name == field.name]
-            code = F.array_position(F.lit(leading).cast("array<string>"), value.cast("string"))
-        codes[field.name] = F.coalesce(code, F.lit(profile.TOP_VALUES + 1))
-    return codes
+            leading = [row.value for row in leaders if row.column_name == name]
+            numbers[name] = F.array_position(F.lit(leading).cast("array<string>"), value.cast("string"))
+            edges[name] = list(range(len(leading)))
+    strengths = cramers_v(rows.select(*named(numbers)), edges).withColumnRenamed("column_a", "column_name")
+    return _section(strengths, "association", _as_they_are("cramers_v"), F.col("column_b"))
+
 
+def _correlation_section(rows: DataFrame, means: Mapping[str, float]) -> DataFrame:
+    """Pearson's r from sums of products of deviations. A missing value counts as its column's mean."""
+    deviations = rows.select(*[(F.col(name) - mean).alias(name) for name, mean in means.items()])
 
-def _association_sections(rows: DataFrame, codes: Mapping[str, Column]) -> DataFrame:
-    strengths = cramers_v(rows, codes, profile.TOP_VALUES + 2).withColumnRenamed("column_a", "column_name")
-    numbers = [field.name for field in rows.schema if profile.kind_of(field) == profile.NUMBER]
+    def scatter(a: str, b: str) -> Column:
+        return F.sum(F.col(a) * F.col(b))
 
-    def pearson(a: str, b: str) -> Column:
-        r = F.try_divide(F.covar_pop(a, b), F.stddev_pop(a) * F.stddev_pop(b))
+    def cell(a: str, b: str) -> Column:
+        r = F.try_divide(scatter(a, b), F.sqrt(scatter(a, a) * scatter(b, b)))
         return F.struct(F.lit(a).alias("column_name"), F.lit(b).alias("column_b"), r.alias("pearson_r"))
 
-    cells = F.array(*[pearson(a, b) for index, a in enumerate(numbers) for b in numbers[index + 1 :]])
-    correlations = rows.agg(cells.alias("cells")).select(F.inline("cells"))
-    return _section(strengths, "association", _as_they_are("cramers_v"), F.col("column_b")).union(
-        _section(correlations, "association", _as_they_are("pearson_r"), F.col("column_b"))
-    )
+    cells = deviations.agg(F.array(*[cell(*pair) for pair in combinations(means, 2)]).alias("cells"))
+    return _section(cells.select(F.inline("cells")), "association", _as_they_are("pearson_r"), F.col("column_b"))
 
 
 def _with_alerts(report: DataFrame) -> DataFrame:
@@ -167,34 +198,39 @@ def _with_alerts(report: DataFrame) -> DataFrame:
 
 
 def profile_table(rows: DataFrame) -> DataFrame:
-    """The report on a table with at least two numeric columns. Only its quantiles are estimates."""
+    """The report on a table that has at least one column of numbers or times."""
     spark = rows.sparkSession
+    counts = checkpointed(profile.value_counts(rows))
     ordered = [field for field in rows.schema if profile.kind_of(field) in (profile.NUMBER, profile.TIME)]
-    shapes = _shapes(rows.select(*[profile.native_value(f)[1].cast("double").alias(f.name) for f in ordered]))
-    first_pass = {
-        "counts": lambda: checkpointed(profile.value_counts(rows)),
-        "shapes": shapes.collect,
-        "table": lambda: _table_sections(rows),
+    numbers = counts.select("column_name", profile.value_as_number().alias("value"), "n_rows").dropna()
+    numbers = numbers.where(F.col("column_name").isin([field.name for field in ordered]))
+    ranges, leaders = _ranges(numbers), profile.top_values(counts)
+    a_few_per_column = {
         "size": rows.count,
+        "ranges": ranges.collect,
+        "leaders": leaders.collect,
+        "percentiles": lambda: _percentiles(numbers, ordered),
     }
-    counts, shape_rows, table_sections, size = concurrently(spark, first_pass).values()
-    shapes = literal_rows(spark, shape_rows, shapes.schema)
-    leaders = profile.top_values(counts)
-    leader_rows = leaders.collect()
+    size, range_rows, leader_rows, percentiles = concurrently(spark, a_few_per_column).values()
+
+    one_per_column = F.broadcast(literal_rows(spark, range_rows, ranges.schema))
     frequencies = _as_they_are("position", "n_rows") | {"share": F.try_divide("n_rows", F.lit(size))}
     sections = [
-        table_sections,
+        _table_sections(rows, size),
         _column_section(profile.column_summaries(rows, counts)),
-        _section(shapes, "distribution", _as_they_are(*shapes.drop("column_name", "low", "high").columns)),
-        _histogram_section(counts, shapes),
+        _distribution_sections(numbers.join(one_per_column, "column_name"), percentiles),
         _section(literal_rows(spark, leader_rows, leaders.schema), "top_value", frequencies, F.col("value")),
         _text_sections(counts),
-        _association_sections(rows, _category_codes(rows, shape_rows, leader_rows)),
+        _association_section(rows, percentiles, leader_rows),
     ]
+    varying = {row.column_name: row.mean for row in range_rows if row.low < row.high}
+    means = {f.name: varying[f.name] for f in ordered if f.name in varying and profile.kind_of(f) == profile.NUMBER}
+    if len(means) > 1:
+        sections.append(_correlation_section(rows, means))
     return _with_alerts(union_all(sections))
 
 
 def profile_report(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Publish the profile of the mart and its features: distributions, text, associations and alerts."""
-    report = profile_table(with_features(read_mart(spark, source_dir))).repartition(1)
+    report = profile_table(with_features(read_mart(spark, source_dir))).hint("rebalance")
     return Warehouse(spark, warehouse_dir).table("analysis.profile_report").replace(report)

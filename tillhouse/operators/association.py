@@ -1,41 +1,47 @@
-"""How strongly each pair of categorical columns depends on each other."""
+"""How strongly each pair of columns depends on each other, once their values are cut into categories."""
 
 import sys
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Tasks get these functions with the job, so executors need numpy and Arrow but not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def _count_cells(batches: Iterator[pa.RecordBatch], columns: int, levels: int) -> Iterator[pa.RecordBatch]:
+def _categories(column: pa.Array, edges: Sequence[float]) -> np.ndarray:
+    values = column.to_numpy(zero_copy_only=False)
+    return np.where(np.isnan(values), len(edges) + 1, np.searchsorted(edges, values))
+
+
+def _count_cells(batches: Iterator[pa.RecordBatch], edges: Sequence[Sequence[float]]) -> Iterator[pa.RecordBatch]:
     """One task's contingency tables. Counting in place spares Spark a row per input row and column pair."""
+    columns, levels = len(edges), max(map(len, edges)) + 2
     tables = np.zeros((columns, columns, levels * levels), dtype=np.int64)
     for batch in batches:
-        codes = [column.to_numpy().astype(np.intp) for column in batch.columns]
+        codes = list(map(_categories, batch.columns, edges))
         for a, b in combinations(range(columns), 2):
             tables[a, b] += np.bincount(codes[a] * levels + codes[b], minlength=levels * levels)
     a, b, cell = filled = np.nonzero(tables)
     yield pa.record_batch({"a": a, "b": b, "code_a": cell // levels, "code_b": cell % levels, "n": tables[filled]})
 
 
-def cramers_v(rows: DataFrame, codes: Mapping[str, Column], levels: int) -> DataFrame:
-    """``(column_a, column_b, cramers_v)`` for all pairs of columns, from one scan.
+def cramers_v(rows: DataFrame, edges: Mapping[str, Sequence[float]]) -> DataFrame:
+    """``(column_a, column_b, cramers_v)`` for all pairs of the numeric columns in ``edges``, from one scan.
 
-    Each code is an integer from 0 to ``levels - 1``. Cramér's V runs from 0 for independent columns to 1
-    when one determines the other, and is null if either is constant.
+    A column's few ascending edges cut it into right-closed categories, and null is one more. Cramér's V
+    runs from 0 for independent columns to 1 when one determines the other, and is null if either is constant.
     """
-    coded = rows.select(*[code.cast("short").alias(name) for name, code in codes.items()])
-    counter = partial(_count_cells, columns=len(codes), levels=levels)
+    numbers = rows.select(*[F.col(name).cast("double") for name in edges])
+    counter = partial(_count_cells, edges=list(edges.values()))
     cells = (
-        coded.mapInArrow(counter, "a long, b long, code_a long, code_b long, n long")
+        numbers.mapInArrow(counter, "a long, b long, code_a long, code_b long, n long")
         .repartition("a", "b")
         .groupBy("a", "b", "code_a", "code_b")
         .agg(F.sum("n").cast("double").alias("n"))
@@ -44,5 +50,5 @@ def cramers_v(rows: DataFrame, codes: Mapping[str, Column], levels: int) -> Data
     fewer_codes = F.least(F.size(F.collect_set("code_a")), F.size(F.collect_set("code_b")))
     strength = F.sqrt(F.try_divide(F.greatest(F.sum("part") - 1, F.lit(0.0)), fewer_codes - 1))
     tables = cells.withColumn("part", F.col("n") * F.col("n") / (total_a * total_b)).groupBy("a", "b")
-    names = [F.lit(list(codes))[F.col(side).cast("int")].alias(f"column_{side}") for side in "ab"]
+    names = [F.lit(list(edges))[F.col(side).cast("int")].alias(f"column_{side}") for side in "ab"]
     return tables.agg(strength.alias("cramers_v")).select(*names, "cramers_v")

@@ -50,20 +50,25 @@ def _bit_address(rows: DataFrame, key: str, words: int) -> tuple[Column, Column]
     return F.pmod(run, words), F.call_function("shiftleft", F.lit(1).cast("long"), bit)
 
 
-def narrow_to_keys(
+def split_by_keys(
     rows: DataFrame, key: str, other: DataFrame, other_key: str, words: int = BITMAP_WORDS
-) -> DataFrame:
-    """Discard, without shuffling ``rows``, most of those whose key doesn't occur in ``other``.
+) -> tuple[DataFrame, DataFrame]:
+    """Without shuffling ``rows``: those whose key may occur in ``other``, and those whose key doesn't.
 
     This is for picking a day's keys out of years of history. The keys are folded into a bitmap of at
-    most ``words`` rows, which is safe to broadcast. Every wanted row passes, and the rows of one key
-    pass or fail together; some unwanted keys pass too, so an exact step has to follow.
+    most ``words`` rows, which is safe to broadcast. The rows of one key stay together. Some keys that
+    don't occur get into the first part too, more as the bitmap fills, so an exact step has to follow.
     """
     word, bit = _bit_address(other, other_key, words)
     bitmap = other.dropna(subset=[other_key]).groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
     word, bit = _bit_address(rows, key, words)
     is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
-    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
+    return rows.join(F.broadcast(bitmap), is_set, "left_semi"), rows.join(F.broadcast(bitmap), is_set, "left_anti")
+
+
+def narrow_to_keys(rows: DataFrame, key: str, other: DataFrame, other_key: str) -> DataFrame:
+    """Discard, without shuffling ``rows``, most of those whose key doesn't occur in ``other``."""
+    return split_by_keys(rows, key, other, other_key)[0]
 
 
 def look_up(rows: DataFrame, key: str, other: DataFrame, other_key: str) -> DataFrame:

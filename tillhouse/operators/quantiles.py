@@ -43,7 +43,10 @@ def _logarithmic_cells(values: DataFrame) -> DataFrame:
 
 
 def _split_cells(values: DataFrame, wide: Sequence[_Cell]) -> DataFrame:
-    splits = [(c.series, c.low, c.high, c.start, c.n, max((c.high - c.low).bit_length() - _SPLIT_BITS, 0)) for c in wide]
+    def shift(cell: _Cell) -> int:
+        return max((cell.high - cell.low).bit_length() - _SPLIT_BITS, 0)
+
+    splits = [(cell.series, cell.low, cell.high, cell.start, cell.n, shift(cell)) for cell in wide]
     schema = "series int, lowest long, highest long, offset long, n long, shift int"
     two_per_quantile = F.broadcast(literal_rows(values.sparkSession, splits, schema))
     inside = values.join(two_per_quantile, "series").where("value BETWEEN lowest AND highest")
@@ -51,7 +54,7 @@ def _split_cells(values: DataFrame, wide: Sequence[_Cell]) -> DataFrame:
 
 
 def _cell_figures() -> list[Column]:
-    return [F.min("value").alias("low"), F.max("value").alias("high"), F.count("*").alias("size")]
+    return [F.min("value").alias("low"), F.max("value").alias("high"), F.sum("weight").alias("size")]
 
 
 def _wanted(cells: DataFrame, fractions: Sequence[Fraction]) -> list[_Cell]:
@@ -77,15 +80,17 @@ def _interpolate(cells: Sequence[_Cell], fraction: Fraction) -> Fraction:
 
 
 def exact_quantiles(
-    rows: DataFrame, series: Mapping[K, Column], fractions: Sequence[Fraction]
+    rows: DataFrame, series: Mapping[K, Column], fractions: Sequence[Fraction], weight: str | None = None
 ) -> dict[K, list[Fraction]]:
     """The quantiles of each integer expression in ``series``; an empty list if it has only nulls.
 
-    The quantile ``p`` is interpolated linearly at position ``p * (n - 1)`` of the sorted values.
-    ``rows`` is read once per pass, so it should be a stored or checkpointed table.
+    The quantile ``p`` is interpolated linearly at position ``p * (n - 1)`` of the sorted values. With
+    ``weight``, each row stands for as many as that column says. ``rows`` is read once per pass, so it
+    should be a stored or checkpointed table.
     """
     stacked = F.array(*[column.cast("long") for column in series.values()])
-    values = rows.select(F.posexplode(stacked).alias("series", "value")).dropna()
+    copies = F.col(weight) if weight else F.lit(1)
+    values = rows.select(F.posexplode(stacked).alias("series", "value"), copies.alias("weight")).dropna()
     cells = _wanted(_logarithmic_cells(values), fractions)
     while wide := [cell for cell in cells if cell.low < cell.high]:
         cells = [cell for cell in cells if cell not in wide] + _wanted(_split_cells(values, wide), fractions)

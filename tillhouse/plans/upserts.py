@@ -2,7 +2,8 @@
 
 A batch holds the rows modified from ``since`` on. A warehouse that doesn't have the table yet first
 gets the history up to ``loaded_until``; what lies between the two is a replay and comes out unchanged.
-Each merged table is published whole, with the ``action`` that the merge took on every row.
+Each merged table is published whole, with the ``action`` that the merge took on every row. Stored rows
+that the batch can't touch go straight from the old files to the new ones, without a shuffle.
 """
 
 from collections.abc import Callable
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.money import to_cents
 from tillhouse.operators.dedupe import keep_latest
 from tillhouse.operators.frames import literal_rows, union_tagged, with_zero_counts
-from tillhouse.operators.merge import MERGE_ACTIONS, merge
+from tillhouse.operators.merge import MERGE_ACTIONS, merge_changes
 from tillhouse.operators.ranges import as_instant
 from tillhouse.plans import cleansing
 from tillhouse.plans.audit import record_loads
@@ -36,17 +37,18 @@ SKIPPED = "skipped"
 
 @dataclass(frozen=True)
 class Upsert:
-    """A batch with one row per key, ready to be merged into the ``stored`` rows of ``table``."""
+    """A ``batch`` with one row per key, made from ``raw`` rows, and the ``stored`` rows of its ``table``."""
 
     table: Table
     key: str
     stored: DataFrame
+    raw: DataFrame
     batch: DataFrame
     preserve: tuple[str, ...] = ()
 
     def run(self) -> DataFrame:
         """Publish the merged table and return it."""
-        return self.table.replace(merge(self.stored, self.batch, [self.key], self.preserve))
+        return self.table.replace(merge_changes(self.stored, self.batch, [self.key], self.raw, preserve=self.preserve))
 
 
 def _stored_or_earlier(table: Table, source_dir: str, input_name: str) -> DataFrame:
@@ -67,8 +69,8 @@ def _by_change_time(
         if as_instant(loaded_until) < as_instant(since):
             raise ValueError(f"a first load up to {loaded_until} would leave a gap before {since}")
         table.replace(one_per_key(raw.where(F.col("modified_at") < as_instant(loaded_until))))
-    batch = one_per_key(raw.where(F.col("modified_at") >= as_instant(since)))
-    return Upsert(table, ID_COLUMN[name], table.read(), batch)
+    changes = raw.where(F.col("modified_at") >= as_instant(since))
+    return Upsert(table, ID_COLUMN[name], table.read(), changes, one_per_key(changes))
 
 
 def _latest_orders(raw: DataFrame) -> DataFrame:
@@ -76,9 +78,9 @@ def _latest_orders(raw: DataFrame) -> DataFrame:
 
 
 def _customers(warehouse: Warehouse, source_dir: str) -> Upsert:
-    table = warehouse.table("ods.customer")
-    batch = cleansing.cleanse_customers(read_customers(warehouse.spark, source_dir))
-    return Upsert(table, "id", _stored_or_earlier(table, source_dir, "stored_customer"), batch)
+    table, raw = warehouse.table("ods.customer"), read_customers(warehouse.spark, source_dir)
+    stored = _stored_or_earlier(table, source_dir, "stored_customer")
+    return Upsert(table, "id", stored, raw, cleansing.cleanse_customers(raw))
 
 
 def _products(warehouse: Warehouse, source_dir: str, since: datetime) -> Upsert:
@@ -140,8 +142,8 @@ def upsert_mart(
     warehouse = Warehouse(spark, warehouse_dir)
     table = warehouse.table(MART_TABLE)
     stored = _stored_or_earlier(table, source_dir, "sales_order_item_flat")
-    batch = flatten(cleansed_input(spark, source_dir))
-    merged = merge(stored, batch, MART_KEY, compare_as=dict.fromkeys(MART_AMOUNTS, to_cents))
+    batch, items = flatten(cleansed_input(spark, source_dir)), read_items(spark, source_dir)
+    merged = merge_changes(stored, batch, MART_KEY, items, compare_as=dict.fromkeys(MART_AMOUNTS, to_cents))
     mart = table.stage_hashed(merged, MART_KEY, rebalance=False).publish()
     checks = standing_checks("sales_order_item_flat", mart) | {a: F.col("action") == a for a in MERGE_ACTIONS}
     record_loads(warehouse, run_time, {MART_TABLE: dict(count_where(mart, checks).collect())})

@@ -100,11 +100,13 @@ def frame(spark: SparkSession, name: str, rows: list[dict]) -> DataFrame:
     return spark.createDataFrame(_arrow(name, rows), INPUT_SCHEMAS[name])
 
 
-def deliver(folder: Path | str, name: str, rows: list[dict]) -> None:
-    """Add one more file to an input."""
+def deliver(folder: Path | str, name: str, rows: list[dict]) -> Path:
+    """Add one more file to an input, and return it."""
     files = Path(folder, f"{name}.parquet")
     files.mkdir(exist_ok=True)
-    pq.write_table(_arrow(name, rows), files / f"part-{len(list(files.iterdir())):03d}.parquet")
+    file = files / f"part-{len(list(files.iterdir())):03d}.parquet"
+    pq.write_table(_arrow(name, rows), file)
+    return file
 
 
 def write_inputs(folder: Path, files: int = 1, **tables: list[dict]) -> str:
@@ -155,17 +157,23 @@ _BAD_EMAILS = (
 )
 _GOOD_EMAILS = ("ada@shop.example", "ADA@Shop.Example", "bo+1@post.shop.example", "cy_d@mail.test")
 _ODD_GENDERS = ("male", "FEMALE", " Male", "Male\u00a0", "Maale", "")
-_EDGE_TIMES = tuple(
-    utc(moment) + timedelta(seconds=shift)
-    for moment in ("1970-01-01", "2016-11-23", "2021-07-06", "2021-07-06 06:00", "2021-07-07", "2021-07-08", "2021-07-10")
-    for shift in (-1, 0, 1)
-)
-_DAMAGED_FIELDS = (
-    *("", "\\N", '"\\N"', '"', '""', '"a,b"', '"a""b"', 'a"b', '"a"b', '"a', " 1", "1 ", "+1", "-1", "007", "1.", ".5"),
-    *("1.234", "1e2", "\u0663", "9" * 9, "9" * 10, "9" * 11, "9" * 18, "9" * 19, "x" * 51, "x" * 101, "x" * 256, "a\rb"),
-    *("2021-02-30 10:00:00", "2021-07-06 24:00:00", "2021-07-06 10:00:60", "2021-7-6 10:00:00", "2021-07-06"),
-    *("2021-07-06T10:00:00", "0000-00-00 00:00:00", "1582-10-10 00:00:00", "2020-02-29 03:59:59", "fEMALE"),
+_EDGES = ("1970-01-01", "2016-11-23", "2021-07-06", "2021-07-06 06:00", "2021-07-07", "2021-07-08", "2021-07-10")
+_EDGE_TIMES = tuple(utc(moment) + timedelta(seconds=shift) for moment in _EDGES for shift in (-1, 0, 1))
+_ODD_QUOTING = ("", "\\N", '"\\N"', '"', '""', '"a,b"', '"a""b"', 'a"b', '"a"b', '"a')
+_ODD_NUMBERS = (" 1", "1 ", "+1", "-1", "007", "1.", ".5", "1.234", "1e2", "٣")
+_OVERLONG = ("9" * 9, "9" * 10, "9" * 11, "9" * 18, "9" * 19, "x" * 51, "x" * 101, "x" * 256)
+_ODD_TIMES = (
+    "2021-02-30 10:00:00",
+    "2021-07-06 24:00:00",
+    "2021-07-06 10:00:60",
+    "2021-7-6 10:00:00",
+    "2021-07-06",
+    "2021-07-06T10:00:00",
+    "0000-00-00 00:00:00",
+    "1582-10-10 00:00:00",
+    "2020-02-29 03:59:59",
 )
+_DAMAGED_FIELDS = (*_ODD_QUOTING, *_ODD_NUMBERS, *_OVERLONG, "a\rb", *_ODD_TIMES, "fEMALE")
 
 
 class _Draws(random.Random):
@@ -181,7 +189,8 @@ class _Draws(random.Random):
         return self.mostly(self.choice(usual), *AWKWARD_TEXT, share=0.2)
 
     def amount(self) -> Decimal | None:
-        return self.mostly(Decimal(self.choice(("0.1", "10", "19.99"))), None, 0, Decimal("-0.01"), Decimal("99999999.99"))
+        usual = Decimal(self.choice(("0.1", "10", "19.99")))
+        return self.mostly(usual, None, 0, Decimal("-0.01"), Decimal("99999999.99"))
 
     def quantity(self) -> int | None:
         return self.mostly(self.randint(1, 2), None, 0, -1, 2**31 - 1)
@@ -262,14 +271,20 @@ def unruly_tables(seed: int) -> dict[str, list[dict]]:
     """All inputs, full of nulls, repeats, ties, orphans, awkward text and times on the edges of windows."""
     draw = _Draws(seed)
     tables = {}
-    for name, record, size in (("customer", draw.customer, 200), ("salesorder", draw.order, 400), ("salesorderitem", draw.item, 700)):
+    kinds = (("customer", draw.customer, 200), ("salesorder", draw.order, 400), ("salesorderitem", draw.item, 700))
+    for name, record, size in kinds:
         rows = [record() for _ in range(size)]
         tables[f"raw_{name}"] = rows + draw.choices(rows, k=size // 10)
         tables[f"{name}_csv"] = draw.export([record() for _ in range(size)])
     pairs = {(draw.randrange(250), draw.randrange(160)) for _ in range(500)}
     pairs |= {(row["item_id"], row["order_id"]) for row in tables["raw_salesorderitem"][:100]}
     pairs = sorted(pair for pair in pairs if None not in pair and 0 <= pair[1] < 160)
-    audited = {"lz.customer": "2021-07-05 23:59:59", "lz.other": "2021-07-04", "LZ.x": "2020-01-01", "lz_x": "2020-01-01"}
+    audited = {
+        "lz.customer": "2021-07-05 23:59:59",
+        "lz.other": "2021-07-04",
+        "LZ.x": "2020-01-01",
+        "lz_x": "2020-01-01",
+    }
     return tables | {
         "stored_customer": [customer(n, first_name=draw.text("Ada", "Bo")) for n in range(30, 80)],
         "sales_order_item_flat": [draw.sale(*pair) for pair in pairs],

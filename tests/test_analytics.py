@@ -38,7 +38,8 @@ def test_a_rerun_of_the_analysis_replaces_all_outputs(spark, mart, warehouse):
 
 
 def test_equal_values_share_a_score_so_ties_leave_fewer_levels(spark, mart):
-    sales = [sale(n, customer_id=n, item_unit_total=n / 10, order_created_at=BEFORE + timedelta(n)) for n in range(1, 6)]
+    days = {n: BEFORE + timedelta(days=n) for n in range(1, 6)}
+    sales = [sale(n, customer_id=n, item_unit_total=n / 10, order_created_at=day) for n, day in days.items()]
     scores = rfm.customer_rfm(spark, mart(*sales))
     assert by_key(scores, "rfm_score", "segment") == {
         111: "Needs Attention",
@@ -63,8 +64,8 @@ def test_a_histogram_of_equal_values_spreads_around_them(spark, mart):
 
 
 def test_a_price_on_the_fence_is_no_outlier(spark, mart):
-    prices = (0.69, 1.0, 1.1, 1.2, 1.5)
-    (box,) = records(distributions.top_prices_boxplot(spark, mart(*[sale(n, item_price=p) for n, p in enumerate(prices)])))
+    folder = mart(*[sale(n, item_price=price) for n, price in enumerate((0.69, 1.0, 1.1, 1.2, 1.5))])
+    (box,) = records(distributions.top_prices_boxplot(spark, folder))
     assert (box["low_whisker"], box["high_whisker"], box["n_low_outliers"], box["n_high_outliers"]) == (1.0, 1.5, 1, 0)
 
 

@@ -41,7 +41,11 @@ def test_an_invalid_newer_version_does_not_hide_a_valid_older_one(spark):
 
 
 def test_an_order_that_loses_its_number_disappears(spark):
-    versions = [order(1), order(1, order_number="N2", modified_at=DURING), order(2, order_number="N2\r", modified_at=AFTER)]
+    versions = [
+        order(1),
+        order(1, order_number="N2", modified_at=DURING),
+        order(2, order_number="N2\r", modified_at=AFTER),
+    ]
     assert by_key(cleansing.cleanse_orders(frame(spark, "raw_salesorder", versions)), "id", "order_number") == {2: "N2"}
 
 
@@ -49,7 +53,12 @@ def test_a_product_that_loses_its_sku_orphans_its_items_unless_they_are_matched_
     folder = source(
         raw_customer=[customer(1)],
         raw_salesorder=[order(1), order(2, customer_id=9)],
-        raw_salesorderitem=[item(1, 1, 1), item(2, 1, 2, product_sku="S1", modified_at=AFTER), item(3, 2, 1), item(4, 2, 4)],
+        raw_salesorderitem=[
+            item(1, 1, 1),
+            item(2, 1, 2, product_sku="S1", modified_at=AFTER),
+            item(3, 2, 1),
+            item(4, 2, 4),
+        ],
     )
     purged = ods.ods_orphan_purge(spark, folder, warehouse.root)
     assert by_key(purged, "missing", "row_id") == {"customer": 2, "product": 1, "order_and_product": 3, "order": 4}

@@ -143,13 +143,13 @@ def test_clusters_do_not_depend_on_partitioning(spark, sample_dir, settings):
     assert by_key(rfm.rfm_clusters(spark, sample_dir), "customer_id", "cluster") == first
 
 
-def run_model(series: np.ndarray, mu: float, phi, theta) -> tuple:
-    """The sum of squared residuals and the last residual, for one model or an array of them."""
-    squares, residual, previous = 0, 0, mu
+def run_model(series: np.ndarray, mu: float, phi, theta) -> np.ndarray:
+    """The residuals by week, for one model or an array of them."""
+    residuals, previous = [0], mu
     for value in series:
-        residual, previous = value - mu - phi * (previous - mu) - theta * residual, value
-        squares = squares + residual**2
-    return squares, residual
+        residuals.append(value - mu - phi * (previous - mu) - theta * residuals[-1])
+        previous = value
+    return np.array(residuals[1:])
 
 
 def assert_follows_its_model(steps: pd.DataFrame, series: np.ndarray, last_week, fitted: bool) -> None:
@@ -159,12 +159,12 @@ def assert_follows_its_model(steps: pd.DataFrame, series: np.ndarray, last_week,
     assert list(steps.week_start) == [last_week + timedelta(weeks=step) for step in range(1, 9)]
     assert abs(phi) < 1
     assert abs(theta) <= 1
-    squares, residual = run_model(series, mu, phi, theta)
+    residuals = run_model(series, mu, phi, theta)
     if fitted:
-        assert squares <= run_model(series, series.mean(), *GRID)[0].min() * (1 + 1e-9)
+        assert (residuals**2).sum() <= (run_model(series, series.mean(), *GRID) ** 2).sum(axis=0).min() * (1 + 1e-9)
     else:
         assert phi == theta == 0
-    expected = mu + (phi * (series[-1] - mu) + theta * residual) * phi ** np.arange(8)
+    expected = mu + (phi * (series[-1] - mu) + theta * residuals[-1]) * phi ** np.arange(8)
     np.testing.assert_allclose(steps.forecast, expected, atol=1e-6)
 
 
@@ -173,6 +173,29 @@ def test_the_shop_forecast_fits_at_least_as_well_as_a_grid_search(spark, folder,
     assert_follows_its_model(table(forecast.weekly_sales_forecast(spark, folder)), series, mart.monday.max(), True)
 
 
+def test_forecast_diagnostics(spark, folder, mart):
+    (found,) = records(forecast.weekly_forecast_diagnostics(spark, folder))
+    series = mart.groupby("monday").cents.sum().to_numpy() / 100
+    residuals, n = run_model(series, series.mean(), found["phi"], found["theta"]), len(series)
+    variance, standardised = np.mean(residuals**2), (residuals - residuals.mean()) / residuals.std()
+    autocorrelation = residuals[1:] @ residuals[:-1] / (residuals @ residuals)
+    expected = {
+        "n_weeks": n,
+        "residual_std": math.sqrt(variance),
+        "aic": 8 + np.sum(residuals**2 / variance + math.log(2 * math.pi * variance)),
+        "ljung_box": n * (n + 2) * autocorrelation**2 / (n - 1),
+        "skewness": np.mean(standardised**3),
+        "kurtosis": np.mean(standardised**4),
+    }
+    assert {name: found[name] for name in expected} == pytest.approx(expected)
+
+
+def test_a_single_week_is_forecast_as_itself_and_leaves_nothing_to_diagnose(spark, source):
+    folder = source(sales_order_item_flat=[sale(1)])
+    assert values(forecast.weekly_sales_forecast(spark, folder), "forecast") == [10] * 8
+    assert forecast.weekly_forecast_diagnostics(spark, folder).collect() == []
+
+
 def test_each_product_forecast_fits_at_least_as_well_as_a_grid_search(spark, folder, mart):
     forecasts = dict(iter(table(forecast.product_sales_forecast(spark, folder)).groupby("product_id")))
     last_week = mart.monday.max()
@@ -211,6 +234,7 @@ def test_forecasts_beat_the_mean_on_a_held_out_week(spark, source):
         sketches.approx_frequent_keys,
         rfm.rfm_clusters,
         forecast.weekly_sales_forecast,
+        forecast.weekly_forecast_diagnostics,
         forecast.product_sales_forecast,
     ],
 )
@@ -221,5 +245,5 @@ def test_an_empty_mart_gives_no_rows(spark, empty_dir, unruly_dir, analysis):
 
 
 def test_an_empty_mart_still_has_its_overall_counts_and_its_matrix(spark, empty_dir):
-    assert [tuple(row) for row in sketches.approx_monthly_distincts(spark, empty_dir).collect()] == [("all", 0, 0, 0, 0)]
+    assert sketches.approx_monthly_distincts(spark, empty_dir).collect() == [("all", 0, 0, 0, 0)]
     assert values(regression.correlation_matrix(spark, empty_dir), "r") == [None] * 25

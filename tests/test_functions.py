@@ -49,7 +49,7 @@ def test_text_is_cut_by_code_points_after_trimming(apply):
 
 
 def test_an_email_has_to_match_as_a_whole(apply):
-    expected = {"A.b+c@Shop.example": True, "a@b.co\n": False, " a@b.co": False, "a@b.c": False, "a@b": False, None: None}
+    expected = {"A.b+c@Shop.example": True, None: None} | dict.fromkeys(("a@b.co\n", " a@b.co", "a@b.c", "a@b"), False)
     assert apply(text.is_email, expected) == expected
 
 

@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.comparing import assert_matches_sql, bag, by_key, values
+from tests.comparing import assert_matches_sql, bag, values
 from tests.shop import AFTER, BEFORE, DURING, customer, item, order, utc
 from tillhouse.operators.ranges import TimeWindow
 from tillhouse.plans import expected_sql, landing, slicing
@@ -88,7 +88,8 @@ def test_a_transform_sees_each_extract_before_it_lands(spark, small_shop, wareho
     def without_order_1(table, rows):
         return rows.where("id <> 1") if table == "salesorder" else rows
 
-    landed = landing.land_window(read_raw(spark, small_shop), warehouse, TimeWindow(FIRST_MARK, FIRST_RUN), without_order_1)
+    window = TimeWindow(FIRST_MARK, FIRST_RUN)
+    landed = landing.land_window(read_raw(spark, small_shop), warehouse, window, without_order_1)
     assert values(landed.orders, "id") == values(landed.customers, "id") == [2]
 
 

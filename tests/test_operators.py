@@ -109,7 +109,8 @@ def test_missing_days_are_filled_and_count_in_rolling_means(spark):
 
 def test_expected_groups_without_rows_count_zero(spark):
     counts = literal_rows(spark, [("a", 1), ("a", 2)], "name string, n long")
-    assert by_key(with_zero_counts(counts, literal_rows(spark, zip("ab"), "name string")), "name", "n") == {"a": 3, "b": 0}
+    groups = literal_rows(spark, zip("ab"), "name string")
+    assert by_key(with_zero_counts(counts, groups), "name", "n") == {"a": 3, "b": 0}
 
 
 @pytest.mark.parametrize("edges_per_task", ["few", "all"])

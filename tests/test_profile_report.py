@@ -39,8 +39,12 @@ def test_the_overview_and_missing_value_patterns(figures, mart):
 def test_distributions_and_histograms(figures, mart, name):
     numbers = mart[name].to_numpy(float)
     standardised = (numbers - numbers.mean()) / numbers.std()
-    expected = {"std": numbers.std(ddof=1), "skewness": np.mean(standardised**3), "kurtosis": np.mean(standardised**4) - 3}
-    expected |= {f"p{percent}": np.percentile(numbers, percent) for percent in PERCENTS}
+    expected = {
+        "std": numbers.std(ddof=1),
+        "skewness": np.mean(standardised**3),
+        "kurtosis": np.mean(standardised**4) - 3,
+        **{f"p{percent}": np.percentile(numbers, percent) for percent in PERCENTS},
+    }
     assert {metric: figures["distribution", name, None, metric] for metric in expected} == pytest.approx(expected)
     sizes = [figures.get(("histogram", name, str(number), "n_rows"), 0) for number in range(HISTOGRAM_BINS)]
     assert sizes == list(np.histogram(numbers, HISTOGRAM_BINS)[0])
@@ -68,7 +72,12 @@ def test_associations_cover_all_pairs_of_columns(figures, mart):
 def test_alerts_on_a_table_with_known_faults(spark):
     rows = literal_rows(spark, [(0, "a", None)] * 3 + [(1, "a", "x")], "number int, flat string, sparse string")
     alerts = {(key[1], key[3]): value for key, value in as_figures(profile_table(rows)).items() if key[0] == "alert"}
-    expected = {(None, "duplicate_rows"): 2, ("flat", "constant"): 1, ("sparse", "missing"): 0.75, ("number", "zeros"): 0.75}
+    expected = {
+        (None, "duplicate_rows"): 2,
+        ("flat", "constant"): 1,
+        ("sparse", "missing"): 0.75,
+        ("number", "zeros"): 0.75,
+    }
     assert expected.items() <= alerts.items()
 
 

@@ -1,5 +1,6 @@
 """Streams give the same tables however their input is cut into batches, and wherever they are stopped."""
 
+import os
 from decimal import Decimal
 
 import pytest
@@ -28,7 +29,9 @@ STREAMS = {
 
 
 @pytest.mark.parametrize("stream", STREAMS)
-def test_a_batch_that_was_written_but_not_confirmed_counts_once(spark, unruly_dir, warehouse, stop_after_publishing, stream):
+def test_a_batch_that_was_written_but_not_confirmed_counts_once(
+    spark, unruly_dir, warehouse, stop_after_publishing, stream
+):
     last_table, statement = STREAMS[stream]
     stop_after_publishing(f"stream/{last_table}/", "batch-1")
     with pytest.raises(StreamingQueryException, match="stopped by the test"):
@@ -80,6 +83,13 @@ def test_a_stream_without_new_files_writes_nothing(spark, source, warehouse):
     assert len(warehouse.table("stream.salesorderitem").live_folders()) == 1
 
 
+def test_a_file_that_arrives_with_an_old_modification_time_is_not_skipped(spark, source, warehouse):
+    folder = source(raw_salesorderitem=[item(1)])
+    ingest.stream_item_upsert(spark, folder, warehouse.root)
+    os.utime(deliver(folder, "raw_salesorderitem", [item(2)]), (DURING.timestamp(),) * 2)
+    assert values(ingest.stream_item_upsert(spark, folder, warehouse.root), "item_id") == [1, 2]
+
+
 def test_a_keyed_table_writes_only_versions_that_win(spark, warehouse):
     schema = schemas.schema_of(key=schemas.LONG, version=schemas.INT)
     table, newest = KeyedTable(warehouse, "test.versions", schema, "key"), [F.desc("version")]

@@ -1,5 +1,7 @@
 """What the exact analyses return, as DuckDB SQL over the input tables."""
 
+from itertools import combinations
+
 from tillhouse.functions.expected_sql import cents, cleaned, union_all, utc
 from tillhouse.quality.expected_sql import INVALID_MART_ROWS
 from tillhouse.schemas import MART
@@ -238,6 +240,32 @@ PRICE_REGRESSION_LINE = f"""
 SELECT k::INT AS point_no, lo + (hi - lo) * k / 99 AS item_price, a + b * item_price AS predicted_total
 FROM (SELECT *, unnest(range(100)) AS k FROM {_PRICE_FIT})"""
 
+# ---- Pairs of measures
+
+
+def _mean_rank(name: str) -> str:
+    return f"rank() OVER (ORDER BY {name}) + (count(*) OVER (PARTITION BY {name}) - 1) / 2"
+
+
+RANK_CORRELATIONS = union_all(
+    f"""SELECT '{a}' AS column_a, '{b}' AS column_b, if(min(x) < max(x) AND min(y) < max(y), corr(x, y), NULL) AS rho
+        FROM (SELECT {_mean_rank(a)} AS x, {_mean_rank(b)} AS y FROM sales_order_item_flat)"""
+    for a, b in combinations(_MEASURES, 2)
+)
+
+
+def _axis(side: str, name: str) -> str:
+    value = cents(f"{name}::DOUBLE")
+    low, span = f"min({value}) OVER ()", f"greatest(max({value}) OVER () - min({value}) OVER (), 1)"
+    return f"""'{name}' AS column_{side}, least(({value} - {low}) * 50 // {span}, 49)::INT AS bin_{side},
+               ({low} + bin_{side} * {span} / 50) / 100 AS start_{side}"""
+
+
+PAIR_HISTOGRAMS = union_all(
+    f"SELECT *, count(*) AS n_rows FROM (SELECT {_axis('a', a)}, {_axis('b', b)} FROM {MART_ROWS}) GROUP BY ALL"
+    for a, b in combinations(_MEASURES, 2)
+)
+
 # ---- Profiles
 
 

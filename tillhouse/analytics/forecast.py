@@ -1,5 +1,7 @@
 """Forecasting weekly sales, for the whole shop and for every product, with ARMA(1,1) models."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,6 +10,8 @@ from tillhouse.analytics.sales import weekly_cents
 from tillhouse.functions.dates import week_start
 from tillhouse.functions.money import from_cents
 from tillhouse.operators.arma import fit_arma
+from tillhouse.operators.frames import named
+from tillhouse.operators.moments import normality_figures
 from tillhouse.sources.inputs import read_mart
 
 HORIZON_WEEKS = 8
@@ -15,6 +19,9 @@ HORIZON_WEEKS = 8
 # A product that sold in fewer weeks than this has too little history for more than its mean.
 MIN_ACTIVE_WEEKS = 26
 
+# The mean, phi, theta and the residuals' variance.
+MODEL_PARAMETERS = 4
+
 
 def _point(age: Column, cents: Column) -> Column:
     return F.struct(age.cast("int").alias("age"), cents.cast("double").alias("value"))
@@ -35,8 +42,7 @@ def _forecast(series: DataFrame, horizon: int, *keys: str) -> DataFrame:
     )
 
 
-def forecast_shop(mart: DataFrame, horizon: int = HORIZON_WEEKS) -> DataFrame:
-    """Forecast total sales from the series of the weeks that had orders."""
+def _shop_series(mart: DataFrame) -> DataFrame:
     history = weekly_cents(mart).agg(
         F.max("order_week_start").alias("last_week"),
         F.count("*").cast("int").alias("length"),
@@ -44,7 +50,12 @@ def forecast_shop(mart: DataFrame, horizon: int = HORIZON_WEEKS) -> DataFrame:
         F.sort_array(F.collect_list(F.struct("order_week_start", "cents")), asc=False).alias("points"),
     )
     points = F.transform("points", lambda week, age: _point(age, week["cents"]))
-    return _forecast(history.where(F.col("length") > 0).withColumn("points", points), horizon)
+    return history.where(F.col("length") > 0).withColumn("points", points)
+
+
+def forecast_shop(mart: DataFrame, horizon: int = HORIZON_WEEKS) -> DataFrame:
+    """Forecast total sales from the series of the weeks that had orders."""
+    return _forecast(_shop_series(mart), horizon)
 
 
 def forecast_products(mart: DataFrame, horizon: int = HORIZON_WEEKS) -> DataFrame:
@@ -76,3 +87,38 @@ def weekly_sales_forecast(spark: SparkSession, source_dir: str, *, weeks: int =
 def product_sales_forecast(spark: SparkSession, source_dir: str, *, weeks: int = HORIZON_WEEKS) -> DataFrame:
     """Fit one ARMA(1,1) model per product and forecast each product's revenue for the next weeks."""
     return forecast_products(read_mart(spark, source_dir), weeks)
+
+
+def weekly_forecast_diagnostics(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Judge the weekly sales model: information criteria, and whether its residuals are normal and unrelated.
+
+    A ``ljung_box`` above 3.84 means, at the 5% level, that a week's residual still predicts the next.
+    No row if sales never vary.
+    """
+
+    def with_next_residual(so_far: Column, week: Column) -> Column:
+        deviation, last = week["value"] - F.col("mu"), F.element_at(so_far, -1)
+        residual = deviation - F.col("phi") * last["deviation"] - F.col("theta") * last["residual"]
+        step = {"deviation": deviation, "residual": residual, "previous": last["residual"]}
+        return F.array_append(so_far, F.struct(*named(step)))
+
+    at_rest = F.array(F.struct(*named(dict.fromkeys(("deviation", "residual", "previous"), F.lit(0.0)))))
+    steps = F.slice(F.aggregate(F.reverse("weeks"), at_rest, with_next_residual), 2, F.col("length"))
+    model = fit_arma(_shop_series(read_mart(spark, source_dir)).withColumn("weeks", F.col("points")))
+    residuals = model.select("phi", "theta", F.inline(steps))
+
+    n, squares = F.count("*"), F.sum(F.col("residual") * F.col("residual"))
+    residual_std = from_cents(F.sqrt(squares / n))
+    log_likelihood = -n * (F.log(residual_std) + (math.log(2 * math.pi) + 1) / 2)
+    autocorrelation = F.try_divide(F.sum(F.col("residual") * F.col("previous")), squares)
+    figures = {
+        "n_weeks": n,
+        "residual_std": residual_std,
+        "log_likelihood": log_likelihood,
+        "aic": 2 * MODEL_PARAMETERS - 2 * log_likelihood,
+        "bic": F.log(n) * MODEL_PARAMETERS - 2 * log_likelihood,
+        "autocorrelation": autocorrelation,
+        "ljung_box": F.try_divide(n * (n + 2) * autocorrelation * autocorrelation, n - 1),
+        **normality_figures(F.col("residual")),
+    }
+    return residuals.groupBy("phi", "theta").agg(*named(figures)).where(F.col("residual_std") > 0)

@@ -13,13 +13,15 @@ from pyspark.sql import functions as F
 
 from tillhouse.analytics.measures import MEASURES, as_integer
 from tillhouse.functions.money import CENTS_PER_UNIT
-from tillhouse.operators.frames import literal_rows
-from tillhouse.operators.moments import exact_moments, two_sided_p_value
+from tillhouse.operators.frames import literal_rows, named
+from tillhouse.operators.moments import exact_moments, normality_figures, two_sided_p_value
 from tillhouse.operators.series import evenly_spaced
 from tillhouse.sources.inputs import read_mart
 
 PRICE, TOTAL = "item_price", "item_unit_total"
 SMALLEST_P_VALUE = 1e-300
+COEFFICIENTS = 2
+FIT_QUALITY = ("adj_r_squared", "f_value", "f_p_value", "log_likelihood", "aic", "bic")
 
 
 def correlation_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -109,6 +111,18 @@ def regression_line(spark: SparkSession, source_dir: str, *, points: int = 100)
     )
 
 
+def _fit_quality(fit: PriceFit) -> list[float]:
+    log_likelihood = -fit.n / 2 * (math.log(2 * math.pi * fit.residual_squares / fit.n) + 1)
+    return [
+        float(1 - (1 - fit.r_squared) * (fit.n - 1) / (fit.n - 2)),
+        float(fit.r_squared / (1 - fit.r_squared) * (fit.n - 2)),
+        two_sided_p_value(fit.r_squared, fit.n - 2),
+        log_likelihood,
+        2 * COEFFICIENTS - 2 * log_likelihood,
+        math.log(fit.n) * COEFFICIENTS - 2 * log_likelihood,
+    ]
+
+
 def regression_diagnostics(spark: SparkSession, source_dir: str) -> DataFrame:
     """Judge the price regression: F-test, information criteria and how far residuals are from normal.
 
@@ -116,27 +130,9 @@ def regression_diagnostics(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     mart = read_mart(spark, source_dir)
     fit = fit_total_on_price(mart)
-    names = ("adj_r_squared", "f_value", "f_p_value", "log_likelihood", "aic", "bic")
     if fit is None or not fit.residual_squares:
-        mart, residual, figures = mart.limit(0), F.lit(0.0), [None] * len(names)
+        mart, residual, quality = mart.limit(0), F.lit(0.0), [None] * len(FIT_QUALITY)
     else:
-        residual = F.col(TOTAL) - float(fit.intercept) - float(fit.slope) * F.col(PRICE)
-        log_likelihood = -fit.n / 2 * (math.log(2 * math.pi * fit.residual_squares / fit.n) + 1)
-        figures = [
-            float(1 - (1 - fit.r_squared) * (fit.n - 1) / (fit.n - 2)),
-            float(fit.r_squared / (1 - fit.r_squared) * (fit.n - 2)),
-            two_sided_p_value(fit.r_squared, fit.n - 2),
-            log_likelihood,
-            2 * 2 - 2 * log_likelihood,
-            2 * math.log(fit.n) - 2 * log_likelihood,
-        ]
-    skew, excess = F.skewness(residual), F.kurtosis(residual)
-    jarque_bera = F.count("*") * (skew * skew / 6 + excess * excess / 24)
-    return mart.agg(
-        F.count("*").alias("n"),
-        *[F.lit(value).cast("double").alias(name) for name, value in zip(names, figures, strict=True)],
-        skew.alias("skewness"),
-        (excess + 3).alias("kurtosis"),
-        jarque_bera.alias("jarque_bera"),
-        F.exp(-jarque_bera / 2).alias("jarque_bera_p_value"),
-    ).where(F.col("n") > 0)
+        residual, quality = F.col(TOTAL) - float(fit.intercept) - float(fit.slope) * F.col(PRICE), _fit_quality(fit)
+    known = {name: F.lit(value).cast("double") for name, value in zip(FIT_QUALITY, quality, strict=True)}
+    return mart.agg(*named({"n": F.count("*")} | known | normality_figures(residual))).where(F.col("n") > 0)

@@ -76,11 +76,12 @@ def _as_they_are(*names: str) -> dict[str, Column]:
 def _table_sections(rows: DataFrame, size: int) -> DataFrame:
     """The table's size and duplicates, and which combinations of columns are missing together.
 
-    Whole rows are compared, and so shuffled, only if they may share their hash with another.
+    Whole rows are compared, and so shuffled, only if they may share their ids, numbers and times.
     """
     missing = F.concat_ws(",", *[F.when(F.isnull(name), name) for name in rows.columns])
     patterns = rows.groupBy(missing.alias("missing")).agg(F.count("*").alias("n_rows"))
-    hashed = rows.withColumn("_hash", F.xxhash64(*rows.columns))
+    cheap_to_hash = [field.name for field in rows.schema if profile.kind_of(field) != profile.TEXT]
+    hashed = rows.withColumn("_hash", F.xxhash64(*cheap_to_hash))
     suspects = narrow_to_keys(hashed, "_hash", hashed.groupBy("_hash").count().where(F.col("count") > 1), "_hash")
     copies = suspects.groupBy(*rows.columns).agg((F.count("*") - 1).alias("_surplus"))
     duplicates = copies.agg(F.coalesce(F.sum("_surplus"), F.lit(0)).alias("n_duplicate_rows"))

@@ -11,6 +11,7 @@ from tillhouse.analytics import (
     forecast,
     job,
     orders,
+    pairs,
     products,
     profile,
     regression,
@@ -115,6 +116,8 @@ JOBS = {
         regression.price_total_regression,
         regression.regression_line,
         regression.regression_diagnostics,
+        pairs.rank_correlations,
+        pairs.pair_histograms,
         profile.profile_columns,
         profile.profile_top_values,
         report.profile_report,
@@ -122,6 +125,7 @@ JOBS = {
         sketches.approx_quantiles,
         sketches.approx_frequent_keys,
         forecast.weekly_sales_forecast,
+        forecast.weekly_forecast_diagnostics,
         forecast.product_sales_forecast,
     ),
     "streams": (

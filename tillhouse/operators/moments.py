@@ -1,4 +1,4 @@
-"""Exact means, variances and covariances of integer columns, and the t-test that goes with them."""
+"""Exact means, variances and covariances of integer columns, and the tests that go with them."""
 
 import math
 from collections.abc import Mapping
@@ -56,6 +56,18 @@ def exact_moments(rows: DataFrame, columns: Mapping[str, Column]) -> Moments:
     return Moments(n, *by_column, dict(zip(map(frozenset, pairs), map(int, product_sums), strict=True)))
 
 
+def normality_figures(value: Column) -> dict[str, Column]:
+    """Aggregates that tell how far values are from normal, for which skewness is 0 and kurtosis 3."""
+    skewness, excess = F.skewness(value), F.kurtosis(value)
+    jarque_bera = F.count(value) * (skewness * skewness / 6 + excess * excess / 24)
+    return {
+        "skewness": skewness,
+        "kurtosis": excess + 3,
+        "jarque_bera": jarque_bera,
+        "jarque_bera_p_value": F.exp(-jarque_bera / 2),
+    }
+
+
 def _incomplete_beta(a: float, b: float, x: float, rest: float) -> float:
     """The regularised incomplete beta function at ``x = 1 - rest``, by its continued fraction."""
     if x > (a + 1) / (a + b + 2):

@@ -35,10 +35,14 @@ class _Cell(NamedTuple):
     n: int
 
 
+def logarithmic_cell(value: str) -> Column:
+    """The number of the cell, 0.2% wide, that holds an integer. It never falls as the value rises."""
+    magnitude = F.log1p(F.abs(F.col(value).cast("double")))
+    return F.floor(F.signum(value) * magnitude * _CELLS_PER_LOG_UNIT)
+
+
 def _logarithmic_cells(values: DataFrame) -> DataFrame:
-    magnitude = F.log1p(F.abs(F.col("value").cast("double")))
-    cell = F.floor(F.signum("value") * magnitude * _CELLS_PER_LOG_UNIT)
-    cells = values.groupBy("series", cell).agg(*_cell_figures())
+    cells = values.groupBy("series", logarithmic_cell("value")).agg(*_cell_figures())
     return cells.withColumns({"offset": F.lit(0), "n": F.sum("size").over(Window.partitionBy("series"))})
 
 

@@ -1,4 +1,4 @@
-"""Numbering rows in a total order, top lists and random samples."""
+"""Numbering rows in a total order, ranks of values, top lists and random samples."""
 
 import math
 from collections.abc import Sequence
@@ -7,6 +7,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.operators.quantiles import logarithmic_cell
 from tillhouse.sources.storage import checkpointed
 
 # monotonically_increasing_id keeps the position within the partition in its lower 33 bits.
@@ -29,6 +30,24 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> tu
     return slotted.withColumn(name, offset + position + 1).drop("_slot"), offsets[-1]
 
 
+def centred_ranks(counts: DataFrame) -> DataFrame:
+    """``(series, value, rank)`` from ``n_rows`` per integer ``value`` of each ``series``.
+
+    Equal values share the mean of their ranks, and ranks are shifted to have the mean 0. Running totals
+    are taken over narrow cells and then within each, so no window sees all values of a series.
+    """
+    counts = counts.withColumn("cell", logarithmic_cell("value"))
+
+    def rows_before(order: str, *within: str) -> Column:
+        return F.sum("n_rows").over(Window.partitionBy(*within).orderBy(order)) - F.col("n_rows")
+
+    half_of_all = F.sum("n_rows").over(Window.partitionBy("series")) / 2
+    cells = counts.groupBy("series", "cell").agg(F.sum("n_rows").alias("n_rows"))
+    starts = cells.select("series", "cell", (rows_before("cell", "series") - half_of_all).alias("start"))
+    rank = F.col("start") + rows_before("value", "series", "cell") + F.col("n_rows") / 2
+    return counts.join(starts, ["series", "cell"]).select("series", "value", rank.alias("rank"))
+
+
 def top(rows: DataFrame, order: Sequence[Column | str], size: int) -> DataFrame:
     """The first ``size`` rows in ``order``, led by their ``position`` from 1.
 

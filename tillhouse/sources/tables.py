@@ -9,6 +9,7 @@ earlier write with the same label, which makes appends safe to retry. Earlier wr
 ``Table.superseded`` lists them for a retention policy. A table has one writer at a time.
 """
 
+import logging
 import re
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
@@ -26,6 +27,8 @@ from tillhouse.settings import HASH_PARTITIONS
 from tillhouse.sources import storage
 from tillhouse.sources.formats import PARQUET, FileFormat
 
+log = logging.getLogger(__name__)
+
 WHOLE = "whole"
 PARTITION_COLUMN = "partition_no"
 _PUBLISHED = ".published"
@@ -55,6 +58,7 @@ def publish_all(drafts: Iterable[Draft]) -> None:
     """Make the drafts visible, in the order given."""
     for draft in drafts:
         storage.create_marker(draft.table.spark, draft.folder + _PUBLISHED)
+        log.info("published %s", draft.folder)
 
 
 @dataclass(frozen=True)

@@ -135,10 +135,11 @@ def stream_order_enrichment(
     warehouse = Warehouse(spark, warehouse_dir)
     output = warehouse.table("stream.enriched_orders", ENRICHED_ORDER)
     customers = customer_columns(read_input(spark, source_dir, "stored_customer"))
+    customers = customers.withColumn("known_customer", F.lit(True))
     versions = read_stream(spark, source_dir, "raw_salesorder", batch_files).select(*ORDER_VERSION.names).dropna()
 
     def enrich(batch: DataFrame, batch_id: int) -> None:
-        buyers = narrow_to_keys(customers, "customer_id", batch, "customer_id").withColumn("known_customer", F.lit(True))
+        buyers = narrow_to_keys(customers, "customer_id", batch, "customer_id")
         enriched = join_on(unseen_rows(batch, output, "id", batch_id), "customer_id", buyers, "customer_id", "left")
         output.append(enriched.fillna({"known_customer": False}).select(*ENRICHED_ORDER.names), batch_label(batch_id))
 

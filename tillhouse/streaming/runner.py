@@ -17,7 +17,8 @@ def read_stream(spark: SparkSession, source_dir: str, name: str, batch_files: in
     """
     if not exists(spark, f"{source_dir}/{name}.parquet"):
         raise FileNotFoundError(f"{source_dir} holds no input {name}")
-    reader = spark.readStream.schema(INPUT_SCHEMAS[name])
+    # By default Spark skips a new file whose modification time is a week older than the newest one's.
+    reader = spark.readStream.schema(INPUT_SCHEMAS[name]).option("maxFileAge", "36500d")
     if batch_files is not None:
         reader = reader.option("maxFilesPerTrigger", batch_files)
     # A plain path has to be a folder; as a glob it may name a single file too.

@@ -9,7 +9,7 @@ from tests.comparing import bag, by_key, records, values
 from tests.shop import export, frame, utc
 from tillhouse import schemas
 from tillhouse.plans.source_load import source_load_customers, source_load_job, source_load_orders
-from tillhouse.sources.exports import parse_lines, read_export_files
+from tillhouse.sources.exports import number_lines, parse_lines, read_text_blocks
 
 TIMES = "2021-07-06 03:00:00,2021-07-06 04:00:00"
 
@@ -119,7 +119,7 @@ def test_text_files_are_numbered_across_their_blocks(spark, settings, tmp_path):
     for name, lines in files.items():
         (tmp_path / name).write_bytes("\n".join(lines).encode() + b"\n")
     expected = [(name, number, line) for name, lines in files.items() for number, line in enumerate(lines, 1)]
-    assert bag(read_export_files(spark, str(tmp_path))) == Counter(expected)
+    assert bag(number_lines(read_text_blocks(spark.read, str(tmp_path)))) == Counter(expected)
 
 
 def test_an_export_can_be_a_folder_of_csv_files(spark, tmp_path):

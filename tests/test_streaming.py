@@ -51,6 +51,18 @@ def test_every_export_line_is_appended_once_despite_a_stop(spark, unruly_dir, wa
     assert len(quarantined) == quarantined.total() == sum(values(ledger, "n_invalid"))
 
 
+def test_csv_files_are_ingested_as_they_arrive(spark, tmp_path, warehouse):
+    (tmp_path / "salesorderitem_csv").mkdir()
+    # Both lines, the damaged one too, are made up for the test.
+    valid, damaged = "1,1,1,S1,Scarf,1,10,10,2021-07-06 03:00:00,2021-07-06 12:00:00", "1,broken"
+    for name, lines in {"a.csv": [valid, damaged, valid], "b.csv": [damaged]}.items():
+        (tmp_path / "salesorderitem_csv" / name).write_bytes("\r\n".join(["header", *lines]).encode())
+        ledger = ingest.stream_export_ingest(spark, str(tmp_path), warehouse.root)
+    assert set(bag(ledger)) == {("a.csv", 4, 2, 1, 20, DURING), ("b.csv", 2, 0, 1, 0, None)}
+    quarantine = warehouse.table("stream.export_quarantine").read(schemas.EXPORT_LINE)
+    assert set(bag(quarantine)) == {("a.csv", 3, damaged + "\r"), ("b.csv", 2, damaged)}
+
+
 def test_a_sku_passes_to_another_product_and_back(spark, source, warehouse):
     folder = source()
 

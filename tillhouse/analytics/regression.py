@@ -131,7 +131,7 @@ def regression_diagnostics(spark: SparkSession, source_dir: str) -> DataFrame:
     mart = read_mart(spark, source_dir)
     fit = fit_total_on_price(mart)
     if fit is None or not fit.residual_squares:
-        mart, residual, quality = mart.limit(0), F.lit(0.0), [None] * len(FIT_QUALITY)
+        mart, residual, quality = mart.where(F.lit(False)), F.lit(0.0), [None] * len(FIT_QUALITY)
     else:
         residual, quality = F.col(TOTAL) - float(fit.intercept) - float(fit.slope) * F.col(PRICE), _fit_quality(fit)
     known = {name: F.lit(value).cast("double") for name, value in zip(FIT_QUALITY, quality, strict=True)}

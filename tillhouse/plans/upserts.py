@@ -1,7 +1,7 @@
 """Cumulative loads: merging changes into the stored tables instead of replacing them.
 
 A batch holds the rows modified from ``since`` on. A warehouse that doesn't have the table yet first
-gets the history up to ``loaded_until``; what lies between the two is a replay and comes out unchanged.
+gets the history before that, or up to ``loaded_until``, which makes the overlap an unchanged replay.
 Each merged table is published whole, with the ``action`` that the merge took on every row. Stored rows
 that the batch can't touch go straight from the old files to the new ones, without a shuffle.
 """
@@ -62,13 +62,14 @@ def _by_change_time(
     raw: DataFrame,
     one_per_key: Callable[[DataFrame], DataFrame],
     since: datetime,
-    loaded_until: datetime,
+    loaded_until: datetime | None,
 ) -> Upsert:
     table = warehouse.table(f"ods.{name}")
     if not table.exists():
-        if as_instant(loaded_until) < as_instant(since):
+        history_end = as_instant(loaded_until or since)
+        if history_end < as_instant(since):
             raise ValueError(f"a first load up to {loaded_until} would leave a gap before {since}")
-        table.replace(one_per_key(raw.where(F.col("modified_at") < as_instant(loaded_until))))
+        table.replace(one_per_key(raw.where(F.col("modified_at") < history_end)))
     changes = raw.where(F.col("modified_at") >= as_instant(since))
     return Upsert(table, ID_COLUMN[name], table.read(), changes, one_per_key(changes))
 
@@ -88,13 +89,13 @@ def _products(warehouse: Warehouse, source_dir: str, since: datetime) -> Upsert:
     return _by_change_time(warehouse, "product", raw, cleansing.derive_products, since, since)
 
 
-def _orders(warehouse: Warehouse, source_dir: str, since: datetime, loaded_until: datetime) -> Upsert:
+def _orders(warehouse: Warehouse, source_dir: str, since: datetime, loaded_until: datetime | None) -> Upsert:
     raw = read_orders(warehouse.spark, source_dir)
     upsert = _by_change_time(warehouse, "salesorder", raw, _latest_orders, since, loaded_until)
     return replace(upsert, preserve=("created_at",))
 
 
-def _items(warehouse: Warehouse, source_dir: str, since: datetime, loaded_until: datetime) -> Upsert:
+def _items(warehouse: Warehouse, source_dir: str, since: datetime, loaded_until: datetime | None) -> Upsert:
     raw = read_items(warehouse.spark, source_dir)
     return _by_change_time(warehouse, "salesorderitem", raw, cleansing.cleanse_items, since, loaded_until)
 
@@ -117,7 +118,7 @@ def upsert_orders(
     warehouse_dir: str | None = None,
     *,
     since: datetime = FIRST_MARK,
-    loaded_until: datetime = FIRST_RUN,
+    loaded_until: datetime | None = FIRST_RUN,
 ) -> DataFrame:
     """Merge changed orders into the order table, leaving each stored creation time untouched."""
     return _orders(Warehouse(spark, warehouse_dir), source_dir, since, loaded_until).run()
@@ -129,7 +130,7 @@ def upsert_items(
     warehouse_dir: str | None = None,
     *,
     since: datetime = FIRST_MARK,
-    loaded_until: datetime = FIRST_RUN,
+    loaded_until: datetime | None = FIRST_RUN,
 ) -> DataFrame:
     """Merge changed order items into the item table."""
     return _items(Warehouse(spark, warehouse_dir), source_dir, since, loaded_until).run()
@@ -164,7 +165,7 @@ def ods_upsert_job(
     warehouse_dir: str | None = None,
     *,
     since: datetime = FIRST_MARK,
-    loaded_until: datetime = FIRST_RUN,
+    loaded_until: datetime | None = FIRST_RUN,
     run_time: datetime = FIRST_RUN,
 ) -> DataFrame:
     """Merge customers, products, orders and items, parents first, and count the keys per action.

@@ -7,8 +7,9 @@ Commas separate fields. A field wholly in double quotes may hold commas and doub
 field is literal, and an unquoted ``\\N`` is null. Nothing is trimmed but one carriage return at the end.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import DecimalType, StructField, StructType
 
 from tillhouse import schemas
@@ -31,17 +32,19 @@ _QUANTITY = r"[0-9]{1,9}"
 _TIME = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"
 
 
-def read_export_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The text files in a folder as ``(file_name, line_no, line)``, with lines numbered from 1.
+def read_text_blocks(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    """The lines of the text files in a folder, each with its ``file_name`` and the ``block`` it was read in."""
+    return reader.text(folder, lineSep="\n").select(
+        F.col("_metadata.file_name"), F.col("_metadata.file_block_start").alias("block"), F.col("value").alias("line")
+    )
+
+
+def number_lines(lines: DataFrame) -> DataFrame:
+    """Turn freshly read text blocks into ``(file_name, line_no, line)``, with lines numbered from 1.
 
     Large files are read in parallel blocks. Lines are numbered within their block and then shifted by
     the lines of the file's earlier blocks, so no file has to pass through a single task.
     """
-    lines = spark.read.text(folder, lineSep="\n").select(
-        F.col("_metadata.file_name"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.col("value").alias("line"),
-    )
     up_to_block = Window.partitionBy("file_name").orderBy("block")
     lines_before = F.sum("count").over(up_to_block) - F.col("count")
     blocks = lines.groupBy("file_name", "block").count().withColumn("lines_before", lines_before)
@@ -54,7 +57,7 @@ def read_export_files(spark: SparkSession, folder: str) -> DataFrame:
 def read_export(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     """The lines of a table's export: the input ``<table>_csv``, or the files in the folder of that name."""
     lines = find_input(spark, source_dir, f"{table}_csv")
-    return read_export_files(spark, f"{source_dir}/{table}_csv") if lines is None else lines
+    return number_lines(read_text_blocks(spark.read, f"{source_dir}/{table}_csv")) if lines is None else lines
 
 
 def _fields(line: str) -> Column:

@@ -177,6 +177,23 @@ class Warehouse:
         path = f"{self.root}/{name.replace('.', '/')}"
         return Table(self.spark, path, schema or WAREHOUSE_TABLES.get(name), file_format)
 
+    def create_views(self) -> list[str]:
+        """Let SQL query the loaded tables, ``ods.customer`` as ``ods_customer``. Returns the views' names."""
+        tables = {name.replace(".", "_"): self.table(name) for name in WAREHOUSE_TABLES}
+        views = [view for view, table in tables.items() if table.exists()]
+        for view in views:
+            tables[view].read().createOrReplaceTempView(view)
+        return views
+
+    def superseded(self) -> list[str]:
+        """``Table.superseded`` of all tables."""
+        return [
+            folder
+            for layer in storage.list_names(self.spark, self.root)
+            for name in storage.list_names(self.spark, f"{self.root}/{layer}")
+            for folder in Table(self.spark, f"{self.root}/{layer}/{name}").superseded()
+        ]
+
     def stage_all(self, replacements: Mapping[str, DataFrame]) -> dict[str, Draft]:
         """Stage replacements for several tables side by side."""
         steps = {name: partial(self.table(name).stage, rows) for name, rows in replacements.items()}

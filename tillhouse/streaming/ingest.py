@@ -12,10 +12,11 @@ from tillhouse.operators.joins import join_on, narrow_to_keys
 from tillhouse.plans.cleansing import item_defects, usable_items
 from tillhouse.plans.mart import customer_columns
 from tillhouse.settings import SLICE_MINUTES
-from tillhouse.sources.exports import HEADER, INVALID, VALID, parse_lines
+from tillhouse.sources.exports import HEADER, INVALID, VALID, number_lines, parse_lines, read_text_blocks
 from tillhouse.sources.inputs import read_input
+from tillhouse.sources.storage import exists
 from tillhouse.sources.tables import Warehouse
-from tillhouse.streaming.runner import read_stream, run_until_caught_up
+from tillhouse.streaming.runner import file_stream, read_stream, run_until_caught_up
 from tillhouse.streaming.sinks import KeyedTable, batch_label, unseen_rows
 
 # Where each kind of export line is appended.
@@ -56,8 +57,15 @@ def _ledger_entries(lines: DataFrame, outcome: str) -> DataFrame:
 def stream_export_ingest(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, *, batch_files: int | None = None
 ) -> DataFrame:
-    """Ingest item exports as they arrive: append valid lines, quarantine the rest, keep a ledger per file."""
-    warehouse = Warehouse(spark, warehouse_dir)
+    """Ingest item exports as they arrive: append valid lines, quarantine the rest, keep a ledger per file.
+
+    They arrive as CSV files in the folder ``salesorderitem_csv``, or as numbered lines in the input of that name.
+    """
+    warehouse, files = Warehouse(spark, warehouse_dir), f"{source_dir}/salesorderitem_csv"
+    if exists(spark, files):
+        exports = read_text_blocks(file_stream(spark, batch_files), files)
+    else:
+        exports = read_stream(spark, source_dir, "salesorderitem_csv", batch_files)
     ledger = KeyedTable(warehouse, "stream.export_ledger", LEDGER, "file_name")
     totals = [
         *[F.sum(name).alias(name) for name in ("n_lines", "n_valid", "n_invalid")],
@@ -70,13 +78,13 @@ def stream_export_ingest(
     kept["line"] = F.when(~is_valid, F.col("line"))
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        lines = parse_lines(batch, schemas.RAW_ITEM).withColumns(kept)
+        numbered = batch if "line_no" in batch.columns else number_lines(batch)
+        lines = parse_lines(numbered, schemas.RAW_ITEM).withColumns(kept)
         route = F.array_position(F.lit(list(LINE_TABLES)), F.col("outcome"))
         targets = {number: (name, batch_label(batch_id)) for number, name in enumerate(LINE_TABLES.values(), 1)}
         written = [draft.publish() for draft in warehouse.stage_routed(lines, route, targets).values()]
         ledger.merge_totals(list(map(_ledger_entries, written, LINE_TABLES)), totals, batch_id)
 
-    exports = read_stream(spark, source_dir, "salesorderitem_csv", batch_files)
     run_until_caught_up(exports, warehouse, "export_ingest", ingest)
     return ledger.read()
 

@@ -3,24 +3,29 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from tillhouse.sources.inputs import INPUT_SCHEMAS
 from tillhouse.sources.storage import exists
 from tillhouse.sources.tables import Warehouse
 
 
-def read_stream(spark: SparkSession, source_dir: str, name: str, batch_files: int | None = None) -> DataFrame:
-    """The input ``name`` as a stream of the files that are in it or arrive later.
+def file_stream(spark: SparkSession, batch_files: int | None = None) -> DataStreamReader:
+    """A reader of the files that are in a folder or arrive later.
 
     A batch takes all files that are waiting, which is cheapest. With ``batch_files`` a backlog is worked
     off in smaller batches, of which a restart repeats only the last.
     """
+    # By default Spark skips a new file whose modification time is a week older than the newest one's.
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader if batch_files is None else reader.option("maxFilesPerTrigger", batch_files)
+
+
+def read_stream(spark: SparkSession, source_dir: str, name: str, batch_files: int | None = None) -> DataFrame:
+    """The input ``name`` as a file stream with its declared schema."""
     if not exists(spark, f"{source_dir}/{name}.parquet"):
         raise FileNotFoundError(f"{source_dir} holds no input {name}")
-    # By default Spark skips a new file whose modification time is a week older than the newest one's.
-    reader = spark.readStream.schema(INPUT_SCHEMAS[name]).option("maxFileAge", "36500d")
-    if batch_files is not None:
-        reader = reader.option("maxFilesPerTrigger", batch_files)
+    reader = file_stream(spark, batch_files).schema(INPUT_SCHEMAS[name])
     # A plain path has to be a folder; as a glob it may name a single file too.
     return reader.parquet(f"{source_dir}/{{{name}.parquet}}").select(*INPUT_SCHEMAS[name].names)
 

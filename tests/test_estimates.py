@@ -7,12 +7,14 @@ from itertools import product
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparing import by_key, records, run_sql, values
 from tests.shop import sale, utc
 from tillhouse.analytics import distributions, forecast, regression, rfm, sketches
 from tillhouse.analytics.expected_sql import MART_ROWS
 from tillhouse.analytics.measures import MEASURES
+from tillhouse.schemas import MART
 
 GRID = np.array(list(product(np.arange(-9, 10) / 10, repeat=2))).T
 
@@ -117,6 +119,23 @@ def test_approximate_frequent_keys(spark, folder, mart):
         assert all(abs(exact[value] - estimate) <= 0.005 * len(mart) for value, estimate in estimates.items())
 
 
+def test_sketches_keep_their_bounds_on_many_more_rows_than_they_hold(spark, tmp_path):
+    n, number = 600_000, F.col("id")
+    product_id = F.when(number % 3 == 0, -1).when(number < 0.015 * n, -2).when(number > 0.993 * n, -3).otherwise(number)
+    varying = {"item_id": number, "order_id": number, "product_id": product_id, "item_price": number / 100}
+    columns = {name: F.lit(value) for name, value in sale(0).items()} | varying
+    rows = spark.range(0, n, 1, 12).select(*[columns[f.name].cast(f.dataType).alias(f.name) for f in MART])
+    rows.write.parquet(str(tmp_path / "sales_order_item_flat.parquet"))
+
+    prices = sketches.approx_quantiles(spark, str(tmp_path)).where("column_name = 'item_price'")
+    ranks = {percent: value * 100 for percent, value in by_key(prices, "percent", "value").items()}
+    assert ranks == pytest.approx({percent: percent * n / 100 for percent in sketches.PERCENTS}, abs=0.001 * n)
+    products = sketches.approx_frequent_keys(spark, str(tmp_path)).where("key_name = 'product_id'")
+    assert by_key(products, "key_value", "n_rows") == pytest.approx({"-1": n / 3, "-2": n / 100}, abs=0.005 * n)
+    orders = by_key(sketches.approx_monthly_distincts(spark, str(tmp_path)), "period", "n_orders")
+    assert orders["all"] == pytest.approx(n, rel=0.05)
+
+
 def test_clusters_are_settled_and_tighter_than_groups_by_spend(spark, folder, mart):
     customers = table(rfm.rfm_clusters(spark, folder)).sort_values(["monetary", "customer_id"]).set_index("customer_id")
     activity = mart.groupby("customer_id").agg({"order_date": "max", "order_id": "nunique", "cents": "sum"})

@@ -1,9 +1,10 @@
 """Estimates from mergeable sketches, for marts where exact answers cost too much.
 
-Each takes one scan, and shuffles sketches of a fixed size instead of keys or values.
+Each takes one scan, and shuffles sketches of a fixed size instead of keys or values. They are merged in
+two steps, so that no task receives a sketch from every other.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.analytics.measures import MEASURES, order_date
@@ -15,14 +16,21 @@ from tillhouse.sources.inputs import read_mart
 DISTINCT_SKETCH_BITS = 14
 
 PERCENTS = (5, 20, 25, 40, 50, 60, 75, 80, 95)
-# The reciprocal of the largest rank error.
-QUANTILE_ACCURACY = 10_000
+# A KLL sketch of this size has a rank error under 0.02% in 99 of 100 runs; 0.1% is 14 standard errors.
+QUANTILE_SKETCH_SIZE = 16_384
 
 # Tracking 1500 keys miscounts none by more than 0.2% of the rows. Reporting from 0.75% therefore finds
 # every key with 1% of the rows and none with under 0.5%.
 TRACKED_KEYS = 1500
 REPORTED_SHARE = 0.0075
 
+MERGE_GROUPS = 1024
+
+
+def _merge_group() -> Column:
+    """Where a task sends its sketch for the first step of merging."""
+    return F.pmod(F.spark_partition_id(), MERGE_GROUPS)
+
 
 def approx_monthly_distincts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimate the distinct orders, customers and products of every month, and of ``all`` months."""
@@ -45,12 +53,20 @@ def approx_monthly_distincts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def approx_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Estimate the quartiles, quintile edges and tails of the five measures, to 0.01% of the rows."""
-    values = read_mart(spark, source_dir).unpivot([], list(MEASURES), "column_name", "value")
-    estimates = F.percentile_approx("value", [percent / 100 for percent in PERCENTS], QUANTILE_ACCURACY)
-    columns = values.groupBy("column_name").agg(F.count("*").alias("n"), estimates.alias("values"))
-    by_percent = F.explode(F.map_from_arrays(F.lit(list(PERCENTS)), "values")).alias("percent", "value")
-    return columns.select("column_name", "n", by_percent).select("column_name", "percent", "n", "value")
+    """Estimate the quartiles, quintile edges and tails of the five measures, to within 0.1% of the rows."""
+    measures = read_mart(spark, source_dir).select(*[F.col(name).cast("double") for name in MEASURES])
+    sketches = (
+        measures.withColumn("group", _merge_group())
+        .groupBy("group")
+        .agg(*[F.kll_sketch_agg_double(name, QUANTILE_SKETCH_SIZE).alias(name) for name in MEASURES])
+        .unpivot([], list(MEASURES), "column_name", "sketch")
+        .groupBy("column_name")
+        .agg(F.kll_merge_agg_double("sketch", QUANTILE_SKETCH_SIZE).alias("sketch"))
+    )
+    estimates = F.kll_sketch_get_quantile_double("sketch", F.lit([percent / 100 for percent in PERCENTS]))
+    by_percent = F.explode(F.map_from_arrays(F.lit(list(PERCENTS)), estimates)).alias("percent", "value")
+    columns = sketches.select("column_name", F.kll_sketch_get_n_double("sketch").alias("n"), by_percent)
+    return columns.select("column_name", "percent", "n", "value")
 
 
 def approx_frequent_keys(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -60,11 +76,15 @@ def approx_frequent_keys(spark: SparkSession, source_dir: str) -> DataFrame:
         F.col("customer_id").cast("string"),
         email_domain("customer_email").alias("email_domain"),
     )
-    leaders = F.call_function("approx_top_k", F.col("value"), F.lit(TRACKED_KEYS), F.lit(TRACKED_KEYS))
+    sketches = [F.expr(f"approx_top_k_accumulate({name}, {TRACKED_KEYS})").alias(name) for name in keys.columns]
+    leaders = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {TRACKED_KEYS}), {TRACKED_KEYS})")
     return (
-        keys.unpivot([], keys.columns, "key_name", "value")
+        keys.withColumn("group", _merge_group())
+        .groupBy("group")
+        .agg(F.count("*").alias("n"), *sketches)
+        .unpivot("n", keys.columns, "key_name", "sketch")
         .groupBy("key_name")
-        .agg(F.count("*").alias("n"), leaders.alias("leaders"))
+        .agg(F.sum("n").alias("n"), leaders.alias("leaders"))
         .select("key_name", "n", F.inline("leaders").alias("key_value", "n_rows"))
         .where(F.col("n_rows") >= REPORTED_SHARE * F.col("n"))
         .drop("n")

@@ -7,7 +7,7 @@ import pytest
 from tests.comparing import assert_matches_sql, bag, by_key, records, values
 from tests.shop import AFTER, BEFORE, DURING, sale
 from tillhouse.analytics import distributions, expected_sql, features, orders, products, regression, rfm
-from tillhouse.analytics.job import analysis_job
+from tillhouse.analytics.analysis import analysis_job
 from tillhouse.analytics.sales import SUMMARY_TABLE
 from tillhouse.quality.counting import DataQualityError
 from tillhouse.sources.inputs import read_mart

@@ -6,15 +6,16 @@ from decimal import Decimal
 import pytest
 
 from tests.comparing import assert_matches_sql, bag, by_key, values
-from tests.shop import AFTER, DURING, customer, frame, item, order
+from tests.shop import AFTER, DURING, customer, frame, item, order, unruly_tables
 from tillhouse.plans import cleansing, expected_sql, ods
 from tillhouse.plans.audit import AUDIT_TABLE, read_mark
 from tillhouse.plans.daily import warehouse_daily_run
-from tillhouse.plans.mart import mart_job, simple_warehouse_job
+from tillhouse.plans.mart import flatten, mart_job, simple_warehouse_job
 from tillhouse.quality.counting import DataQualityError
 from tillhouse.quality.reports import dq_cleansed_report
 from tillhouse.schemas import MART_TABLE
 from tillhouse.settings import FIRST_RUN
+from tillhouse.sources.inputs import read_items, read_raw
 
 
 def test_customers_are_cleaned_before_they_are_judged(spark):
@@ -68,11 +69,17 @@ def test_a_product_that_loses_its_sku_orphans_its_items_unless_they_are_matched_
 
 def test_every_raw_row_is_either_usable_or_quarantined_untouched(spark, unruly_dir, warehouse):
     ods.ods_rejected_rows(spark, unruly_dir, warehouse.root)
-    raw = ods.read_items(spark, unruly_dir)
+    raw = read_items(spark, unruly_dir)
     quarantined = warehouse.table("quarantine.salesorderitem").read(raw.schema)
     assert bag(quarantined) + bag(cleansing.without(raw, cleansing.item_defects())) == bag(raw)
 
 
+def test_repeating_and_reordering_raw_rows_does_not_change_the_mart(spark, source):
+    raw = {name: rows for name, rows in unruly_tables(seed=3).items() if name.startswith("raw_")}
+    repeated = source(files=4, **{name: rows[::-1] + rows[::2] for name, rows in raw.items()})
+    assert_matches_sql(flatten(cleansing.cleanse(read_raw(spark, repeated))), source(**raw), expected_sql.FULL_MART)
+
+
 def test_the_layers_can_be_loaded_one_by_one(spark, unruly_dir, warehouse):
     ods.ods_job(spark, unruly_dir, warehouse.root)
     cleansed_layer = f"{warehouse.root}/ods"

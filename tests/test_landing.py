@@ -10,7 +10,7 @@ from tests.comparing import assert_matches_sql, bag, values
 from tests.shop import AFTER, BEFORE, DURING, customer, item, order, utc
 from tillhouse.operators.ranges import TimeWindow
 from tillhouse.plans import expected_sql, landing, slicing
-from tillhouse.plans.audit import AUDIT_TABLE, load_audit_merge, read_mark
+from tillhouse.plans.audit import AUDIT_TABLE, load_audit_merge, read_mark, store_mark
 from tillhouse.plans.catch_up import landing_catch_up
 from tillhouse.settings import CATCH_UP_RUN, FIRST_MARK, FIRST_RUN
 from tillhouse.sources.inputs import read_raw
@@ -53,6 +53,13 @@ def test_a_pair_changes_through_either_side(spark, small_shop):
     assert values(landing.landing_whole_orders(spark, small_shop), "item_id") == [10, 10, 20, 21, 90]
 
 
+def test_two_adjoining_windows_give_the_same_rows_as_one_over_both(spark, unruly_dir):
+    def changes(start, end) -> set:
+        return set(bag(landing.read_changes(spark, unruly_dir, "salesorderitem", TimeWindow(start, end))))
+
+    assert changes(FIRST_MARK, FIRST_RUN) | changes(FIRST_RUN, AFTER) == changes(FIRST_MARK, AFTER)
+
+
 def test_the_mark_moves_only_after_all_tables_and_a_rerun_doubles_nothing(
     spark, small_shop, warehouse, stop_before_publishing
 ):
@@ -79,11 +86,16 @@ def test_an_empty_extract_empties_the_tables_and_is_audited(spark, small_shop, w
 
 def test_a_trial_run_starts_at_the_mark_and_leaves_it_there(spark, small_shop, warehouse):
     landing.landing_job(spark, small_shop, warehouse.root, from_mark=True)
-    landing.landing_job(spark, small_shop, warehouse.root, from_mark=True, advance_mark=False)
+    landing.landing_job(spark, small_shop, warehouse.root, run_time=CATCH_UP_RUN, from_mark=True, advance_mark=False)
     assert values(warehouse.table("lz.salesorder").read(), "id") == [4]
     assert read_mark(warehouse) == FIRST_RUN
 
 
+def test_a_window_from_the_mark_never_reaches_past_the_run_time(warehouse):
+    store_mark(warehouse, FIRST_MARK)
+    assert landing.load_window(warehouse, DURING, interval_days=1, from_mark=True).end == DURING
+
+
 def test_a_transform_sees_each_extract_before_it_lands(spark, small_shop, warehouse):
     def without_order_1(table, rows):
         return rows.where("id <> 1") if table == "salesorder" else rows

@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.analytics import profile, sales
+from tests.comparing import bag
+from tillhouse.analytics import products, profile, rfm, sales
 from tillhouse.operators.dedupe import keep_first
 from tillhouse.operators.joins import join_on
 from tillhouse.operators.merge import merge_changes
@@ -86,3 +87,14 @@ def test_an_analysis_reads_only_its_columns_and_dates(spark, unruly_dir):
     columns = re.findall(r"(\w+):", re.search(r"ReadSchema: struct<(.*)>", plan)[1])
     assert columns == ["order_id", "order_created_at", "item_qty_order", "item_unit_total"]
     assert "GreaterThanOrEqual(order_created_at" in plan
+
+
+@pytest.mark.parametrize("job", [products.product_totals, products.product_identity_groups, rfm.rfm_clusters])
+def test_a_result_outlives_everything_that_executors_hold(spark, unruly_dir, job):
+    result = job(spark, unruly_dir)
+    before = bag(result)
+    executor = spark._jvm.org.apache.spark.SparkEnv.get()
+    executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+    for cached in spark._jsc.getPersistentRDDs().values():
+        cached.unpersist(True)
+    assert bag(result) == before

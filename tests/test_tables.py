@@ -12,7 +12,7 @@ from tests.comparing import bag, values
 from tests.shop import AWKWARD_TEXT, BEFORE, DURING, customer, frame, sale, utc
 from tillhouse import schemas
 from tillhouse.operators.frames import literal_rows
-from tillhouse.session import concurrently
+from tillhouse.session import QUERY_DEFAULTS, concurrently
 from tillhouse.sources import storage
 from tillhouse.sources.formats import CSV
 from tillhouse.sources.inputs import read_customers, read_mart
@@ -144,6 +144,11 @@ def test_a_scratch_folder_is_removed_but_not_its_parent(spark, tmp_path):
     assert [path.name for path in tmp_path.iterdir()] == ["other"]
 
 
+def test_the_session_s_defaults_give_way_to_given_settings(spark):
+    assert spark.conf.get("spark.sql.parquet.outputTimestampType") == "TIMESTAMP_MICROS"
+    assert spark.conf.get("spark.sql.session.timeZone") != QUERY_DEFAULTS["spark.sql.session.timeZone"]
+
+
 def test_concurrent_steps_return_by_name_and_pass_on_failures(spark):
     assert concurrently(spark, {"three": spark.range(3).count, "five": spark.range(5).count}) == {"three": 3, "five": 5}
     with pytest.raises(ZeroDivisionError):

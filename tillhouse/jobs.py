@@ -5,11 +5,11 @@ Each is a function of a session and a source folder that returns a DataFrame. Th
 """
 
 from tillhouse.analytics import (
+    analysis,
     customers,
     distributions,
     features,
     forecast,
-    job,
     orders,
     pairs,
     products,
@@ -83,7 +83,7 @@ JOBS = {
         mismatches.load_diff,
     ),
     "analysis": (
-        job.analysis_job,
+        analysis.analysis_job,
         features.mart_features,
         rfm.customer_rfm,
         rfm.rfm_segment_counts,

@@ -12,7 +12,7 @@ from tests.shop import AFTER, BEFORE
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.dedupe import keep_first, keep_latest
 from tillhouse.operators.frames import literal_rows, with_zero_counts
-from tillhouse.operators.joins import flag_missing, join_on, look_up, split_by_keys
+from tillhouse.operators.joins import BITMAP_BITS, flag_missing, join_on, look_up, split_by_keys
 from tillhouse.operators.merge import bag_difference, merge, merge_changes
 from tillhouse.operators.ranking import number_rows, top_per_group, uniform_sample
 from tillhouse.operators.series import fill_missing_days, rolling_mean
@@ -40,17 +40,24 @@ def test_joins_match_equal_keys_and_never_null(spark, keys, data_type):
     assert bag(flagged) == {(keys[0], False): 2, (keys[1], True): 1, (keys[2], True): 1, (None, True): 1}
 
 
-@pytest.mark.parametrize("words", [1, 16, 1 << 22])
-def test_a_key_bitmap_of_any_size_loses_no_row(spark, words):
+@pytest.mark.parametrize("bits", [61, 1021, BITMAP_BITS])
+def test_a_key_bitmap_of_any_size_loses_no_row(spark, bits):
     rows = spark.range(-5000, 5000).union(literal_rows(spark, [(None,)], "id long"))
     wanted = set(random.Random(0).sample(range(-5000, 5000), 200))
-    maybe, never = split_by_keys(rows, "id", literal_rows(spark, zip(wanted), "key long"), "key", words)
+    maybe, never = split_by_keys(rows, "id", literal_rows(spark, zip(wanted), "key long"), "key", bits)
     assert bag(maybe) + bag(never) == bag(rows)
     assert wanted <= set(values(maybe, "id"))
-    if words > 16:
+    if bits == BITMAP_BITS:
         assert maybe.count() < 2 * len(wanted)
 
 
+def test_a_run_of_more_ids_than_a_bitmap_has_bits_does_not_fill_it(spark):
+    history, latest = spark.range(2_000_000), spark.range(1_900_000, 2_000_000)
+    maybe, _ = split_by_keys(history, "id", latest, "id", bits=16_381)
+    assert maybe.where("id >= 1900000").count() == latest.count()
+    assert maybe.count() < 2 * latest.count()
+
+
 def test_merge_names_what_it_did_with_every_key(spark):
     schema = "id long, value string, born int"
     stored = [(1, "same", 1), (2, "old", 1), (3, None, 1), (4, "set", 1), (5, None, 1), (6, "alone", 1)]

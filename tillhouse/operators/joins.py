@@ -10,8 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-# A key bitmap has at most this many rows of two longs (64 MiB, 268 million bits) for any number of keys.
-BITMAP_WORDS = 1 << 22
+# The size of a key bitmap for any number of keys: at most 2^22 rows of two longs, or 64 MiB. It is a prime,
+# so that ids which rise in steps spread over all of it.
+BITMAP_BITS = (1 << 28) - 57
+
+_BYTES_PER_ID = 8
 
 
 def _is_integral(rows: DataFrame, column: str) -> bool:
@@ -42,27 +45,34 @@ def flag_missing(rows: DataFrame, key: str, parents: DataFrame, parent_key: str,
     return join_on(rows, key, present, parent_key, "left").fillna({flag: True})
 
 
-def _bit_address(rows: DataFrame, key: str, words: int) -> tuple[Column, Column]:
-    # Runs of 64 neighbouring ids share a word, so the ids of one day's orders need few words.
-    number = F.col(key).cast("long") if _is_integral(rows, key) else F.xxhash64(key)
-    run = F.xxhash64(F.shiftright(number, 6))
-    bit = number.bitwiseXOR(F.shiftright(run, 40)).bitwiseAND(63).cast("int")
-    return F.pmod(run, words), F.call_function("shiftleft", F.lit(1).cast("long"), bit)
+def _grain(rows: DataFrame, bits: int) -> int:
+    """How many low bits of an id to ignore, so that a bitmap has room for all ids of a table of this size."""
+    size_in_bytes = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return min((size_in_bytes // (_BYTES_PER_ID * bits)).bit_length(), 16)
+
+
+def _bit_address(rows: DataFrame, key: str, bits: int, grain: int) -> tuple[Column, Column]:
+    number = F.shiftright(F.col(key).cast("long"), grain) if _is_integral(rows, key) else F.xxhash64(key)
+    position = F.pmod(number, bits)
+    mask = F.call_function("shiftleft", F.lit(1).cast("long"), position.bitwiseAND(63).cast("int"))
+    return F.shiftright(position, 6), mask
 
 
 def split_by_keys(
-    rows: DataFrame, key: str, other: DataFrame, other_key: str, words: int = BITMAP_WORDS
+    rows: DataFrame, key: str, other: DataFrame, other_key: str, bits: int = BITMAP_BITS
 ) -> tuple[DataFrame, DataFrame]:
     """Without shuffling ``rows``: those whose key may occur in ``other``, and those whose key doesn't.
 
-    This is for picking a day's keys out of years of history. The keys are folded into a bitmap of at
-    most ``words`` rows, which is safe to broadcast. The rows of one key stay together. Some keys that
-    don't occur get into the first part too, more as the bitmap fills, so an exact step has to follow.
+    This is for picking a day's keys out of years of history. The keys are folded into a bitmap of a fixed
+    size, which is safe to broadcast. The larger the table, the more neighbouring ids share a bit, so a
+    day's run of ids fills the same share of it at any scale. The rows of one key stay together. Some keys
+    that don't occur get into the first part too, so an exact step has to follow.
     """
-    word, bit = _bit_address(other, other_key, words)
-    bitmap = other.dropna(subset=[other_key]).groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
-    word, bit = _bit_address(rows, key, words)
-    is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+    grain = _grain(rows, bits)
+    word, mask = _bit_address(other, other_key, bits, grain)
+    bitmap = other.dropna(subset=[other_key]).groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    word, mask = _bit_address(rows, key, bits, grain)
+    is_set = (word == F.col("_word")) & (mask.bitwiseAND(F.col("_bits")) != 0)
     return rows.join(F.broadcast(bitmap), is_set, "left_semi"), rows.join(F.broadcast(bitmap), is_set, "left_anti")
 
 

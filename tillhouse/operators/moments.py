@@ -39,16 +39,22 @@ class Moments:
         return self.scatter(first, second) ** 2 / spread if spread else None
 
 
+def _exact_product(first: Column, second: Column) -> Column:
+    # Multiplying decimals is slow, so it is left to the products that don't fit in a long.
+    in_decimals = first.cast("decimal(19,0)") * second.cast("decimal(19,0)")
+    return F.coalesce(F.try_multiply(first, second).cast("decimal(38,0)"), in_decimals)
+
+
 def exact_moments(rows: DataFrame, columns: Mapping[str, Column]) -> Moments:
     """The moments of integer expressions without nulls, from one scan that yields a single row."""
-    wide = {name: column.cast("decimal(19,0)") for name, column in columns.items()}
+    integers = rows.select(*[column.cast("long").alias(name) for name, column in columns.items()])
     pairs = list(combinations_with_replacement(columns, 2))
-    n, lowest, highest, sums, product_sums = rows.agg(
+    n, lowest, highest, sums, product_sums = integers.agg(
         F.count("*"),
-        F.array(*map(F.min, columns.values())),
-        F.array(*map(F.max, columns.values())),
-        F.array(*map(F.sum, columns.values())),
-        F.array(*[F.sum(wide[first] * wide[second]) for first, second in pairs]),
+        F.array(*map(F.min, columns)),
+        F.array(*map(F.max, columns)),
+        F.array(*map(F.sum, columns)),
+        F.array(*[F.sum(_exact_product(F.col(first), F.col(second))) for first, second in pairs]),
     ).first()
     if not n:
         return Moments(0, {}, {}, {}, {})

@@ -20,8 +20,11 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "4g",
-        # The tests run many tiny plans, for which thorough just-in-time compilation doesn't pay.
+        # The tests run many tiny plans, whose time goes into compiling and describing them, buffers and files.
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.ui.explainMode": "simple",
+        "spark.buffer.pageSize": "1m",
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
         # No result may depend on the session's zone, so it is one with an offset and daylight saving time.
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }

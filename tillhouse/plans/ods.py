@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.money import sum_decimal
 from tillhouse.functions.text import DIRT_PATTERN, cut
-from tillhouse.operators.frames import union_all, union_tagged, with_columns_once
+from tillhouse.operators.frames import union_tagged, with_columns_once
 from tillhouse.operators.joins import join_on
 from tillhouse.plans import cleansing
 from tillhouse.plans.audit import record_loads
 from tillhouse.plans.cleansing import CleansedTables
 from tillhouse.quality.rules import enforce_constraints
-from tillhouse.schemas import ID_COLUMN, MAX_LENGTH, TOTAL_AMOUNT
+from tillhouse.schemas import AMOUNT_COLUMN, ID_COLUMN, MAX_LENGTH, TOTAL_AMOUNT
 from tillhouse.settings import FIRST_RUN
 from tillhouse.sources.inputs import RawTables, locate_layer, read_customers, read_items, read_orders, read_raw
 from tillhouse.sources.tables import Draft, Warehouse, publish_all
@@ -68,6 +68,24 @@ def load_cleansed(
     return read_cleansed(warehouse)
 
 
+def _account(warehouse: Warehouse, name: str, raw: DataFrame) -> DataFrame:
+    """One row on what became of a table's raw rows. Only orders and items have orphans and amounts."""
+    amount = AMOUNT_COLUMN.get(name)
+    tables = {"raw": raw, "loaded": warehouse.table(f"ods.{name}").read()}
+    if amount:
+        tables["orphan"] = warehouse.table(f"orphans.{name}").read()
+    rows = union_tagged({role: table.select(amount or ID_COLUMN[name]) for role, table in tables.items()}, "role")
+    role = F.col("role")
+    total = sum_decimal(F.when(role == "loaded", F.col(amount))) if amount else F.lit(None).cast(TOTAL_AMOUNT)
+    return rows.agg(
+        F.count_if(role == "raw").alias("n_raw"),
+        F.count_if(role != "raw").alias("n_cleansed"),
+        F.count_if(role == "orphan").alias("n_orphans"),
+        F.count_if(role == "loaded").alias("n_loaded"),
+        total.alias("total_amount"),
+    )
+
+
 def ods_job(
     spark: SparkSession,
     source_dir: str,
@@ -81,29 +99,9 @@ def ods_job(
     ``pattern`` is the regular expression that cleaning deletes from text.
     """
     raw, warehouse = read_raw(spark, source_dir), Warehouse(spark, warehouse_dir)
-    loaded = load_cleansed(raw, warehouse, run_time, pattern).by_name()
+    load_cleansed(raw, warehouse, run_time, pattern)
     sources = {**raw.by_name(), "product": raw.items}
-    amounts = {"salesorder": "order_total", "salesorderitem": "line_total"}
-
-    def account(name: str) -> DataFrame:
-        parts = {"raw": sources[name], "loaded": loaded[name]}
-        if name in amounts:
-            parts["orphan"] = warehouse.table(f"orphans.{name}").read()
-        amount = F.col(amounts[name]) if name in amounts else F.lit(None)
-        rows = union_all(
-            part.select(F.lit(role).alias("role"), (amount if role == "loaded" else F.lit(None)).alias("amount"))
-            for role, part in parts.items()
-        )
-        total_amount = sum_decimal("amount") if name in amounts else F.lit(None).cast(TOTAL_AMOUNT)
-        return rows.agg(
-            F.count_if(F.col("role") == "raw").alias("n_raw"),
-            F.count_if(F.col("role") != "raw").alias("n_cleansed"),
-            F.count_if(F.col("role") == "orphan").alias("n_orphans"),
-            F.count_if(F.col("role") == "loaded").alias("n_loaded"),
-            total_amount.alias("total_amount"),
-        )
-
-    return union_tagged({f"ods.{name}": account(name) for name in loaded}, "table_name")
+    return union_tagged({f"ods.{name}": _account(warehouse, name, sources[name]) for name in ID_COLUMN}, "table_name")
 
 
 def ods_customer(

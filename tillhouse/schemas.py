@@ -113,6 +113,9 @@ MONTHLY_SUMMARY = schema_of(month=TEXT, total_sales=DOUBLE, total_orders=LONG, t
 # The column that identifies a record of each kind, in every layer.
 ID_COLUMN = {"customer": "id", "product": "product_id", "salesorder": "id", "salesorderitem": "item_id"}
 
+# The column that control totals add up.
+AMOUNT_COLUMN = {"salesorder": "order_total", "salesorderitem": "line_total"}
+
 # The layers that jobs read: loaded from exports, landed, cleansed and flattened.
 LAYERS = ("source", "lz", "ods", "dm")
 

@@ -194,9 +194,9 @@ class Warehouse:
             for folder in Table(self.spark, f"{self.root}/{layer}/{name}").superseded()
         ]
 
-    def stage_all(self, replacements: Mapping[str, DataFrame]) -> dict[str, Draft]:
-        """Stage replacements for several tables side by side."""
-        steps = {name: partial(self.table(name).stage, rows) for name, rows in replacements.items()}
+    def stage_all(self, tables: Mapping[str, DataFrame], label: str = WHOLE) -> dict[str, Draft]:
+        """Stage rows for several tables side by side."""
+        steps = {name: partial(self.table(name).stage, rows, label) for name, rows in tables.items()}
         return concurrently(self.spark, steps)
 
     def stage_routed(

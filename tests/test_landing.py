@@ -136,7 +136,8 @@ def test_every_way_of_splitting_lands_the_same_rows(spark, unruly_dir, warehouse
 def test_a_retried_slice_replaces_only_itself(spark, small_shop, warehouse):
     first = bag(slicing.landing_time_slices(spark, small_shop, warehouse.root))
     assert bag(slicing.landing_time_slices(spark, small_shop, warehouse.root, retry_slice=1)) == first
-    assert [Path(folder).name[9:] for folder in warehouse.table("lz.salesorderitem").superseded()] == ["slice-1"]
+    replaced = [Path(path).name for path in warehouse.table("lz.salesorderitem").superseded()]
+    assert replaced == ["00000003-slice-1", "00000003-slice-1.published"]
 
 
 def test_id_slices_include_empty_ones_and_skip_a_load_without_rows(spark, small_shop, warehouse):

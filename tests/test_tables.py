@@ -69,7 +69,7 @@ def test_an_append_replaces_only_the_one_with_its_label(spark, table):
 def test_replaced_and_abandoned_writes_are_listed_but_not_deleted(spark, table):
     replaced, abandoned, live, in_progress = (table.stage(spark.range(1)) for _ in range(4))
     publish_all([replaced, live])
-    assert table.superseded() == [replaced.folder, abandoned.folder]
+    assert table.superseded() == [replaced.folder, f"{replaced.folder}.published", abandoned.folder]
     assert all(Path(draft.folder).is_dir() for draft in (replaced, abandoned, live, in_progress))
 
 

@@ -13,7 +13,7 @@ from tillhouse.operators.frames import with_zero_counts
 from tillhouse.operators.ranges import IdSlices, TimeSlices, TimeWindow, slice_width
 from tillhouse.operators.ranking import number_rows
 from tillhouse.plans import extracts
-from tillhouse.plans.landing import read_changes
+from tillhouse.plans.landing import RawTableName, read_changes
 from tillhouse.schemas import ID_COLUMN
 from tillhouse.settings import FIRST_MARK, FIRST_RUN, ID_SLICES, MIN_SLICE_SIZE, PAGE_ROWS, SLICE_MINUTES
 from tillhouse.sources.inputs import read_customers, read_items, read_orders
@@ -27,7 +27,7 @@ def _or_default(size: int | None, count: int | None, default: int) -> int | None
     return default if size is None and count is None else size
 
 
-def _read_changes_by_slice(spark: SparkSession, source_dir: str, table: str, slices: TimeSlices) -> DataFrame:
+def _read_changes_by_slice(spark: SparkSession, source_dir: str, table: RawTableName, slices: TimeSlices) -> DataFrame:
     orders, items = read_orders(spark, source_dir), read_items(spark, source_dir)
     if table == "customer":
         buyers = extracts.changed_orders_by_slice(orders, items, slices).select("slice_no", "customer_id")
@@ -41,7 +41,7 @@ def landing_time_slices(
     source_dir: str,
     warehouse_dir: str | None = None,
     *,
-    table: str = "salesorderitem",
+    table: RawTableName = "salesorderitem",
     start: datetime = FIRST_MARK,
     end: datetime = FIRST_RUN,
     slice_minutes: int | None = None,
@@ -83,7 +83,7 @@ def landing_id_slices(
     source_dir: str,
     warehouse_dir: str | None = None,
     *,
-    table: str = "salesorderitem",
+    table: RawTableName = "salesorderitem",
     start: datetime = FIRST_MARK,
     end: datetime = FIRST_RUN,
     slice_count: int | None = None,
@@ -132,7 +132,7 @@ def landing_pages(
     source_dir: str,
     warehouse_dir: str | None = None,
     *,
-    table: str = "salesorderitem",
+    table: RawTableName = "salesorderitem",
     start: datetime = FIRST_MARK,
     end: datetime = FIRST_RUN,
     page_rows: int | None = None,

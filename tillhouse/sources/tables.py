@@ -86,11 +86,11 @@ class Table:
         return sorted(self.folders_by_label().values())
 
     def superseded(self) -> list[str]:
-        """Replaced and abandoned writes, which may go once no running reader uses them."""
+        """Replaced and abandoned writes with their markers, which may go once no running reader uses them."""
         live = self.live_folders()
-        names = filter(_FOLDER_NAME.fullmatch, storage.list_names(self.spark, self.path))
-        folders = {f"{self.path}/{name}" for name in names}.difference(live)
-        return sorted(folder for folder in folders if live and folder < live[-1])
+        names = storage.list_names(self.spark, self.path)
+        paths = [f"{self.path}/{name}" for name in names if _FOLDER_NAME.fullmatch(name.removesuffix(_PUBLISHED))]
+        return [path for path in paths if live and path < live[-1] and path.removesuffix(_PUBLISHED) not in live]
 
     def exists(self) -> bool:
         """Whether anything was ever published."""
@@ -188,10 +188,10 @@ class Warehouse:
     def superseded(self) -> list[str]:
         """``Table.superseded`` of all tables."""
         return [
-            folder
+            path
             for layer in storage.list_names(self.spark, self.root)
             for name in storage.list_names(self.spark, f"{self.root}/{layer}")
-            for folder in Table(self.spark, f"{self.root}/{layer}/{name}").superseded()
+            for path in Table(self.spark, f"{self.root}/{layer}/{name}").superseded()
         ]
 
     def stage_all(self, tables: Mapping[str, DataFrame], label: str = WHOLE) -> dict[str, Draft]:

@@ -160,7 +160,7 @@ _ODD_GENDERS = ("male", "FEMALE", " Male", "Male\u00a0", "Maale", "")
 _EDGES = ("1970-01-01", "2016-11-23", "2021-07-06", "2021-07-06 06:00", "2021-07-07", "2021-07-08", "2021-07-10")
 _EDGE_TIMES = tuple(utc(moment) + timedelta(seconds=shift) for moment in _EDGES for shift in (-1, 0, 1))
 _ODD_QUOTING = ("", "\\N", '"\\N"', '"', '""', '"a,b"', '"a""b"', 'a"b', '"a"b', '"a')
-_ODD_NUMBERS = (" 1", "1 ", "+1", "-1", "007", "1.", ".5", "1.234", "1e2", "٣")
+_ODD_NUMBERS = (" 1", "1 ", "+1", "-1", "007", "1.", ".5", "1.234", "1e2", "\u0663")
 _OVERLONG = ("9" * 9, "9" * 10, "9" * 11, "9" * 18, "9" * 19, "x" * 51, "x" * 101, "x" * 256)
 _ODD_TIMES = (
     "2021-02-30 10:00:00",

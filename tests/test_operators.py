@@ -120,10 +120,16 @@ def test_expected_groups_without_rows_count_zero(spark):
     assert by_key(with_zero_counts(counts, groups), "name", "n") == {"a": 3, "b": 0}
 
 
-@pytest.mark.parametrize("edges_per_task", ["few", "all"])
-def test_components_of_chains_stars_and_random_links(spark, settings, edges_per_task):
-    if edges_per_task == "few":
-        settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+@pytest.mark.parametrize(
+    "tuning",
+    [
+        pytest.param({}, id="one task"),
+        pytest.param({"spark.sql.adaptive.coalescePartitions.enabled": "false"}, id="many tasks"),
+        pytest.param({"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}, id="more edges than a task holds"),
+    ],
+)
+def test_components_of_chains_stars_and_random_links(spark, settings, tuning):
+    settings(tuning)
     draw = random.Random(3)
     chain = draw.sample(range(-200, 200), 400)
     links = [*zip(chain, chain[1:], strict=False), *((1500, leaf) for leaf in range(1000, 1300)), (7000, 7000)]

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import bag, by_key
+from tillhouse.operators.arma import fit_arma
 from tillhouse.operators.association import cramers_v
 from tillhouse.operators.frames import literal_rows
 from tillhouse.operators.kmeans import kmeans
@@ -107,3 +108,16 @@ def test_kmeans_leaves_no_cluster_empty_and_keeps_equal_points_together(spark, d
     start = (F.col("rank") * 5 / len(positions)).cast("int")
     clustered = points.select("x", kmeans(points, ["x"], start, 5).alias("cluster")).distinct()
     assert set(by_key(clustered, "x", "cluster").values()) == set(range(clusters))
+
+
+def test_a_series_is_fitted_alike_whatever_shares_its_batch(spark):
+    def series(name: str, weekly: list[float]) -> tuple:
+        points = [{"age": age, "value": value} for age, value in enumerate(weekly) if value]
+        return name, len(weekly), sum(weekly) / len(weekly), points
+
+    short, long = series("short", [5.0, 0, 4, 3, 0, 1]), series("long", [float(week % 7) for week in range(90)])
+    schema = "name string, length int, mu double, points array<struct<age: int, value: double>>"
+    alone = bag(fit_arma(literal_rows(spark, [short], schema)))
+    crowded = bag(fit_arma(literal_rows(spark, [short, long, ("none", 3, 1.0, None)] * 700, schema).coalesce(1)))
+    assert list(crowded.values()) == [700] * 3
+    assert {*alone, ("none", 3, 1.0, 0, 0, 0)} < set(crowded)

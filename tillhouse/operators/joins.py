@@ -14,6 +14,7 @@ from pyspark.sql.types import IntegralType
 # so that ids which rise in steps spread over all of it.
 BITMAP_BITS = (1 << 28) - 57
 
+# The least that a table is taken to spend on each id. A wrong guess costs only selectivity.
 _BYTES_PER_ID = 8
 
 

@@ -7,10 +7,10 @@ from pathlib import Path
 import pytest
 
 from tests.comparing import assert_matches_sql, bag, values
-from tests.shop import AFTER, BEFORE, DURING, customer, item, order, utc
+from tests.shop import AFTER, BEFORE, DURING, customer, deliver, item, order, utc
 from tillhouse.operators.ranges import TimeWindow
 from tillhouse.plans import expected_sql, landing, slicing
-from tillhouse.plans.audit import AUDIT_TABLE, load_audit_merge, read_mark, store_mark
+from tillhouse.plans.audit import AUDIT_TABLE, load_audit_merge, read_mark, record_loads, store_mark
 from tillhouse.plans.catch_up import landing_catch_up
 from tillhouse.settings import CATCH_UP_RUN, FIRST_MARK, FIRST_RUN
 from tillhouse.sources.inputs import read_raw
@@ -160,6 +160,23 @@ def test_catching_up_resumes_at_the_first_unfinished_day(spark, small_shop, ware
     assert read_mark(warehouse) == CATCH_UP_RUN
 
 
+def test_catching_up_follows_the_warehouse_s_own_marks_if_the_source_has_none(
+    spark, tmp_path, warehouse, stop_before_publishing
+):
+    deliver(tmp_path, "raw_customer", [customer(1)])
+    deliver(tmp_path, "raw_salesorder", [order(1)])
+    deliver(tmp_path, "raw_salesorderitem", [item(1, modified_at=DURING), item(2, modified_at=AFTER)])
+    record_loads(warehouse, FIRST_RUN, {"lz.customer": {}})
+    store_mark(warehouse, FIRST_RUN)
+    stop_before_publishing("high_water_mark")
+    with pytest.raises(InterruptedError):
+        landing_catch_up(spark, str(tmp_path), warehouse.root)
+
+    counts = landing_catch_up(spark, str(tmp_path), warehouse.root).where("table_name = 'lz.salesorderitem'")
+    assert {day.day: n_rows for day, _, n_rows in bag(counts)} == {7: 0, 8: 1, 9: 0}
+    assert read_mark(warehouse) == CATCH_UP_RUN
+
+
 def test_there_is_nothing_to_catch_up_before_the_stored_marks(spark, small_shop, warehouse):
     assert landing_catch_up(spark, small_shop, warehouse.root, run_date=date(2021, 7, 2)).isEmpty()
     assert read_mark(warehouse) is None

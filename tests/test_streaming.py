@@ -102,6 +102,11 @@ def test_a_file_that_arrives_with_an_old_modification_time_is_not_skipped(spark,
     assert values(ingest.stream_item_upsert(spark, folder, warehouse.root), "item_id") == [1, 2]
 
 
+def test_a_missing_input_is_not_taken_for_an_empty_stream(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="raw_salesorderitem"):
+        ingest.stream_item_upsert(spark, str(tmp_path))
+
+
 def test_a_keyed_table_writes_only_versions_that_win(spark, warehouse):
     schema = schemas.schema_of(key=schemas.LONG, version=schemas.INT)
     table, newest = KeyedTable(warehouse, "test.versions", schema, "key"), [F.desc("version")]

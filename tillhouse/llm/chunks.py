@@ -1,0 +1,91 @@
+"""Tokenizing each different word of a task once.
+
+The usual split pattern of byte-level BPE never joins a visible character with white space that follows it, and
+never looks back. So a text can be cut there into chunks whose tokens don't depend on their neighbours. Chunks
+repeat so often that finding the different ones with Arrow costs far less than tokenizing them all.
+"""
+
+import json
+from collections.abc import Callable, Iterable
+from itertools import filterfalse
+
+import numpy as np
+import pyarrow as pa
+from tokenizers import Tokenizer
+
+from tillhouse.llm.arrays import as_binaries, bytes_of
+
+# The split pattern of byte-level BPE vocabularies in the style of GPT-2.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+# A larger piece of text holds fewer different chunks per byte.
+CHUNKED_PIECE_BYTES = 4 << 20
+
+_MOST_REMEMBERED_BYTES = 6 << 20
+
+_ASCII_SPACE = np.array([byte < 0x80 and chr(byte).isspace() for byte in range(256)])
+_WIDE_SPACE_ENDINGS = [int.from_bytes(chr(code).encode()[-2:]) for code in range(0x80, 0x3001) if chr(code).isspace()]
+
+
+def _chunk_bounds(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
+    blanks = np.flatnonzero((data == ord(" ")) | (data == ord("\n")))
+    before = data.take(blanks - 1, mode="clip")
+    ending = data.take(blanks - 2, mode="clip").astype(np.uint16) << 8 | before
+    bounds = np.zeros(len(data) + 1, bool)
+    bounds[blanks[~_ASCII_SPACE[before] & ~np.isin(ending, _WIDE_SPACE_ENDINGS)]] = True
+    bounds[text_offsets] = True
+    return np.flatnonzero(bounds)
+
+
+class ChunkMemo:
+    """Maps texts to the numbers of their chunks, and remembers those of a bounded amount of chunks.
+
+    ``compute`` gives, for each of some chunks, any count of unsigned 32-bit numbers as packed bytes.
+    """
+
+    def __init__(self, compute: Callable[[list[bytes]], Iterable[bytes]]):
+        self._compute = compute
+        self._known: dict[bytes, bytes] = {}
+        self._known_bytes = 0
+
+    def _look_up(self, chunks: list[bytes]) -> pa.Array:
+        if self._known_bytes > _MOST_REMEMBERED_BYTES:
+            self._known, self._known_bytes = {}, 0
+        new = list(filterfalse(self._known.__contains__, chunks))
+        self._known.update(zip(new, self._compute(new), strict=True))
+        self._known_bytes += sum(map(len, new))
+        return pa.array(list(map(self._known.__getitem__, chunks)), pa.large_binary())
+
+    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers of all chunks in order, and their offsets by text."""
+        data, text_offsets = bytes_of(texts)
+        bounds = _chunk_bounds(data, text_offsets)
+        chunks = as_binaries(data, bounds).dictionary_encode()
+        different = chunks.dictionary.to_numpy(zero_copy_only=False).tolist()
+        packed, chunk_offsets = bytes_of(self._look_up(different).take(chunks.indices))
+        return packed.view(np.uint32), chunk_offsets[np.searchsorted(bounds, text_offsets)] // 4
+
+
+def load_definition(path: str) -> str:
+    """The JSON of a ``tokenizers`` file, set to neither truncate nor pad."""
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer.to_str()
+
+
+def is_plain_byte_level(definition: str) -> bool:
+    """Whether a tokenizer is byte-level BPE on unchanged text with the usual split, so that chunks are safe."""
+    parts = json.loads(definition)
+    splitter, model = parts["pre_tokenizer"] or {}, parts["model"]
+    reaching = (
+        token["lstrip"] or token["rstrip"] or token["single_word"] or any(map(str.isspace, token["content"]))
+        for token in parts["added_tokens"]
+    )
+    return (
+        parts["normalizer"] is None
+        and [splitter.get(name) for name in ("type", "use_regex", "add_prefix_space")] == ["ByteLevel", True, False]
+        and model["type"] == "BPE"
+        and not any(model[name] for name in ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
+        and not any(reaching)
+    )

@@ -26,7 +26,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _BATCHES_AT_ONCE = 100
 
 
-def _collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def collapse_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace some edges by ones that lead from each of their nodes straight to the lowest it reaches."""
     while held := list(islice(batches, _BATCHES_AT_ONCE)):
         edges = pa.Table.from_batches(held)
@@ -71,7 +71,7 @@ def connected_components(links: DataFrame, one: str, other: str) -> DataFrame:
     with scratch_folder(links.sparkSession) as scratch:
         for sweep in count():
             # A written table, unlike a checkpoint, also resets the size estimates that joins multiply.
-            edges = written_to(edges.distinct().mapInArrow(_collapse, edges.schema), f"{scratch}/sweep-{sweep}")
+            edges = written_to(edges.distinct().mapInArrow(collapse_edges, edges.schema), f"{scratch}/sweep-{sweep}")
             if _only_stars(edges):
                 return checkpointed(edges.distinct().toDF("node", "component"))
             edges = _small_star(_large_star(edges))

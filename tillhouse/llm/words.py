@@ -3,13 +3,14 @@
 Two different words or shingles get the same hash with a chance of 2^-64.
 """
 
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tillhouse.llm.arrays import bytes_of, offsets_of, ranges
+from tillhouse.llm.arrays import bytes_of, offsets_of, ranges, rows_of, runs
 
 _NOT_SPACE = bytes(byte not in b" \t\n\v\f\r" for byte in range(256))
 _ALPHANUMERIC = bytes(byte >= 0x80 or chr(byte).isalnum() for byte in range(256))
@@ -89,3 +90,33 @@ def shingle_hashes(word_hashes: np.ndarray, width: int) -> np.ndarray:
         shingles *= _GOLDEN
         shingles += padded[ahead : ahead + len(shingles)]
     return mix(shingles)
+
+
+class ShingleSets(NamedTuple):
+    """Each text's different shingles in ascending order, as a ragged array."""
+
+    hashes: np.ndarray
+    offsets: np.ndarray
+
+    @property
+    def sizes(self) -> np.ndarray:
+        """How many shingles each set has."""
+        return np.diff(self.offsets)
+
+    def each(self) -> list[np.ndarray]:
+        """The sets one by one, as views."""
+        return [self.hashes[start:stop] for start, stop in pairwise(self.offsets.tolist())]
+
+
+def shingle_sets(words: Words, width: int) -> ShingleSets:
+    """The sets of ``width`` consecutive words. Fewer words than that are one shingle, and no words none."""
+    counts = np.diff(words.offsets)
+    missing = np.where(counts > 0, np.maximum(width - counts, 0), 0)
+    filled = np.insert(words.hashes(), np.repeat(words.offsets[1:], missing), 0)
+    sizes = np.maximum(counts + missing - width + 1, 0)
+    starts = ranges(offsets_of(counts + missing)[:-1], sizes)
+    repeating = ShingleSets(shingle_hashes(filled, width)[starts], offsets_of(sizes))
+    for own in repeating.each():
+        own.sort()
+    firsts = runs(repeating.hashes, rows_of(repeating.offsets))
+    return ShingleSets(repeating.hashes[firsts[:-1]], np.searchsorted(firsts, repeating.offsets))

@@ -6,16 +6,21 @@ step relies on the join's partitioning, which fails as soon as a side was dedupl
 Joining on a one-to-one image of the key meets both conditions wherever the join stands in a plan.
 """
 
+from functools import cached_property
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-# The size of a key bitmap for any number of keys: at most 2^22 rows of two longs, or 64 MiB. It is a prime,
-# so that ids which rise in steps spread over all of it.
+from tillhouse.operators.quantiles import logarithmic_cell
+
+# The size of a key bitmap for any number of keys: at most 2^22 rows of two longs, which take 160 MiB as a
+# broadcast hash table. It is a prime, so that ids which rise in steps spread over all of it.
 BITMAP_BITS = (1 << 28) - 57
 
-# The least that a table is taken to spend on each id. A wrong guess costs only selectivity.
-_BYTES_PER_ID = 8
+# How many id intervals a scan is given to skip row groups by.
+MOST_SPANS = 16
 
 
 def _is_integral(rows: DataFrame, column: str) -> bool:
@@ -46,40 +51,73 @@ def flag_missing(rows: DataFrame, key: str, parents: DataFrame, parent_key: str,
     return join_on(rows, key, present, parent_key, "left").fillna({flag: True})
 
 
-def _grain(rows: DataFrame, bits: int) -> int:
-    """How many low bits of an id to ignore, so that a bitmap has room for all ids of a table of this size."""
-    size_in_bytes = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return min((size_in_bytes // (_BYTES_PER_ID * bits)).bit_length(), 16)
+class KeyFilter:
+    """Picks the rows whose key may occur in ``other`` out of years of history, without shuffling them.
 
+    Integer keys are covered by a few intervals, which file scans use to skip row groups. Within those a bitmap of a
+    fixed size, which is safe to broadcast, decides. The longer the intervals, the more neighbouring ids share a bit,
+    so a day's run of ids doesn't fill it at any scale. The rows of one key stay together. Some keys that don't occur
+    pass too, so an exact step has to follow. ``other`` is read twice and should be cheap.
+    """
 
-def _bit_address(rows: DataFrame, key: str, bits: int, grain: int) -> tuple[Column, Column]:
-    number = F.shiftright(F.col(key).cast("long"), grain) if _is_integral(rows, key) else F.xxhash64(key)
-    position = F.pmod(number, bits)
-    mask = F.call_function("shiftleft", F.lit(1).cast("long"), position.bitwiseAND(63).cast("int"))
-    return F.shiftright(position, 6), mask
+    def __init__(self, other: DataFrame, other_key: str, bits: int = BITMAP_BITS):
+        self._keys, self._bits = other.select(F.col(other_key).alias("_key")).dropna(), bits
+        self._integral = _is_integral(other, other_key)
+
+    @cached_property
+    def spans(self) -> list[tuple[int, int]]:
+        """Intervals with both ends included that hold all the integer keys and leave out their widest gaps."""
+        cells = self._keys.groupBy(logarithmic_cell("_key")).agg(F.min("_key"), F.max("_key"))
+        bounds = sorted(row[1:] for row in cells.collect())
+        widest = sorted(range(1, len(bounds)), key=lambda n: bounds[n - 1][1] - bounds[n][0])[: MOST_SPANS - 1]
+        cuts = sorted({0, *widest, len(bounds)})
+        return [(bounds[first][0], bounds[after - 1][1]) for first, after in pairwise(cuts)]
+
+    def overlaps(self, start: int, end: int) -> bool:
+        """Whether a key may lie from ``start`` up to, but not including, ``end``."""
+        return any(low < end and high >= start for low, high in self.spans)
+
+    def _in_spans(self, key: str) -> Column:
+        if not self._integral:
+            return F.lit(True)
+        return F.expr(" OR ".join(f"`{key}` >= {low}L AND `{key}` <= {high}L" for low, high in self.spans) or "false")
+
+    def _bit_address(self, key: str) -> tuple[Column, Column]:
+        if self._integral:
+            grain = (sum(high - low for low, high in self.spans) // self._bits).bit_length()
+            number = F.shiftright(F.col(key).cast("long"), grain)
+        else:
+            number = F.xxhash64(key)
+        position = F.pmod(number, self._bits)
+        mask = F.call_function("shiftleft", F.lit(1).cast("long"), position.bitwiseAND(63).cast("int"))
+        return F.shiftright(position, 6), mask
+
+    def _against_bitmap(self, rows: DataFrame, key: str, how: str) -> DataFrame:
+        word, mask = self._bit_address("_key")
+        bitmap = self._keys.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+        word, mask = self._bit_address(key)
+        is_set = (word == F.col("_word")) & (mask.bitwiseAND(F.col("_bits")) != 0)
+        return rows.join(F.broadcast(bitmap), is_set & self._in_spans(key), how)
+
+    def narrow(self, rows: DataFrame, key: str) -> DataFrame:
+        """The rows whose key may occur."""
+        return self._against_bitmap(rows, key, "left_semi")
+
+    def split(self, rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+        """The rows whose key may occur, and all others."""
+        return self.narrow(rows, key), self._against_bitmap(rows, key, "left_anti")
 
 
 def split_by_keys(
     rows: DataFrame, key: str, other: DataFrame, other_key: str, bits: int = BITMAP_BITS
 ) -> tuple[DataFrame, DataFrame]:
-    """Without shuffling ``rows``: those whose key may occur in ``other``, and those whose key doesn't.
-
-    This is for picking a day's keys out of years of history. The keys are folded into a bitmap of a fixed
-    size, which is safe to broadcast. The larger the table, the more neighbouring ids share a bit, so a
-    day's run of ids fills the same share of it at any scale. The rows of one key stay together. Some keys
-    that don't occur get into the first part too, so an exact step has to follow.
-    """
-    grain = _grain(rows, bits)
-    word, mask = _bit_address(other, other_key, bits, grain)
-    bitmap = other.dropna(subset=[other_key]).groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
-    word, mask = _bit_address(rows, key, bits, grain)
-    is_set = (word == F.col("_word")) & (mask.bitwiseAND(F.col("_bits")) != 0)
-    return rows.join(F.broadcast(bitmap), is_set, "left_semi"), rows.join(F.broadcast(bitmap), is_set, "left_anti")
+    """Without shuffling ``rows``: those whose key may occur in ``other``, and those whose key doesn't."""
+    return KeyFilter(other, other_key, bits).split(rows, key)
 
 
 def narrow_to_keys(rows: DataFrame, key: str, other: DataFrame, other_key: str) -> DataFrame:
     """Discard, without shuffling ``rows``, most of those whose key doesn't occur in ``other``."""
-    return split_by_keys(rows, key, other, other_key)[0]
+    return KeyFilter(other, other_key).narrow(rows, key)
 
 
 def look_up(rows: DataFrame, key: str, other: DataFrame, other_key: str) -> DataFrame:

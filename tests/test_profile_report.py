@@ -63,12 +63,20 @@ def test_text_statistics(figures, mart):
 
 
 def test_associations_cover_all_pairs_of_columns(figures, mart):
-    assert sum(metric == "cramers_v" for *_, metric in figures) == 25 * 24 / 2
+    assert sum(metric.startswith("cramers_v") for *_, metric in figures) == 25 * 24 / 2
     r = figures["association", "item_price", "item_unit_total", "pearson_r"]
     assert r == pytest.approx(mart.item_price.corr(mart.item_unit_total))
     assert figures["alert", "customer_gender", "gender_encoded", "high_association"] == pytest.approx(1)
 
 
+def test_every_value_of_a_text_counts_and_binned_numbers_are_told_apart(spark):
+    rows = [(f"buyer{n % 300}@shop{n % 60}.example", f"shop{n % 60}.example", n) for n in range(900)]
+    figures = as_figures(profile_table(literal_rows(spark, rows, "email string, domain string, number int")))
+    assert figures["alert", "email", "domain", "high_association"] == pytest.approx(1)
+    metrics = {key[1:3]: key[3] for key in figures if key[0] == "association"}
+    assert (metrics["email", "domain"], metrics["email", "number"]) == ("cramers_v", "cramers_v_by_decile")
+
+
 def test_alerts_on_a_table_with_known_faults(spark):
     rows = literal_rows(spark, [(0, "a", None)] * 3 + [(1, "a", "x")], "number int, flat string, sparse string")
     alerts = {(key[1], key[3]): value for key, value in as_figures(profile_table(rows)).items() if key[0] == "alert"}

@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from fractions import Fraction
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
@@ -43,7 +43,7 @@ CHARACTER_CLASSES = {
     "n_non_ascii": r"\P{ASCII}",
 }
 
-# An alert is raised when the size of a section's metric is within the given bounds.
+# An alert is raised when the size of one of a section's metrics is within the given bounds.
 ALERTS = {
     "duplicate_rows": ("table", "n_duplicate_rows", 1, math.inf),
     "constant": ("column", "n_distinct", 1, 1),
@@ -53,7 +53,7 @@ ALERTS = {
     "high_cardinality": ("text", "n_distinct", 51, math.inf),
     "skewed": ("distribution", "skewness", 20, math.inf),
     "imbalanced": ("top_value", "share", 0.9, 1),
-    "high_association": ("association", "cramers_v", 0.5, math.inf),
+    "high_association": ("association", "cramers_v cramers_v_by_decile", 0.5, math.inf),
     "high_correlation": ("association", "pearson_r", 0.5, math.inf),
 }
 
@@ -82,7 +82,8 @@ def _table_sections(rows: DataFrame, size: int) -> DataFrame:
     patterns = rows.groupBy(missing.alias("missing")).agg(F.count("*").alias("n_rows"))
     cheap_to_hash = [field.name for field in rows.schema if profile.kind_of(field) != profile.TEXT]
     hashed = rows.withColumn("_hash", F.xxhash64(*cheap_to_hash))
-    suspects = narrow_to_keys(hashed, "_hash", hashed.groupBy("_hash").count().where(F.col("count") > 1), "_hash")
+    repeated = checkpointed(hashed.groupBy("_hash").count().where(F.col("count") > 1))
+    suspects = narrow_to_keys(hashed, "_hash", repeated, "_hash")
     copies = suspects.groupBy(*rows.columns).agg((F.count("*") - 1).alias("_surplus"))
     duplicates = copies.agg(F.coalesce(F.sum("_surplus"), F.lit(0)).alias("n_duplicate_rows"))
     overview = {"n_rows": F.lit(size), "n_columns": F.lit(len(rows.columns))} | _as_they_are("n_duplicate_rows")
@@ -157,19 +158,24 @@ def _text_sections(counts: DataFrame) -> DataFrame:
     return statistics.union(_section(top_words, "top_word", _as_they_are("n_uses"), F.col("word")))
 
 
-def _association_section(rows: DataFrame, percentiles: Percentiles, leaders: Sequence[Row]) -> DataFrame:
-    """Cramér's V of all pairs. Numbers and times are cut at their deciles, text into leading values and a rest."""
-    numbers, edges = {}, {}
-    for field in rows.schema:
-        name, value = field.name, profile.native_value(field)[1]
-        if name in percentiles:
-            numbers[name], edges[name] = value, sorted({percentiles[name][percent] for percent in DECILES})
-        else:
-            leading = [row.value for row in leaders if row.column_name == name]
-            numbers[name] = F.array_position(F.lit(leading).cast("array<string>"), value.cast("string"))
-            edges[name] = list(range(len(leading)))
-    strengths = cramers_v(rows.select(*named(numbers)), edges).withColumnRenamed("column_a", "column_name")
-    return _section(strengths, "association", _as_they_are("cramers_v"), F.col("column_b"))
+def _association_section(rows: DataFrame, percentiles: Percentiles, n_values: Mapping[str, int]) -> DataFrame:
+    """Cramér's V of all pairs, over all values of ids and texts.
+
+    Numbers and times are cut at their deciles, and the pairs that have one stand under a metric of their own.
+    """
+
+    def category(name: str) -> Column:
+        if name not in percentiles:
+            return F.col(name)
+        value = profile.native_value(rows.schema[name])[1]
+        return sum((value > edge).cast("int") for edge in {percentiles[name][percent] for percent in DECILES})
+
+    most_values_first = sorted(rows.columns, key=lambda name: 0 if name in percentiles else -n_values.get(name, 0))
+    strengths = cramers_v(rows.select(*[category(name).alias(name) for name in most_values_first]))
+    pair = F.array_intersect(F.lit(rows.columns), F.array("column_a", "column_b"))
+    binned, strength = F.arrays_overlap(pair, F.lit(list(percentiles)).cast("array<string>")), F.col("cramers_v")
+    metrics = {"cramers_v": F.when(~binned, strength), "cramers_v_by_decile": F.when(binned, strength)}
+    return _section(strengths.withColumn("column_name", pair[0]), "association", metrics, pair[1])
 
 
 def _correlation_section(rows: DataFrame, means: Mapping[str, float]) -> DataFrame:
@@ -188,8 +194,8 @@ def _correlation_section(rows: DataFrame, means: Mapping[str, float]) -> DataFra
 
 
 def _with_alerts(report: DataFrame) -> DataFrame:
-    def is_raised(section: str, metric: str, lowest: float, highest: float) -> Column:
-        concerns = (F.col("section") == section) & (F.col("metric") == metric)
+    def is_raised(section: str, metrics: str, lowest: float, highest: float) -> Column:
+        concerns = (F.col("section") == section) & F.col("metric").isin(metrics.split())
         return concerns & F.abs("value").between(float(lowest), float(highest))
 
     alert = F.coalesce(*[F.when(is_raised(*rule), name) for name, rule in ALERTS.items()])
@@ -210,9 +216,10 @@ def profile_table(rows: DataFrame) -> DataFrame:
         "size": rows.count,
         "ranges": ranges.collect,
         "leaders": leaders.collect,
+        "n_values": counts.groupBy("column_name").count().collect,
         "percentiles": lambda: _percentiles(numbers, ordered),
     }
-    size, range_rows, leader_rows, percentiles = concurrently(spark, a_few_per_column).values()
+    size, range_rows, leader_rows, n_values, percentiles = concurrently(spark, a_few_per_column).values()
 
     one_per_column = F.broadcast(literal_rows(spark, range_rows, ranges.schema))
     frequencies = _as_they_are("position", "n_rows") | {"share": F.try_divide("n_rows", F.lit(size))}
@@ -222,7 +229,7 @@ def profile_table(rows: DataFrame) -> DataFrame:
         _distribution_sections(numbers.join(one_per_column, "column_name"), percentiles),
         _section(literal_rows(spark, leader_rows, leaders.schema), "top_value", frequencies, F.col("value")),
         _text_sections(counts),
-        _association_section(rows, percentiles, leader_rows),
+        _association_section(rows, percentiles, dict(n_values)),
     ]
     varying = {row.column_name: row.mean for row in range_rows if row.low < row.high}
     means = {f.name: varying[f.name] for f in ordered if f.name in varying and profile.kind_of(f) == profile.NUMBER}

@@ -1,54 +1,39 @@
-"""How strongly each pair of columns depends on each other, once their values are cut into categories."""
+"""How strongly each pair of columns depends on each other, with every value a category of its own."""
 
-import sys
-from collections.abc import Iterator, Mapping, Sequence
-from functools import partial
 from itertools import combinations
 
-import numpy as np
-import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Tasks get these functions with the job, so executors need numpy and Arrow but not this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from tillhouse.operators.frames import with_columns_once
+from tillhouse.operators.joins import join_on
 
 
-def _categories(column: pa.Array, edges: Sequence[float]) -> np.ndarray:
-    values = column.to_numpy(zero_copy_only=False)
-    return np.where(np.isnan(values), len(edges) + 1, np.searchsorted(edges, values))
-
-
-def _count_cells(batches: Iterator[pa.RecordBatch], edges: Sequence[Sequence[float]]) -> Iterator[pa.RecordBatch]:
-    """One task's contingency tables. Counting in place spares Spark a row per input row and column pair."""
-    columns, levels = len(edges), max(map(len, edges)) + 2
-    tables = np.zeros((columns, columns, levels * levels), dtype=np.int64)
-    for batch in batches:
-        codes = list(map(_categories, batch.columns, edges))
-        for a, b in combinations(range(columns), 2):
-            tables[a, b] += np.bincount(codes[a] * levels + codes[b], minlength=levels * levels)
-    a, b, cell = filled = np.nonzero(tables)
-    yield pa.record_batch({"a": a, "b": b, "code_a": cell // levels, "code_b": cell % levels, "n": tables[filled]})
+def cramers_v(rows: DataFrame) -> DataFrame:
+    """``(column_a, column_b, cramers_v)`` for all pairs of columns, however many values they have. Null is a value.
 
+    Cramér's V runs from 0 for independent columns to 1 when one determines the other, and is null if either is
+    constant. It follows from the sum of ``n(a, b)² / (n(a) n(b))`` over the value pairs that occur. Those are counted
+    as 64-bit hashes, combining repeats before the shuffle, and adding up by ``b`` then yields ``n(b)`` without a
+    second join. It is cheapest if the columns with the most values come first.
+    """
+    pairs = list(combinations(range(len(rows.columns)), 2))
 
-def cramers_v(rows: DataFrame, edges: Mapping[str, Sequence[float]]) -> DataFrame:
-    """``(column_a, column_b, cramers_v)`` for all pairs of the numeric columns in ``edges``, from one scan.
+    def position(side: int) -> Column:
+        return F.from_json(F.lit(str([pair[side] for pair in pairs])), "array<int>")[F.col("pair")]
 
-    A column's few ascending edges cut it into right-closed categories, and null is one more. Cramér's V
-    runs from 0 for independent columns to 1 when one determines the other, and is null if either is constant.
-    """
-    numbers = rows.select(*[F.col(name).cast("double") for name in edges])
-    counter = partial(_count_cells, edges=list(edges.values()))
+    hashes = F.array(*[F.xxhash64(F.lit(number), name) for number, name in enumerate(rows.columns)])
+    coded = with_columns_once(rows, {"_codes": hashes}).select("_codes")
+    margins = coded.select(F.explode("_codes").alias("code")).groupBy("code").agg(F.count("*").alias("n_a"))
     cells = (
-        numbers.mapInArrow(counter, "a long, b long, code_a long, code_b long, n long")
-        .groupBy("a", "b", "code_a", "code_b")
-        .agg(F.sum("n").cast("double").alias("n"))
-        .repartition("a", "b")
+        coded.withColumn("pair", F.explode(F.from_json(F.lit(str(list(range(len(pairs))))), "array<int>")))
+        .groupBy("pair", F.col("_codes")[position(0)].alias("a"), F.col("_codes")[position(1)].alias("b"))
+        .agg(F.count("*").alias("n"))
     )
-    total_a, total_b = (F.sum("n").over(Window.partitionBy("a", "b", code)) for code in ("code_a", "code_b"))
-    fewer_codes = F.least(F.size(F.collect_set("code_a")), F.size(F.collect_set("code_b")))
-    strength = F.sqrt(F.try_divide(F.greatest(F.sum("part") - 1, F.lit(0.0)), fewer_codes - 1))
-    tables = cells.withColumn("part", F.col("n") * F.col("n") / (total_a * total_b)).groupBy("a", "b")
-    names = [F.lit(list(edges))[F.col(side).cast("int")].alias(f"column_{side}") for side in "ab"]
-    return tables.agg(strength.alias("cramers_v")).select(*names, "cramers_v")
+    share_of_a = F.col("n") / F.col("n_a")
+    by_b = join_on(cells, "a", margins, "code").groupBy("pair", "b")
+    by_b = by_b.agg((F.sum(share_of_a * F.col("n")) / F.sum("n")).alias("part"), F.sum(share_of_a).alias("a_values"))
+    fewer_values = F.least(F.rint(F.sum("a_values")), F.count("*"))
+    squared = F.try_divide(F.least(F.greatest(F.sum("part"), F.lit(1.0)), fewer_values) - 1, fewer_values - 1)
+    names = [F.lit(rows.columns)[position(side)].alias(f"column_{letter}") for side, letter in enumerate("ab")]
+    return by_b.groupBy("pair").agg(F.sqrt(squared).alias("cramers_v")).select(*names, "cramers_v")

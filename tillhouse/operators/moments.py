@@ -3,14 +3,16 @@
 import math
 from collections.abc import Mapping
 from dataclasses import dataclass
+from decimal import Decimal, localcontext
 from fractions import Fraction
 from itertools import combinations_with_replacement, count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# From here on a corrected normal tail is exact to seven digits, while the gamma function loses its own.
-_NORMAL_DEGREES = 1_000_000
+# With many degrees of freedom the continued fraction cancels about as many digits as their number has.
+_DIGITS = 60
+_GAMMA_SHIFT = 32
 
 
 @dataclass(frozen=True)
@@ -74,30 +76,48 @@ def normality_figures(value: Column) -> dict[str, Column]:
     }
 
 
-def _incomplete_beta(a: float, b: float, x: float, rest: float) -> float:
+def _log_beta_with_half(a: float) -> float:
+    """``log B(a, 1/2)``. A difference of two log-gammas would lose its digits for large ``a``; Stirling's series
+    for their difference doesn't, and the recurrence first moves any ``a`` to where that series is exact.
+    """
+    z = a + _GAMMA_SHIFT
+    log_ratio = math.log(z) / 2 - 1 / (8 * z) + 1 / (192 * z**3) - 1 / (640 * z**5) + 17 / (14336 * z**7)
+    return math.log(math.pi) / 2 - log_ratio + sum(math.log1p(0.5 / (a + step)) for step in range(_GAMMA_SHIFT))
+
+
+def _incomplete_beta(a: Decimal, b: Decimal, x: Decimal, rest: Decimal, log_beta: Decimal) -> Decimal:
     """The regularised incomplete beta function at ``x = 1 - rest``, by its continued fraction."""
-    if x > (a + 1) / (a + b + 2):
-        return 1 - _incomplete_beta(b, a, rest, x)
+    if x * (b + 1) > rest * (a + 1):
+        return 1 - _incomplete_beta(b, a, rest, x, log_beta)
     if x == 0:
-        return 0.0
-    log_front = math.lgamma(a + b) - math.lgamma(a + 1) - math.lgamma(b) + a * math.log(x) + b * math.log(rest)
-    numerator, denominator, fraction = 1.0, 0.0, 1.0
+        return x
+    numerator, denominator, fraction = Decimal(1), Decimal(0), Decimal(1)
     for step in count(1):
         half = step // 2
         factor = -(a + half) * (a + b + half) if step % 2 else half * (b - half)
         term = factor * x / ((a + step - 1) * (a + step))
         numerator, denominator = 1 + term / numerator, 1 / (1 + term * denominator)
         fraction *= numerator * denominator
-        if step % 2 and abs(numerator * denominator - 1) < 1e-14:
-            return math.exp(log_front) / fraction
+        if step % 2 and abs(numerator * denominator - 1) < Decimal("1e-18"):
+            return (a * x.ln() + b * rest.ln() - log_beta).exp() / (a * fraction)
 
 
 def two_sided_p_value(r_squared: Fraction, degrees: int) -> float:
-    """The chance of a correlation at least this strong between unrelated columns, by Student's t."""
-    if r_squared == 1:
-        return 0.0
-    explained, unexplained = float(r_squared), float(1 - r_squared)
-    if degrees < _NORMAL_DEGREES:
-        return _incomplete_beta(degrees / 2, 0.5, unexplained, explained)
-    log_unexplained = math.log1p(-explained) if explained < 0.5 else math.log(unexplained)
-    return math.erfc(math.sqrt(-(degrees - 0.5) * log_unexplained / 2))
+    """The chance of a correlation at least this strong between unrelated columns, by Student's t at any size."""
+    with localcontext(prec=_DIGITS):
+        unexplained, explained = (Decimal(share.numerator) / share.denominator for share in (1 - r_squared, r_squared))
+        log_beta = Decimal(_log_beta_with_half(degrees / 2))
+        return float(_incomplete_beta(Decimal(degrees) / 2, Decimal("0.5"), unexplained, explained, log_beta))
+
+
+def t_test(t_squared: Fraction, degrees: int) -> float:
+    """The two-sided tail probability of Student's t."""
+    return two_sided_p_value(t_squared / (t_squared + degrees), degrees)
+
+
+def critical_t(p_value: float, degrees: int) -> float:
+    """The t whose two-sided tail probability is ``p_value``, by bisection."""
+    low, high = 0.0, 1 / p_value
+    while (middle := (low + high) / 2) not in (low, high):
+        low, high = (middle, high) if t_test(Fraction(middle) ** 2, degrees) > p_value else (low, middle)
+    return middle

@@ -3,19 +3,26 @@
 import math
 import random
 from collections import Counter
+from datetime import timedelta
 from fractions import Fraction
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparing import bag, by_key
+from tests.comparing import bag, by_key, records
+from tests.shop import BEFORE, sale
+from tillhouse.analytics.forecast import weekly_model_uncertainty
+from tillhouse.analytics.regression import regression_coefficient_tests
+from tillhouse.analytics.sales import weekly_sales
 from tillhouse.operators.arma import fit_arma
 from tillhouse.operators.association import cramers_v
 from tillhouse.operators.frames import literal_rows
 from tillhouse.operators.kmeans import kmeans
-from tillhouse.operators.moments import exact_moments, two_sided_p_value
+from tillhouse.operators.moments import critical_t, exact_moments, t_test, two_sided_p_value
 from tillhouse.operators.quantiles import exact_quantiles, quantile_bin
+from tillhouse.sources.inputs import read_mart
 
 FRACTIONS = [Fraction(0), Fraction(1, 5), Fraction(1, 3), Fraction(1, 2), Fraction(99, 100), Fraction(1)]
 
@@ -78,20 +85,68 @@ def test_p_values_at_the_extremes():
     assert two_sided_p_value(Fraction(1), 10) == 0
 
 
+@pytest.mark.parametrize("degrees", [10**9, 10**12, 10**15])
+@pytest.mark.parametrize("t", [Fraction(1, 100), Fraction(17, 10), Fraction(18, 10), Fraction(12)])
+def test_p_values_keep_their_digits_for_huge_tables(t, degrees):
+    first_correction = math.exp(-t * t / 2) / math.sqrt(2 * math.pi) * (t**3 + t) / (2 * degrees)
+    assert t_test(t * t, degrees) == pytest.approx(math.erfc(t / math.sqrt(2)) + first_correction, rel=1e-10, abs=0)
+
+
+@pytest.mark.parametrize(("degrees", "t"), [(1, 12.706204736), (30, 2.042272456), (10**12, 1.959963985)])
+def test_critical_values_are_those_of_the_t_table(degrees, t):
+    assert critical_t(0.05, degrees) == pytest.approx(t, rel=1e-9)
+
+
 def test_cramers_v_equals_that_of_the_contingency_table(spark):
     draw = random.Random(1)
-    rows = [(a, draw.choice((a, a, 0, None)), 10 * a, 5) for a in draw.choices(range(3), k=500)]
-    edges = {"a": [0, 1], "noisy": [0, 1], "copy": [5, 15], "constant": [5]}
-    found = cramers_v(literal_rows(spark, rows, "a int, noisy int, copy int, constant int"), edges)
+    rows = [(a, draw.choice((a // 2, a // 2, 0, None)), str(a % 150), 5) for a in draw.choices(range(400), k=3000)]
+    found = cramers_v(literal_rows(spark, rows, "a int, noisy int, derived string, constant int"))
     with_a = by_key(found.where("column_a = 'a'"), "column_b", "cramers_v")
 
-    observed = np.array([[sum(row[:2] == (a, b) for row in rows) for b in (0, 1, 2, None)] for a in range(3)])
+    observed = pd.crosstab(*(np.array([str(row[side]) for row in rows]) for side in (0, 1))).to_numpy()
     expected = np.outer(observed.sum(axis=1), observed.sum(axis=0)) / len(rows)
-    noisy = math.sqrt(((observed - expected) ** 2 / expected).sum() / len(rows) / 2)
-    assert with_a == {"noisy": pytest.approx(noisy), "copy": pytest.approx(1), "constant": None}
+    noisy = math.sqrt(((observed - expected) ** 2 / expected).sum() / len(rows) / (min(observed.shape) - 1))
+    assert with_a == {"noisy": pytest.approx(noisy), "derived": pytest.approx(1), "constant": None}
     assert found.count() == 6
 
 
+def test_coefficient_tests_of_three_points(spark, source):
+    points = [sale(n, item_price=float(n), item_unit_total=total) for n, total in enumerate([0.0, 2.0, 1.0])]
+    slope = records(regression_coefficient_tests(spark, source(sales_order_item_flat=points)))[1]
+    error = math.sqrt(0.75)
+    expected = ["item_price", 0.5, error, 1, 2 / 3, 0.5 - 12.7062047 * error, 0.5 + 12.7062047 * error]
+    assert list(slope.values()) == pytest.approx(expected)
+    line = source(sales_order_item_flat=[point | {"item_unit_total": 3.0} for point in points])
+    assert set(bag(regression_coefficient_tests(spark, line), "p_value", "ci_low")) == {(None, 3), (None, 0)}
+    assert regression_coefficient_tests(spark, source(sales_order_item_flat=points[:2])).isEmpty()
+
+
+def test_the_weekly_model_s_errors_follow_from_numerical_gradients(spark, sample_dir):
+    sales = [row[1] for row in sorted(bag(weekly_sales(read_mart(spark, sample_dir)), "order_week", "total_sales"))]
+    found = records(weekly_model_uncertainty(spark, sample_dir))
+    estimates = np.array([row["estimate"] for row in found])
+
+    def log_likelihoods(mu: float, phi: float, theta: float, sigma2: float) -> np.ndarray:
+        residuals = [0.0]
+        for before, now in zip([mu, *sales], sales, strict=False):
+            residuals.append(now - mu - phi * (before - mu) - theta * residuals[-1])
+        return -(np.log(2 * np.pi * sigma2) + np.square(residuals[1:]) / sigma2) / 2
+
+    steps = np.diag(estimates * 1e-6)
+    rises = np.array([log_likelihoods(*estimates + step) - log_likelihoods(*estimates - step) for step in steps])
+    slopes = rises / (2 * steps.diagonal()[:, None])
+    errors = np.sqrt(np.linalg.inv(slopes @ slopes.T).diagonal())
+    assert [row["std_error"] for row in found] == pytest.approx(errors, rel=1e-4)
+    assert [row["ci_high"] for row in found] == pytest.approx(estimates + 1.959964 * errors, rel=1e-4)
+
+
+@pytest.mark.parametrize("totals", [[], [1.0, 5.0, 2.0, 7.0], [3.0] * 9])
+def test_a_short_or_constant_series_gives_estimates_only(spark, source, totals):
+    rows = [sale(n, order_created_at=BEFORE + timedelta(weeks=n), item_unit_total=t) for n, t in enumerate(totals)]
+    found = records(weekly_model_uncertainty(spark, source(sales_order_item_flat=rows)))
+    assert [(row["estimate"] is None, row["std_error"]) for row in found] == [(False, None)] * (4 if totals else 0)
+
+
 def test_kmeans_finds_separate_clouds_from_a_poor_start(spark):
     draw = random.Random(2)
     rows = [(cloud, draw.gauss(2 * cloud - 2, 0.1), draw.gauss(cloud % 2, 0.1)) for cloud in [0, 1, 1, 2] * 100]

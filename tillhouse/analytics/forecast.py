@@ -2,15 +2,17 @@
 
 import math
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.analytics.measures import order_date
+from tillhouse.analytics.regression import reported
 from tillhouse.analytics.sales import weekly_cents
 from tillhouse.functions.dates import week_start
-from tillhouse.functions.money import from_cents
-from tillhouse.operators.arma import fit_arma
-from tillhouse.operators.frames import named
+from tillhouse.functions.money import CENTS_PER_UNIT, from_cents
+from tillhouse.operators.arma import fit_arma, likelihood_slopes
+from tillhouse.operators.frames import literal_rows, named
 from tillhouse.operators.moments import normality_figures
 from tillhouse.sources.inputs import read_mart
 
@@ -22,6 +24,12 @@ MIN_ACTIVE_WEEKS = 26
 # The mean, phi, theta and the residuals' variance.
 MODEL_PARAMETERS = 4
 
+# 95% of a normal distribution lie within this many standard deviations of its mean.
+NORMAL_REACH = 1.959964
+
+# An information matrix whose determinant is at most this, once its diagonal is 1, can't tell the parameters apart.
+SINGULAR_BELOW = 1e-10
+
 
 def _point(age: Column, cents: Column) -> Column:
     return F.struct(age.cast("int").alias("age"), cents.cast("double").alias("value"))
@@ -122,3 +130,40 @@ def weekly_forecast_diagnostics(spark: SparkSession, source_dir: str) -> DataFra
         **normality_figures(F.col("residual")),
     }
     return residuals.groupBy("phi", "theta").agg(*named(figures)).where(F.col("residual_std") > 0)
+
+
+def _standard_errors(slopes: np.ndarray) -> list[float | None]:
+    """From the inverse of the summed outer products of the gradients, scaled so that units don't matter."""
+    scales = np.linalg.norm(slopes, axis=0)
+    if len(slopes) > MODEL_PARAMETERS and scales.all():
+        information = (slopes / scales).T @ (slopes / scales)
+        if np.linalg.det(information) > SINGULAR_BELOW:
+            return (np.sqrt(np.linalg.inv(information).diagonal()) / scales).tolist()
+    return [None] * MODEL_PARAMETERS
+
+
+def weekly_model_uncertainty(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Give the weekly sales model's parameters with their standard errors, p-values and 95% confidence intervals.
+
+    Only the estimates are given if the series is too short or too regular for more. One scan reduces the mart to a
+    single row of weekly sums, and the rest is algebra on that.
+    """
+    schema = (
+        "parameter string, n_weeks int, estimate double, std_error double, "
+        "z_value double, p_value double, ci_low double, ci_high double"
+    )
+    series = _shop_series(read_mart(spark, source_dir))
+    model = fit_arma(series.withColumn("cents", F.reverse("points.value"))).first()
+    if model is None:
+        return literal_rows(spark, [], schema)
+    variance, slopes = likelihood_slopes((np.array(model.cents) - model.mu) / CENTS_PER_UNIT, model.phi, model.theta)
+    estimates = {"mu": model.mu / CENTS_PER_UNIT, "phi": model.phi, "theta": model.theta, "sigma2": variance}
+
+    def row(name: str, error: float | None) -> tuple:
+        value, tests = estimates[name], [None] * 4
+        if error is not None:
+            p_value = reported(math.erfc(abs(value / error) / math.sqrt(2)))
+            tests = [value / error, p_value, value - NORMAL_REACH * error, value + NORMAL_REACH * error]
+        return name, model.length, value, error, *tests
+
+    return literal_rows(spark, map(row, estimates, _standard_errors(slopes)), schema)

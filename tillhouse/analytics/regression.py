@@ -6,7 +6,7 @@ One scan reduces the mart to exact sums; what follows is algebra on that single
 import math
 from dataclasses import dataclass
 from fractions import Fraction
-from itertools import product
+from itertools import product, starmap
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,16 +14,22 @@ from pyspark.sql import functions as F
 from tillhouse.analytics.measures import MEASURES, as_integer
 from tillhouse.functions.money import CENTS_PER_UNIT
 from tillhouse.operators.frames import literal_rows, named
-from tillhouse.operators.moments import exact_moments, normality_figures, two_sided_p_value
+from tillhouse.operators.moments import critical_t, exact_moments, normality_figures, t_test, two_sided_p_value
 from tillhouse.operators.series import evenly_spaced
 from tillhouse.sources.inputs import read_mart
 
 PRICE, TOTAL = "item_price", "item_unit_total"
 SMALLEST_P_VALUE = 1e-300
+SIGNIFICANCE = 0.05
 COEFFICIENTS = 2
 FIT_QUALITY = ("adj_r_squared", "f_value", "f_p_value", "log_likelihood", "aic", "bic")
 
 
+def reported(p_value: float) -> float:
+    """A p-value as results give it: 0 where it is too small for a double to hold it well."""
+    return p_value if p_value >= SMALLEST_P_VALUE else 0.0
+
+
 def correlation_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
     """Correlate the five measures with each other, with the two-sided p-value of each Pearson r."""
     moments = exact_moments(read_mart(spark, source_dir), {name: as_integer(name) for name in MEASURES})
@@ -35,8 +41,7 @@ def correlation_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
         r = math.copysign(math.sqrt(r_squared), moments.scatter(first, second))
         if moments.n < 3:
             return r, None
-        p_value = two_sided_p_value(r_squared, moments.n - 2)
-        return r, p_value if p_value >= SMALLEST_P_VALUE else 0.0
+        return r, reported(two_sided_p_value(r_squared, moments.n - 2))
 
     cells = [(*pair, moments.n, *tested(*pair)) for pair in product(MEASURES, repeat=2)]
     return literal_rows(spark, cells, "column_a string, column_b string, n bigint, r double, p_value double")
@@ -55,6 +60,14 @@ class PriceFit:
     price_squares: Fraction
     price_range: tuple[float, float]
 
+    def terms(self) -> list[tuple[str, Fraction, Fraction]]:
+        """Each term's name, coefficient and the variance of that; there must be three rows."""
+        variance = self.residual_squares / (self.n - COEFFICIENTS)
+        return [
+            ("const", self.intercept, variance * (Fraction(1, self.n) + self.mean_price**2 / self.price_squares)),
+            (PRICE, self.slope, variance / self.price_squares),
+        ]
+
 
 def fit_total_on_price(mart: DataFrame) -> PriceFit | None:
     """Fit over all rows, unweighted; ``None`` without two distinct prices."""
@@ -84,18 +97,37 @@ def price_total_regression(spark: SparkSession, source_dir: str) -> DataFrame:
     fit = fit_total_on_price(read_mart(spark, source_dir))
     if fit is None or fit.n < 3:
         return literal_rows(spark, [], schema)
-    variance = fit.residual_squares / (fit.n - 2)
-    quality = (fit.n, None if fit.r_squared is None else float(fit.r_squared), math.sqrt(variance))
+    residual_std = math.sqrt(fit.residual_squares / (fit.n - COEFFICIENTS))
+    quality = (fit.n, None if fit.r_squared is None else float(fit.r_squared), residual_std)
 
-    def term(name: str, coefficient: Fraction, leverage: Fraction) -> tuple:
-        error = math.sqrt(variance * leverage)
+    def row(name: str, coefficient: Fraction, variance: Fraction) -> tuple:
+        error = math.sqrt(variance)
         return name, float(coefficient), error, float(coefficient) / error if error else None, *quality
 
-    terms = [
-        term("const", fit.intercept, Fraction(1, fit.n) + fit.mean_price**2 / fit.price_squares),
-        term(PRICE, fit.slope, 1 / fit.price_squares),
-    ]
-    return literal_rows(spark, terms, schema)
+    return literal_rows(spark, starmap(row, fit.terms()), schema)
+
+
+def regression_coefficient_tests(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Test both coefficients of the price regression against zero, and give their 95% confidence intervals.
+
+    A perfect fit has no p-values, and its intervals are points.
+    """
+    schema = (
+        "term string, coefficient double, std_error double, df_residual bigint, "
+        "p_value double, ci_low double, ci_high double"
+    )
+    fit = fit_total_on_price(read_mart(spark, source_dir))
+    if fit is None or fit.n < 3:
+        return literal_rows(spark, [], schema)
+    degrees = fit.n - COEFFICIENTS
+    reach = critical_t(SIGNIFICANCE, degrees)
+
+    def row(name: str, coefficient: Fraction, variance: Fraction) -> tuple:
+        value, error = float(coefficient), math.sqrt(variance)
+        p_value = reported(t_test(coefficient**2 / variance, degrees)) if variance else None
+        return name, value, error, degrees, p_value, value - reach * error, value + reach * error
+
+    return literal_rows(spark, starmap(row, fit.terms()), schema)
 
 
 def regression_line(spark: SparkSession, source_dir: str, *, points: int = 100) -> DataFrame:

@@ -76,6 +76,24 @@ def _fit_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield result
 
 
+def likelihood_slopes(deviations: np.ndarray, phi: float, theta: float) -> tuple[float, np.ndarray]:
+    """The residuals' mean square, and each step's gradient of the Gaussian log-likelihood in mu, phi, theta and that.
+
+    The series starts at its mean, so the deviation before the first is 0 whatever mu is.
+    """
+    residual, by_parameter, last, residuals, slopes = 0.0, np.zeros(3), 0.0, [], []
+    for step, deviation in enumerate(deviations):
+        by_parameter = np.array([phi * (step > 0) - 1, -last, -residual]) - theta * by_parameter
+        residual, last = deviation - phi * last - theta * residual, deviation
+        residuals.append(residual)
+        slopes.append(-residual * by_parameter)
+    squares = np.square(residuals)
+    variance = float(squares.mean())
+    if not variance:
+        return variance, np.zeros((len(deviations), 4))
+    return variance, np.column_stack([slopes, (squares / variance - 1) / 2]) / variance
+
+
 def fit_arma(series: DataFrame) -> DataFrame:
     """Replace each row's ``points`` with the ``phi`` and ``theta`` that fit them, and ``next_deviation``.
 

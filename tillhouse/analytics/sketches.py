@@ -38,7 +38,8 @@ def approx_monthly_distincts(spark: SparkSession, source_dir: str) -> DataFrame:
     sketches = [F.hll_sketch_agg(column, DISTINCT_SKETCH_BITS).alias(name) for name, column in ids.items()]
     months = (
         read_mart(spark, source_dir)
-        .groupBy(month_start(order_date()).alias("month"))
+        .withColumn("group", _merge_group())
+        .groupBy(month_start(order_date()).alias("month"), "group")
         .agg(F.count("*").alias("n_rows"), *sketches)
     )
     period = F.explode(F.array(month_label(F.col("month")), F.lit("all")))

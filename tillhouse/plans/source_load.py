@@ -1,14 +1,18 @@
 """Loading the CSV exports into typed source tables, as a database with keys would accept them."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.dedupe import keep_first
 from tillhouse.operators.frames import literal_rows, union_tagged, with_zero_counts
-from tillhouse.operators.joins import flag_missing
-from tillhouse.schemas import WAREHOUSE_TABLES
+from tillhouse.operators.joins import flag_missing, join_on, split_by_keys
+from tillhouse.schemas import TEXT, WAREHOUSE_TABLES, schema_of
+from tillhouse.session import concurrently
 from tillhouse.sources.exports import HEADER, INVALID, VALID, parse_lines, read_export
-from tillhouse.sources.tables import Warehouse
+from tillhouse.sources.storage import checkpointed
+from tillhouse.sources.tables import Draft, Warehouse, publish_all
 
 DUPLICATE, ORPHAN, LOADED = "duplicate", "orphan", "loaded"
 OUTCOMES = (HEADER, INVALID, DUPLICATE, ORPHAN, LOADED)
@@ -19,32 +23,72 @@ UNIQUE_KEYS = {"customer": ("id",), "salesorder": ("id", "order_number"), "sales
 PARENTS = {"salesorder": ("customer_id", "customer"), "salesorderitem": ("order_id", "salesorder")}
 
 
-def first_valid_lines(lines: DataFrame, table: str) -> DataFrame:
+def _parsed(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
+    return parse_lines(read_export(spark, source_dir, table), WAREHOUSE_TABLES[f"source.{table}"])
+
+
+def first_valid_lines(parsed: DataFrame, table: str) -> DataFrame:
     """The typed rows of an export with their file and line: for each key, the first valid line."""
-    schema = WAREHOUSE_TABLES[f"source.{table}"]
-    rows = parse_lines(lines, schema).where(F.col("outcome") == VALID).select(*schema.names, *LINE_KEY)
+    rows = parsed.where(F.col("outcome") == VALID).select(*WAREHOUSE_TABLES[f"source.{table}"].names, *LINE_KEY)
     for key in UNIQUE_KEYS[table]:
         rows = keep_first(rows, key, LINE_KEY)
     return rows
 
 
-def skipped_lines(lines: DataFrame, table: str, firsts: DataFrame) -> DataFrame:
-    """The lines that weren't loaded, with the ``outcome`` that says why.
-
-    ``firsts`` are the lines that won their key, flagged ``is_orphan``. Only skipped lines are parsed again.
-    """
-    matched = lines.join(firsts.select(*LINE_KEY, "is_orphan"), LINE_KEY, "left")
-    skipped = matched.where(F.coalesce("is_orphan", F.lit(True)))
-    outcome = F.when(F.col("is_orphan"), ORPHAN).when(F.col("outcome") == VALID, DUPLICATE)
-    parsed = parse_lines(skipped, WAREHOUSE_TABLES[f"source.{table}"])
-    return parsed.select(*lines.columns, outcome.otherwise(F.col("outcome")).alias("outcome"))
-
-
 def _load(spark: SparkSession, source_dir: str, warehouse_dir: str | None, table: str) -> DataFrame:
-    rows = first_valid_lines(read_export(spark, source_dir, table), table)
+    rows = first_valid_lines(_parsed(spark, source_dir, table), table)
     return Warehouse(spark, warehouse_dir).table(f"source.{table}").replace(rows)
 
 
+def judge_keys(parsed: DataFrame, table: str, parents: DataFrame | None) -> DataFrame:
+    """The keys, file and number of every valid line, with its ``outcome``. Nothing else of a line is shuffled."""
+    foreign_key = PARENTS[table][:1] if table in PARENTS else ()
+    lines = parsed.where(F.col("outcome") == VALID).select(*UNIQUE_KEYS[table], *foreign_key, *LINE_KEY)
+    lines, place = lines.withColumn("outcome", F.lit(LOADED)), F.struct(*LINE_KEY)
+    is_left = F.col("outcome") == LOADED
+    for key in UNIQUE_KEYS[table]:
+        claims = lines.where(is_left).groupBy(key).agg(F.min(place).alias("first"), F.count("*").alias("n_lines"))
+        lines = join_on(lines, key, claims.where("n_lines > 1").drop("n_lines"), key, "left")
+        lines = lines.withColumn("outcome", F.when(place > F.col("first"), DUPLICATE).otherwise(F.col("outcome")))
+        lines = lines.drop("first")
+    if parents is None:
+        return lines
+    flagged = flag_missing(lines, *foreign_key, parents.where(is_left), "id", "is_orphan")
+    outcome = F.when(is_left & F.col("is_orphan"), ORPHAN).otherwise(F.col("outcome"))
+    return flagged.withColumn("outcome", outcome).drop("is_orphan")
+
+
+def _stage(warehouse: Warehouse, table: str, parsed: DataFrame, judged: DataFrame) -> list[Draft]:
+    """Stage the loaded and the skipped lines in one pass. Only lines that may be among the refused are shuffled."""
+    line_hash = F.xxhash64(*LINE_KEY).alias("line_hash")
+    refused = judged.where(F.col("outcome") != LOADED).select(*LINE_KEY, F.col("outcome").alias("refusal"), line_hash)
+    suspects, others = split_by_keys(parsed.select("*", line_hash), "line_hash", refused, "line_hash")
+    lines = suspects.join(refused.drop("line_hash"), LINE_KEY, "left").unionByName(others, allowMissingColumns=True)
+    outcome = F.coalesce("refusal", F.nullif("outcome", F.lit(VALID)))
+    kept = lines.select(
+        *WAREHOUSE_TABLES[f"source.{table}"].names,
+        *LINE_KEY,
+        F.when(outcome.isNotNull(), F.col("line")).alias("line"),
+        outcome.alias("outcome"),
+    )
+    drafts = warehouse.stage_with_rejects(kept, F.isnotnull("outcome"), f"source.{table}", f"source_skipped.{table}")
+    return list(drafts.values())
+
+
+def load_exports(source_dir: str, warehouse: Warehouse) -> None:
+    """Replace the layers ``source`` and ``source_skipped``. The exports are parsed once, side by side."""
+    spark = warehouse.spark
+
+    def parse(table: str) -> DataFrame:
+        return checkpointed(_parsed(spark, source_dir, table))
+
+    parsed, judged = concurrently(spark, {table: partial(parse, table) for table in UNIQUE_KEYS}), {}
+    for table, lines in parsed.items():
+        judged[table] = checkpointed(judge_keys(lines, table, judged[PARENTS[table][1]] if table in PARENTS else None))
+    steps = {table: partial(_stage, warehouse, table, parsed[table], judged[table]) for table in parsed}
+    publish_all(draft for drafts in concurrently(spark, steps).values() for draft in drafts)
+
+
 def source_load_customers(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Load the customer export, keeping the first valid line per id."""
     return _load(spark, source_dir, warehouse_dir, "customer")
@@ -67,24 +111,11 @@ def source_load_job(spark: SparkSession, source_dir: str, warehouse_dir: str | N
     number and outcome, in the layer ``source_skipped``.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    drafts, skipped = {}, {}
-    for table in UNIQUE_KEYS:
-        lines = read_export(spark, source_dir, table)
-        firsts, name = first_valid_lines(lines, table), f"source.{table}"
-        if table in PARENTS:
-            key, parent = PARENTS[table]
-            flagged = flag_missing(firsts, key, drafts[f"source.{parent}"].rows, "id", "is_orphan")
-            drafts |= warehouse.stage_with_rejects(flagged, F.col("is_orphan"), name, f"source_orphans.{table}")
-            firsts = drafts[name].rows.union(drafts[f"source_orphans.{table}"].rows)
-        else:
-            drafts[name] = warehouse.table(name).stage(firsts)
-            firsts = drafts[name].rows.withColumn("is_orphan", F.lit(False))
-        skipped[f"source_skipped.{table}"] = skipped_lines(lines, table, firsts)
-    written = {name: draft.publish() for name, draft in (drafts | warehouse.stage_all(skipped)).items()}
+    load_exports(source_dir, warehouse)
 
     def outcomes(table: str) -> DataFrame:
-        loaded = written[f"source.{table}"].select(F.lit(LOADED))
-        return written[f"source_skipped.{table}"].select("outcome").union(loaded)
+        loaded = warehouse.table(f"source.{table}").read().select(F.lit(LOADED))
+        return warehouse.table(f"source_skipped.{table}").read(schema_of(outcome=TEXT)).union(loaded)
 
     lines = union_tagged({table: outcomes(table) for table in UNIQUE_KEYS}, "table_name")
     every_outcome = [(table, outcome) for table in UNIQUE_KEYS for outcome in OUTCOMES]

@@ -313,3 +313,12 @@ ANALYSIS_CONTROL_TOTALS = f"""
 SELECT 'invalid_rows' AS output_name, count(*) AS n_rows, NULL::DOUBLE AS total_sales, NULL::BIGINT AS total_orders
 FROM ({INVALID_MART_ROWS})
 UNION ALL FROM ({_OUTPUT_TOTALS}) WHERE NOT EXISTS ({INVALID_MART_ROWS})"""
+
+PRODUCT_PAIRS = """
+WITH baskets AS (SELECT *, count(*) OVER (PARTITION BY product_id) AS n, count(DISTINCT order_id) OVER () AS total
+                 FROM (SELECT DISTINCT order_id, product_id FROM sales_order_item_flat))
+SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS n_orders, a.n AS n_orders_a, b.n AS n_orders_b,
+       count(*) / a.total AS support, count(*) / a.n AS confidence_ab, count(*) / b.n AS confidence_ba,
+       count(*) * a.total / (a.n * b.n) AS lift
+FROM baskets a JOIN baskets b ON a.order_id = b.order_id AND a.product_id < b.product_id
+GROUP BY a.product_id, b.product_id, a.n, b.n, a.total HAVING count(*) >= 2"""

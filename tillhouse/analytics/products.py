@@ -1,4 +1,4 @@
-"""What sells: totals, ranks and best sellers, and products that were relisted under new ids."""
+"""What sells: totals, ranks, best sellers, what is bought together, and products that were relisted under new ids."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,6 +52,26 @@ def top_products(
     return ranked
 
 
+def products_bought_together(spark: SparkSession, source_dir: str, *, min_orders: int = 2) -> DataFrame:
+    """Find the pairs of products that share at least two orders, with their support, confidence and lift.
+
+    A product counts once per order. One that is in too few orders by itself can be in no pair, and goes before pairs
+    are formed. Pairs are counted in each task before they are shuffled, and no order is gathered into one row.
+    """
+    baskets = checkpointed(read_mart(spark, source_dir).select("order_id", "product_id").distinct())
+    n_baskets = F.lit(baskets.select("order_id").distinct().count())
+    frequent = checkpointed(baskets.groupBy("product_id").count().where(F.col("count") >= min_orders))
+    baskets = join_on(baskets, "product_id", frequent, "product_id", "left_semi")
+    together = join_on(baskets.toDF("order_id", "product_a"), "order_id", baskets.toDF("id", "product_b"), "id")
+    pairs = together.where("product_a < product_b").groupBy("product_a", "product_b")
+    pairs = pairs.agg(F.count("*").alias("n_orders")).where(F.col("n_orders") >= min_orders)
+    for side in "ab":
+        pairs = join_on(pairs, f"product_{side}", frequent.toDF("id", f"n_orders_{side}"), "id")
+    both, with_a, with_b = map(F.col, ("n_orders", "n_orders_a", "n_orders_b"))
+    measures = {"support": both / n_baskets, "confidence_ab": both / with_a, "confidence_ba": both / with_b}
+    return pairs.withColumns(measures | {"lift": both / with_a * n_baskets / with_b})
+
+
 def product_identity_groups(spark: SparkSession, source_dir: str, *, pattern: str = DIRT_PATTERN) -> DataFrame:
     """Group the product ids that are linked through shared skus, directly or by chains.
 

@@ -98,10 +98,14 @@ def cleanse_customers(raw: DataFrame, pattern: str = DIRT_PATTERN) -> DataFrame:
     return keep_first(with_normal_spelling(usable), "id")
 
 
+def usable_orders(raw: DataFrame, pattern: str = DIRT_PATTERN) -> DataFrame:
+    """The order versions without a defect, with their order number cleaned."""
+    return without(_with_stored_text(raw, ("order_number",), pattern), order_defects())
+
+
 def cleanse_orders(raw: DataFrame, pattern: str = DIRT_PATTERN) -> DataFrame:
     """The latest usable version per id and, among those, the latest order per order number."""
-    usable = without(_with_stored_text(raw, ("order_number",), pattern), order_defects())
-    return keep_latest(keep_latest(usable, "id"), "order_number")
+    return keep_latest(keep_latest(usable_orders(raw, pattern), "id"), "order_number")
 
 
 def usable_items(raw: DataFrame) -> DataFrame:

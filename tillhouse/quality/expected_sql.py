@@ -206,3 +206,14 @@ _SOURCE_FIGURES = union_all(
     )
 )
 SOURCE_READINESS = f"SELECT *, bool_and(has_rows) OVER () AS all_ready FROM ({_SOURCE_FIGURES})"
+
+STRANDED_ITEMS = f"""{WITH_CLEANSED_TABLES},
+     valid AS (FROM raw_salesorder WHERE COLUMNS(*) IS NOT NULL AND {cleaned("order_number")} <> ''
+               AND modified_at >= created_at AND order_total >= 0 AND total_qty_ordered >= 0)
+SELECT order_id,
+       CASE WHEN order_id IN (SELECT id FROM o) THEN 'no_customer'
+            WHEN order_id IN (SELECT id FROM valid) THEN 'lost_number'
+            WHEN order_id IN (SELECT id FROM raw_salesorder) THEN 'invalid' ELSE 'not_landed' END AS reason,
+       count(*) AS n_rows, count(DISTINCT item_id) AS n_items,
+       order_id IN (SELECT order_id FROM sales_order_item_flat) AS in_mart
+FROM raw_salesorderitem WHERE order_id IS NOT NULL AND order_id NOT IN (SELECT id FROM kept_o) GROUP BY order_id"""

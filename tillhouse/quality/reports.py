@@ -9,7 +9,7 @@ from tillhouse.functions.conditions import any_negative, modified_before_created
 from tillhouse.functions.text import DIRT_PATTERN, GENDERS, clean, is_email
 from tillhouse.operators.frames import literal_rows, named, union_all, union_tagged, with_zero_counts
 from tillhouse.operators.joins import join_on
-from tillhouse.plans.cleansing import CleansedTables, cleanse
+from tillhouse.plans.cleansing import CleansedTables, cleanse, mark_orphan_orders, usable_orders
 from tillhouse.plans.mart import customer_columns, item_columns, order_columns
 from tillhouse.plans.ods import find_cleansed
 from tillhouse.quality.counting import count_broken_keys, count_repeated, count_where, orphan_statistics, require_none
@@ -31,6 +31,9 @@ NOMINAL_KEYS = {
     "salesorderitem": ("item_id", "product_sku"),
 }
 
+# Why an order isn't stored, by the number of steps of the load that it got through.
+STRANDING_REASONS = ("not_landed", "invalid", "lost_number", "no_customer")
+
 
 def dq_landing_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Count the rows, critical nulls and negative values of each landed table."""
@@ -70,6 +73,32 @@ def dq_orphan_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return union_tagged(relations, "relation").drop("n_bad_parents")
 
 
+def dq_stranded_items(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Count the landed items of every order that cleansing doesn't store, and tell why it doesn't.
+
+    ``in_mart`` says whether earlier loads left that order in the mart. Every source of knowledge about an order adds
+    a row, and one aggregation combines them, so an order with very many items is no hot key.
+    """
+    raw = read_raw(spark, source_dir)
+    cleansed = cleanse(raw)
+    survivors = mark_orphan_orders(cleansed.orders, cleansed.customers)
+    notes = (
+        raw.orders.select(F.col("id").alias("order_id"), F.lit(1).alias("passed"))
+        .union(usable_orders(raw.orders).select("id", F.lit(2)))
+        .union(survivors.select("id", F.when(F.isnull("missing"), 4).otherwise(3)))
+    )
+    sold = read_mart(spark, source_dir).select("order_id", F.lit(True).alias("sold"))
+    for other in (raw.items.groupBy("order_id", "item_id").count(), sold):
+        notes = notes.unionByName(other, allowMissingColumns=True)
+    per_order = notes.groupBy("order_id").agg(
+        F.get(F.lit(list(STRANDING_REASONS)), F.coalesce(F.max("passed"), F.lit(0))).alias("reason"),
+        F.sum("count").alias("n_rows"),
+        F.count("item_id").alias("n_items"),
+        (F.count("sold") > 0).alias("in_mart"),
+    )
+    return per_order.dropna()
+
+
 def duplicate_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The values of each key column that stand in several rows, and how many of those rows differ."""
     copies = rows.groupBy(*rows.columns).agg(F.count("*").alias("n_copies"))

@@ -70,7 +70,7 @@ def _stop_once(monkeypatch, *parts: str, published: bool) -> None:
     create_marker = storage.create_marker
 
     def create_or_stop(spark: SparkSession, path: str) -> None:
-        stops = all(part in path for part in parts)
+        stops = path.endswith(".published") and all(part in path for part in parts)
         if published or not stops:
             create_marker(spark, path)
         if stops:

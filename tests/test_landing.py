@@ -9,9 +9,9 @@ import pytest
 from tests.comparing import assert_matches_sql, bag, values
 from tests.shop import AFTER, BEFORE, DURING, customer, deliver, item, order, utc
 from tillhouse.operators.ranges import TimeWindow
-from tillhouse.plans import expected_sql, landing, slicing
+from tillhouse.plans import expected_sql, landing, maintenance, slicing
 from tillhouse.plans.audit import AUDIT_TABLE, load_audit_merge, read_mark, record_loads, store_mark
-from tillhouse.plans.catch_up import landing_catch_up
+from tillhouse.plans.catch_up import LANDING_TABLES, landing_catch_up
 from tillhouse.settings import CATCH_UP_RUN, FIRST_MARK, FIRST_RUN
 from tillhouse.sources.inputs import read_raw
 
@@ -140,6 +140,18 @@ def test_a_retried_slice_replaces_only_itself(spark, small_shop, warehouse):
     assert replaced == ["00000003-slice-1", "00000003-slice-1.published"]
 
 
+@pytest.mark.parametrize("other", [{"start": FIRST_RUN, "end": AFTER}, {"slice_count": 2}])
+def test_a_retry_of_another_window_or_slicing_is_refused(spark, small_shop, warehouse, other):
+    slicing.landing_time_slices(spark, small_shop, warehouse.root)
+    with pytest.raises(ValueError, match="no slice of this window"):
+        slicing.landing_time_slices(spark, small_shop, warehouse.root, retry_slice=1, **other)
+    assert values(warehouse.table("lz.salesorderitem").read(), "item_id") == [10, 20]
+
+
+def test_a_page_count_holds_for_the_smallest_extract(spark, small_shop):
+    assert set(bag(slicing.landing_pages(spark, small_shop, page_count=2), "page_no", "item_id")) == {(0, 10), (1, 20)}
+
+
 def test_id_slices_include_empty_ones_and_skip_a_load_without_rows(spark, small_shop, warehouse):
     slices = slicing.landing_id_slices(spark, small_shop, warehouse.root, slice_ids=4)
     assert set(bag(slices, "start_id", "end_id", "n_rows")) == {(10, 14, 1), (14, 18, 0), (18, 21, 1)}
@@ -160,6 +172,32 @@ def test_catching_up_resumes_at_the_first_unfinished_day(spark, small_shop, ware
     assert read_mark(warehouse) == CATCH_UP_RUN
 
 
+def stored_ids(warehouse) -> list[list[int]]:
+    return [values(table.read(), table.schema.names[0]) for table in map(warehouse.table, LANDING_TABLES)]
+
+
+def test_no_day_is_landed_twice_after_a_daily_job_or_a_consolidation(spark, small_shop, warehouse):
+    landing.landing_job(spark, small_shop, warehouse.root)
+    for _ in range(2):
+        counts = landing_catch_up(spark, small_shop, warehouse.root)
+        assert stored_ids(warehouse) == [[1, 2, 4, 4], [1, 2, 4, 4], [10, 20, 40, 40]]
+        assert_matches_sql(counts, small_shop, expected_sql.CATCH_UP_ROWS_PER_DAY)
+        maintenance.landing_consolidate(spark, small_shop, warehouse.root)
+        assert len(warehouse.table("lz.customer").live_folders()) == 1
+
+
+def test_catching_up_adds_only_the_rest_of_a_partly_landed_day(spark, small_shop, warehouse):
+    landing.landing_items(spark, small_shop, warehouse.root, end=DURING)
+    landing_catch_up(spark, small_shop, warehouse.root)
+    assert stored_ids(warehouse) == [[1, 2, 4, 4], [1, 2, 4, 4], [10, 20, 40, 40]]
+
+
+def test_a_falling_mark_is_logged(warehouse, caplog):
+    store_mark(warehouse, CATCH_UP_RUN)
+    store_mark(warehouse, FIRST_RUN)
+    assert "mark falls" in caplog.text
+
+
 def test_catching_up_follows_the_warehouse_s_own_marks_if_the_source_has_none(
     spark, tmp_path, warehouse, stop_before_publishing
 ):

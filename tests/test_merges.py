@@ -8,10 +8,13 @@ import pytest
 
 from tests.comparing import assert_matches_sql, bag, by_key, records, values
 from tests.shop import AFTER, BEFORE, DURING, customer, deliver, item, order, sale
+from tillhouse.operators.frames import literal_rows
 from tillhouse.plans import maintenance, upserts
 from tillhouse.plans.audit import AUDIT_TABLE
-from tillhouse.schemas import MART, MART_TABLE
+from tillhouse.plans.merging import merge_into, stored_near
+from tillhouse.schemas import LONG, MART, MART_TABLE, TEXT, schema_of
 from tillhouse.settings import FIRST_MARK, FIRST_RUN
+from tillhouse.sources.id_ranges import RANGE_BITS
 from tillhouse.sources.inputs import read_customers
 
 MERGES = {
@@ -26,12 +29,42 @@ MERGES = {
 @pytest.mark.parametrize("table", MERGES)
 def test_merging_the_same_batch_again_changes_nothing(spark, unruly_dir, warehouse, table):
     first = MERGES[table](spark, unruly_dir, warehouse.root)
+    written = warehouse.table(table).next_number()
     again = MERGES[table](spark, unruly_dir, warehouse.root)
+    assert warehouse.table(table).next_number() == written
     assert {"inserted", "updated"} <= set(values(first, "action"))
     assert set(values(again, "action")) == {"unchanged", "kept"}
     assert bag(warehouse.table(table).read()) == bag(first.drop("action"))
 
 
+def test_a_merge_touches_only_its_ranges_and_publishes_them_at_once(spark, warehouse, stop_before_publishing):
+    table, width = warehouse.table("test.notes", schema_of(id=LONG, note=TEXT)), 1 << RANGE_BITS
+    old = {-1: "a", 0: "a", width: "a", width + 1: "a", 2 * width: "a"}
+    merge_into(table, literal_rows(spark, old.items(), table.schema), ["id"])
+    changes = {0: "a", width: "b", 3 * width: "b"}
+    batch = literal_rows(spark, changes.items(), table.schema)
+    assert {Path(file).parent.name for file in stored_near(table, batch, "id").inputFiles()} == {"ids22=0", "ids22=1"}
+
+    stop_before_publishing("parts")
+    with pytest.raises(InterruptedError):
+        merge_into(table, batch, ["id"])
+    assert by_key(table.read(), "id", "note") == old
+
+    merge_into(table, batch, ["id"])
+    assert by_key(table.read(), "id", "note") == old | changes
+    live = [path.removeprefix(f"{table.path}/") for path in table.live_folders()]
+    superseded = [path.removeprefix(f"{table.path}/") for path in table.superseded()]
+    assert live == [*(f"00000001-whole/ids22={n}" for n in (-1, 0, 2)), *(f"00000003-parts/ids22={n}" for n in (1, 3))]
+    assert superseded == ["00000001-whole/ids22=1", "00000002-parts"]
+
+
+def test_scattered_ids_do_not_get_a_folder_each(spark, warehouse):
+    table = warehouse.table("test.notes", schema_of(id=LONG, note=TEXT))
+    merge_into(table, literal_rows(spark, [(1, "a")], table.schema), ["id"])
+    merge_into(table, spark.range(1000).selectExpr("xxhash64(id) AS id", "'b' AS note"), ["id"])
+    assert table.read().count() == 1001 and len(table.read().inputFiles()) <= 256
+
+
 def test_a_stopped_merge_leaves_the_old_table(spark, source, warehouse, stop_before_publishing):
     folder = source(stored_customer=[customer(1)], raw_customer=[customer(2)])
     upserts.upsert_customers(spark, folder, warehouse.root)

@@ -12,8 +12,8 @@ from tests.shop import AFTER, BEFORE
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.dedupe import keep_first, keep_latest
 from tillhouse.operators.frames import literal_rows, with_zero_counts
-from tillhouse.operators.joins import BITMAP_BITS, flag_missing, join_on, look_up, split_by_keys
-from tillhouse.operators.merge import bag_difference, merge, merge_changes
+from tillhouse.operators.joins import BITMAP_BITS, MOST_SPANS, KeyFilter, flag_missing, join_on, look_up, split_by_keys
+from tillhouse.operators.merge import bag_difference, merge
 from tillhouse.operators.ranking import number_rows, top_per_group, uniform_sample
 from tillhouse.operators.series import fill_missing_days, rolling_mean
 
@@ -58,6 +58,14 @@ def test_a_run_of_more_ids_than_a_bitmap_has_bits_does_not_fill_it(spark):
     assert maybe.count() < 2 * latest.count()
 
 
+def test_key_spans_leave_out_the_widest_gaps_over_the_whole_range_of_longs(spark):
+    ids = [-(2**63), 2**63 - 1, *(2**power for power in range(0, 60, 2))]
+    wanted = KeyFilter(literal_rows(spark, zip([*ids, None]), "id long"), "id")
+    assert len(wanted.spans) == MOST_SPANS and wanted.spans[1] == (1, 2**32)
+    assert values(wanted.narrow(literal_rows(spark, zip([*ids, 2**41, None]), "key long"), "key"), "key") == sorted(ids)
+    assert wanted.overlaps(2**40, 2**41) and not wanted.overlaps(2**39, 2**40)
+
+
 def test_merge_names_what_it_did_with_every_key(spark):
     schema = "id long, value string, born int"
     stored = [(1, "same", 1), (2, "old", 1), (3, None, 1), (4, "set", 1), (5, None, 1), (6, "alone", 1)]
@@ -73,7 +81,7 @@ def test_merge_names_what_it_did_with_every_key(spark):
         (7, None, 2, "inserted"),
     ]
     merged = merge(target, batch, ["id"], preserve=["born"])
-    assert bag(merged) == bag(merge_changes(target, batch, ["id"], batch, preserve=["born"])) == Counter(expected)
+    assert bag(merged) == Counter(expected)
     assert set(values(merge(merged.drop("action"), batch, ["id"], ["born"]), "action")) == {"kept", "unchanged"}
 
 

@@ -1,20 +1,24 @@
 """The properties of the physical plans on which large tables depend."""
 
 import re
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.comparing import bag
-from tillhouse.analytics import products, profile, rfm, sales
+from tests.comparing import bag, values
+from tests.shop import BEFORE, DURING, deliver, item, order
+from tillhouse.analytics import products, profile, rfm, sales, sketches
 from tillhouse.operators.dedupe import keep_first
 from tillhouse.operators.joins import join_on
-from tillhouse.operators.merge import merge_changes
 from tillhouse.operators.ranges import TimeWindow
-from tillhouse.plans import cleansing, extracts, mart
+from tillhouse.plans import cleansing, extracts, landing, mart, source_load
 from tillhouse.quality import reports
+from tillhouse.schemas import ORDER
 from tillhouse.settings import FIRST_RUN
+from tillhouse.sources.exports import parse_lines, read_export
 from tillhouse.sources.inputs import read_mart, read_raw
 
 
@@ -24,6 +28,14 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def rows_scanned(rows: DataFrame) -> list[int]:
+    """How many rows each file scan of a plan gives. Adaptive execution has to be off, as it hides the scans."""
+    rows.collect()
+    leaves = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName().startswith("Scan parquet")]
+    return [scan.metrics().apply("numOutputRows").value() for scan in scans]
+
+
 @pytest.fixture(autouse=True)
 def as_if_large(settings):
     """No table counts as small enough to broadcast, and partitions count as oversized early."""
@@ -61,19 +73,48 @@ def test_top_values_are_limited_before_they_are_shuffled_by_column(spark, unruly
 
 def test_an_extract_filters_at_the_scans_and_discards_history_before_any_shuffle(spark, unruly_dir):
     raw = read_raw(spark, unruly_dir)
+    keys = plan_of(extracts.touched_order_ids(raw.orders, raw.items, TimeWindow.ending_at(FIRST_RUN)))
+    assert len(re.findall(r"PushedFilters: \[[^\]]*GreaterThanOrEqual\(modified_at", keys)) == 2
     plan = plan_of(extracts.changed_items(raw.orders, raw.items, TimeWindow.ending_at(FIRST_RUN)))
-    assert len(re.findall(r"PushedFilters: \[[^\]]*GreaterThanOrEqual\(modified_at", plan)) >= 2
+    assert plan.count("FileScan") == 2
     above_whole_rows = re.split(r"FileScan parquet \[[^\]]*product_name", plan)[0]
     assert "BroadcastHashJoin" in above_whole_rows.rpartition("Exchange")[2]
 
 
-def test_stored_rows_that_a_batch_does_not_touch_are_not_shuffled(spark):
-    stored, batch = (spark.range(size).withColumn("value", F.lit(size)) for size in (10_000, 10))
-    plan = plan_of(merge_changes(stored, batch, ["id"], batch))
-    above_union, _, branches = plan.partition("Union")
-    untouched = branches.partition("kept AS action")[2].partition("Range (0, 10000")[0]
-    assert "BroadcastHashJoin" in untouched
-    assert "Exchange" not in above_union + untouched
+def test_an_ordinary_day_skips_the_row_groups_of_old_orders(spark, settings, tmp_path):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    changed = (150, 901, 999)
+    for first in range(0, 1000, 100):
+        ids = range(first, first + 100)
+        deliver(tmp_path, "raw_salesorder", [order(n, modified_at=DURING if n in changed else BEFORE) for n in ids])
+        deliver(tmp_path, "raw_salesorderitem", [item(n, n) for n in ids])
+    extract = landing.read_changes(spark, str(tmp_path), "salesorderitem", TimeWindow.ending_at(FIRST_RUN))
+    assert rows_scanned(extract) == [200, 200]
+    assert values(extract, "item_id") == list(changed)
+
+
+def test_both_extracts_of_a_window_come_from_stored_candidates(spark, unruly_dir):
+    raw = read_raw(spark, unruly_dir)
+    for rows in extracts.changed_pairs(raw.orders, raw.items, TimeWindow.ending_at(FIRST_RUN)):
+        assert "FileScan" not in plan_of(rows)
+
+
+def test_export_lines_are_judged_by_their_keys_alone(spark, unruly_dir):
+    parsed = parse_lines(read_export(spark, unruly_dir, "salesorder"), ORDER).checkpoint()
+    plan = plan_of(source_load.judge_keys(parsed, "salesorder", None))
+    assert not [step for step in plan.splitlines() if "line#" in step and "Scan" not in step]
+
+
+def test_monthly_sketches_are_merged_in_two_steps(spark, unruly_dir):
+    plan = plan_of(sketches.approx_monthly_distincts(spark, unruly_dir))
+    assert re.search(r"hashpartitioning\(period#.*hashpartitioning\([^)]*group#", plan, re.DOTALL)
+
+
+def test_the_files_of_the_mart_are_sorted_by_time(spark, unruly_dir, warehouse):
+    mart.mart_job(spark, unruly_dir, warehouse.root)
+    files = Path(warehouse.root).glob("dm/**/*.parquet")
+    times = [pq.read_table(file)["order_created_at"].to_pylist() for file in files]
+    assert any(len(set(own)) > 2 for own in times) and all(own == sorted(own) for own in times)
 
 
 def test_the_mart_and_the_orphan_counts_need_no_broadcast_and_no_cross_join(spark, unruly_dir):

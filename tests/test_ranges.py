@@ -34,8 +34,8 @@ def test_time_slices_adjoin_and_cover_the_window(how, minutes):
     assert [piece.start for piece in slices] + [DAY.end] == [DAY.start] + [piece.end for piece in slices]
 
 
-def test_a_short_window_is_not_divided_by_a_count_and_an_empty_one_has_no_slices():
-    assert len(TimeWindow(DAY.start, utc("2021-07-06 06:00")).sliced(count=4)) == 1
+def test_a_short_window_is_divided_by_a_count_too_and_an_empty_one_has_no_slices():
+    assert len(TimeWindow(DAY.start, utc("2021-07-06 06:00")).sliced(count=4)) == 4
     assert len(TimeWindow(DAY.start, DAY.start).sliced(count=4)) == 0
 
 
@@ -49,8 +49,9 @@ def test_slicing_needs_one_positive_size(how):
     ("lowest", "highest", "how", "bounds"),
     [
         (None, None, {"count": 4}, []),
-        (1, 1000, {"count": 4}, [(1, 1000)]),
-        (0, 1000, {"count": 4}, [(0, 250), (251, 501), (502, 752), (753, 1000)]),
+        (1, 4, {"count": 4}, [(1, 1), (2, 2), (3, 3), (4, 4)]),
+        (1, 1000, {"count": 4, "min_span": 1000}, [(1, 1000)]),
+        (0, 1000, {"count": 4, "min_span": 1000}, [(0, 250), (251, 501), (502, 752), (753, 1000)]),
         (-3, 2, {"width": 3}, [(-3, -1), (0, 2)]),
     ],
 )

@@ -20,7 +20,19 @@ from tillhouse.analytics import (
     sales,
     sketches,
 )
-from tillhouse.plans import audit, catch_up, daily, landing, maintenance, mart, ods, slicing, source_load, upserts
+from tillhouse.plans import (
+    audit,
+    catch_up,
+    daily,
+    first_build,
+    landing,
+    maintenance,
+    mart,
+    ods,
+    slicing,
+    source_load,
+    upserts,
+)
 from tillhouse.quality import gate, mismatches, reports
 from tillhouse.streaming import corrections, ingest, summaries
 
@@ -56,7 +68,8 @@ JOBS = {
         ods.items_by_sku,
         ods.customer_min_merge,
     ),
-    "mart": (mart.mart_job, mart.simple_warehouse_job, daily.warehouse_daily_run),
+    "mart": (mart.mart_job, mart.simple_warehouse_job),
+    "chains": (first_build.warehouse_first_build, daily.warehouse_cumulative_run, daily.warehouse_daily_run),
     "merges": (
         upserts.ods_upsert_job,
         upserts.upsert_customers,
@@ -73,6 +86,7 @@ JOBS = {
         reports.dq_cleansed_report,
         reports.dq_mart_report,
         reports.dq_orphan_counts,
+        reports.dq_stranded_items,
         reports.dq_duplicate_keys,
         reports.dq_constraint_violations,
         reports.dq_flat_validation,
@@ -104,6 +118,7 @@ JOBS = {
         sales.weekly_sales_rolling,
         products.product_totals,
         products.top_products,
+        products.products_bought_together,
         products.product_identity_groups,
     ),
     "statistics": (
@@ -114,6 +129,7 @@ JOBS = {
         distributions.mart_sample,
         regression.correlation_matrix,
         regression.price_total_regression,
+        regression.regression_coefficient_tests,
         regression.regression_line,
         regression.regression_diagnostics,
         pairs.rank_correlations,
@@ -126,6 +142,7 @@ JOBS = {
         sketches.approx_frequent_keys,
         forecast.weekly_sales_forecast,
         forecast.weekly_forecast_diagnostics,
+        forecast.weekly_model_uncertainty,
         forecast.product_sales_forecast,
     ),
     "streams": (

@@ -5,8 +5,6 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import split_by_keys
-
 MERGE_ACTIONS = ("inserted", "updated", "unchanged", "kept")
 
 
@@ -47,16 +45,6 @@ def merge(
     return stored.join(incoming, list(key), "full").select(*columns, action.alias("action"))
 
 
-def merge_changes(target: DataFrame, batch: DataFrame, key: Sequence[str], touched: DataFrame, **rules) -> DataFrame:
-    """``merge`` for a target much larger than the batch: most stored rows are kept without being shuffled.
-
-    ``touched`` is any cheap table whose first key column holds at least the batch's values, such as the
-    raw rows that the batch is made from.
-    """
-    contested, untouched = split_by_keys(target, key[0], touched, key[0])
-    return merge(contested, batch, key, **rules).unionByName(untouched.withColumn("action", F.lit("kept")))
-
-
 def bag_difference(left: DataFrame, right: DataFrame, sides: Sequence[str] = ("left", "right")) -> DataFrame:
     """The whole rows that one table has more often: which ``side`` does, and by what ``surplus``.
 

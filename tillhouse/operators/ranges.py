@@ -10,8 +10,6 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillhouse.settings import MIN_SLICE_MINUTES, MIN_SLICE_SIZE
-
 EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 MICROSECOND = timedelta(microseconds=1)
 MINUTE = timedelta(minutes=1)
@@ -32,10 +30,10 @@ def ceil_div(dividend, divisor) -> int:
     return -(-dividend // divisor)
 
 
-def slice_width(span: int, width: int | None, count: int | None, min_span: int) -> int:
+def slice_width(span: int, width: int | None, count: int | None, min_span: int = 0) -> int:
     """How wide slices are: ``width``, or else wide enough that ``count`` of them cover ``span``.
 
-    A span of up to ``min_span`` isn't worth dividing by a count and stays in one slice.
+    A caller may give a ``min_span``, up to which a span isn't divided by a count.
     """
     if (width is None) == (count is None):
         raise ValueError("give either the size of a slice or the number of slices")
@@ -73,10 +71,18 @@ class TimeWindow:
         """Whether the named instant is in the window; null for null. File scans can push this down."""
         return (F.col(instant) >= self.start) & (F.col(instant) < self.end)
 
+    def covers(self, other: "TimeWindow") -> bool:
+        """Whether all of the other window is in this one."""
+        return self.start <= other.start and other.end <= self.end
+
+    def overlaps(self, other: "TimeWindow") -> bool:
+        """Whether the two windows share an instant."""
+        return max(self.start, other.start) < min(self.end, other.end)
+
     def sliced(self, minutes: int | None = None, count: int | None = None) -> "TimeSlices":
         """Cut into slices of ``minutes`` each, or into at most ``count`` slices of whole minutes."""
         span = ceil_div(self.end - self.start, MINUTE)
-        return TimeSlices(self, slice_width(span, minutes, count, MIN_SLICE_MINUTES) * MINUTE)
+        return TimeSlices(self, slice_width(span, minutes, count) * MINUTE)
 
 
 @dataclass(frozen=True)
@@ -122,11 +128,16 @@ class IdSlices:
 
     @classmethod
     def covering(
-        cls, lowest: int | None, highest: int | None, width: int | None = None, count: int | None = None
+        cls,
+        lowest: int | None,
+        highest: int | None,
+        width: int | None = None,
+        count: int | None = None,
+        min_span: int = 0,
     ) -> "IdSlices":
         """Slices over the ids from ``lowest`` to ``highest``; none if there are no ids."""
         start, end = (0, 0) if lowest is None else (lowest, highest + 1)
-        return cls(start, end, slice_width(end - start, width, count, MIN_SLICE_SIZE))
+        return cls(start, end, slice_width(end - start, width, count, min_span))
 
     def __len__(self) -> int:
         return ceil_div(self.end - self.start, self.width)

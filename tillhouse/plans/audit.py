@@ -1,6 +1,7 @@
 """The warehouse's own records: one audit row per table, and the high-water mark of landing."""
 
 import json
+import logging
 from collections.abc import Mapping
 from datetime import datetime
 
@@ -15,6 +16,8 @@ from tillhouse.settings import FIRST_RUN
 from tillhouse.sources.inputs import find_input, read_raw
 from tillhouse.sources.tables import Warehouse
 
+log = logging.getLogger(__name__)
+
 AUDIT_TABLE = "meta.load_audit"
 MARK_TABLE = "meta.high_water_mark"
 
@@ -46,12 +49,15 @@ def record_loads(
 
 def read_mark(warehouse: Warehouse) -> datetime | None:
     """The instant up to which changes have been landed, if any have."""
-    stored = warehouse.table(MARK_TABLE).read().select(F.unix_micros("mark")).first()
+    table = warehouse.table(MARK_TABLE)
+    stored = table.read().select(F.unix_micros("mark")).first() if table.exists() else None
     return None if stored is None else EPOCH + stored[0] * MICROSECOND
 
 
 def store_mark(warehouse: Warehouse, mark: datetime) -> None:
     """Record that changes before ``mark`` have been landed. This is the last step of a landing run."""
+    if (earlier := read_mark(warehouse)) and earlier > as_instant(mark):
+        log.warning("the high-water mark falls from %s to %s, so later changes count as outstanding", earlier, mark)
     warehouse.table(MARK_TABLE).replace(literal_rows(warehouse.spark, [(as_instant(mark),)], HIGH_WATER_MARK))
 
 

@@ -1,22 +1,26 @@
 """Landing every day that missed runs left outstanding."""
 
 from datetime import date, datetime
+from functools import partial
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
 from tillhouse.functions.dates import utc_date
-from tillhouse.operators.frames import union_tagged, with_zero_counts
+from tillhouse.operators.frames import union_all, union_tagged, with_zero_counts
 from tillhouse.operators.ranges import TimeSlices, TimeWindow, as_instant
 from tillhouse.plans import extracts
 from tillhouse.plans.audit import AUDIT_TABLE, read_mark, record_loads, store_mark
+from tillhouse.plans.landed import held_windows, holding, joined
 from tillhouse.quality.rules import collect_findings, standing_report
-from tillhouse.schemas import schema_of
+from tillhouse.schemas import extended
 from tillhouse.session import concurrently
 from tillhouse.settings import CATCH_UP_RUN, FIRST_MARK
 from tillhouse.sources.inputs import RawTables, find_input, read_raw
-from tillhouse.sources.tables import Warehouse, publish_all
+from tillhouse.sources.storage import checkpointed
+from tillhouse.sources.tables import Table, Warehouse, publish_all
 
 LANDING_TABLES = ("lz.customer", "lz.salesorder", "lz.salesorderitem")
 MINUTES_PER_DAY = 24 * 60
@@ -43,32 +47,53 @@ def _own_first_day(warehouse: Warehouse) -> date:
     return audited if mark is None else min(audited, mark.date())
 
 
+def _missing_days(table: Table, days: TimeSlices) -> dict[int, TimeWindow]:
+    """The days, by number, that the table doesn't hold completely, whichever job landed its rows."""
+    spans = joined(chain.from_iterable(held_windows(table).values()))
+    return {number: day for number, day in enumerate(days) if not any(span.covers(day) for span in spans)}
+
+
 def first_unfinished(warehouse: Warehouse, days: TimeSlices) -> datetime:
     """The start of the first day that some landing table lacks, or that the mark hasn't passed."""
     mark = read_mark(warehouse) or days.window.start
-    landed = set.intersection(*(set(warehouse.table(name).folders_by_label()) for name in LANDING_TABLES))
-    return next((day.start for day in days if day.end > mark or _label(day) not in landed), days.window.end)
+    missing = set().union(*(_missing_days(warehouse.table(name), days) for name in LANDING_TABLES))
+    return next((day.start for number, day in enumerate(days) if day.end > mark or number in missing), days.window.end)
+
+
+def _without_landed_parts(rows: DataFrame, table: Table, missing: dict[int, TimeWindow]) -> DataFrame:
+    """Leave out of each day what a window that covers only some of it has landed already."""
+    folders, partly = table.folders_by_label(), []
+    for label, windows in held_windows(table).items():
+        if numbers := [number for number, day in missing.items() if any(map(day.overlaps, windows))]:
+            partly.append(table.read_folders([folders[label]]).select(F.explode(F.lit(numbers)).alias("slice_no"), "*"))
+    return rows.subtract(union_all(partly)) if partly else rows
+
 
+def land_days(raw: RawTables, warehouse: Warehouse, days: TimeSlices) -> None:
+    """Append to each table the days that it lacks, under their labels, scanning the sources once for all days."""
 
-def land_days(raw: RawTables, warehouse: Warehouse, days: TimeSlices) -> RawTables:
-    """Append each day's three extracts under that day's label, scanning the sources once for all days."""
+    def land(name: str, sliced: DataFrame) -> None:
+        table = warehouse.table(name)
+        if missing := _missing_days(table, days):
+            rows = _without_landed_parts(sliced.where(F.col("slice_no").isin(*missing)), table, missing)
+            targets = {number: (name, _label(day)) for number, day in missing.items()}
+            drafts = warehouse.stage_routed(rows.select("*", _window_day(days, "slice_no")), F.col("slice_no"), targets)
+            publish_all(holding(draft, missing[number]) for number, draft in drafts.items())
 
-    def land(name: str, sliced: DataFrame) -> DataFrame:
-        rows = sliced.select("*", _window_day(days, "slice_no"))
-        targets = {number: (name, _label(day)) for number, day in enumerate(days)}
-        drafts = warehouse.stage_routed(rows, F.col("slice_no"), targets).values()
-        publish_all(drafts)
-        return warehouse.table(name).read_folders([draft.folder for draft in drafts], rows.schema)
+    def land_orders_and_customers() -> None:
+        stored = checkpointed(orders)
+        land("lz.salesorder", stored)
+        land("lz.customer", extracts.customers_by_slice(raw.customers, stored))
 
-    def land_orders_and_customers() -> tuple[DataFrame, DataFrame]:
-        orders = land("lz.salesorder", extracts.changed_orders_by_slice(raw.orders, raw.items, days))
-        return land("lz.customer", extracts.customers_by_slice(raw.customers, orders)), orders
+    orders, items = extracts.changed_pairs_by_slice(raw.orders, raw.items, days)
+    steps = {"parents": land_orders_and_customers, "items": partial(land, "lz.salesorderitem", items)}
+    concurrently(warehouse.spark, steps)
 
-    def land_items() -> DataFrame:
-        return land("lz.salesorderitem", extracts.changed_items_by_slice(raw.orders, raw.items, days))
 
-    landed = concurrently(warehouse.spark, {"parents": land_orders_and_customers, "items": land_items})
-    return RawTables(*landed["parents"], landed["items"])
+def _landed_on(warehouse: Warehouse, name: str, window: TimeWindow) -> DataFrame:
+    table = warehouse.table(name)
+    in_window = (F.col("window_day") >= window.start.date()) & (F.col("window_day") < window.end.date())
+    return table.read(extended(table.schema, window_day=DateType())).where(in_window)
 
 
 def landing_catch_up(
@@ -83,7 +108,8 @@ def landing_catch_up(
 
     The marks come from the source folder's audit table if it has one, else from the warehouse's. Days
     are landed in order, ``days_per_scan`` at a time, and the high-water mark follows once all their
-    tables are complete. A restart resumes at the first unfinished day.
+    tables are complete. A restart resumes at the first unfinished day. What any landing job has landed
+    isn't landed again; the rows of a longer window count for its last day.
     """
     raw, warehouse = read_raw(spark, source_dir), Warehouse(spark, warehouse_dir)
     earlier_audit = find_input(spark, source_dir, "load_audit")
@@ -91,13 +117,13 @@ def landing_catch_up(
     days = TimeWindow(first_day, max(first_day, as_instant(run_date).date())).sliced(MINUTES_PER_DAY)
     outstanding = TimeWindow(first_unfinished(warehouse, days), days.window.end)
     for stretch in outstanding.sliced(days_per_scan * MINUTES_PER_DAY):
-        landed = land_days(raw, warehouse, stretch.sliced(MINUTES_PER_DAY))
-        findings = collect_findings(standing_report(landed.by_name()), "lz")
-        record_loads(warehouse, stretch.end, findings, earlier_audit)
-        store_mark(warehouse, stretch.end)
-
-    stored_days = {name: warehouse.table(name).read(schema_of(window_day=DateType())) for name in LANDING_TABLES}
-    in_run = (F.col("window_day") >= first_day) & (F.col("window_day") < days.window.end.date())
-    counts = union_tagged(stored_days, "table_name").where(in_run).withColumn("n_rows", F.lit(1))
+        land_days(raw, warehouse, stretch.sliced(MINUTES_PER_DAY))
+        landed = {name.removeprefix("lz."): _landed_on(warehouse, name, stretch) for name in LANDING_TABLES}
+        reached = max(stretch.end, read_mark(warehouse) or stretch.end)
+        record_loads(warehouse, reached, collect_findings(standing_report(landed), "lz"), earlier_audit)
+        store_mark(warehouse, reached)
+
+    stored_days = {name: _landed_on(warehouse, name, days.window).select("window_day") for name in LANDING_TABLES}
+    counts = union_tagged(stored_days, "table_name").withColumn("n_rows", F.lit(1))
     table_name = F.explode(F.lit(list(LANDING_TABLES))).alias("table_name")
     return with_zero_counts(counts, spark.range(len(days)).select(_window_day(days, "id"), table_name))

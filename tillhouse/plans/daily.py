@@ -1,16 +1,25 @@
-"""The daily chain from the source to the mart."""
+"""The daily chains from the source to the mart: one that replaces every layer, and one that keeps history."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.text import DIRT_PATTERN
-from tillhouse.plans.audit import store_mark
+from tillhouse.operators.ranges import TimeSlices, TimeWindow
+from tillhouse.plans.audit import read_mark, record_loads, store_mark
+from tillhouse.plans.cleansing import CleansedTables, cleanse
 from tillhouse.plans.landing import land_window, load_window
-from tillhouse.plans.mart import load_mart
-from tillhouse.plans.ods import load_cleansed
-from tillhouse.settings import FIRST_RUN
-from tillhouse.sources.inputs import read_raw
+from tillhouse.plans.mart import flatten, load_mart
+from tillhouse.plans.merging import merge_into_mart, stored_near, taken_over
+from tillhouse.plans.ods import load_cleansed, read_cleansed
+from tillhouse.plans.upserts import merge_cleansed
+from tillhouse.quality.rules import collect_findings, standing_report
+from tillhouse.schemas import MART_TABLE
+from tillhouse.session import concurrently
+from tillhouse.settings import FIRST_MARK, FIRST_RUN, SECOND_RUN
+from tillhouse.sources.inputs import RawTables, read_raw
+from tillhouse.sources.storage import checkpointed
 from tillhouse.sources.tables import Warehouse
 
 
@@ -28,8 +37,8 @@ def warehouse_daily_run(
 
     Each stage reads what the one before published, so a failure stops the later ones. Every table is
     replaced whole and the high-water mark moves last, so the run can simply be started again, also if
-    its window starts at that mark (``from_mark``). All layers hold this window only; the upsert jobs are
-    the ones that keep history.
+    its window starts at that mark (``from_mark``). All layers hold this window only; the cumulative
+    run is the one that keeps history.
     """
     warehouse = Warehouse(spark, warehouse_dir)
     window = load_window(warehouse, run_time, interval_days, from_mark)
@@ -37,3 +46,48 @@ def warehouse_daily_run(
     mart = load_mart(load_cleansed(landed, warehouse, window.end, pattern), warehouse, window.end)
     store_mark(warehouse, window.end)
     return mart
+
+
+def merge_window(raw: RawTables, warehouse: Warehouse, window: TimeWindow, pattern: str = DIRT_PATTERN) -> None:
+    """Land one window, merge it into the cleansed tables and its items into the mart, audit, and move the mark."""
+    spark, mart = warehouse.spark, warehouse.table(MART_TABLE)
+    cleansed = cleanse(land_window(raw, warehouse, window, advance_mark=False), pattern).by_name()
+    batches = concurrently(spark, {name: partial(checkpointed, rows) for name, rows in cleansed.items()})
+    items = merge_cleansed(CleansedTables(*batches.values()), warehouse)["salesorderitem"].batch
+
+    orders = checkpointed(stored_near(warehouse.table("ods.salesorder"), items, "order_id"))
+    customers = stored_near(warehouse.table("ods.customer"), orders, "customer_id")
+    products = stored_near(warehouse.table("ods.product"), items, "product_id")
+    merge_into_mart(mart, flatten(CleansedTables(customers, products, orders, items)))
+
+    findings = collect_findings(standing_report(read_cleansed(warehouse).by_name()), "ods")
+    findings |= collect_findings(standing_report({"sales_order_item_flat": mart.read()}), "dm")
+    record_loads(warehouse, window.end, findings)
+    store_mark(warehouse, window.end)
+
+
+def warehouse_cumulative_run(
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    *,
+    run_time: datetime = SECOND_RUN,
+    interval_days: int = 1,
+    pattern: str = DIRT_PATTERN,
+) -> DataFrame:
+    """Merge every window from the high-water mark to the run time into the cleansed tables and the mart.
+
+    Nothing is deleted, and only the id ranges that a window changes are rewritten. The mark moves after each window's
+    mart, so a restart repeats the unfinished window, which changes nothing that was merged already. A run at the mark
+    repeats the latest window, and an earlier one does nothing. A new warehouse starts with the stored customers and
+    the mart of ``source_dir``. Returns the whole mart.
+    """
+    raw, warehouse = read_raw(spark, source_dir), Warehouse(spark, warehouse_dir)
+    taken_over(warehouse.table("ods.customer"), source_dir, "stored_customer")
+    mart = taken_over(warehouse.table(MART_TABLE), source_dir, "sales_order_item_flat")
+    latest = TimeWindow.ending_at(run_time, interval_days)
+    mark = read_mark(warehouse) or min(FIRST_MARK, latest.start)
+    outstanding = latest if mark == latest.end else TimeWindow(mark, max(mark, latest.end))
+    for window in TimeSlices(outstanding, timedelta(days=interval_days)):
+        merge_window(raw, warehouse, window, pattern)
+    return mart.read()

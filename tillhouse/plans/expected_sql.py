@@ -320,7 +320,7 @@ GROUP BY id"""
 # ---- Mart
 
 
-def _flat(customers: str, orders: str, items: str) -> str:
+def _joined(customers: str, products: str, orders: str, items: str) -> str:
     return f"""
     SELECT item_id, order_id, trim(order_number, ' ') AS order_number, o.created_at AS order_created_at,
            order_total::DOUBLE AS order_total, total_qty_ordered, customer_id,
@@ -328,10 +328,14 @@ def _flat(customers: str, orders: str, items: str) -> str:
            email AS customer_email, product_id, trim(product_sku, ' ') AS product_sku,
            trim(product_name, ' ') AS product_name, price::DOUBLE AS item_price,
            qty_ordered AS item_qty_order, line_total::DOUBLE AS item_unit_total
-    FROM ({_cleansed_items(items)}) i
-    JOIN ({_cleansed_orders(orders)}) o ON o.id = i.order_id
-    JOIN ({_cleansed_customers(customers)}) c ON c.id = o.customer_id
-    JOIN ({_products(items)}) p USING (product_id)"""
+    FROM ({items}) i
+    JOIN ({orders}) o ON o.id = i.order_id
+    JOIN ({customers}) c ON c.id = o.customer_id
+    JOIN ({products}) p USING (product_id)"""
+
+
+def _flat(customers: str, orders: str, items: str) -> str:
+    return _joined(_cleansed_customers(customers), _products(items), _cleansed_orders(orders), _cleansed_items(items))
 
 
 FULL_MART = _flat("raw_customer", "raw_salesorder", "raw_salesorderitem")
@@ -409,6 +413,75 @@ WITH customers AS ({MERGED_CUSTOMERS}), products AS ({MERGED_PRODUCTS}),
 SELECT table_name, action, count(actions.action) AS n_rows
 FROM expected LEFT JOIN actions USING (table_name, action) GROUP BY ALL"""
 
+
+def _merged_day(n: int, start: str, end: str) -> str:
+    """The tables ``c``, ``p``, ``o`` and ``mart`` after day ``n``, from those after the day before."""
+
+    def merged(table: str, batch: str, columns: list[str], **rules) -> str:
+        rows = _merged(f"FROM {table}{n - 1}", batch, columns, **rules)
+        return f"{table}{n} AS (SELECT * EXCLUDE (action) FROM ({rows}))"
+
+    changed = f"{within('i.modified_at', start, end)} OR {within('o.modified_at', start, end)}"
+    orders = f"FROM ({_cleansed_orders(f'landed_o{n}')}) WHERE customer_id IN (SELECT id FROM c{n})"
+    return f"""
+    landed_i{n} AS (SELECT DISTINCT i.* FROM {_PAIRS} WHERE {changed}),
+    landed_o{n} AS (SELECT DISTINCT o.* FROM {_PAIRS} WHERE {changed}),
+    landed_c{n} AS (FROM raw_customer WHERE id IN (SELECT customer_id FROM landed_o{n})),
+    {merged("c", _cleansed_customers(f"landed_c{n}"), CUSTOMER.names)},
+    {merged("p", _products(f"landed_i{n}"), PRODUCT.names)},
+    {merged("o", orders, ORDER.names, preserve="created_at")},
+    flat{n} AS ({_joined(f"FROM c{n}", f"FROM p{n}", f"FROM o{n}", _cleansed_items(f"landed_i{n}"))}),
+    {merged("mart", f"FROM flat{n}", MART.names, key_size=2)}"""
+
+
+TWO_DAY_CUMULATIVE_MART = f"""
+WITH c0 AS (FROM stored_customer), p0 AS (FROM raw_salesorderitem LIMIT 0), o0 AS (FROM raw_salesorder LIMIT 0),
+     mart0 AS (FROM sales_order_item_flat),
+     {_merged_day(1, "2021-07-06", "2021-07-07")},
+     {_merged_day(2, "2021-07-07", "2021-07-08")}
+FROM mart2"""
+
+
+def _built(layer: str, table: str, rows: str, amount: str | None = None, grain: str | None = None) -> str:
+    total = f"coalesce(sum({amount}::DECIMAL(22,2)), 0)" if amount else "NULL"
+    counted = f"DISTINCT {grain}" if grain else "*"
+    return f"""SELECT '{layer}' AS layer, '{table}' AS table_name, count({counted}) AS n_rows,
+                      {total}::DECIMAL(22,2) AS total_amount FROM {rows}"""
+
+
+_ANALYSIS_GRAINS = {
+    "mart_features": None,
+    "customer_rfm": "(customer_id, customer_name)",
+    "sales_monthly": f"date_trunc('month', {utc('order_created_at')})",
+    "sales_weekly": f"date_trunc('week', {utc('order_created_at')})",
+    "monthly_sales_summary": f"date_trunc('month', {utc('order_created_at')})",
+}
+
+FIRST_BUILD_TOTALS = f"""
+WITH source_c AS (SELECT * EXCLUDE (file_name, line_no) FROM ({SOURCE_CUSTOMERS})),
+     source_o AS (SELECT * EXCLUDE (file_name, line_no) FROM ({SOURCE_ORDERS})
+                  WHERE customer_id IN (SELECT id FROM source_c)),
+     source_i AS (SELECT * EXCLUDE (file_name, line_no) FROM ({SOURCE_ITEMS})
+                  WHERE order_id IN (SELECT id FROM source_o)),
+     lz_i AS (FROM source_i),
+     lz_o AS (FROM source_o WHERE id IN (SELECT order_id FROM lz_i)),
+     lz_c AS (FROM source_c WHERE id IN (SELECT customer_id FROM lz_o)),
+     ods_c AS ({_cleansed_customers("lz_c")}), ods_p AS ({_products("lz_i")}),
+     ods_o AS (FROM ({_cleansed_orders("lz_o")}) WHERE customer_id IN (SELECT id FROM ods_c)),
+     ods_i AS (FROM ({_cleansed_items("lz_i")})
+               WHERE order_id IN (SELECT id FROM ods_o) AND product_id IN (SELECT product_id FROM ods_p)),
+     mart AS ({_joined("FROM ods_c", "FROM ods_p", "FROM ods_o", "FROM ods_i")})
+""" + union_all(
+    [
+        *(_built(layer, "customer", f"{layer}_c") for layer in ("source", "lz", "ods")),
+        *(_built(layer, "salesorder", f"{layer}_o", "order_total") for layer in ("source", "lz", "ods")),
+        *(_built(layer, "salesorderitem", f"{layer}_i", "line_total") for layer in ("source", "lz", "ods")),
+        _built("ods", "product", "ods_p"),
+        _built("dm", "sales_order_item_flat", "mart", "item_unit_total"),
+        *(_built("analysis", name, "mart", "item_unit_total", grain) for name, grain in _ANALYSIS_GRAINS.items()),
+    ]
+)
+
 _LANDING_AUDIT_ROWS = union_all(
     f"""SELECT 'lz.{table}' AS table_name, {at("2021-07-07")} AS last_loaded,
                printf('{{"row_count":%d,"null_ids":%d}}', count(*), count(*) - count({key})) AS data_quality

@@ -2,15 +2,19 @@
 
 An order row and one of its item rows form a pair, which is changed if either was modified in the window.
 Written as a join with an OR, that shuffles both tables whole and multiplies their versions. Here the
-window filter goes to the scans and yields the touched order ids, a bitmap of them discards the rest of
-history before any shuffle, and each side then meets one summary row of the other.
+window filter goes to one key scan per table and yields the touched order ids. Their ranges go to the one
+scan of whole rows, a bitmap of them discards the rest of history before any shuffle, and each side then
+meets one summary row of the other.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import join_on, look_up, narrow_to_keys
+from tillhouse.operators.joins import KeyFilter, join_on, look_up, narrow_to_keys
 from tillhouse.operators.ranges import TimeSlices, TimeWindow
+from tillhouse.session import concurrently
 from tillhouse.sources.storage import checkpointed
 
 
@@ -19,12 +23,18 @@ def touched_order_ids(orders: DataFrame, items: DataFrame, window: TimeWindow) -
     return items.where(window.contains()).select("order_id").union(orders.where(window.contains()).select("id"))
 
 
+def _touched(orders: DataFrame, items: DataFrame, window: TimeWindow) -> DataFrame:
+    return checkpointed(touched_order_ids(orders, items, window))
+
+
 def _candidates(orders: DataFrame, items: DataFrame, window: TimeWindow) -> tuple[DataFrame, DataFrame]:
-    touched = touched_order_ids(orders, items, window)
-    return (
-        narrow_to_keys(orders, "id", touched, "order_id"),
-        narrow_to_keys(items, "order_id", touched, "order_id"),
-    )
+    touched = KeyFilter(_touched(orders, items, window), "order_id")
+    return touched.narrow(orders, "id"), touched.narrow(items, "order_id")
+
+
+def _stored_candidates(orders: DataFrame, items: DataFrame, window: TimeWindow) -> tuple[DataFrame, ...]:
+    steps = {side: partial(checkpointed, rows) for side, rows in enumerate(_candidates(orders, items, window))}
+    return tuple(concurrently(orders.sparkSession, steps).values())
 
 
 def _of_changed_pairs(
@@ -69,14 +79,32 @@ def changed_orders_by_slice(orders: DataFrame, items: DataFrame, slices: TimeSli
     return _of_changed_pairs_by_slice(orders, "id", items, "order_id", slices)
 
 
+def changed_pairs(orders: DataFrame, items: DataFrame, window: TimeWindow) -> tuple[DataFrame, DataFrame]:
+    """``changed_orders`` and ``changed_items`` from the same scans."""
+    orders, items = _stored_candidates(orders, items, window)
+    return (
+        _of_changed_pairs(orders, "id", items, "order_id", window),
+        _of_changed_pairs(items, "order_id", orders, "id", window),
+    )
+
+
+def changed_pairs_by_slice(orders: DataFrame, items: DataFrame, slices: TimeSlices) -> tuple[DataFrame, DataFrame]:
+    """``changed_orders_by_slice`` and ``changed_items_by_slice`` from the same scans."""
+    orders, items = _stored_candidates(orders, items, slices.window)
+    return (
+        _of_changed_pairs_by_slice(orders, "id", items, "order_id", slices),
+        _of_changed_pairs_by_slice(items, "order_id", orders, "id", slices),
+    )
+
+
 def whole_order_items(orders: DataFrame, items: DataFrame, window: TimeWindow) -> DataFrame:
     """Every item row of a touched order, unchanged siblings and repeats included."""
-    return look_up(items, "order_id", touched_order_ids(orders, items, window), "order_id")
+    return look_up(items, "order_id", _touched(orders, items, window), "order_id")
 
 
 def touched_orders(orders: DataFrame, items: DataFrame, window: TimeWindow) -> DataFrame:
     """Every version of a touched order, whether or not it has items."""
-    return look_up(orders, "id", touched_order_ids(orders, items, window), "order_id")
+    return look_up(orders, "id", _touched(orders, items, window), "order_id")
 
 
 def customers_of(customers: DataFrame, orders: DataFrame) -> DataFrame:

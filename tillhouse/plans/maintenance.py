@@ -2,11 +2,13 @@
 
 from collections.abc import Sequence
 from datetime import date
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.schemas import INT, MART, MART_KEY, MART_TABLE, extended
+from tillhouse.plans.landed import held_windows, holding
+from tillhouse.schemas import INT, MART, MART_KEY, MART_ORDER, MART_TABLE, extended
 from tillhouse.session import concurrently
 from tillhouse.settings import FIRST_EXPORT_DATE, HASH_PARTITIONS
 from tillhouse.sources.formats import CSV
@@ -18,13 +20,13 @@ def _publish_if_complete(draft: Draft, original: DataFrame) -> DataFrame:
     sizes = concurrently(original.sparkSession, {"written": draft.rows.count, "original": original.count})
     if sizes["written"] != sizes["original"]:
         raise RuntimeError(f"{draft.folder} holds {sizes['written']} rows instead of {sizes['original']}")
-    return draft.publish()
+    return holding(draft, *chain.from_iterable(held_windows(draft.table).values())).publish()
 
 
 def _current_rows(table: Table) -> DataFrame:
     if not table.exists():
         raise FileNotFoundError(f"there is no table at {table.path}")
-    return table.read()
+    return table.read_as_stored()
 
 
 def hash_partition(
@@ -35,14 +37,16 @@ def hash_partition(
     Returns the new table with each row's ``partition_no``.
     """
     rows = _current_rows(table) if rows is None else rows
-    _publish_if_complete(table.stage_hashed(rows, key, partitions), rows)
+    order = [name for name in MART_ORDER if name in rows.columns]
+    _publish_if_complete(table.stage_hashed(rows, key, partitions, order), rows)
     return table.read(extended(rows.schema, **{PARTITION_COLUMN: INT}))
 
 
 def consolidate(table: Table) -> DataFrame:
     """Rewrite all partitions and appends of a table as one unpartitioned table of the same name.
 
-    The scan packs small files into full tasks, so this compacts the table without a shuffle.
+    Every stored column stays, and so does the record of the windows that a landing table holds. The scan
+    packs small files into full tasks, so this compacts the table without a shuffle.
     """
     rows = _current_rows(table)
     return _publish_if_complete(table.stage(rows), rows)
@@ -80,8 +84,7 @@ def landing_consolidate(
     table = Warehouse(spark, warehouse_dir).table("lz.customer")
     if not table.exists():
         table.stage_hashed(read_customers(spark, source_dir), ["id"], partitions).publish()
-    customers = consolidate(table)
-    return customers.groupBy(*customers.columns).agg(F.count("*").alias("n_copies"))
+    return consolidate(table).groupBy(*table.schema.names).agg(F.count("*").alias("n_copies"))
 
 
 def mart_export(

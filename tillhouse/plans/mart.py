@@ -12,7 +12,7 @@ from tillhouse.plans.audit import record_loads
 from tillhouse.plans.cleansing import PRODUCT_TEXT, CleansedTables
 from tillhouse.plans.ods import cleansed_input
 from tillhouse.quality.rules import ROW_COUNT, collect_findings, enforce_constraints, standing_report
-from tillhouse.schemas import MART, MART_KEY, MART_TABLE, MAX_LENGTH
+from tillhouse.schemas import MART, MART_KEY, MART_ORDER, MART_TABLE, MAX_LENGTH
 from tillhouse.settings import FIRST_RUN
 from tillhouse.sources.inputs import RawTables, read_raw
 from tillhouse.sources.tables import Warehouse
@@ -86,7 +86,7 @@ def flatten_unchecked(raw: RawTables) -> DataFrame:
 
 def load_mart(cleansed: CleansedTables, warehouse: Warehouse, run_time: datetime) -> DataFrame:
     """Replace and audit the mart, and return it. It is published only if its constraints hold."""
-    draft = warehouse.table(MART_TABLE).stage_hashed(flatten(cleansed), MART_KEY)
+    draft = warehouse.table(MART_TABLE).stage_hashed(flatten(cleansed), MART_KEY, order=MART_ORDER)
     findings = enforce_constraints({"sales_order_item_flat": draft.rows}, "dm")
     mart = draft.publish()
     record_loads(warehouse, run_time, findings)

@@ -13,12 +13,13 @@ from tillhouse.operators.frames import with_zero_counts
 from tillhouse.operators.ranges import IdSlices, TimeSlices, TimeWindow, slice_width
 from tillhouse.operators.ranking import number_rows
 from tillhouse.plans import extracts
+from tillhouse.plans.landed import held_windows, holding, land, with_window_day
 from tillhouse.plans.landing import RawTableName, read_changes
 from tillhouse.schemas import ID_COLUMN
-from tillhouse.settings import FIRST_MARK, FIRST_RUN, ID_SLICES, MIN_SLICE_SIZE, PAGE_ROWS, SLICE_MINUTES
+from tillhouse.settings import FIRST_MARK, FIRST_RUN, ID_SLICES, MIN_ID_SPAN, PAGE_ROWS, SLICE_MINUTES
 from tillhouse.sources.inputs import read_customers, read_items, read_orders
 from tillhouse.sources.storage import checkpointed
-from tillhouse.sources.tables import Warehouse, publish_all
+from tillhouse.sources.tables import Table, Warehouse, publish_all
 
 log = logging.getLogger(__name__)
 
@@ -36,6 +37,15 @@ def _read_changes_by_slice(spark: SparkSession, source_dir: str, table: RawTable
     return extract[table](orders, items, slices)
 
 
+def _require_same_slicing(landing: Table, slices: TimeSlices) -> None:
+    """Only a table that holds nothing but slices of this very slicing can have one of them replaced."""
+    expected = {f"slice-{number}": [piece] for number, piece in enumerate(slices)}
+    for label, windows in held_windows(landing).items():
+        if windows and windows != expected.get(label):
+            start, end = windows[0].start, windows[-1].end
+            raise ValueError(f"{landing.path} holds {start} to {end}, which is no slice of this window; land it whole")
+
+
 def landing_time_slices(
     spark: SparkSession,
     source_dir: str,
@@ -51,7 +61,8 @@ def landing_time_slices(
     """Land changed items in slices of the window, six hours each unless a length or count is given.
 
     All slices come from one scan and are stored apart, so ``retry_slice`` can load one of them again
-    without touching the others. An item stands in each slice in which it or its order changed.
+    without touching the others; a retry of another window or slicing than the stored one is refused. An
+    item stands in each slice in which it or its order changed.
     """
     warehouse, name = Warehouse(spark, warehouse_dir), f"lz.{table}"
     landing = warehouse.table(name)
@@ -60,12 +71,15 @@ def landing_time_slices(
         rows = _read_changes_by_slice(spark, source_dir, table, slices)
         emptied = landing.stage_empty()
         targets = {number: (name, f"slice-{number}") for number in range(len(slices))}
+        drafts = warehouse.stage_routed(with_window_day(rows, slices.window), F.col("slice_no"), targets)
         # The empty replacement has the lowest number, so it discards only what earlier runs landed.
-        publish_all([emptied, *warehouse.stage_routed(rows, F.col("slice_no"), targets).values()])
+        publish_all([emptied, *(holding(draft, slices[number]) for number, draft in drafts.items())])
     else:
+        _require_same_slicing(landing, slices)
         changed = read_changes(spark, source_dir, table, slices[retry_slice])
         rows = changed.select(F.lit(retry_slice).alias("slice_no"), "*")
-        landing.append(rows, f"slice-{retry_slice}")
+        draft = landing.stage(with_window_day(rows, slices.window), f"slice-{retry_slice}")
+        holding(draft, slices[retry_slice]).publish()
     return (
         landing.read(rows.schema)
         .where(F.isnotnull("slice_no"))
@@ -88,19 +102,20 @@ def landing_id_slices(
     end: datetime = FIRST_RUN,
     slice_count: int | None = None,
     slice_ids: int | None = None,
+    min_span: int = MIN_ID_SPAN,
 ) -> DataFrame:
     """Land changed items in equal id ranges, four unless a count or a width in ids is given.
 
-    Returns each range with the rows and ids it holds. Rows without an id are in no range, and if no
-    range is left the load is skipped.
+    Returns each range with the rows and ids it holds. A count doesn't divide a span of up to ``min_span``
+    ids. Rows without an id are in no range, and if no range is left the load is skipped.
     """
-    key = ID_COLUMN[table]
-    changed = checkpointed(read_changes(spark, source_dir, table, TimeWindow(start, end)).where(F.isnotnull(key)))
+    key, window = ID_COLUMN[table], TimeWindow(start, end)
+    changed = checkpointed(read_changes(spark, source_dir, table, window).where(F.isnotnull(key)))
     lowest, highest = changed.agg(F.min(key), F.max(key)).first()
-    slices = IdSlices.covering(lowest, highest, slice_ids, _or_default(slice_count, slice_ids, ID_SLICES))
+    slices = IdSlices.covering(lowest, highest, slice_ids, _or_default(slice_count, slice_ids, ID_SLICES), min_span)
     sliced = changed.withColumn("slice_no", slices.number_of(key))
     if slices:
-        sliced = Warehouse(spark, warehouse_dir).table(f"lz.{table}").replace(sliced, partition_by="slice_no")
+        sliced = land(Warehouse(spark, warehouse_dir).table(f"lz.{table}"), sliced, window, partition_by="slice_no")
     else:
         log.info("%s has no changes between %s and %s; the load is skipped", table, start, end)
     counts = sliced.groupBy("slice_no").agg(F.count("*").alias("n_rows"), F.count_distinct(key).alias("n_ids"))
@@ -121,7 +136,7 @@ def paginate(rows: DataFrame, page_rows: int | None = None, page_count: int | No
     instead of once per page.
     """
     numbered, total = number_rows(rows, rows.columns, "row_no")
-    size = slice_width(total, _or_default(page_rows, page_count, PAGE_ROWS), page_count, MIN_SLICE_SIZE)
+    size = slice_width(total, _or_default(page_rows, page_count, PAGE_ROWS), page_count)
     page_no = F.call_function("div", F.col("row_no") - 1, F.lit(size))
     on_page = F.least(F.lit(size), total - page_no * size).cast("int")
     return numbered.select("row_no", page_no.alias("page_no"), on_page.alias("page_rows"), *rows.columns)
@@ -140,4 +155,4 @@ def landing_pages(
 ) -> DataFrame:
     """Land changed items numbered in one total order, in pages of 1000 unless a size or count is given."""
     pages = paginate(read_changes(spark, source_dir, table, TimeWindow(start, end)), page_rows, page_count)
-    return Warehouse(spark, warehouse_dir).table(f"lz.{table}").replace(pages)
+    return land(Warehouse(spark, warehouse_dir).table(f"lz.{table}"), pages, TimeWindow(start, end))

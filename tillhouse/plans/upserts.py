@@ -2,58 +2,65 @@
 
 A batch holds the rows modified from ``since`` on. A warehouse that doesn't have the table yet first
 gets the history before that, or up to ``loaded_until``, which makes the overlap an unchanged replay.
-Each merged table is published whole, with the ``action`` that the merge took on every row. Stored rows
-that the batch can't touch go straight from the old files to the new ones, without a shuffle.
+The single merges return the whole table, with the ``action`` that was taken on every row.
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import to_cents
 from tillhouse.operators.dedupe import keep_latest
 from tillhouse.operators.frames import literal_rows, union_tagged, with_zero_counts
-from tillhouse.operators.merge import MERGE_ACTIONS, merge_changes
+from tillhouse.operators.merge import MERGE_ACTIONS
 from tillhouse.operators.ranges import as_instant
 from tillhouse.plans import cleansing
 from tillhouse.plans.audit import record_loads
+from tillhouse.plans.cleansing import CleansedTables
 from tillhouse.plans.mart import flatten
+from tillhouse.plans.merging import Merged, merge_into, merge_into_mart, stored_near, taken_over
 from tillhouse.plans.ods import cleansed_input
 from tillhouse.quality.counting import count_where
 from tillhouse.quality.rules import collect_findings, standing_checks
-from tillhouse.schemas import ID_COLUMN, MART_AMOUNTS, MART_KEY, MART_TABLE
+from tillhouse.schemas import ID_COLUMN, MART_TABLE
 from tillhouse.session import concurrently
 from tillhouse.settings import FIRST_MARK, FIRST_RUN
-from tillhouse.sources.inputs import find_input, read_customers, read_items, read_orders
+from tillhouse.sources.id_ranges import store_in_ranges
+from tillhouse.sources.inputs import read_customers, read_items, read_orders
 from tillhouse.sources.storage import checkpointed
-from tillhouse.sources.tables import Table, Warehouse
+from tillhouse.sources.tables import Warehouse
 
 SKIPPED = "skipped"
 
+# What a stored row keeps when it is updated.
+_PRESERVED = {"salesorder": ("created_at",)}
 
-@dataclass(frozen=True)
-class Upsert:
-    """A ``batch`` with one row per key, made from ``raw`` rows, and the ``stored`` rows of its ``table``."""
 
-    table: Table
-    key: str
-    stored: DataFrame
-    raw: DataFrame
-    batch: DataFrame
-    preserve: tuple[str, ...] = ()
+def _merge(warehouse: Warehouse, name: str, batch: DataFrame) -> Merged:
+    return merge_into(warehouse.table(f"ods.{name}"), batch, [ID_COLUMN[name]], preserve=_PRESERVED.get(name, ()))
 
-    def run(self) -> DataFrame:
-        """Publish the merged table and return it."""
-        return self.table.replace(merge_changes(self.stored, self.batch, [self.key], self.raw, preserve=self.preserve))
 
+def merge_cleansed(batch: CleansedTables, warehouse: Warehouse) -> dict[str, Merged]:
+    """Merge checkpointed batches, parents first, without the orders and items whose parent isn't stored by then."""
+    parents = {"customer": batch.customers, "product": batch.products}
+    merged = concurrently(warehouse.spark, {name: partial(_merge, warehouse, name, parents[name]) for name in parents})
 
-def _stored_or_earlier(table: Table, source_dir: str, input_name: str) -> DataFrame:
-    earlier = None if table.exists() else find_input(table.spark, source_dir, input_name)
-    return table.read() if earlier is None else earlier
+    def merge_with_parents(name: str, marked: DataFrame) -> None:
+        merged[name] = _merge(warehouse, name, checkpointed(marked.where(F.isnull("missing")).drop("missing")))
+
+    customers = stored_near(merged["customer"].table, batch.orders, "customer_id")
+    merge_with_parents("salesorder", cleansing.mark_orphan_orders(batch.orders, customers))
+    orders = stored_near(merged["salesorder"].table, batch.items, "order_id")
+    products = stored_near(merged["product"].table, batch.items, "product_id")
+    merge_with_parents("salesorderitem", cleansing.mark_orphan_items(batch.items, orders, products))
+    return merged
+
+
+def _prepared(batch: DataFrame, load_history: Callable[[], object]) -> DataFrame:
+    """The checkpointed batch, computed side by side with whatever its table still lacks."""
+    return concurrently(batch.sparkSession, {"history": load_history, "batch": partial(checkpointed, batch)})["batch"]
 
 
 def _by_change_time(
@@ -63,53 +70,54 @@ def _by_change_time(
     one_per_key: Callable[[DataFrame], DataFrame],
     since: datetime,
     loaded_until: datetime | None,
-) -> Upsert:
-    table = warehouse.table(f"ods.{name}")
-    if not table.exists():
-        history_end = as_instant(loaded_until or since)
-        if history_end < as_instant(since):
-            raise ValueError(f"a first load up to {loaded_until} would leave a gap before {since}")
-        table.replace(one_per_key(raw.where(F.col("modified_at") < history_end)))
-    changes = raw.where(F.col("modified_at") >= as_instant(since))
-    return Upsert(table, ID_COLUMN[name], table.read(), changes, one_per_key(changes))
+) -> DataFrame:
+    table, history_end = warehouse.table(f"ods.{name}"), as_instant(loaded_until or since)
+
+    def load_history() -> None:
+        if not table.exists():
+            if history_end < as_instant(since):
+                raise ValueError(f"a first load up to {loaded_until} would leave a gap before {since}")
+            store_in_ranges(table, one_per_key(raw.where(F.col("modified_at") < history_end)), ID_COLUMN[name], raw)
+
+    return _prepared(one_per_key(raw.where(F.col("modified_at") >= as_instant(since))), load_history)
 
 
 def _latest_orders(raw: DataFrame) -> DataFrame:
     return keep_latest(cleansing.without(raw, cleansing.order_defects(), tolerate=("blank_text",)), "id")
 
 
-def _customers(warehouse: Warehouse, source_dir: str) -> Upsert:
-    table, raw = warehouse.table("ods.customer"), read_customers(warehouse.spark, source_dir)
-    stored = _stored_or_earlier(table, source_dir, "stored_customer")
-    return Upsert(table, "id", stored, raw, cleansing.cleanse_customers(raw))
+def _customers(warehouse: Warehouse, source_dir: str) -> DataFrame:
+    batch = cleansing.cleanse_customers(read_customers(warehouse.spark, source_dir))
+    return _prepared(batch, partial(taken_over, warehouse.table("ods.customer"), source_dir, "stored_customer"))
 
 
-def _products(warehouse: Warehouse, source_dir: str, since: datetime) -> Upsert:
+def _products(warehouse: Warehouse, source_dir: str, since: datetime) -> DataFrame:
     raw = read_items(warehouse.spark, source_dir)
     return _by_change_time(warehouse, "product", raw, cleansing.derive_products, since, since)
 
 
-def _orders(warehouse: Warehouse, source_dir: str, since: datetime, loaded_until: datetime | None) -> Upsert:
+def _orders(warehouse: Warehouse, source_dir: str, since: datetime, loaded_until: datetime | None) -> DataFrame:
     raw = read_orders(warehouse.spark, source_dir)
-    upsert = _by_change_time(warehouse, "salesorder", raw, _latest_orders, since, loaded_until)
-    return replace(upsert, preserve=("created_at",))
+    return _by_change_time(warehouse, "salesorder", raw, _latest_orders, since, loaded_until)
 
 
-def _items(warehouse: Warehouse, source_dir: str, since: datetime, loaded_until: datetime | None) -> Upsert:
+def _items(warehouse: Warehouse, source_dir: str, since: datetime, loaded_until: datetime | None) -> DataFrame:
     raw = read_items(warehouse.spark, source_dir)
     return _by_change_time(warehouse, "salesorderitem", raw, cleansing.cleanse_items, since, loaded_until)
 
 
 def upsert_customers(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Merge the cleansed raw customers into the stored customer table."""
-    return _customers(Warehouse(spark, warehouse_dir), source_dir).run()
+    warehouse = Warehouse(spark, warehouse_dir)
+    return _merge(warehouse, "customer", _customers(warehouse, source_dir)).with_actions()
 
 
 def upsert_products(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, *, since: datetime = FIRST_MARK
 ) -> DataFrame:
     """Merge the products seen in newly changed items into the product table. None is ever deleted."""
-    return _products(Warehouse(spark, warehouse_dir), source_dir, since).run()
+    warehouse = Warehouse(spark, warehouse_dir)
+    return _merge(warehouse, "product", _products(warehouse, source_dir, since)).with_actions()
 
 
 def upsert_orders(
@@ -121,7 +129,8 @@ def upsert_orders(
     loaded_until: datetime | None = FIRST_RUN,
 ) -> DataFrame:
     """Merge changed orders into the order table, leaving each stored creation time untouched."""
-    return _orders(Warehouse(spark, warehouse_dir), source_dir, since, loaded_until).run()
+    warehouse = Warehouse(spark, warehouse_dir)
+    return _merge(warehouse, "salesorder", _orders(warehouse, source_dir, since, loaded_until)).with_actions()
 
 
 def upsert_items(
@@ -133,7 +142,8 @@ def upsert_items(
     loaded_until: datetime | None = FIRST_RUN,
 ) -> DataFrame:
     """Merge changed order items into the item table."""
-    return _items(Warehouse(spark, warehouse_dir), source_dir, since, loaded_until).run()
+    warehouse = Warehouse(spark, warehouse_dir)
+    return _merge(warehouse, "salesorderitem", _items(warehouse, source_dir, since, loaded_until)).with_actions()
 
 
 def upsert_mart(
@@ -141,22 +151,12 @@ def upsert_mart(
 ) -> DataFrame:
     """Merge newly flattened items into the stored mart, so that it keeps its history, and audit it."""
     warehouse = Warehouse(spark, warehouse_dir)
-    table = warehouse.table(MART_TABLE)
-    stored = _stored_or_earlier(table, source_dir, "sales_order_item_flat")
-    batch, items = flatten(cleansed_input(spark, source_dir)), read_items(spark, source_dir)
-    merged = merge_changes(stored, batch, MART_KEY, items, compare_as=dict.fromkeys(MART_AMOUNTS, to_cents))
-    mart = table.stage_hashed(merged, MART_KEY, rebalance=False).publish()
-    checks = standing_checks("sales_order_item_flat", mart) | {a: F.col("action") == a for a in MERGE_ACTIONS}
-    record_loads(warehouse, run_time, {MART_TABLE: dict(count_where(mart, checks).collect())})
-    return mart
-
-
-def _run_without_orphans(upsert: Upsert, marked_batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Merge the batch rows that miss no parent. Returns the merged table and every row's action."""
-    marked_batch = checkpointed(marked_batch)
-    merged = replace(upsert, batch=marked_batch.where(F.isnull("missing")).drop("missing")).run()
-    skipped = marked_batch.where(F.isnotnull("missing")).select(F.lit(SKIPPED))
-    return merged, merged.select("action").union(skipped)
+    table = taken_over(warehouse.table(MART_TABLE), source_dir, "sales_order_item_flat")
+    merged, mart = merge_into_mart(table, flatten(cleansed_input(spark, source_dir))), table.read()
+    actions = with_zero_counts(merged.action_counts(), literal_rows(spark, zip(MERGE_ACTIONS), "action string"))
+    findings = count_where(mart, standing_checks("sales_order_item_flat", mart)).union(actions)
+    record_loads(warehouse, run_time, {MART_TABLE: dict(sorted(findings.collect()))})
+    return merged.with_actions()
 
 
 def ods_upsert_job(
@@ -173,30 +173,21 @@ def ods_upsert_job(
     A batch order or item whose parent isn't among the merged rows is skipped. The counts are audited.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    ready = concurrently(
-        spark,
-        {
-            "customers": lambda: _customers(warehouse, source_dir).run(),
-            "products": lambda: _products(warehouse, source_dir, since).run(),
-            "orders": partial(_orders, warehouse, source_dir, since, loaded_until),
-            "items": partial(_items, warehouse, source_dir, since, loaded_until),
-        },
-    )
-    customers, products, orders, items = ready.values()
-    marked_orders = cleansing.mark_orphan_orders(orders.batch, customers)
-    merged_orders, order_actions = _run_without_orphans(orders, marked_orders)
-    marked_items = cleansing.mark_orphan_items(items.batch, merged_orders, products)
-    _, item_actions = _run_without_orphans(items, marked_items)
-
-    actions = {
-        "customer": customers.select("action"),
-        "product": products.select("action"),
-        "salesorder": order_actions,
-        "salesorderitem": item_actions,
+    steps = {
+        "customer": partial(_customers, warehouse, source_dir),
+        "product": partial(_products, warehouse, source_dir, since),
+        "salesorder": partial(_orders, warehouse, source_dir, since, loaded_until),
+        "salesorderitem": partial(_items, warehouse, source_dir, since, loaded_until),
     }
-    every_action = [(name, action) for name in actions for action in (*MERGE_ACTIONS, SKIPPED)]
+    batches = concurrently(spark, steps)
+    merged = merge_cleansed(CleansedTables(*batches.values()), warehouse)
+
+    def actions(name: str) -> DataFrame:
+        offered, taken = batches[name].select(F.lit(1)), merged[name].batch.select(F.lit(-1))
+        return merged[name].action_counts().union(offered.union(taken).select(F.lit(SKIPPED), "*"))
+
+    every_action = [(name, action) for name in merged for action in (*MERGE_ACTIONS, SKIPPED)]
     expected = literal_rows(spark, every_action, "table_name string, action string")
-    keys = union_tagged(actions, "table_name").withColumn("n_rows", F.lit(1))
-    counts = checkpointed(with_zero_counts(keys, expected))
+    counts = checkpointed(with_zero_counts(union_tagged({n: actions(n) for n in merged}, "table_name"), expected))
     record_loads(warehouse, run_time, collect_findings(counts, "ods"))
     return counts

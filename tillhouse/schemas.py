@@ -1,4 +1,4 @@
-"""Declared schemas of the input and warehouse tables. Nothing in the library infers a schema."""
+"""Declared schemas of the input and warehouse tables."""
 
 from pyspark.sql.types import (
     BooleanType,
@@ -102,6 +102,8 @@ MART = schema_of(
     item_unit_total=DOUBLE,
 )
 MART_KEY = ("item_id", "order_id")
+# Files of the mart are sorted so, which lets a filter on the date skip row groups.
+MART_ORDER = ("order_created_at",)
 MART_AMOUNTS = ("order_total", "item_price", "item_unit_total")
 MART_TABLE = "dm.sales_order_item_flat"
 

@@ -6,6 +6,9 @@ from datetime import date, datetime, timezone
 FIRST_MARK = datetime(2021, 7, 6, tzinfo=timezone.utc)
 FIRST_RUN = datetime(2021, 7, 7, tzinfo=timezone.utc)
 
+# The second run, the first that has a day of its own to keep.
+SECOND_RUN = datetime(2021, 7, 8, tzinfo=timezone.utc)
+
 # The run that follows the source system's bulk re-saves of 6 to 9 July 2021.
 CATCH_UP_RUN = datetime(2021, 7, 10, tzinfo=timezone.utc)
 
@@ -18,9 +21,8 @@ EXPORT_UTC_OFFSET = "+04:00"
 
 HASH_PARTITIONS = 16
 
-# How extracts are split. Spans up to the minimum stay in one piece when a piece count is asked for.
+# How extracts are split. Id slices are for parallel reads, which a span of up to the minimum isn't worth.
 SLICE_MINUTES = 360
-MIN_SLICE_MINUTES = 360
-ID_SLICES = 4
 PAGE_ROWS = 1000
-MIN_SLICE_SIZE = 1000
+ID_SLICES = 4
+MIN_ID_SPAN = 1000

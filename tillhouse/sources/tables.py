@@ -4,9 +4,10 @@ Every write goes to a new folder ``<table>/<number>-<label>`` and becomes visibl
 ``<number>-<label>.published`` appears beside it. A job that stops at any point therefore leaves each
 table old or new, a table can be rewritten from itself, and checks can run before readers see the rows.
 
-The label ``whole`` replaces everything before it. Any other label adds rows, and replaces only an
-earlier write with the same label, which makes appends safe to retry. Earlier writes are never deleted;
-``Table.superseded`` lists them for a retention policy. A table has one writer at a time.
+The label ``whole`` replaces everything before it. The label ``parts`` does too, except for the partition
+folders that it doesn't have itself. Any other label adds rows, and replaces only an earlier write with the
+same label, which makes appends safe to retry. Earlier writes are never deleted; ``Table.superseded`` lists
+them for a retention policy. A table has one writer at a time.
 """
 
 import logging
@@ -29,7 +30,7 @@ from tillhouse.sources.formats import PARQUET, FileFormat
 
 log = logging.getLogger(__name__)
 
-WHOLE = "whole"
+WHOLE, PARTS = "whole", "parts"
 PARTITION_COLUMN = "partition_no"
 _PUBLISHED = ".published"
 _FOLDER_NAME = re.compile(r"(?P<number>\d{8})-(?P<label>[\w-]+)")
@@ -71,26 +72,39 @@ class Table:
     file_format: FileFormat = PARQUET
 
     def folders_by_label(self) -> dict[str, str]:
-        """The writes that make up the table now."""
-        names = storage.list_names(self.spark, self.path)
+        """The writes that make up the table now. After a write of parts, partitions stand under their own names."""
+        names = [name for name in storage.list_names(self.spark, self.path) if name.endswith(_PUBLISHED)]
+        writes = [_FOLDER_NAME.fullmatch(name.removesuffix(_PUBLISHED)) for name in names]
+        latest = {write["label"]: position for position, write in enumerate(writes)}
         by_label: dict[str, str] = {}
-        for name in (name.removesuffix(_PUBLISHED) for name in names if name.endswith(_PUBLISHED)):
-            label = _FOLDER_NAME.fullmatch(name)["label"]
-            if label == WHOLE:
-                by_label.clear()
-            by_label[label] = f"{self.path}/{name}"
+        for position in range(latest.get(WHOLE, 0), len(writes)):
+            label, folder = writes[position]["label"], f"{self.path}/{writes[position].string}"
+            if position > latest.get(PARTS, -1):
+                by_label[label] = folder
+            elif label in (WHOLE, PARTS):
+                by_label |= self.partitions_of(folder)
         return by_label
 
+    def partitions_of(self, folder: str) -> dict[str, str]:
+        """The partition folders of a write, by their names."""
+        return {name: f"{folder}/{name}" for name in storage.list_names(self.spark, folder) if "=" in name}
+
     def live_folders(self) -> list[str]:
         """The folders that make up the table now, oldest first."""
         return sorted(self.folders_by_label().values())
 
     def superseded(self) -> list[str]:
-        """Replaced and abandoned writes with their markers, which may go once no running reader uses them."""
-        live = self.live_folders()
-        names = storage.list_names(self.spark, self.path)
-        paths = [f"{self.path}/{name}" for name in names if _FOLDER_NAME.fullmatch(name.removesuffix(_PUBLISHED))]
-        return [path for path in paths if live and path < live[-1] and path.removesuffix(_PUBLISHED) not in live]
+        """Replaced and abandoned writes, their markers and replaced partitions, which may go once nobody reads them."""
+        live = set(self.live_folders())
+        in_use = {folder.removeprefix(f"{self.path}/").partition("/")[0] for folder in live}
+        paths = []
+        for name in storage.list_names(self.spark, self.path):
+            path, write = f"{self.path}/{name}", name.removesuffix(_PUBLISHED)
+            if name in in_use and path not in live:
+                paths += sorted(set(self.partitions_of(path).values()) - live)
+            elif _FOLDER_NAME.fullmatch(write) and write not in in_use and write < max(in_use, default=""):
+                paths.append(path)
+        return paths
 
     def exists(self) -> bool:
         """Whether anything was ever published."""
@@ -112,6 +126,15 @@ class Table:
         reader = reader.schema(schema).option("recursiveFileLookup", len(folders) > 1)
         return reader.load(list(folders)).select(*schema.names)
 
+    def read_as_stored(self) -> DataFrame:
+        """The published rows with the declared columns, and then all others that any of their files has."""
+        folders = [folder for folder in self.live_folders() if self.read_folders([folder]).inputFiles()]
+        if not folders:
+            return self.read()
+        stored = self.spark.read.options(mergeSchema=True, recursiveFileLookup=True).parquet(*folders).schema
+        further = [field for field in stored if field.name not in self.schema.names]
+        return self.read(StructType([*self.schema, *further]))
+
     def stage(self, rows: DataFrame, label: str = WHOLE, partition_by: str | None = None) -> Draft:
         """Write ``rows`` without publishing them."""
         folder = self.folder(self.next_number(), label)
@@ -120,19 +143,17 @@ class Table:
         return Draft(self, folder, rows.schema)
 
     def stage_hashed(
-        self, rows: DataFrame, key: Sequence[str], partitions: int = HASH_PARTITIONS, rebalance: bool = True
+        self, rows: DataFrame, key: Sequence[str], partitions: int = HASH_PARTITIONS, order: Sequence[str] = ()
     ) -> Draft:
-        """Write a replacement in ``partitions`` sub-folders by the hash of ``key``.
+        """Write a replacement in ``partitions`` sub-folders by the hash of ``key``, each file sorted by ``order``.
 
         Partitions are folders, not tasks: rebalancing cuts each into tasks of the advisory size, so
-        neither their number nor a hot key limits parallelism, and files come out full. The hash is that of
-        Spark's shuffle, so rows that were just shuffled by ``key`` need no ``rebalance``.
+        neither their number nor a hot key limits parallelism, and files come out full.
         """
         if partitions < 1:
             raise ValueError("a table needs at least one partition")
         placed = rows.withColumn(PARTITION_COLUMN, F.pmod(F.hash(*key), partitions))
-        if rebalance:
-            placed = placed.hint("rebalance", PARTITION_COLUMN)
+        placed = placed.hint("rebalance", PARTITION_COLUMN).sortWithinPartitions(PARTITION_COLUMN, *order)
         return Draft(self, self.stage(placed, partition_by=PARTITION_COLUMN).folder, rows.schema)
 
     def stage_empty(self) -> Draft:

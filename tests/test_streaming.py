@@ -2,6 +2,7 @@
 
 import os
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -12,8 +13,9 @@ from tests.shop import AFTER, DURING, deliver, item, order
 from tillhouse import schemas
 from tillhouse.operators.frames import literal_rows
 from tillhouse.plans import expected_sql as plans_sql
+from tillhouse.sources.id_ranges import RANGE_BITS
 from tillhouse.streaming import corrections, expected_sql, ingest, summaries
-from tillhouse.streaming.sinks import KeyedTable
+from tillhouse.streaming.sinks import COMPACT_AFTER, AppendedTable, KeyedTable
 
 # Per stream: the table that a batch writes last, and what it holds in the end.
 STREAMS = {
@@ -124,3 +126,29 @@ def test_compaction_keeps_totals_and_deletions_and_survives_a_repeated_batch(spa
         table.merge_totals([literal_rows(spark, batches[batch_id], schema)], [F.sum("total").alias("total")], batch_id)
     assert by_key(table.read(), "key", "total") == {2: 3, 3: 1}
     assert list(table.table.folders_by_label()) == ["whole", "batch-2"]
+
+
+def test_a_long_stream_with_late_rows_and_a_stop_keeps_few_folders(spark, tmp_path, warehouse, stop_after_publishing):
+    for number in range(COMPACT_AFTER + 3):
+        deliver(tmp_path, "raw_salesorderitem", [item(number, modified_at=DURING), item(number // 2, number)])
+    stop_after_publishing("whole")
+    with pytest.raises(StreamingQueryException, match="stopped by the test"):
+        ingest.stream_item_upsert(spark, str(tmp_path), warehouse.root, batch_files=1)
+    items = ingest.stream_item_upsert(spark, str(tmp_path), warehouse.root, batch_files=1)
+    assert_matches_sql(items, str(tmp_path), plans_sql.CLEANSED_ITEMS)
+    assert len(warehouse.table("stream.salesorderitem").live_folders()) == 3
+
+
+def test_batches_read_and_fold_only_the_ranges_that_they_touch(spark, warehouse):
+    schema, far = schemas.schema_of(key=schemas.LONG), 5 << RANGE_BITS
+    keyed = KeyedTable(warehouse, "test.keyed", schema, "key", compact_after=1)
+    appended = AppendedTable(warehouse, "test.appended", schema, "key", compact_after=1)
+    for batch_id, keys in enumerate([[1, far], [far + 1], [far, far + 2], [far + 3]]):
+        batch = literal_rows(spark, zip(keys), schema)
+        keyed.merge(batch, batch_id)
+        appended.append(appended.unseen(batch, batch_id), batch_id)
+    assert values(keyed.read(), "key") == values(appended.table.read(), "key") == [1, *range(far, far + 4)]
+    for table, reading in ((keyed.table, keyed.look_up("key", batch)), (appended.table, appended.unseen(batch, 4))):
+        writes = {label: Path(folder).parent.name for label, folder in table.folders_by_label().items()}
+        assert (writes["ids22=0"], writes["ids22=5"], len(writes)) == ("00000003-whole", "00000005-parts", 3)
+        assert {Path(file).parent.name for file in reading.inputFiles()} == {"ids22=5", "00000006-batch-3"}

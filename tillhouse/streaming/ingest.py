@@ -17,7 +17,7 @@ from tillhouse.sources.inputs import read_input
 from tillhouse.sources.storage import exists
 from tillhouse.sources.tables import Warehouse
 from tillhouse.streaming.runner import file_stream, read_stream, run_until_caught_up
-from tillhouse.streaming.sinks import KeyedTable, batch_label, unseen_rows
+from tillhouse.streaming.sinks import AppendedTable, KeyedTable, batch_label
 
 # Where each kind of export line is appended.
 LINE_TABLES = {VALID: "stream.export_items", INVALID: "stream.export_quarantine", HEADER: "stream.export_headers"}
@@ -141,15 +141,15 @@ def stream_order_enrichment(
 ) -> DataFrame:
     """Append every order version once, with its stored customer's details or flagged as unknown."""
     warehouse = Warehouse(spark, warehouse_dir)
-    output = warehouse.table("stream.enriched_orders", ENRICHED_ORDER)
+    output = AppendedTable(warehouse, "stream.enriched_orders", ENRICHED_ORDER, "id")
     customers = customer_columns(read_input(spark, source_dir, "stored_customer"))
     customers = customers.withColumn("known_customer", F.lit(True))
     versions = read_stream(spark, source_dir, "raw_salesorder", batch_files).select(*ORDER_VERSION.names).dropna()
 
     def enrich(batch: DataFrame, batch_id: int) -> None:
         buyers = narrow_to_keys(customers, "customer_id", batch, "customer_id")
-        enriched = join_on(unseen_rows(batch, output, "id", batch_id), "customer_id", buyers, "customer_id", "left")
-        output.append(enriched.fillna({"known_customer": False}).select(*ENRICHED_ORDER.names), batch_label(batch_id))
+        enriched = join_on(output.unseen(batch, batch_id), "customer_id", buyers, "customer_id", "left")
+        output.append(enriched.fillna({"known_customer": False}).select(*ENRICHED_ORDER.names), batch_id)
 
     run_until_caught_up(versions, warehouse, "order_enrichment", enrich)
-    return output.read()
+    return output.table.read()

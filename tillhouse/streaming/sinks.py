@@ -2,40 +2,67 @@
 
 A batch reads a table as the batches before it left it, and writes under a label of its own. When it is
 repeated after a stop it therefore computes the same rows again and replaces its first attempt.
+
+Every so many batches their writes are folded into the table's id ranges, of which only the touched ones are
+rewritten. So a batch reads the ranges of its own keys and a bounded number of recent writes, however long the
+history is.
 """
 
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructType
 
 from tillhouse.operators.dedupe import keep_first
-from tillhouse.operators.joins import having_key, narrow_to_keys
+from tillhouse.operators.joins import KeyFilter, having_key
 from tillhouse.schemas import LONG, extended
+from tillhouse.sources.id_ranges import read_near, rewrite_ranges
 from tillhouse.sources.tables import Table, Warehouse
 
 COMPACT_AFTER = 16
 
+_BATCH_PREFIX = "batch-"
+
 
 def batch_label(batch_id: int) -> str:
     """The label under which a batch appends."""
-    return f"batch-{batch_id}"
+    return f"{_BATCH_PREFIX}{batch_id}"
 
 
-def _folders(table: Table, before: int | None) -> list[str]:
+def _folders(table: Table, before: int | None) -> tuple[list[str], list[str]]:
+    """The folders of the table's folded rows, and those of the batches since."""
     # Batches run in order, so the only write that isn't earlier is a stopped attempt at this batch.
     attempt = None if before is None else batch_label(before)
-    return sorted(folder for label, folder in table.folders_by_label().items() if label != attempt)
+    folded, recent = [], []
+    for label, folder in table.folders_by_label().items():
+        if label != attempt:
+            (recent if label.startswith(_BATCH_PREFIX) else folded).append(folder)
+    return (folded, sorted(recent)) if folded else (sorted(recent)[:1], sorted(recent)[1:])
 
 
-def unseen_rows(rows: DataFrame, table: Table, id_column: str, batch_id: int) -> DataFrame:
-    """The distinct ``rows``, which have no nulls, that no earlier batch has appended to ``table``.
+class AppendedTable:
+    """A table to which every batch adds only rows that it doesn't hold yet. They have an integer ``key``."""
 
-    Of the table, only the rows that may share their ``id_column`` with the batch are shuffled.
-    """
-    earlier = table.read_folders(_folders(table, batch_id)).select(*rows.columns)
-    return rows.distinct().join(narrow_to_keys(earlier, id_column, rows, id_column), rows.columns, "left_anti")
+    def __init__(
+        self, warehouse: Warehouse, name: str, schema: StructType, key: str, compact_after: int = COMPACT_AFTER
+    ):
+        self.table, self.key, self.compact_after = warehouse.table(name, schema), key, compact_after
+
+    def unseen(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """The distinct ``rows``, which have some of the table's columns and no nulls, that no earlier batch added."""
+        folded, recent = _folders(self.table, batch_id)
+        wanted = KeyFilter(rows, self.key)
+        earlier = read_near(self.table, folded, self.key, wanted).union(read_near(self.table, recent, self.key, wanted))
+        return rows.distinct().join(earlier, rows.columns, "left_anti")
+
+    def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Add a batch's unseen rows and return them as written."""
+        folded, recent = _folders(self.table, batch_id)
+        if len(recent) >= self.compact_after:
+            added = self.table.read_folders(recent)
+            rewrite_ranges(self.table, folded, self.key, added, added.union)
+        return self.table.append(rows.sortWithinPartitions(self.key), batch_label(batch_id))
 
 
 class KeyedTable:
@@ -62,7 +89,8 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self._latest(self.table.live_folders()).drop("batch_id")
+        folded, recent = _folders(self.table, None)
+        return self._updated(self.table.read_folders(folded), recent).where(self.present).drop("batch_id")
 
     def look_up(self, column: str, wanted: DataFrame, before: int | None = None) -> DataFrame:
         """The rows whose ``column`` occurs in that of ``wanted``: now, or as batch ``before`` found them."""
@@ -70,10 +98,11 @@ class KeyedTable:
 
     def merge(self, changed: DataFrame, batch_id: int) -> DataFrame:
         """Store a batch's rows, one per key, in place of the stored ones. Returns them as written."""
-        earlier = _folders(self.table, batch_id)
-        if len(earlier) > self.compact_after:
-            self.table.replace(self._latest(earlier))
-        return self.table.append(_stamped(changed, batch_id), batch_label(batch_id)).drop("batch_id")
+        folded, recent = _folders(self.table, batch_id)
+        if len(recent) >= self.compact_after:
+            self._fold(folded, recent)
+        in_order = _stamped(changed, batch_id).sortWithinPartitions(self.key)
+        return self.table.append(in_order, batch_label(batch_id)).drop("batch_id")
 
     def merge_versions(self, versions: DataFrame, order: Sequence[Column], batch_id: int) -> DataFrame:
         """Store each key's first version in ``order`` if it beats the stored one. Returns those that do."""
@@ -92,17 +121,32 @@ class KeyedTable:
         stored = self.look_up(self.key, rows, before=batch_id)
         return self.merge(stored.unionByName(rows).groupBy(self.key).agg(*totals), batch_id)
 
-    def _candidates(self, column: str, wanted: DataFrame, before: int | None) -> DataFrame:
-        return self._latest(_folders(self.table, before), lambda rows: narrow_to_keys(rows, column, wanted, column))
-
-    def _latest(self, folders: list[str], narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
-        rows = narrow(self.table.read_folders(folders[:1]))
-        if len(folders) > 1:
-            changes = self.table.read_folders(folders[1:])
-            changed_keys = changes.select(F.col(self.key).alias("_changed_key"))
-            untouched = rows.join(changed_keys, F.col(self.key).eqNullSafe(F.col("_changed_key")), "left_anti")
-            rows = untouched.union(narrow(keep_first(changes, self.key, [F.desc("batch_id")])))
-        return rows.where(self.present)
+    def _fold(self, folded: list[str], recent: list[str]) -> None:
+        if isinstance(self.table.schema[self.key].dataType, IntegralType):
+            # Deleted keys stay as rows, because a range that came out empty would not replace its old folder.
+            changes = self.table.read_folders(recent)
+            rewrite_ranges(self.table, folded, self.key, changes, lambda rows: self._updated(rows, recent))
+        else:
+            self.table.replace(self._updated(self.table.read_folders(folded), recent).where(self.present))
+
+    def _candidates(self, column: str, rows: DataFrame, before: int | None) -> DataFrame:
+        (folded, recent), wanted = _folders(self.table, before), KeyFilter(rows, column)
+        if column != self.key:
+            # An older version may have the wanted value where the latest doesn't, so recent writes are read whole.
+            latest = self._updated(wanted.narrow(self.table.read_folders(folded), column), recent)
+            return latest.where(self.present)
+        near = read_near(self.table, folded, column, wanted)
+        return self._updated(near, recent, lambda changes: wanted.narrow(changes, column)).where(self.present)
+
+    def _updated(
+        self, rows: DataFrame, recent: list[str], narrow: Callable[[DataFrame], DataFrame] = lambda changes: changes
+    ) -> DataFrame:
+        if not recent:
+            return rows
+        changes = narrow(self.table.read_folders(recent))
+        changed_keys = changes.select(F.col(self.key).alias("_changed_key"))
+        untouched = rows.join(changed_keys, F.col(self.key).eqNullSafe(F.col("_changed_key")), "left_anti")
+        return untouched.union(keep_first(changes, self.key, [F.desc("batch_id")]))
 
 
 def _stamped(rows: DataFrame, batch_id: int) -> DataFrame:

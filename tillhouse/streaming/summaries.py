@@ -13,7 +13,7 @@ from tillhouse.functions.dates import month_label
 from tillhouse.functions.money import sum_amount
 from tillhouse.sources.tables import Warehouse
 from tillhouse.streaming.runner import read_stream, run_until_caught_up
-from tillhouse.streaming.sinks import KeyedTable, batch_label, unseen_rows
+from tillhouse.streaming.sinks import AppendedTable, KeyedTable
 
 CUSTOMER_TOTALS = schemas.schema_of(
     customer_id=schemas.LONG,
@@ -28,8 +28,8 @@ CUSTOMER_TOTALS = schemas.schema_of(
 def _new_orders(warehouse: Warehouse, batch: DataFrame, key: str, batch_id: int) -> DataFrame:
     """The ``key`` once for every order that it meets for the first time."""
     meetings = batch.select(key, "order_id")
-    met = warehouse.table(f"stream.orders_by_{key}", meetings.schema)
-    return met.append(unseen_rows(meetings, met, "order_id", batch_id), batch_label(batch_id)).select(key)
+    met = AppendedTable(warehouse, f"stream.orders_by_{key}", meetings.schema, "order_id")
+    return met.append(met.unseen(meetings, batch_id), batch_id).select(key)
 
 
 def stream_monthly_summary(

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from tests.llm.corpus import ODD_TEXTS, bag, documents, with_clashing_columns
 from tillhouse.llm.bpe import bpe_round_trip, decode, encode_documents, load_ranks
 from tillhouse.llm.bpe_transducer import BpeTransducer
-from tillhouse.llm.chunks import SPLIT_PATTERN
+from tillhouse.llm.pre_tokens import SPLIT_PATTERN
 from tillhouse.llm.utf8_stream import TokenDecoder, advance
 from tillhouse.operators.frames import literal_rows
 

@@ -21,7 +21,7 @@ def test_a_vocabulary_string_that_the_merges_never_build_takes_no_shortcut(spark
     tokenizer = Tokenizer(models.BPE({entry: number for number, entry in enumerate(entries)}, merges))
     tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)
     tokenizer.save(path := str(tmp_path / "tokenizer.json"))
-    assert set(entries) - whole_tokens(tokenizer) == {"abc"}
+    assert {token for token in whole_tokens(tokenizer) if len(token) > 1} == {b"ab", b"bc"}
     counted = documents(spark, [(1, "abc"), (2, "bc")]).select("doc_id", count_tokens("text", path).alias("counts"))
     assert bag(counted.select("doc_id", "counts.*")) == [(1, 2, 0), (2, 1, 1)]
 

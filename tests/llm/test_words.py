@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import ODD_TEXTS
-from tillhouse.llm.chunks import SPLIT_PATTERN, ChunkMemo
+from tillhouse.llm.pre_tokens import SPLIT_PATTERN, PreTokenMemo
 from tillhouse.llm.words import plain_words, shingle_sets, spaced_words
 
 TEXTS = st.lists(st.text("abAB éÉ\n\t.'s1\x00\xa0 　\x85", max_size=40), min_size=1, max_size=5)
@@ -50,11 +50,6 @@ def test_plain_words_keep_the_positions_of_code_points():
 @QUICK
 @given(TEXTS)
 def test_chunks_split_into_the_pre_tokens_of_the_whole_text(texts):
-    def lengths(text: str) -> list[int]:
-        return list(map(len, regex.findall(SPLIT_PATTERN, text)))
-
-    def compute(chunks: list[bytes]) -> list[bytes]:
-        return [b"".join(length.to_bytes(4, "little") for length in lengths(chunk.decode())) for chunk in chunks]
-
-    numbers, offsets = ChunkMemo(compute)(pa.array(texts))
-    assert [numbers[offsets[i] : offsets[i + 1]].tolist() for i in range(len(texts))] == list(map(lengths, texts))
+    numbers, offsets = PreTokenMemo(lambda found: [len(each).to_bytes(4, "little") for each in found])(pa.array(texts))
+    expected = [[len(pre_token.encode()) for pre_token in regex.findall(SPLIT_PATTERN, text)] for text in texts]
+    assert [numbers[offsets[i] : offsets[i + 1]].tolist() for i in range(len(texts))] == expected

@@ -2,18 +2,18 @@
 
 import base64
 from array import array
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import as_lists, piecewise
 from tillhouse.llm.bpe_transducer import BpeTransducer
-from tillhouse.llm.chunks import CHUNKED_PIECE_BYTES, SPLIT_PATTERN, ChunkMemo
 from tillhouse.llm.corpus import read_table, tokenizer_file, whole_text
+from tillhouse.llm.pre_tokens import CHUNKED_PIECE_BYTES, PreTokenMemo
 from tillhouse.llm.utf8_stream import TokenDecoder
 
 RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -28,26 +28,20 @@ def load_ranks(path: str | None = None) -> dict[bytes, int]:
     return ranks
 
 
-class _Encoder:
-    def __init__(self, ranks: dict[bytes, int]):
-        self._transducer = BpeTransducer(ranks)
-        self._pre_tokens = regex.compile(SPLIT_PATTERN).findall
-        self._memo = ChunkMemo(partial(map, self._encode_chunk))
+def _encoder(ranks: dict[bytes, int]) -> Callable[[pa.Array], pa.Array]:
+    transducer = BpeTransducer(ranks)
+    memo = PreTokenMemo(lambda pre_tokens: [array("I", transducer.encode(each)).tobytes() for each in pre_tokens])
 
-    def _encode_chunk(self, chunk: bytes) -> bytes:
-        ids = array("I")
-        for pre_token in self._pre_tokens(chunk.decode()):
-            ids.fromlist(self._transducer.encode(pre_token.encode()))
-        return ids.tobytes()
-
-    def __call__(self, texts: pa.Array) -> pa.Array:
-        ids, offsets = self._memo(texts)
+    def encode_texts(texts: pa.Array) -> pa.Array:
+        ids, offsets = memo(texts)
         return as_lists(ids.view(np.int32), offsets)
 
+    return encode_texts
+
 
 def encode(text: Column | str, ranks: dict[bytes, int]) -> Column:
     """The ids that ``tiktoken`` gives the whole text, however long, without special tokens; none for null."""
-    return piecewise(partial(_Encoder, ranks), whole_text(text), "array<int>", CHUNKED_PIECE_BYTES)
+    return piecewise(partial(_encoder, ranks), whole_text(text), "array<int>", CHUNKED_PIECE_BYTES)
 
 
 def decode(ids: Column | str, ranks: dict[bytes, int]) -> Column:

@@ -10,50 +10,37 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tillhouse.llm.arrays import as_structs, piecewise, row_sums
-from tillhouse.llm.chunks import CHUNKED_PIECE_BYTES, SPLIT_PATTERN, ChunkMemo, is_plain_byte_level, load_definition
+from tillhouse.llm.byte_level import Merger, bytes_spelled, is_plain_byte_level, load_definition
 from tillhouse.llm.corpus import read_table, tokenizer_file, whole_text
+from tillhouse.llm.pre_tokens import CHUNKED_PIECE_BYTES, PreTokenMemo
 
 TOKENIZER = "byte_bpe_50k.json"
 TOKEN_LIMIT = 512
 
-# Byte-level vocabularies spell a visible Latin-1 byte as itself, and the others as the letters from U+0100 on.
-_INVISIBLE = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
-_SPELLING = "".join(chr(0x100 + _INVISIBLE.index(byte) if byte in _INVISIBLE else byte) for byte in range(256))
+# A pre-token's number of tokens, and of those that needed no merge.
+_counts = partial(struct.pack, "II")
 
 
-def whole_tokens(tokenizer: Tokenizer) -> frozenset[str]:
+def whole_tokens(tokenizer: Tokenizer) -> frozenset[bytes]:
     """The vocabulary strings that the merges turn into a single token."""
-    model = tokenizer.model
-    return frozenset(entry for entry in tokenizer.get_vocab(False) if len(model.tokenize(entry)) == 1)
+    tokenize = tokenizer.model.tokenize
+    return frozenset(bytes_spelled(entry) for entry in tokenizer.get_vocab(False) if len(tokenize(entry)) == 1)
 
 
 class _Counter:
-    def __init__(self, definition: str, proven: frozenset[str]):
-        tokenizer = Tokenizer.from_str(definition)
-        added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-        self._between_added = regex.compile(r"\L<added>" if added else "(?!)", added=added, ignore_unused=True).split
-        self._pre_tokens = regex.compile(SPLIT_PATTERN).findall
-        self._merge = tokenizer.model.tokenize
-        self._proven = proven
-        self._memo = ChunkMemo(partial(map, self._count_chunk))
-
-    def _count_chunk(self, chunk: bytes) -> bytes:
-        parts = self._between_added(chunk.decode())
-        direct, merged = len(parts) - 1, 0
-        for part in parts:
-            for pre_token in self._pre_tokens(part):
-                spelled = pre_token.encode().decode("latin-1").translate(_SPELLING)
-                if spelled in self._proven:
-                    direct += 1
-                else:
-                    merged += len(self._merge(spelled))
-        return struct.pack("II", direct + merged, direct)
+    def __init__(self, definition: str, proven: frozenset[bytes]):
+        self._merger, self._proven = Merger(definition), proven
+        self._memo = PreTokenMemo(self._count, dict.fromkeys(self._merger.added, _counts(1, 1)))
+
+    def _count(self, pre_tokens: list[bytes]) -> list[bytes]:
+        _, offsets = self._merger([pre_token for pre_token in pre_tokens if pre_token not in self._proven])
+        merged = iter(np.diff(offsets).tolist())
+        return [_counts(1, 1) if pre_token in self._proven else _counts(next(merged), 0) for pre_token in pre_tokens]
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         numbers, offsets = self._memo(texts)

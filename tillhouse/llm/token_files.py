@@ -11,7 +11,6 @@ Spark's commit protocol on any file system, so a lost executor leaves no half or
 import zlib
 from collections.abc import Callable, Iterator
 from functools import partial
-from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -19,10 +18,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tillhouse.llm.arrays import as_binaries, as_lists, bytes_of, offsets_of, text_pieces
-from tillhouse.llm.chunks import CHUNKED_PIECE_BYTES, ChunkMemo, is_plain_byte_level, load_definition
+from tillhouse.llm.arrays import as_binaries, as_lists, offsets_of, text_pieces
+from tillhouse.llm.byte_level import Merger, is_plain_byte_level, load_definition
 from tillhouse.llm.corpus import read_table, tokenizer_file, whole_text
 from tillhouse.llm.dac import ArrayReader, Codes, encode_codes, pack_arrays
+from tillhouse.llm.pre_tokens import CHUNKED_PIECE_BYTES, PreTokenMemo
 from tillhouse.sources.storage import shared_root, unused_path, written_to
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -33,9 +33,11 @@ FILE_TOKENS = 1 << 22
 
 MAGIC = b"TOKDAC01"
 
-_CHUNKS_PER_CALL = 256
 _TASKS_PER_GROUP = 1024
 
+# From texts to their ids, with offsets.
+Encoder = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
+
 
 class TokenFile:
     """One file, without copying it: ``TokenFile(numpy.memmap(path, mode="r")).tokens.at([5, 70_000])``."""
@@ -65,36 +67,31 @@ def _file_content(documents: pa.RecordBatch) -> bytes:
     return MAGIC + header + encode_codes(ids.flatten().to_numpy())
 
 
-def _encoder(definition: str) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
-    """A function from texts to the library's ids for them, with their offsets."""
+def _whole_text_encoder(definition: str) -> Encoder:
     tokenizer = Tokenizer.from_str(definition)
-    encode = partial(tokenizer.encode_batch_fast, add_special_tokens=False)
 
-    def encode_texts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        ids = pa.array([encode([text])[0].ids for text in texts.to_pylist()], pa.list_(pa.uint32()))
-        return ids.values.to_numpy(), ids.offsets.to_numpy()
+    def encode(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        ids = [np.array(tokenizer.encode(text, add_special_tokens=False).ids, np.uint32) for text in texts.to_pylist()]
+        return np.concatenate(ids), offsets_of(list(map(len, ids)))
+
+    return encode
 
-    if not is_plain_byte_level(definition):
-        return encode_texts
 
-    token_bytes = np.zeros(max(tokenizer.get_vocab().values()) + 1, np.int64)
-    added = tokenizer.get_added_tokens_decoder()
-    for token, number in tokenizer.get_vocab().items():
-        token_bytes[number] = len(token.encode() if number in added else token)
+def _byte_level_encoder(definition: str) -> Encoder:
+    """The same ids much sooner: the library merges only the pre-tokens that the task hasn't met yet."""
+    merger = Merger(definition)
 
-    def encode_chunks(chunks: list[bytes]) -> Iterator[bytes]:
-        for some in batched(chunks, _CHUNKS_PER_CALL):
-            ids = np.array(encode([list(map(bytes.decode, some))], is_pretokenized=True)[0].ids, np.uint32)
-            bounds = np.searchsorted(offsets_of(token_bytes[ids]), bytes_of(pa.array(some, pa.binary()))[1])
-            yield from as_binaries(ids, 4 * bounds).to_numpy(zero_copy_only=False)
+    def encode(pre_tokens: list[bytes]) -> np.ndarray:
+        ids, offsets = merger(pre_tokens)
+        return as_binaries(ids, ids.itemsize * offsets).to_numpy(zero_copy_only=False)
 
-    return ChunkMemo(encode_chunks)
+    return PreTokenMemo(encode, {token: np.uint32(number).tobytes() for token, number in merger.added.items()})
 
 
 def _fill_files(
-    definition: str, end_id: int, file_tokens: int, batches: Iterator[pa.RecordBatch]
+    make_encoder: Callable[[], Encoder], end_id: int, file_tokens: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    encode, held, n_held = _encoder(definition), [], 0
+    encode, held, n_held = make_encoder(), [], 0
     for batch in batches:
         for piece in text_pieces(batch["text"], min(CHUNKED_PIECE_BYTES, file_tokens)):
             ids, offsets = encode(batch["text"][piece])
@@ -152,7 +149,9 @@ def write_token_files(
     spark = documents.sparkSession
     shared_root(spark)
     ordered = documents.select(F.col("doc_id").cast("long"), whole_text("text").alias("text")).orderBy("doc_id", "text")
-    fill = partial(_fill_files, load_definition(tokenizer_path), end_id, file_tokens)
+    definition = load_definition(tokenizer_path)
+    encoder = partial(_byte_level_encoder if is_plain_byte_level(definition) else _whole_text_encoder, definition)
+    fill = partial(_fill_files, encoder, end_id, file_tokens)
     contents = ordered.mapInArrow(fill, "content binary").select(F.col("content").cast("string"))
     contents.write.options(maxRecordsPerFile=1, compression="none").text(f"{folder}/tokens")
     return written_to(_manifest(spark, folder), f"{folder}/manifest")

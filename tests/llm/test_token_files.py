@@ -13,7 +13,7 @@ from tillhouse.operators.frames import literal_rows
 
 
 def expected_stream(rows: list[tuple], name: str = TOKENIZER) -> list[tuple]:
-    rows = sorted(rows, key=lambda row: (row[0] is not None, row[0], (row[1] or "").encode()))
+    rows = sorted(rows, key=lambda row: (row[0] is not None, row[0], zlib.crc32((row[1] or "").encode())))
     tokenizer = Tokenizer.from_file(tokenizer_file(name))
     ids = [[*e.ids, 2] for e in tokenizer.encode_batch_fast([text or "" for _, text in rows], add_special_tokens=False)]
     return [

@@ -143,12 +143,14 @@ def write_token_files(
 ) -> DataFrame:
     """Write each whole text's ids and then ``end_id``, in ascending ``doc_id`` order, and return the manifest.
 
-    A null or empty text is just the end id. Null ids come first, rows of one id follow in the order of their texts,
+    A null or empty text is just the end id. Null ids come first, rows of one id follow by their texts' CRC-32,
     and repeated rows are written again. The folder must be new; an empty table leaves an empty manifest.
     """
     spark = documents.sparkSession
     shared_root(spark)
-    ordered = documents.select(F.col("doc_id").cast("long"), whole_text("text").alias("text")).orderBy("doc_id", "text")
+    rows = documents.select(F.col("doc_id").cast("long"), whole_text("text").alias("text"))
+    # Spark collects a sample of the sort keys to find its ranges, so the text itself must not be one.
+    ordered = rows.orderBy("doc_id", F.crc32(F.col("text").cast("binary")))
     definition = load_definition(tokenizer_path)
     encoder = partial(_byte_level_encoder if is_plain_byte_level(definition) else _whole_text_encoder, definition)
     fill = partial(_fill_files, encoder, end_id, file_tokens)

@@ -15,16 +15,16 @@ ODD_TEXTS = [
     " ",
     "\n\n\t \r\n",
     "word",
-    "  two  spaces \n\n and\ttabs    wide　 \x1c \x85   end ",
+    "  two  spaces \n\n and\ttabs\xa0 \u2003 wide\u3000 \x1c \x85 \u2028 end ",
     "It's they'll DON'T 'quoted' 12345 6.5e-7 ...!!! <|endoftext|> x<|endoftext|>'s  <|endoftext|> ",
-    "naïve café été à İstanbul ǅ ß 漢字かな、한국어。 русский عربي 👩‍👩‍👧 é",
-    "nul\x00byte \x7f � ﻿",
+    "naïve café été à İstanbul ǅ ß 漢字かな、한국어。 русский عربي 👩\u200d👩\u200d👧 e\u0301",
+    "nul\x00byte \x7f \ufffd \ufeff",
     "a" * 3000,
     " " * 700 + "x",
 ]
 
 # Names that the operators use for their own columns.
-CLASHING_NAMES = "row key count digest address slot depth lowest n_bytes row_key found_id score component_id a.b".split()
+CLASHING_NAMES = "row key count digest address slot depth lowest n_bytes row_key found_id component_id a.b".split()
 
 _SYLLABLES = [consonant + vowel for consonant in "bdfgklmnprstvz" for vowel in "aeioué"]
 

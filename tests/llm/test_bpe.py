@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import ODD_TEXTS, bag, documents, with_clashing_columns
-from tillhouse.llm.bpe import bpe_round_trip, decode, encode_documents, load_ranks
+from tillhouse.llm.bpe import bpe_round_trip, decode, encode, encode_documents, load_ranks
 from tillhouse.llm.bpe_transducer import BpeTransducer
 from tillhouse.llm.pre_tokens import SPLIT_PATTERN
 from tillhouse.llm.utf8_stream import TokenDecoder, advance
@@ -45,6 +45,11 @@ def test_odd_rows(spark, ranks):
     assert encode_documents(documents(spark, []), ranks).collect() == []
 
 
+def test_the_column_functions_undo_each_other(spark, ranks):
+    both_ways = documents(spark, enumerate(ODD_TEXTS)).select("doc_id", decode(encode("text", ranks), ranks))
+    assert bag(both_ways) == bag(enumerate(text or "" for text in ODD_TEXTS))
+
+
 @pytest.mark.parametrize("seed", range(20))
 def test_any_vocabulary_even_with_unreachable_tokens_and_few_remembered_states(seed):
     rng = random.Random(seed)
@@ -81,4 +86,4 @@ def test_a_character_comes_out_with_its_last_byte():
 
 def test_null_and_unknown_ids(spark):
     lists = literal_rows(spark, [(None,), ([97, None, -1, 999, 98],)], "ids array<int>")
-    assert bag(lists.select(decode("ids", BYTES))) == [("",), ("a���b",)]
+    assert bag(lists.select(decode("ids", BYTES))) == [("",), ("a\ufffd\ufffd\ufffdb",)]

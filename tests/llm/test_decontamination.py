@@ -54,7 +54,8 @@ def test_nearly_all_passages_with_a_changed_word_are_found(spark):
     rng = random.Random(2)
     items = [words(rng, rng.randint(30, 60)) for _ in range(100)]
     texts = [" ".join([*words(rng, 50), *item[:15], "changed", *item[16:], *words(rng, 50)]) for item in items]
-    found = find_benchmark_passages(documents(spark, enumerate(texts)), benchmark(spark, enumerate(map(" ".join, items))))
+    table = benchmark(spark, enumerate(map(" ".join, items)))
+    found = find_benchmark_passages(documents(spark, enumerate(texts)), table)
     rows = found.collect()
     assert len(rows) >= 97
     assert all(row.similarity == pytest.approx(1 - 5 / (len(items[row.doc_id]) - 4)) for row in rows)
@@ -65,7 +66,8 @@ def test_a_template_that_items_share_is_no_leak(spark):
     template = words(rng, 40)
     items = [" ".join(template + words(rng, 6)) for _ in range(12)]
     texts = documents(spark, [(1, " ".join(template + words(rng, 6))), (2, items[7])])
-    assert bag(find_benchmark_passages(texts, benchmark(spark, enumerate(items))).select("doc_id", "item_id")) == [(2, 7)]
+    found = find_benchmark_passages(texts, benchmark(spark, enumerate(items)))
+    assert bag(found.select("doc_id", "item_id")) == [(2, 7)]
 
 
 def test_odd_rows_are_judged_each_by_its_own_text(spark):
@@ -75,7 +77,8 @@ def test_odd_rows_are_judged_each_by_its_own_text(spark):
     clean = [*enumerate(ODD_TEXTS), (None, "harmless"), (20, " ".join(item[:10])), (21, " ".join(item[10:]))]
     leaking = [(None, text), (4, text), (30, "“" + ",\n".join(item).upper() + "”"), *[(31, f"{long} {text}")] * 2]
     table = with_clashing_columns(documents(spark, clean + leaking))
-    passages = find_benchmark_passages(table, benchmark(spark, [(1, text), (1, text), (None, text), (2, None), (3, "word")]))
+    items = benchmark(spark, [(1, text), (1, text), (None, text), (2, None), (3, "word")])
+    passages = find_benchmark_passages(table, items)
     assert bag(drop_contaminated(table, passages)) == bag(with_clashing_columns(documents(spark, clean)))
     expected = [(n, False, 0.0, []) for n, _ in clean] + [(n, True, 1.0, [None, 1]) for n, _ in leaking]
     assert bag(contamination_report(table, passages).drop("passages")) == bag(expected)

@@ -15,6 +15,7 @@ from tillhouse.llm.lstm import BiLstm
 from tillhouse.operators.frames import literal_rows
 
 PAGES = "page_id long, url string, html string"
+SOUP = [*"< > </ <! <![ ]]> <!-- --> <? <p <a <li <svg script = ' / &# &#x ; x é".split(), " "]
 
 # A made-up article and made-up surroundings, in layouts that the sample doesn't have.
 LINES = ["Bridge opens", "The new bridge opened on Monday after four years of work, the council said.", "Yes.", "Tolls"]
@@ -23,7 +24,8 @@ STORY = "<h1>{}</h1><p>{}</p>{{}}<p>{}<h2>{}</h2><p>{}</p>".format(*LINES)
 REMARK = "I crossed it yesterday with my whole family and must say that the old ferry was a great deal nicer."
 MENU = "<ul><li><a href=/>Home</a><li><a href=/n>News</a><li><a href=/s>Sport</a></ul>"
 LAYOUTS = [
-    f"<header><h1>The Daily</h1>{MENU}</header><main><article>{STORY.format(f'<aside><p>{REMARK}</aside>')}</article>"
+    f"<header><h1>The Daily</h1>{MENU}</header><main class=has-sidebar>"
+    f"<article>{STORY.format(f'<aside><p>{REMARK}</aside>')}</article>"
     f"<section id=comments><h3>Comments</h3><article><p>{REMARK}</article></section></main><footer>{REMARK}</footer>",
     f"<div class=cookieBanner><p>{REMARK}</p><button>OK</button></div><div id=menu>{MENU}</div><div class='post-body'>"
     f"{STORY.format('<div class=ad-slot>Cheap tyres here</div>')}</div><div class=sidebar><p>{REMARK}</div>"
@@ -53,7 +55,7 @@ def labeller(sample_pages) -> BiLstm:
         ("<p>a <b>b</b>c\n\t d&nbsp;&amp;&#233;<p>e<br>f", ["a bc d &é", "e", "f"]),
         ("<title>t</title><script>'</p>'</script>a<!-- c --><style>p{}</style>b<svg><text>x</text></svg>", ["ab"]),
         ("<div><select><option>x</div>shown</i></p></table>too", ["shown", "too"]),
-        ("<![odd x]><![CDATA[y]]>a &#" + "9" * 5000 + "; 1 < 2 <a href='", ["a � 1 < 2"]),
+        ("<![odd x]><![CDATA[y]]>a &#" + "9" * 5000 + "; 1 < 2 <a href='", ["a \ufffd 1 < 2"]),
         ("<div>" * 20_000 + "deep", ["deep"]),
     ],
     ids=range(5),
@@ -63,7 +65,7 @@ def test_blocks(page, blocks):
 
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(st.lists(st.sampled_from("< > </ <! <![ ]]> <!-- --> <? <p <a <li <svg script = ' / &# &#x ; x é".split() + [" "])))
+@given(st.lists(st.sampled_from(SOUP)))
 def test_no_tag_soup_breaks_the_reader(parts):
     assert all(block.text == block.text.strip() != "" for block in page_blocks("".join(parts)))
 

@@ -60,7 +60,7 @@ def test_sets_at_the_threshold_always_meet_whatever_the_costs_and_however_crowde
         pair = np.sort(union[cut:]), np.sort(union[: len(union) - different + cut])
         sets = ShingleSets(np.concatenate(pair), offsets_of(list(map(len, pair))))
         signature, owner, role = signature_entries(sets, percent, frequencies)
-        probes, index = ([set(signature[(owner == n) & (role & kind > 0)]) for n in (0, 1)] for kind in (PROBES, INDEXED))
+        probes, index = ([set(signature[(owner == n) & (role & r > 0)]) for n in (0, 1)] for r in (PROBES, INDEXED))
         assert probes[0] & index[1] or probes[1] & index[0]
 
 

@@ -48,7 +48,7 @@ CASES = [
     ("It is licensed under a Creative Commons Attribution-ShareAlike 3.0 License.", ["CC-BY-SA-3.0"], "copyleft"),
     ("This work is dedicated to the public domain.", ["Public-Domain"], "public_domain"),
     ("© 2020 A Made-Up Owner. All rights reserved.", ["All-Rights-Reserved"], "proprietary"),
-    ("Released under the MIT License. So much for code. All rights reserved.", ["MIT", "All-Rights-Reserved"], "proprietary"),
+    ("Released under MIT. So much for code. All rights reserved.", ["MIT", "All-Rights-Reserved"], "proprietary"),
     ("Licensed under the Made-Up Shop Licence.", ["Unknown"], "unknown"),
     ("This file is not licensed under the MIT License.", [], "none"),
     ("The MIT License is shorter than the GPL. My driving licence is under the mit.", [], "none"),

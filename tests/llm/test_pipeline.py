@@ -26,5 +26,6 @@ def test_every_stage_removes_its_own_kind_and_little_else(spark, sample_dir, sam
 
 
 def test_empty_tables_pass_through(spark, corpus):
-    labels, benchmark = (literal_rows(spark, [], schema) for schema in ("doc_id long, toxic int", "item_id long, text string"))
+    labels = literal_rows(spark, [], "doc_id long, toxic int")
+    benchmark = literal_rows(spark, [], "item_id long, text string")
     assert run(spark, corpus(documents=documents(spark, []), labels=labels, benchmark=benchmark)).collect() == []

@@ -45,7 +45,8 @@ def test_the_sample_reads_back_as_the_library_encodes_it(spark, sample_dir, samp
 @pytest.mark.parametrize("name", [TOKENIZER, "word_bpe_49k.json"])
 def test_odd_rows_over_many_tasks_and_files(spark, settings, tmp_path, sample_texts, name):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    rows = [*enumerate(ODD_TEXTS, -3), (None, "no id"), (1, "word"), (9, "long " * 30_000), *[*sample_texts.items()][:40]]
+    rows = [*enumerate(ODD_TEXTS, -3), (None, "no id"), (1, "word"), (9, "long " * 30_000)]
+    rows += list(sample_texts.items())[:40]
     folder, expected = str(tmp_path / "out"), expected_stream(rows, name)
     table = with_clashing_columns(documents(spark, rows))
     manifest = write_token_files(table, folder, tokenizer_file(name), file_tokens=1500).collect()

@@ -9,7 +9,7 @@ from tests.llm.corpus import ODD_TEXTS
 from tillhouse.llm.pre_tokens import SPLIT_PATTERN, PreTokenMemo
 from tillhouse.llm.words import plain_words, shingle_sets, spaced_words
 
-TEXTS = st.lists(st.text("abAB éÉ\n\t.'s1\x00\xa0 　\x85", max_size=40), min_size=1, max_size=5)
+TEXTS = st.lists(st.text("abAB éÉ\n\t.'s1\x00\xa0\u2003\u3000\x85", max_size=40), min_size=1, max_size=5)
 QUICK = settings(max_examples=150, deadline=None, database=None)
 
 

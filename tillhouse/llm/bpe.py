@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import as_lists, piecewise
+from tillhouse.llm.arrays import as_lists, as_structs, piecewise
 from tillhouse.llm.bpe_transducer import BpeTransducer
 from tillhouse.llm.corpus import read_table, tokenizer_file, whole_text
 from tillhouse.llm.pre_tokens import CHUNKED_PIECE_BYTES, PreTokenMemo
@@ -49,17 +49,29 @@ def decode(ids: Column | str, ranks: dict[bytes, int]) -> Column:
     return piecewise(partial(TokenDecoder, ranks), F.coalesce(ids, F.array().cast("array<int>")), "string")
 
 
+def _round_trip(text: Column | str, ranks: dict[bytes, int]) -> Column:
+    """``encode`` and ``decode`` in one Python worker, so that the ids needn't travel to a second one."""
+
+    def make_function() -> Callable[[pa.Array], pa.Array]:
+        encoder, decoder = _encoder(ranks), TokenDecoder(ranks)
+        return lambda texts: as_structs(token_ids=(ids := encoder(texts)), decoded=decoder(ids))
+
+    kind = "struct<token_ids: array<int>, decoded: string>"
+    return piecewise(make_function, whole_text(text), kind, CHUNKED_PIECE_BYTES)
+
+
 def encode_documents(documents: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """``doc_id``, ``token_ids`` and ``n_tokens`` for every row, with digests of the ids and of what they decode to.
 
     Repeated rows and rows without an id are encoded like any other, and further columns are left out.
     """
-    encoded = documents.select("doc_id", encode("text", ranks).alias("token_ids"))
+    encoded = documents.select("doc_id", _round_trip("text", ranks).alias("both")).select("doc_id", "both.*")
     return encoded.select(
-        "*",
+        "doc_id",
+        "token_ids",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(decode("token_ids", ranks), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -46,7 +46,7 @@ def bytes_spelled(entry: str) -> bytes:
 
 
 class Merger:
-    """The library's merges without its splitting, which costs three times as much. ``added`` are the special strings."""
+    """The library's merges without its far costlier splitting. ``added`` holds the ids of the special strings."""
 
     def __init__(self, definition: str):
         whole = Tokenizer.from_str(definition)

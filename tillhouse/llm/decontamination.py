@@ -86,7 +86,9 @@ class _ItemIndex:
             for size in self._steps
         }
         fingerprints = window_fingerprints(texts.hashes, texts.weights, starts)
-        self._windows = {size: (HammingIndex(fingerprints[size], radius), *texts.locate(at)) for size, at in starts.items()}
+        self._windows = {
+            size: (HammingIndex(fingerprints[size], radius), *texts.locate(starts[size])) for size in starts
+        }
 
     def _candidates(self, texts: _Texts) -> np.ndarray:
         """Different rows ``(text, item, first word)``: where the item would begin if the near window is part of it."""
@@ -139,7 +141,8 @@ def _weighted_items(items: DataFrame, width: int) -> DataFrame:
         return as_lists(hashes.view(np.int64), offsets)
 
     texts = items.select("item_key", "text").distinct()
-    holdings = texts.select("item_key", F.explode(piecewise(lambda: sets, F.col("text"), "array<long>")).alias("shingle"))
+    shingles = piecewise(lambda: sets, F.col("text"), "array<long>")
+    holdings = texts.select("item_key", F.explode(shingles).alias("shingle"))
     shared = join_on(holdings, "shingle", holdings.groupBy("shingle").count().where("count > 1"), "shingle")
     per_item = shared.groupBy("item_key").agg(F.collect_list(F.struct("shingle", "count")).alias("shared"))
     return texts.join(per_item, "item_key", "left")

@@ -44,6 +44,8 @@ _HASHED_BITS = 32
 PATH_BITS = len(_KNOWN_BITS) + _HASHED_BITS
 
 _NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# A class such as "has-sidebar" describes a layout and doesn't name the element.
+_LAYOUT_CLASS = re.compile(r"\b(?:has|with|without|no|tag|category)[-_]\S+")
 _NOT_DISPLAYED = re.compile(r"display\s*:\s*none")
 _UNFINISHED_TAG = re.compile(r"<[a-zA-Z/!?].*", re.DOTALL)
 _OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
@@ -71,7 +73,7 @@ class Block(NamedTuple):
 def _names(attributes: list[tuple[str, str | None]]) -> Iterable[str]:
     for attribute, value in attributes:
         if attribute in ("class", "id", "role"):
-            yield from map(str.lower, _NAME.findall(value or ""))
+            yield from map(str.lower, _NAME.findall(_LAYOUT_CLASS.sub("", value or "")))
         elif attribute == "hidden" or attribute == "style" and _NOT_DISPLAYED.search(value or ""):
             yield "hidden"
 
@@ -160,7 +162,7 @@ class _BlockReader(HTMLParser):
 
 def page_blocks(html: str) -> list[Block]:
     """The visible blocks in page order, with references decoded and white space collapsed, from any tag soup."""
-    complete, bracket, rest = _OVERLONG_REFERENCE.sub("�", html.removeprefix("﻿")).rpartition(">")
+    complete, bracket, rest = _OVERLONG_REFERENCE.sub("\ufffd", html.removeprefix("\ufeff")).rpartition(">")
     reader = _BlockReader()
     reader.feed(complete + bracket + _UNFINISHED_TAG.sub("", rest))
     reader.close()

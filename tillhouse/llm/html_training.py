@@ -51,7 +51,7 @@ def label_by_landmarks(blocks: list[Block]) -> LabelledPage | None:
 class PageComposer:
     """Makes up pages around given prose. Main text carries a private mark until the page has been read back."""
 
-    _MARK = ""
+    _MARK = "\ue000"
 
     def __init__(self, prose: list[str], seed: int):
         self._prose = [words for text in prose if (words := text.replace(self._MARK, "").split())] or [["text"]]
@@ -78,7 +78,8 @@ class PageComposer:
 
     def _comment(self) -> str:
         author = self._element(self._random.choice(["div", "h4", "b"]), self._words(1, 3)) * self._chance(0.6)
-        remarks = "".join(self._element(self._random.choice(["p", "p", "div"]), self._words(4, 90)) for _ in self._times(1, 2))
+        paragraph = self._random.choice(["p", "p", "div"])
+        remarks = "".join(self._element(paragraph, self._words(4, 90)) for _ in self._times(1, 2))
         tag = self._random.choice(["div", "div", "li", "article"])
         return self._element(tag, author + remarks, "comment" * self._chance(0.6))
 
@@ -94,7 +95,8 @@ class PageComposer:
         line = escape(self._random.choice(_STOCK_PHRASES[kind])) if evident or self._chance(0.3) else self._words(2, 50)
         line = self._element(self._random.choice(["p", "span", "div", "a", "h1" if kind == "header" else "p"]), line)
         if kind in ("form", "notice"):
-            return line + "".join(f"<{tag}>{self._words(1, 3)}</{tag}>" for tag in ("label", "button") if self._chance(0.5))
+            controls = [f"<{tag}>{self._words(1, 3)}</{tag}>" for tag in ("label", "button") if self._chance(0.5)]
+            return line + "".join(controls)
         return line + self._links(2) * self._chance(0.3)
 
     def _region(self, kind: str, style: str) -> str:
@@ -124,7 +126,10 @@ class PageComposer:
 
     def _article(self, style: str) -> str:
         headline = f"<h1>{self._MARK}{self._words(1, 12)}</h1>" * self._chance(0.85)
-        parts = [f"<header>{headline}</header>" if style == "landmarks" and self._chance(0.15) else headline]
+        if style != "nameless" and self._chance(0.15):
+            name = "entry-header" * (style == "named" or self._chance(0.5))
+            headline = self._element("header" if style == "landmarks" else "div", headline, name)
+        parts = [headline]
         paragraph_tag = "p" if self._chance(0.8) else "div"
         for _ in self._times(1, self._random.choice([2, 6, 14])):
             parts.append(self._passage(paragraph_tag))

@@ -73,7 +73,8 @@ def signature_lists(
     documents: DataFrame, n_shingles: int, frequencies: Frequencies, width: int, percent: int
 ) -> DataFrame:
     """``(list_id, doc_id, probes, indexed)`` such that every similar pair meets in some list, one in each role."""
-    n_buckets = max(n_shingles // _BUCKET_SHINGLES, int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    n_partitions = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_buckets = max(n_shingles // _BUCKET_SHINGLES, n_partitions)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for doc_ids, sets in _sets(batches, width):

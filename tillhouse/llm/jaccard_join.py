@@ -71,7 +71,7 @@ def _has_candidates(among: str) -> Column:
 
 
 def _with_centrality(lists: DataFrame) -> DataFrame:
-    """Add the number of lists that the document is in, with ties broken by its hash. An original outranks its copies."""
+    """Add the number of lists that the document is in, ties broken by its hash. An original outranks its copies."""
     n_lists = F.count("*").over(Window.partitionBy("doc_id"))
     centrality = F.shiftleft(n_lists, 32) + F.shiftrightunsigned(F.xxhash64("doc_id"), 32)
     return lists.repartition("doc_id").distinct().withColumn("centrality", centrality)

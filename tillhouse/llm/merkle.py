@@ -41,7 +41,8 @@ def _paragraph(text: Column, number: Column) -> Column:
 
 
 def _section(paragraphs: Column) -> Column:
-    return F.struct(F.unhex(_digest("section", _joined_hashes(paragraphs))).alias("hash"), paragraphs.alias("paragraphs"))
+    own_hash = F.unhex(_digest("section", _joined_hashes(paragraphs))).alias("hash")
+    return F.struct(own_hash, paragraphs.alias("paragraphs"))
 
 
 def merkle_tree(text: Column | str) -> Column:

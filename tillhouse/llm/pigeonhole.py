@@ -112,7 +112,7 @@ def _band_entries(sets: ShingleSets, band: np.ndarray, percent: int, frequencies
 
 
 def signature_entries(sets: ShingleSets, percent: int, frequencies: Frequencies) -> Entries:
-    """All entries of the sets. Of two whose Jaccard similarity reaches ``percent``, one probes what the other indexes."""
+    """All entries of the sets. Of two whose similarity reaches ``percent``, one probes what the other indexes."""
     sizes = sets.sizes
     members = np.flatnonzero(sizes)
     band, lowest = _band(sizes[members]), _band(-(-sizes * percent // 100))

@@ -93,6 +93,7 @@ class PreTokenMemo:
         bounds = self._chunk_bounds(data, text_offsets)
         chunks = as_binaries(data, bounds).dictionary_encode()
         numbers = pa.array(list(map(self._known.get, _listed(chunks.dictionary))), pa.large_binary())
-        numbers = pc.replace_with_mask(numbers, numbers.is_null(), self._learn(chunks.dictionary.filter(numbers.is_null())))
+        unknown = numbers.is_null()
+        numbers = pc.replace_with_mask(numbers, unknown, self._learn(chunks.dictionary.filter(unknown)))
         packed, chunk_offsets = bytes_of(numbers.take(chunks.indices))
         return packed.view(np.uint32), chunk_offsets[np.searchsorted(bounds, text_offsets)] // 4

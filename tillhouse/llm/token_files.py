@@ -23,7 +23,7 @@ from tillhouse.llm.byte_level import Merger, is_plain_byte_level, load_definitio
 from tillhouse.llm.corpus import read_table, tokenizer_file, whole_text
 from tillhouse.llm.dac import ArrayReader, Codes, encode_codes, pack_arrays
 from tillhouse.llm.pre_tokens import CHUNKED_PIECE_BYTES, PreTokenMemo
-from tillhouse.sources.storage import shared_root, unused_path, written_to
+from tillhouse.sources.storage import checkpointed, shared_root, unused_path, written_to
 
 TOKENIZER = "byte_bpe_50k.json"
 END_ID = 2
@@ -130,7 +130,7 @@ def _manifest(spark: SparkSession, folder: str) -> DataFrame:
         "n_documents long, n_tokens long",
     )
     task, serial = (F.regexp_extract("file", pattern, 1).cast("long") for pattern in (r"^part-(\d+)", r"-c(\d+)\."))
-    sizes = sizes.withColumn("group", F.floor(task / _TASKS_PER_GROUP)).checkpoint()
+    sizes = checkpointed(sizes.withColumn("group", F.floor(task / _TASKS_PER_GROUP)))
     groups = sizes.groupBy("group").agg(F.sum("n_tokens").alias("size"))
     groups = groups.select("group", (F.sum("size").over(Window.orderBy("group")) - F.col("size")).alias("before"))
     within = F.sum("n_tokens").over(Window.partitionBy("group").orderBy(task, serial)) - F.col("n_tokens")
@@ -146,8 +146,6 @@ def write_token_files(
     A null or empty text is just the end id. Null ids come first, rows of one id follow by their texts' CRC-32,
     and repeated rows are written again. The folder must be new; an empty table leaves an empty manifest.
     """
-    spark = documents.sparkSession
-    shared_root(spark)
     rows = documents.select(F.col("doc_id").cast("long"), whole_text("text").alias("text"))
     # Spark collects a sample of the sort keys to find its ranges, so the text itself must not be one.
     ordered = rows.orderBy("doc_id", F.crc32(F.col("text").cast("binary")))
@@ -156,7 +154,7 @@ def write_token_files(
     fill = partial(_fill_files, encoder, end_id, file_tokens)
     contents = ordered.mapInArrow(fill, "content binary").select(F.col("content").cast("string"))
     contents.write.options(maxRecordsPerFile=1, compression="none").text(f"{folder}/tokens")
-    return written_to(_manifest(spark, folder), f"{folder}/manifest")
+    return written_to(_manifest(documents.sparkSession, folder), f"{folder}/manifest")
 
 
 def read_token_files(spark: SparkSession, folder: str, with_ids: bool = True) -> DataFrame:

@@ -4,7 +4,6 @@ A document is a bag of sentences, and toxic if any of them is (``noisy_or``). A
 and their stems. The model is fitted on a bounded sample; scoring is one pass without a shuffle.
 """
 
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -122,8 +121,8 @@ def _unlike_earlier(texts: pa.Array, toxic: np.ndarray) -> np.ndarray:
     seen, unlike = set(), []
     for piece in text_pieces(texts):
         sets = shingle_sets(plain_words(texts[piece]), _SKETCH_WIDTH)
-        for label, (start, stop) in zip(toxic[piece].tolist(), pairwise(sets.offsets), strict=True):
-            sketch = {(label, shingle) for shingle in sets.hashes[start:stop][:_SKETCH_SIZE].tolist()}
+        for label, shingles in zip(toxic[piece].tolist(), sets.each(), strict=True):
+            sketch = {(label, shingle) for shingle in shingles[:_SKETCH_SIZE].tolist()}
             unlike.append(len(sketch & seen) <= 1)
             seen |= sketch
     return np.array(unlike, bool)

@@ -8,16 +8,13 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tillhouse.sources.inputs import INPUT_SCHEMAS
-
 
 def run_sql(source_dir: str, statement: str) -> pa.Table:
     """Run a statement in DuckDB, with the inputs of a source folder as views."""
     with duckdb.connect() as connection:
-        for name in INPUT_SCHEMAS:
-            path = Path(source_dir, f"{name}.parquet")
-            if path.exists():
-                connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        for path in Path(source_dir).glob("*.parquet"):
+            if path.stem in statement:
+                connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return connection.sql(statement).to_arrow_table()
 
 

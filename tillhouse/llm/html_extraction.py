@@ -7,7 +7,7 @@ The labeller is fitted on a bounded sample (``html_training``); extraction is on
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import chain, compress
+from itertools import chain, compress, cycle, islice
 
 import numpy as np
 import pyarrow as pa
@@ -28,21 +28,26 @@ SAMPLE_BYTES = 32 << 20
 _COMPOSED_PAGES = 1600
 _TRAINING_STEPS, _PAGES_PER_STEP, _BLOCKS_PER_STRETCH = 400, 32, 48
 _DENSE_UNITS, _HIDDEN_UNITS = 32, 16
-_WORD_BUCKETS = 64
+_WORD_BUCKETS = 128
+
+# Word shares are taken of this many more words than a block has, so that no single word decides a block.
+_WORD_SMOOTHING = 10
+
 _BLOCKS_AT_ONCE = 8192
 
 
 def block_features(blocks: list[Block]) -> np.ndarray:
-    """A row for each block: its path's bits, the shares of its words by hash, and its measures."""
+    """A row for each block: its path's bits, the shares of its different words by hash, and its measures."""
     texts, paths, link_share, closed, opened = zip(*blocks, strict=True)
     packed = np.frombuffer(b"".join(path.to_bytes(PATH_BITS // 8 + 1) for path in paths), np.uint8)
     words = spaced_words(pa.array(texts, pa.large_string()))
     n_words = np.diff(words.offsets)
     cells = rows_of(words.offsets) * _WORD_BUCKETS + (words.hashes() % _WORD_BUCKETS).view(np.int64)
-    counts = np.bincount(cells, minlength=len(blocks) * _WORD_BUCKETS).reshape(len(blocks), -1)
+    present = np.bincount(cells, minlength=len(blocks) * _WORD_BUCKETS).reshape(len(blocks), -1) > 0
     measures = [np.ones(len(blocks)), np.log1p(n_words) / 4, link_share, [text[-1] in ".!?" for text in texts]]
-    measures += [np.minimum(closed, 4) / 2, np.minimum(opened, 4) / 2]
-    columns = [np.unpackbits(packed).reshape(len(blocks), -1), counts / (n_words[:, None] + 2), np.transpose(measures)]
+    measures += [np.minimum(closed, 4) / 2, np.minimum(opened, 4) / 2, np.maximum(closed, opened) <= 1]
+    shares = present / (present.sum(axis=1, keepdims=True) + _WORD_SMOOTHING)
+    columns = [np.unpackbits(packed).reshape(len(blocks), -1), shares, np.transpose(measures)]
     return np.concatenate(columns, axis=1, dtype=np.float32)
 
 
@@ -66,10 +71,11 @@ def train_labeller(pages: list[LabelledPage], seed: int = 0) -> BiLstm:
 
 
 def training_pages(sample: list[str], seed: int = 0) -> list[LabelledPage]:
-    """The sample's pages that label themselves, and composed pages made of the sample's prose."""
+    """Composed pages made of the sample's prose, and half as many draws of its pages that label themselves."""
     read = list(map(page_blocks, sample))
     composer = PageComposer([block.text for block in chain.from_iterable(read) if block.link_share < 0.5], seed)
-    return [*filter(None, map(label_by_landmarks, read)), *(composer.page() for _ in range(_COMPOSED_PAGES))]
+    marked = islice(cycle(filter(None, map(label_by_landmarks, read))), max(_COMPOSED_PAGES // 2, len(read)))
+    return [*marked, *(composer.page() for _ in range(_COMPOSED_PAGES))]
 
 
 def fit_labeller(pages: DataFrame, sample_pages: int = SAMPLE_PAGES, sample_bytes: int = SAMPLE_BYTES) -> BiLstm:

@@ -122,7 +122,8 @@ class PageComposer:
         if form:
             return self._element(form, text(1, 9) if form.startswith("h") else "<p>" * self._chance(0.4) + text(3, 60))
         linked = f" <a>{self._words(1, 5)}</a> {self._words(2, 60)}" * self._chance(0.25)
-        return self._element(paragraph_tag, text(1, 6 if self._chance(0.15) else 300) + linked)
+        paragraph = text(1, 6 if self._chance(0.25) else 300) + linked
+        return f"{paragraph}<br>" if paragraph_tag == "br" else self._element(paragraph_tag, paragraph)
 
     def _article(self, style: str) -> str:
         headline = f"<h1>{self._MARK}{self._words(1, 12)}</h1>" * self._chance(0.85)
@@ -130,7 +131,7 @@ class PageComposer:
             name = "entry-header" * (style == "named" or self._chance(0.5))
             headline = self._element("header" if style == "landmarks" else "div", headline, name)
         parts = [headline]
-        paragraph_tag = "p" if self._chance(0.8) else "div"
+        paragraph_tag = "p" if self._chance(0.75) else self._random.choice(["div", "br"])
         for _ in self._times(1, self._random.choice([2, 6, 14])):
             parts.append(self._passage(paragraph_tag))
             if self._chance(0.12):

@@ -7,10 +7,10 @@ A paragraph is a line with its line feed. A section ends at a blank paragraph, a
 eight, chosen by its hash: so texts without blank lines get sections too, and an insertion shifts no later ones.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.llm.corpus import whole_text
+from tillhouse.llm.corpus import read_table, whole_text
 from tillhouse.llm.expressions import let, split_runs
 
 _PARAGRAPH = r"[^\n]*+\n|[^\n]++"
@@ -138,3 +138,8 @@ def compare_versions(rows: DataFrame, old: str, new: str) -> DataFrame:
         "removed",
         edits(after, before).alias("added"),
     )
+
+
+def document_fingerprints(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Fingerprint every document, keeping the tree with which a later version's edits can be located."""
+    return fingerprint_documents(read_table(spark, corpus_dir, "documents")).select("doc_id", "fingerprint", "tree")

@@ -7,16 +7,23 @@ state is the set of guesses still open, each with the tokens that it holds back.
 are emitted, so the lookahead depends on the vocabulary and not on the length of the input.
 """
 
+import marshal
 from collections.abc import Mapping
-from itertools import pairwise
+from itertools import repeat
+from operator import add
 
 # The tokens that a guess holds back, and the bytes that it has read of the next.
 Guess = tuple[tuple[int, ...], bytes]
 
-MOST_STATES = 200_000
+# A state and its moves take about half a kilobyte.
+MOST_STATES = 150_000
 
 _START = 0
-_NO_RANK = 1 << 32
+_NO_RANK = 1 << 29
+_LETTERS = [byte.to_bytes() for byte in range(256)]
+
+# States are kept as bytes, in the last format that writes equal values alike.
+_PLAIN_FORMAT = 2
 
 
 class BpeTransducer:
@@ -30,38 +37,46 @@ class BpeTransducer:
         self._forget()
 
     def _forget(self) -> None:
-        self._states: list[tuple[Guess, ...]] = []
-        self._numbers: dict[tuple[Guess, ...], int] = {}
+        self._states: list[bytes] = []
+        self._held_back: list[tuple[int, ...]] = []
+        self._numbers: dict[bytes, int] = {}
         self._moves: dict[int, tuple[int, tuple[int, ...]]] = {}
-        self._neighbours: dict[tuple[int, ...], bool] = {}
-        self._number((((), b""),))
+        self._neighbours: dict[int, bool] = {}
+        self._number([((), b"")])
 
-    def _number(self, guesses: tuple[Guess, ...]) -> int:
+    def _number(self, guesses: list[Guess]) -> int:
         """A state's number, with its low eight bits left free for the byte that it reads."""
-        number = self._numbers.setdefault(guesses, len(self._states) << 8)
+        packed = marshal.dumps(guesses, _PLAIN_FORMAT)
+        number = self._numbers.setdefault(packed, len(self._states) << 8)
         if len(self._numbers) > len(self._states):
-            self._states.append(guesses)
+            self._states.append(packed)
+            self._held_back.append(guesses[-1][0])
         return number
 
-    def _stay_as_they_are(self, tokens: tuple[int, ...]) -> bool:
-        """Whether the merges turn the bytes of these tokens into the same tokens again."""
-        stay = self._neighbours.get(tokens)
-        if stay is None:
-            spellings, rank_of = [self._spellings[token] for token in tokens], self._ranks.get
-            parts = [byte.to_bytes() for byte in b"".join(spellings)]
-            ranks = [rank_of(left + right, _NO_RANK) for left, right in pairwise(parts)]
-            while ranks and (best := min(ranks)) < _NO_RANK:
-                at = ranks.index(best)
-                parts[at] += parts.pop(at + 1)
-                del ranks[at]
-                for joint in range(max(at - 1, 0), min(at + 1, len(ranks))):
-                    ranks[joint] = rank_of(parts[joint] + parts[joint + 1], _NO_RANK)
-            stay = self._neighbours[tokens] = parts == spellings
-        return stay
+    def _merged(self, data: bytes) -> list[bytes]:
+        rank_of, parts = self._ranks.get, list(map(_LETTERS.__getitem__, data))
+        ranks = list(map(rank_of, map(add, parts, parts[1:]), repeat(_NO_RANK)))
+        while ranks and (best := min(ranks)) < _NO_RANK:
+            at = ranks.index(best)
+            parts[at] = joined = parts[at] + parts.pop(at + 1)
+            del ranks[at]
+            if at:
+                ranks[at - 1] = rank_of(parts[at - 1] + joined, _NO_RANK)
+            if at < len(ranks):
+                ranks[at] = rank_of(joined + parts[at + 1], _NO_RANK)
+        return parts
+
+    def _may_follow(self, held: tuple[int, ...], token: int) -> bool:
+        """Whether the merges give back the token, and the last of those ``held`` before it, from their bytes."""
+        pair = (held[-1] + 1) * _NO_RANK + token if held else token
+        if (fits := self._neighbours.get(pair)) is None:
+            spellings = [self._spellings[each] for each in (*held[-1:], token)]
+            fits = self._neighbours[pair] = self._merged(b"".join(spellings)) == spellings
+        return fits
 
     def _determinise(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
         """Work out a move that no input has taken yet. The last guess of a state is the one that ends a token."""
-        before, letter = self._states[state >> 8], byte.to_bytes()
+        before, letter = marshal.loads(self._states[state >> 8]), _LETTERS[byte]
         if len(self._states) >= self._most_states:
             self._forget()
             state = self._number(before)
@@ -70,10 +85,8 @@ class BpeTransducer:
             begun += letter
             if begun in self._unfinished:
                 guesses.append((held, begun))
-            if ended is None and begun in self._ranks:
-                tokens = (*held, self._ranks[begun])
-                if self._stay_as_they_are(tokens[-2:]):
-                    ended = tokens
+            if ended is None and (token := self._ranks.get(begun)) is not None and self._may_follow(held, token):
+                ended = (*held, token)
         agreed = ended
         for held, _ in guesses:
             while held[: len(agreed)] != agreed:
@@ -81,7 +94,7 @@ class BpeTransducer:
         guesses.append((ended, b""))
         if agreed:
             guesses = [(held[len(agreed) :], begun) for held, begun in guesses]
-        move = self._moves[state | byte] = self._number(tuple(guesses)), agreed
+        move = self._moves[state | byte] = self._number(guesses), agreed
         return move
 
     def read(self, data: bytes) -> tuple[list[int], tuple[int, ...]]:
@@ -90,7 +103,7 @@ class BpeTransducer:
         for byte in data:
             state, tokens = self._moves.get(state | byte) or self._determinise(state, byte)
             emitted += tokens
-        return emitted, self._states[state >> 8][-1][0]
+        return emitted, self._held_back[state >> 8]
 
     def encode(self, pre_token: bytes) -> list[int]:
         """The tokens of a whole pre-token. One that has a rank is that token even if no merges lead to it."""

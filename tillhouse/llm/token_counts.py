@@ -6,6 +6,7 @@ as 1 at once; only the others go through the merges.
 """
 
 import struct
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
@@ -32,21 +33,23 @@ def whole_tokens(tokenizer: Tokenizer) -> frozenset[bytes]:
     return frozenset(bytes_spelled(entry) for entry in tokenizer.get_vocab(False) if len(tokenize(entry)) == 1)
 
 
-class _Counter:
-    def __init__(self, definition: str, proven: frozenset[bytes]):
-        self._merger, self._proven = Merger(definition), proven
-        self._memo = PreTokenMemo(self._count, dict.fromkeys(self._merger.added, _counts(1, 1)))
+def _counter(definition: str, proven: frozenset[bytes]) -> Callable[[pa.Array], pa.Array]:
+    merger, direct = Merger(definition), _counts(1, 1)
 
-    def _count(self, pre_tokens: list[bytes]) -> list[bytes]:
-        _, offsets = self._merger([pre_token for pre_token in pre_tokens if pre_token not in self._proven])
+    def count_pre_tokens(pre_tokens: list[bytes]) -> list[bytes]:
+        _, offsets = merger([pre_token for pre_token in pre_tokens if pre_token not in proven])
         merged = iter(np.diff(offsets).tolist())
-        return [_counts(1, 1) if pre_token in self._proven else _counts(next(merged), 0) for pre_token in pre_tokens]
+        return [direct if pre_token in proven else _counts(next(merged), 0) for pre_token in pre_tokens]
 
-    def __call__(self, texts: pa.Array) -> pa.Array:
-        numbers, offsets = self._memo(texts)
+    memo = PreTokenMemo(count_pre_tokens, dict.fromkeys(merger.added, direct))
+
+    def count_texts(texts: pa.Array) -> pa.Array:
+        numbers, offsets = memo(texts)
         n_tokens, n_direct = (row_sums(column, offsets // 2) for column in np.reshape(numbers, (-1, 2)).T)
         return as_structs(n_tokens=n_tokens, n_direct=n_direct)
 
+    return count_texts
+
 
 def count_tokens(text: Column | str, tokenizer_path: str) -> Column:
     """A struct of ``n_tokens`` and of ``n_direct``, those among them that needed no merge.
@@ -57,7 +60,7 @@ def count_tokens(text: Column | str, tokenizer_path: str) -> Column:
     definition = load_definition(tokenizer_path)
     if not is_plain_byte_level(definition):
         raise ValueError(f"{tokenizer_path} is not a byte-level BPE tokenizer with the usual split")
-    counter = partial(_Counter, definition, whole_tokens(Tokenizer.from_str(definition)))
+    counter = partial(_counter, definition, whole_tokens(Tokenizer.from_str(definition)))
     return piecewise(counter, whole_text(text), "struct<n_tokens: long, n_direct: long>", CHUNKED_PIECE_BYTES)
 
 

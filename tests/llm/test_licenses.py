@@ -5,6 +5,7 @@ import pytest
 from tests.llm.corpus import ODD_TEXTS, documents, with_clashing_columns
 from tillhouse.llm.licenses import license_scan, scan_licenses
 
+# The notices are shortened from the public licences, and their owners are made up for the tests.
 BSD = """Copyright (c) 2001 A Made-Up Owner. All rights reserved.
 
 Redistribution and use in source and binary forms, with or without

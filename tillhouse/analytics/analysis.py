@@ -1,14 +1,14 @@
 """The analysis run: validate the mart, then publish its standing outputs together."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.analytics.features import with_features
+from tillhouse.analytics.features import gender_conditions, with_features
 from tillhouse.analytics.rfm import score_customers
 from tillhouse.analytics.sales import SUMMARY_TABLE, as_summary, monthly_sales, weekly_sales
 from tillhouse.functions.conditions import any_of
@@ -35,14 +35,21 @@ CONTROL_COLUMNS = {
 }
 
 
-def publish_analysis(mart: DataFrame, warehouse: Warehouse) -> dict[str, DataFrame]:
+def inspect_mart(mart: DataFrame) -> tuple[int, dict[str, int], dict[str, int]]:
+    """From one scan: the number of invalid rows, the rows that break each rule, and the rows of each gender."""
+    checks, genders = analysis_checks(mart.columns), gender_conditions()
+    counts = dict(count_where(mart, checks | genders | {INVALID_ROWS: any_of(checks.values())}).collect())
+    return counts[INVALID_ROWS], {name: counts[name] for name in checks}, {name: counts[name] for name in genders}
+
+
+def publish_analysis(mart: DataFrame, warehouse: Warehouse, gender_counts: Mapping[str, int]) -> dict[str, DataFrame]:
     """Replace the five outputs and return them. None is published before all are written."""
 
     def stage(name: str, analyse: Callable[[DataFrame], DataFrame], file_format: FileFormat) -> Draft:
         return warehouse.table(f"analysis.{name}", file_format=file_format).stage(analyse(mart))
 
     outputs = {
-        "mart_features": (with_features, PARQUET),
+        "mart_features": (partial(with_features, gender_counts=gender_counts), PARQUET),
         "customer_rfm": (score_customers, CSV),
         "sales_monthly": (monthly_sales, CSV),
         "sales_weekly": (weekly_sales, CSV),
@@ -76,17 +83,16 @@ def analysis_job(
     is published and every broken rule is logged, or raised with ``strict``.
     """
     mart = read_mart(spark, source_dir, since)
-    checks = analysis_checks(mart.columns)
-    counts = dict(count_where(mart, checks | {INVALID_ROWS: any_of(checks.values())}).collect())
-    invalid = [(counts.pop(INVALID_ROWS), None, None)]
+    n_invalid, broken, gender_counts = inspect_mart(mart)
+    invalid = [(n_invalid, None, None)]
     totals = {INVALID_ROWS: literal_rows(spark, invalid, "n_rows bigint, total_sales double, total_orders bigint")}
     try:
-        require_none(counts)
+        require_none(broken)
     except DataQualityError as error:
         if strict:
             raise
         log.error("the mart isn't fit for analysis, so nothing is published:\n%s", error)
     else:
-        published = publish_analysis(mart, Warehouse(spark, warehouse_dir))
+        published = publish_analysis(mart, Warehouse(spark, warehouse_dir), gender_counts)
         totals |= {name: _control_totals(rows, *CONTROL_COLUMNS[name]) for name, rows in published.items()}
     return union_tagged(totals, "output_name")

@@ -1,8 +1,9 @@
 """Per-row features of the mart for modelling and charts."""
 
+from collections.abc import Mapping
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.analytics.measures import order_date
@@ -10,6 +11,7 @@ from tillhouse.functions import dates
 from tillhouse.functions.money import to_cents
 from tillhouse.functions.text import GENDERS, email_domain
 from tillhouse.operators.quantiles import exact_quantiles, exceeds
+from tillhouse.quality.counting import count_where
 from tillhouse.schemas import MART, MART_KEY
 from tillhouse.sources.inputs import read_mart
 from tillhouse.sources.tables import Warehouse
@@ -18,7 +20,16 @@ HIGH_VALUE_QUANTILE = Fraction(4, 5)
 UNKNOWN_GENDER = "Unknown"
 
 
-def with_features(mart: DataFrame) -> DataFrame:
+def _gender() -> Column:
+    return F.coalesce("customer_gender", F.lit(UNKNOWN_GENDER))
+
+
+def gender_conditions() -> dict[str, Column]:
+    """What to count for the ``gender_counts`` of ``with_features``, if the mart is scanned anyway."""
+    return {name: _gender() == name for name in (*GENDERS, UNKNOWN_GENDER)}
+
+
+def with_features(mart: DataFrame, gender_counts: Mapping[str, int] | None = None) -> DataFrame:
     """Add calendar parts, two high-value flags, the email domain and a gender code to every mart row.
 
     ``high_value_item`` marks totals above the mart's exact 80th percentile. ``gender_encoded`` numbers
@@ -26,9 +37,8 @@ def with_features(mart: DataFrame) -> DataFrame:
     """
     cents = to_cents("item_unit_total")
     threshold = exact_quantiles(mart, {"total": cents}, [HIGH_VALUE_QUANTILE])["total"] or [Fraction(0)]
-    gender = F.coalesce("customer_gender", F.lit(UNKNOWN_GENDER))
-    occurs = mart.agg(*[F.bool_or(gender == name).alias(name) for name in (*GENDERS, UNKNOWN_GENDER)]).first()
-    genders_before = [(gender > name).cast("int") for name, present in occurs.asDict().items() if present]
+    gender_counts = gender_counts or dict(count_where(mart, gender_conditions()).collect())
+    genders_before = [(_gender() > name).cast("int") for name, n_rows in gender_counts.items() if n_rows]
     day = F.col("order_date")
     return mart.withColumn("order_date", order_date()).withColumns(
         {

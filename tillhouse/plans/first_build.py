@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.analytics.analysis import CONTROL_COLUMNS, publish_analysis
+from tillhouse.analytics.analysis import CONTROL_COLUMNS, inspect_mart, publish_analysis
 from tillhouse.functions.money import sum_decimal
 from tillhouse.operators.frames import union_tagged
 from tillhouse.plans.audit import store_mark
@@ -13,8 +13,7 @@ from tillhouse.plans.landing import land_everything
 from tillhouse.plans.mart import load_mart
 from tillhouse.plans.ods import load_cleansed
 from tillhouse.plans.source_load import load_exports
-from tillhouse.quality.counting import count_where, require_none
-from tillhouse.quality.rules import analysis_checks
+from tillhouse.quality.counting import require_none
 from tillhouse.schemas import AMOUNT_COLUMN, TOTAL_AMOUNT
 from tillhouse.settings import FIRST_RUN
 from tillhouse.sources.inputs import read_raw
@@ -52,8 +51,9 @@ def warehouse_first_build(
     landed = land_everything(source, warehouse, run_time)
     cleansed = load_cleansed(landed, warehouse, run_time)
     mart = load_mart(cleansed, warehouse, run_time)
-    require_none(dict(count_where(mart, analysis_checks(mart.columns)).collect()))
-    outputs = publish_analysis(mart, Warehouse(spark, analysis_dir or warehouse.root))
+    _, broken, gender_counts = inspect_mart(mart)
+    require_none(broken)
+    outputs = publish_analysis(mart, Warehouse(spark, analysis_dir or warehouse.root), gender_counts)
     store_mark(warehouse, run_time)
     layers = {
         "source": source.by_name(),

@@ -80,7 +80,7 @@ def rewrite_ranges(
     if not touched and set(folders) == set(table.live_folders()) and folders:
         return
     if ranges and len(touched) < too_many:
-        # A write without any range wouldn't count as part of the table, so at least the last one is rewritten.
+        # Empty batches have to be folded in too, and a write without any range would pass for an abandoned one.
         stored = table.read_folders([ranges[number] for number in touched or [max(ranges)] if number in ranges])
         _publish(table, apply(stored), key, bits, PARTS)
     else:

@@ -128,11 +128,11 @@ class Table:
 
     def read_as_stored(self) -> DataFrame:
         """The published rows with the declared columns, and then all others that any of their files has."""
-        folders = [folder for folder in self.live_folders() if self.read_folders([folder]).inputFiles()]
-        if not folders:
-            return self.read()
-        stored = self.spark.read.options(mergeSchema=True, recursiveFileLookup=True).parquet(*folders).schema
-        further = [field for field in stored if field.name not in self.schema.names]
+        declared = self.read()
+        if declared.isEmpty():
+            return declared
+        stored = self.spark.read.options(mergeSchema=True, recursiveFileLookup=True).parquet(*self.live_folders())
+        further = [field for field in stored.schema if field.name not in self.schema.names]
         return self.read(StructType([*self.schema, *further]))
 
     def stage(self, rows: DataFrame, label: str = WHOLE, partition_by: str | None = None) -> Draft:

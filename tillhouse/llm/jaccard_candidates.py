@@ -40,6 +40,14 @@ def shingle_frequencies(documents: DataFrame, width: int) -> Frequencies:
     return Frequencies.from_counts(sketch["slot"].to_numpy(), sketch["count"].to_numpy())
 
 
+def _repeated_rare(keys: np.ndarray) -> np.ndarray:
+    """The positions, in order of signature, of the entries that share one that isn't common."""
+    order = np.argsort(keys)
+    equal = np.diff(keys[order] >> ROLE_BITS) == 0
+    order = order[np.append(equal, False) | np.append(False, equal)]
+    return order[keys[order] & COMMON == 0]
+
+
 def _shared_lists(bucket: pa.Table) -> pa.Table:
     """A bucket's lists in which a probe meets an indexed entry, named by their members so that equal ones merge.
 
@@ -48,12 +56,9 @@ def _shared_lists(bucket: pa.Table) -> pa.Table:
     packed = bytes_of(bucket["entries"].combine_chunks())[0].view(_PACKED)
     doc_ids = bytes_of(bucket["doc_ids"].combine_chunks())[0].view("<i8")
     keys = packed["high"].astype(np.int64) << 32 | packed["low"]
-    common, rare = np.flatnonzero(keys & COMMON), np.flatnonzero(keys & COMMON == 0)
-    order = rare[np.argsort(keys[rare])]
-    ordered = keys[order]
-    bounds = runs(ordered >> ROLE_BITS)
-    roles = np.bitwise_or.reduceat(ordered, bounds[:-1])
-    met = (np.diff(bounds) > 1) & (roles & (INDEXED | PROBES) == INDEXED | PROBES)
+    common, order = np.flatnonzero(keys & COMMON), _repeated_rare(keys)
+    bounds = runs(keys[order] >> ROLE_BITS)
+    met = np.bitwise_or.reduceat(keys[order], bounds[:-1]) & (INDEXED | PROBES) == INDEXED | PROBES
     starts, sizes = bounds[:-1][met], np.diff(bounds)[met]
     members = order[ranges(starts, sizes)]
     member_hashes = mix(mix(doc_ids[members]).view(np.int64) + (keys[members] & (INDEXED | PROBES)))
@@ -81,7 +86,8 @@ def signature_lists(
             signature, owner, role = signature_entries(sets, percent, frequencies)
             salted = np.where(role & COMMON, signature + mix(doc_ids)[owner], signature)
             bucket = ((salted >> 32) * n_buckets >> 32).astype(np.min_scalar_type(n_buckets))
-            order = np.argsort(bucket, kind="stable")
+            # With a document's entries side by side, the shuffle's compression reduces their ids to almost nothing.
+            order = np.lexsort((owner.astype(np.min_scalar_type(len(doc_ids))), bucket))
             bounds = runs(bucket[order])
             keys = (signature << ROLE_BITS | role.view(np.uint64))[order]
             packed = np.empty(len(keys), _PACKED)

@@ -23,7 +23,7 @@ from tillhouse.llm.jaccard_candidates import shingle_frequencies, signature_list
 from tillhouse.llm.jaccard_verification import verify_pairs, verify_tiles
 from tillhouse.llm.words import shingle_sets, spaced_words
 from tillhouse.operators.components import connected_components
-from tillhouse.operators.joins import join_on, look_up, split_by_keys
+from tillhouse.operators.joins import join_on, narrow_to_keys, split_by_keys
 from tillhouse.sources.storage import checkpointed, scratch_folder, unused_path, written_to
 
 SHINGLE_WORDS = 5
@@ -86,9 +86,15 @@ def _pivots(lists: DataFrame) -> DataFrame:
     return offers.groupBy("doc_id").agg(F.max_by("pivot", "rank").alias("pivot"))
 
 
-def _with_texts(pivots: DataFrame, texts: DataFrame) -> DataFrame:
-    pairs = join_on(pivots.where("doc_id != pivot"), "doc_id", texts, "doc_id")
-    return join_on(pairs, "pivot", texts.withColumnRenamed("text", "pivot_text"), "doc_id")
+def _candidate_texts(documents: DataFrame, pivots: DataFrame) -> DataFrame:
+    """``(doc_id, text, pivot)``. One shuffle of the candidates' texts serves both dropping repeats and the join."""
+    return narrow_to_keys(documents, "doc_id", pivots, "doc_id").repartition("doc_id").distinct().join(pivots, "doc_id")
+
+
+def _with_pivot_texts(texts: DataFrame) -> DataFrame:
+    followers = texts.where("doc_id != pivot")
+    leaders = narrow_to_keys(texts, "doc_id", followers, "pivot").select("doc_id", F.col("text").alias("pivot_text"))
+    return join_on(followers, "pivot", leaders, "doc_id")
 
 
 def _open_lists(lists: DataFrame, pivot_links: DataFrame) -> DataFrame:
@@ -101,15 +107,19 @@ def _open_lists(lists: DataFrame, pivot_links: DataFrame) -> DataFrame:
     return join_on(classed, "list_id", mixed.where("has_candidates").drop("has_candidates"), "list_id")
 
 
-def _blocks(open_lists: DataFrame, texts: DataFrame, block_bytes: int) -> DataFrame:
+def _open_members(open_lists: DataFrame, texts: DataFrame) -> DataFrame:
+    """``(doc_id, class, home, weight)``: a document's home is the first id of its longest list."""
+    weights = texts.groupBy("doc_id").agg(F.sum(F.octet_length("text") + _BYTES_PER_DOCUMENT).alias("weight"))
+    home = F.max(F.struct("size", "first"))["first"].alias("home")
+    return open_lists.groupBy("doc_id").agg(F.min("class").alias("class"), home).join(weights, "doc_id")
+
+
+def _blocks(members: DataFrame, block_bytes: int) -> DataFrame:
     """``(doc_id, block, large_class, n_blocks)``.
 
     A large class gets blocks of its own, which needn't meet each other. All other documents stay with those that
     have the same longest list, so that even a very long list spans few blocks.
     """
-    weights = texts.groupBy("doc_id").agg(F.sum(F.octet_length("text") + _BYTES_PER_DOCUMENT).alias("weight"))
-    members = open_lists.groupBy("doc_id", "class").agg(F.max(F.struct("size", "first"))["first"].alias("home"))
-    members = members.join(weights, "doc_id")
     classes = members.groupBy("class").agg(F.sum("weight").alias("total")).where(F.col("total") > block_bytes)
     members = join_on(members, "class", classes.select("class", F.col("class").alias("large_class")), "class", "left")
     large = F.col("large_class")
@@ -131,18 +141,18 @@ def _tiles(open_lists: DataFrame, blocks: DataFrame, texts: DataFrame) -> DataFr
     met = met.where("(large_class = other.large_class) IS NOT TRUE")
     tiles = met.select(F.least("block", "other.block"), F.greatest("block", "other.block")).toDF("left", "right")
     sides = tiles.distinct().withColumn("block", F.explode(F.array_distinct(F.array("left", "right"))))
-    return join_on(sides, "block", join_on(texts, "doc_id", blocks.select("doc_id", "block"), "doc_id"), "block")
+    seats = join_on(sides, "block", blocks.select("doc_id", "block"), "block")
+    return join_on(seats, "doc_id", narrow_to_keys(texts.drop("pivot"), "doc_id", blocks, "doc_id"), "doc_id")
 
 
 def _near_links(
     documents: DataFrame, lists: DataFrame, store: Store, width: int, percent: int, block_bytes: int
 ) -> DataFrame:
     """Edges that connect exactly what the similar candidates of the lists connect."""
-    pivots = store(_pivots(lists))
-    texts = store(look_up(documents, "doc_id", pivots, "doc_id").distinct())
-    pivot_links = store(verify_pairs(_with_texts(pivots, texts), width, percent).distinct())
+    texts = store(_candidate_texts(documents, store(_pivots(lists))))
+    pivot_links = store(verify_pairs(_with_pivot_texts(texts), width, percent))
     open_lists = store(_open_lists(lists, pivot_links))
-    blocks = store(_blocks(open_lists, texts, block_bytes))
+    blocks = store(_blocks(store(_open_members(open_lists, texts)), block_bytes))
     return pivot_links.union(verify_tiles(_tiles(open_lists, blocks, texts), width, percent))
 
 

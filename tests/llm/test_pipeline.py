@@ -1,9 +1,10 @@
 import hashlib
 
 import pyarrow.parquet as pq
+import pytest
 
 from corpus_pipeline import STAGES, run
-from tests.llm.corpus import documents
+from tests.llm.corpus import bag, documents, with_clashing_columns
 from tillhouse.operators.frames import literal_rows
 
 
@@ -25,7 +26,9 @@ def test_every_stage_removes_its_own_kind_and_little_else(spark, sample_dir, sam
     assert {row.doc_id: row.decoded_sha256 for row in encoded} == digests
 
 
-def test_empty_tables_pass_through(spark, corpus):
-    labels = literal_rows(spark, [], "doc_id long, toxic int")
-    benchmark = literal_rows(spark, [], "item_id long, text string")
-    assert run(spark, corpus(documents=documents(spark, []), labels=labels, benchmark=benchmark)).collect() == []
+@pytest.mark.parametrize("rows", [[], [(1, None), (2, ""), (None, None)]], ids=["no rows", "no text"])
+def test_empty_tables_and_texts_pass_through(spark, corpus, rows):
+    labels = literal_rows(spark, [(doc_id, 1) for doc_id, _ in rows], "doc_id long, toxic int")
+    benchmark = literal_rows(spark, rows, "item_id long, text string")
+    folder = corpus(documents=with_clashing_columns(documents(spark, rows)), labels=labels, benchmark=benchmark)
+    assert bag(run(spark, folder).select("doc_id", "token_ids")) == bag((doc_id, []) for doc_id, _ in rows)

@@ -6,6 +6,7 @@ from itertools import batched, chain
 
 import numpy as np
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import CharDelimiterSplit
 
 from tillhouse.llm.arrays import offsets_of
@@ -49,11 +50,13 @@ class Merger:
     """The library's merges without its far costlier splitting. ``added`` holds the ids of the special strings."""
 
     def __init__(self, definition: str):
-        whole = Tokenizer.from_str(definition)
-        self.added = {token.content: number for number, token in whole.get_added_tokens_decoder().items()}
-        self._tokenizer = Tokenizer(whole.model)
+        parts = json.loads(definition)
+        self.added = {token["content"]: token["id"] for token in parts["added_tokens"]}
+        vocabulary, merges, whole_first = map(parts["model"].get, ("vocab", "merges", "ignore_merges"))
+        # No pre-token comes twice, so the library's own cache would only take up memory.
+        model = BPE(vocabulary, list(map(tuple, merges)), cache_capacity=0, ignore_merges=whole_first)
+        self._tokenizer = Tokenizer(model)
         self._tokenizer.pre_tokenizer = CharDelimiterSplit(_SPELLING[_NEVER_IN_UTF8])
-        vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
 

@@ -21,9 +21,10 @@ from tillhouse.llm.arrays import as_binaries, bytes_of
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # A larger piece of text holds fewer different chunks per byte.
-CHUNKED_PIECE_BYTES = 4 << 20
+CHUNKED_PIECE_BYTES = 2 << 20
 
-_MOST_REMEMBERED_BYTES = 6 << 20
+# The memo takes some fifteen times the bytes of its chunks.
+_MOST_REMEMBERED_BYTES = 4 << 20
 
 _BLANK, _MARK = 1, 2
 

@@ -29,7 +29,7 @@ TOKENIZER = "byte_bpe_50k.json"
 END_ID = 2
 
 # A file is closed once it holds this many tokens. Documents are never cut.
-FILE_TOKENS = 1 << 22
+FILE_TOKENS = 1 << 21
 
 MAGIC = b"TOKDAC01"
 

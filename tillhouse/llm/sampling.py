@@ -23,5 +23,5 @@ def bounded_sample(rows: DataFrame, text: str, most_rows: int, most_bytes: int)
     fitting = first["_ticket"].filter(np.cumsum(first["size"].to_numpy(), dtype=np.int64) <= most_bytes)
     chosen = literal_rows(rows.sparkSession, zip(fitting.to_pylist()), "_ticket long")
     drawn = rows.select("*", ticket).join(F.broadcast(chosen), "_ticket")
-    sample = drawn.groupBy("_ticket").agg(*[F.max(name).alias(name) for name in rows.columns]).toArrow()
-    return sample.sort_by("_ticket").drop_columns("_ticket")
+    sample = drawn.groupBy("_ticket").agg(*[F.max(name).alias(name) for name in rows.columns])
+    return sample.orderBy("_ticket").drop("_ticket").toArrow()

@@ -4,6 +4,7 @@ A document is a bag of sentences, and toxic if any of them is (``noisy_or``). A
 and their stems. The model is fitted on a bounded sample; scoring is one pass without a shuffle.
 """
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -31,6 +32,9 @@ _STEM_BYTES = (4, 6)
 _LEAST_CHANCE = 1e-4
 _SKETCH_WIDTH, _SKETCH_SIZE = 5, 4
 
+# The number of different features is estimated from those whose hash is a multiple of this.
+_TALLY_STEP = 64
+
 _ASSESSMENT = "struct<score: double, offending: array<struct<start: long, length: long, score: double>>>"
 
 
@@ -102,61 +106,74 @@ class ToxicityModel(NamedTuple):
         )
 
 
-def _document_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted features of the texts, and the number of texts that hold each."""
-    held = [np.empty(0, np.uint64)]
-    for piece in text_pieces(texts):
-        sentences = _sentences(texts[piece])
-        in_text = sentences.features + sentences.text[sentences.sentence].view(np.uint64)
-        order = np.argsort(in_text)
-        held.append(sentences.features[order[runs(in_text[order])[:-1]]])
-    return np.unique(np.concatenate(held), return_counts=True)
+class _Examples(NamedTuple):
+    """A piece of the sample. Fitting goes through these one by one, so it needs little more memory than their texts."""
+
+    texts: pa.Array
+    toxic: np.ndarray
+    counted: np.ndarray
 
 
-def _unlike_earlier(texts: pa.Array, toxic: np.ndarray) -> np.ndarray:
-    """Which texts share at most one of their smallest shingle hashes with earlier texts of the same label.
+def _examples(sample: pa.Table) -> Iterator[_Examples]:
+    """A text is counted if it shares at most one of its smallest shingle hashes with earlier ones of the same label.
 
     Near copies are one piece of evidence. Counted singly, they would make every rare word of a toxic text look toxic.
     """
-    seen, unlike = set(), []
-    for piece in text_pieces(texts):
-        sets = shingle_sets(plain_words(texts[piece]), _SKETCH_WIDTH)
-        for label, shingles in zip(toxic[piece].tolist(), sets.each(), strict=True):
-            sketch = {(label, shingle) for shingle in shingles[:_SKETCH_SIZE].tolist()}
-            unlike.append(len(sketch & seen) <= 1)
-            seen |= sketch
-    return np.array(unlike, bool)
-
-
-def _suspects(texts: pa.Array, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    seen = set()
+    for batch in sample.to_batches():
+        for piece in text_pieces(batch["text"]):
+            texts, toxic, counted = batch["text"][piece], batch["toxic"][piece].to_pylist(), []
+            for label, shingles in zip(toxic, shingle_sets(plain_words(texts), _SKETCH_WIDTH).each(), strict=True):
+                sketch = {(label, shingle) for shingle in shingles[:_SKETCH_SIZE].tolist()}
+                counted.append(len(sketch & seen) <= 1)
+                seen |= sketch
+            yield _Examples(texts, np.array(toxic), np.array(counted))
+
+
+def _once_per_text(texts: pa.Array) -> np.ndarray:
+    """Every feature, once for each text that holds it."""
+    sentences = _sentences(texts)
+    in_text = sentences.features + sentences.text[sentences.sentence].view(np.uint64)
+    order = np.argsort(in_text)
+    return sentences.features[order[runs(in_text[order])[:-1]]]
+
+
+def _suspects(pieces: list[_Examples]) -> tuple[np.ndarray, np.ndarray]:
     """The features that lean towards toxic texts, each with a first guess at the chance that it marks one.
 
     The guess is the feature's toxic share, discounted unless its likelihood ratio stands out among all features.
     """
-    features, hits = _document_counts(texts.filter(toxic))
-    everything, counts = _document_counts(texts)
-    seen = counts[np.searchsorted(everything, features)]
-    usual = (hits.sum() + 1) / (counts.sum() + 2)
+    in_toxic = (_once_per_text(texts.filter(toxic & counted)) for texts, toxic, counted in pieces)
+    features, hits = np.unique(np.concatenate([np.empty(0, np.uint64), *in_toxic]), return_counts=True)
+    if not len(features):
+        return features, np.empty(0)
+    seen, n_held, tally = np.zeros(len(features), np.int64), 0, set()
+    for texts, _, counted in pieces:
+        held = _once_per_text(texts.filter(counted))
+        places = np.searchsorted(features, held)
+        np.add.at(seen, places[features.take(places, mode="clip") == held], 1)
+        n_held += len(held)
+        tally.update(held[held % _TALLY_STEP == 0].tolist())
+    usual, n_features = (hits.sum() + 1) / (n_held + 2), max(_TALLY_STEP * len(tally), len(features))
     share = (hits + usual) / (seen + 1)
     evidence = hits * np.log(share / usual) + (seen - hits) * np.log((1 - share) / (1 - usual))
-    chance = (share - usual) / (1 - usual) / (1 + len(everything) * np.exp(-evidence)) ** 2
+    chance = (share - usual) / (1 - usual) / (1 + n_features * np.exp(-evidence)) ** 2
     return features[chance > _LEAST_CHANCE], chance[chance > _LEAST_CHANCE]
 
 
-def _fit(texts: pa.Array, toxic: np.ndarray) -> ToxicityModel:
-    unlike = _unlike_earlier(texts, toxic)
-    texts, toxic = texts.filter(unlike), toxic[unlike]
-    features, chance = _suspects(texts, toxic)
+def _fit(sample: pa.Table) -> ToxicityModel:
+    pieces = list(_examples(sample))
+    features, chance = _suspects(pieces)
     if not len(features):
         return ToxicityModel(features, chance)
-    parts, n_sentences = [], 0
-    for piece in text_pieces(texts):
-        sentences = _sentences(texts[piece])
+    parts, n_sentences, n_texts = [], 0, 0
+    for texts, toxic, counted in pieces:
+        sentences = _sentences(texts.filter(counted))
         feature, sentence = _look_up(features, sentences)
         used, instance = np.unique(sentence, return_inverse=True)
-        parts.append((feature, instance + n_sentences, sentences.text[used] + piece.start))
-        n_sentences += len(used)
-    bags = Bags(*map(np.concatenate, zip(*parts, strict=True)), toxic)
+        parts.append((feature, instance + n_sentences, sentences.text[used] + n_texts, toxic[counted]))
+        n_sentences, n_texts = n_sentences + len(used), n_texts + counted.sum()
+    bags = Bags(*map(np.concatenate, zip(*parts, strict=True)))
     return ToxicityModel(features, fit_weights(bags, weight_for(chance)))
 
 
@@ -172,8 +189,7 @@ def fit_toxicity(
     chosen = uniform_sample(having_key(known, "doc_id", documents, "doc_id"), ["doc_id"], sample_documents, seed=0)
     labelled = documents.select("doc_id", whole_text("text").alias("text")).join(F.broadcast(chosen), "doc_id")
     examples = labelled.select("text", F.col("toxic").cast("boolean"))
-    sample = bounded_sample(examples, "text", sample_documents, sample_bytes)
-    return _fit(sample["text"].combine_chunks(), sample["toxic"].to_numpy())
+    return _fit(bounded_sample(examples, "text", sample_documents, sample_bytes))
 
 
 def toxicity_of(text: Column | str, model: ToxicityModel) -> Column:

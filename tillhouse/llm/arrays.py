@@ -87,6 +87,9 @@ def piecewise(
     """
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        # A reused worker's allocators still hold what earlier stages freed, where Python objects can't use it.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
         function = make_function()
         for batch in batches:
             sizes = pc.list_value_length(batch) if pa.types.is_nested(batch.type) else pc.binary_length(batch)

@@ -13,11 +13,14 @@ from pyspark.sql import functions as F
 from tillhouse.llm.arrays import as_lists, as_structs, piecewise
 from tillhouse.llm.bpe_transducer import BpeTransducer
 from tillhouse.llm.corpus import read_table, tokenizer_file, whole_text
-from tillhouse.llm.pre_tokens import CHUNKED_PIECE_BYTES, PreTokenMemo
+from tillhouse.llm.pre_tokens import PreTokenMemo
 from tillhouse.llm.utf8_stream import TokenDecoder
 
 RANKS = "byte_bpe_multi_50k.tiktoken"
 
+# The transducer's states need room too, so fewer pre-tokens are remembered than for counting.
+_REMEMBERED_BYTES = 2 << 20
+
 
 def load_ranks(path: str | None = None) -> dict[bytes, int]:
     """Read a ``.tiktoken`` file, by default the multilingual one: a token in base 64 and its rank on each line."""
@@ -30,7 +33,11 @@ def load_ranks(path: str | None = None) -> dict[bytes, int]:
 
 def _encoder(ranks: dict[bytes, int]) -> Callable[[pa.Array], pa.Array]:
     transducer = BpeTransducer(ranks)
-    memo = PreTokenMemo(lambda pre_tokens: [array("I", transducer.encode(each)).tobytes() for each in pre_tokens])
+
+    def encode_pre_tokens(pre_tokens: list[bytes]) -> list[bytes]:
+        return [array("I", transducer.encode(pre_token)).tobytes() for pre_token in pre_tokens]
+
+    memo = PreTokenMemo(encode_pre_tokens, most_bytes=_REMEMBERED_BYTES)
 
     def encode_texts(texts: pa.Array) -> pa.Array:
         ids, offsets = memo(texts)
@@ -41,7 +48,7 @@ def _encoder(ranks: dict[bytes, int]) -> Callable[[pa.Array], pa.Array]:
 
 def encode(text: Column | str, ranks: dict[bytes, int]) -> Column:
     """The ids that ``tiktoken`` gives the whole text, however long, without special tokens; none for null."""
-    return piecewise(partial(_encoder, ranks), whole_text(text), "array<int>", CHUNKED_PIECE_BYTES)
+    return piecewise(partial(_encoder, ranks), whole_text(text), "array<int>")
 
 
 def decode(ids: Column | str, ranks: dict[bytes, int]) -> Column:
@@ -57,7 +64,7 @@ def _round_trip(text: Column | str, ranks: dict[bytes, int]) -> Column:
         return lambda texts: as_structs(token_ids=(ids := encoder(texts)), decoded=decoder(ids))
 
     kind = "struct<token_ids: array<int>, decoded: string>"
-    return piecewise(make_function, whole_text(text), kind, CHUNKED_PIECE_BYTES)
+    return piecewise(make_function, whole_text(text), kind)
 
 
 def encode_documents(documents: DataFrame, ranks: dict[bytes, int]) -> DataFrame:

@@ -49,8 +49,13 @@ class PreTokenMemo:
     holds the numbers of special strings, which are taken out of a text before it is split.
     """
 
-    def __init__(self, compute: Callable[[list[bytes]], Iterable[bytes]], added: Mapping[str, bytes] | None = None):
-        self._compute, self._added = compute, added or {}
+    def __init__(
+        self,
+        compute: Callable[[list[bytes]], Iterable[bytes]],
+        added: Mapping[str, bytes] | None = None,
+        most_bytes: int = _MOST_REMEMBERED_BYTES,
+    ):
+        self._compute, self._added, self._most_bytes = compute, added or {}, most_bytes
         self._find_pre_tokens = regex.compile(SPLIT_PATTERN).findall
         longest_first = sorted(self._added, key=len, reverse=True)
         self._split_at_added = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})").split
@@ -88,7 +93,7 @@ class PreTokenMemo:
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The numbers of all pre-tokens in order, and their offsets by text."""
-        if self._known_bytes > _MOST_REMEMBERED_BYTES:
+        if self._known_bytes > self._most_bytes:
             self._forget()
         data, text_offsets = bytes_of(texts)
         bounds = self._chunk_bounds(data, text_offsets)

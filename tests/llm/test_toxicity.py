@@ -43,6 +43,21 @@ def test_length_neither_hides_an_insult_nor_condemns_a_clean_text(spark, model):
     assert bag(drop_toxic(clean.union(toxic), model)) == bag(clean)
 
 
+def test_a_word_that_is_toxic_only_in_company_does_not_condemn_alone(spark):
+    rng = random.Random(6)
+    # Made-up rude words. Four of them make a text toxic, and no clean example has any.
+    rude = [f"{letter}xq" for letter in "abcdefghijkl"]
+
+    def text(n_rude: int) -> str:
+        return " ".join([prose(rng, 2), *(f"So {word}." for word in rng.sample(rude, n_rude)), "So nice."])
+
+    labels = [(n, int(n % 8 == 0)) for n in range(400)]
+    texts = documents(spark, [(n, text(4 * toxic)) for n, toxic in labels])
+    model = fit_toxicity(texts, literal_rows(spark, labels, LABELS))
+    unseen = documents(spark, [(n_rude, text(n_rude)) for n_rude in (1, 4) for _ in range(20)])
+    assert bag(drop_toxic(unseen, model).select("doc_id")) == [(1,)] * 20
+
+
 def test_held_out_accuracy_on_the_sample(spark, sample_dir):
     toxic = {row["doc_id"]: row["toxic"] for row in pq.read_table(f"{sample_dir}/labels.parquet").to_pylist()}
     scored = toxicity_scores(spark, sample_dir).collect()

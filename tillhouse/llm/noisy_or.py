@@ -11,7 +11,7 @@ import numpy as np
 
 # The share of labels that is taken to be wrong, so that no single bag can force the weights.
 _LABEL_NOISE = 0.01
-_PRIOR_STRENGTH = 0.1
+_PRIOR_STRENGTH = 1.0
 _STEPS, _STEP_SIZE = 200, 1.0
 
 
@@ -34,9 +34,13 @@ def probability(hazard: np.ndarray) -> np.ndarray:
     return -np.expm1(-np.asarray(hazard, float))
 
 
-def weight_for(chance: np.ndarray) -> np.ndarray:
-    """The weight of a feature that by itself gives an instance this probability."""
-    return np.log(chance / (1 - chance))
+def prior_weights(chance: np.ndarray) -> np.ndarray:
+    """The weights to expect of features whose bags are positive with this chance.
+
+    Such a bag usually has other telling features too, so none starts at better than even odds. A feature gets further
+    only by the bags that it has to explain alone.
+    """
+    return np.log(chance)
 
 
 def loss_slope(bags: Bags, weights: np.ndarray) -> np.ndarray:
@@ -49,7 +53,7 @@ def loss_slope(bags: Bags, weights: np.ndarray) -> np.ndarray:
 
 
 def fit_weights(bags: Bags, prior: np.ndarray) -> np.ndarray:
-    """The weights that best explain the labels under a weak Gaussian ``prior``, by RMSProp with shrinking steps.
+    """The weights that best explain the labels under a Gaussian ``prior``, by RMSProp with shrinking steps.
 
     Without the prior, a feature that has always come with others would get no weight of its own.
     """

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import as_lists, as_structs, piecewise, rows_of, runs, text_pieces
 from tillhouse.llm.corpus import read_table, whole_text
-from tillhouse.llm.noisy_or import Bags, fit_weights, hazards, probability, weight_for
+from tillhouse.llm.noisy_or import Bags, fit_weights, hazards, prior_weights, probability
 from tillhouse.llm.sampling import bounded_sample
 from tillhouse.llm.words import Words, hash_spans, plain_words, shingle_sets
 from tillhouse.operators.joins import having_key
@@ -28,13 +28,16 @@ SAMPLE_DOCUMENTS = 20_000
 SAMPLE_BYTES = 48 << 20
 
 # The first so many bytes of a word stand for its stem, which carries over to forms that no label covers.
-_STEM_BYTES = (4, 6)
+_STEM_BYTES = range(4, 8)
 _LEAST_CHANCE = 1e-4
 _SKETCH_WIDTH, _SKETCH_SIZE = 5, 4
 
 # The number of different features is estimated from those whose hash is a multiple of this.
 _TALLY_STEP = 64
 
+# With several features to a word, the working arrays are large for their text.
+_PIECE_BYTES = 1 << 19
+
 _ASSESSMENT = "struct<score: double, offending: array<struct<start: long, length: long, score: double>>>"
 
 
@@ -121,7 +124,7 @@ def _examples(sample: pa.Table) -> Iterator[_Examples]:
     """
     seen = set()
     for batch in sample.to_batches():
-        for piece in text_pieces(batch["text"]):
+        for piece in text_pieces(batch["text"], _PIECE_BYTES):
             texts, toxic, counted = batch["text"][piece], batch["toxic"][piece].to_pylist(), []
             for label, shingles in zip(toxic, shingle_sets(plain_words(texts), _SKETCH_WIDTH).each(), strict=True):
                 sketch = {(label, shingle) for shingle in shingles[:_SKETCH_SIZE].tolist()}
@@ -174,7 +177,7 @@ def _fit(sample: pa.Table) -> ToxicityModel:
         parts.append((feature, instance + n_sentences, sentences.text[used] + n_texts, toxic[counted]))
         n_sentences, n_texts = n_sentences + len(used), n_texts + counted.sum()
     bags = Bags(*map(np.concatenate, zip(*parts, strict=True)))
-    return ToxicityModel(features, fit_weights(bags, weight_for(chance)))
+    return ToxicityModel(features, fit_weights(bags, prior_weights(chance)))
 
 
 def fit_toxicity(
@@ -199,7 +202,7 @@ def toxicity_of(text: Column | str, model: ToxicityModel) -> Column:
     ``length`` in code points. A null or empty text scores 0. A text of any length is scored whole, and clean
     sentences don't dilute a toxic one.
     """
-    return piecewise(lambda: model.assess, whole_text(text), _ASSESSMENT)
+    return piecewise(lambda: model.assess, whole_text(text), _ASSESSMENT, _PIECE_BYTES)
 
 
 def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:

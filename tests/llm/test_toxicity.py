@@ -58,6 +58,16 @@ def test_a_word_that_is_toxic_only_in_company_does_not_condemn_alone(spark):
     assert bag(drop_toxic(unseen, model).select("doc_id")) == [(1,)] * 20
 
 
+def test_four_examples_teach_a_rare_insult_beside_frequent_ones(spark):
+    rng = random.Random(7)
+    # "Qwixy" is a made-up insult too.
+    rows = labelled_rows(400) + [(400 + n, f"{prose(rng, 2)} You qwixy there.", 1) for n in range(4)]
+    labels = literal_rows(spark, [(doc_id, toxic) for doc_id, _, toxic in rows], LABELS)
+    model = fit_toxicity(documents(spark, [row[:2] for row in rows]), labels)
+    unseen = documents(spark, [(1, "What a qwixy."), (2, "What a friend.")])
+    assert bag(drop_toxic(unseen, model).select("doc_id")) == [(2,)]
+
+
 def test_held_out_accuracy_on_the_sample(spark, sample_dir):
     toxic = {row["doc_id"]: row["toxic"] for row in pq.read_table(f"{sample_dir}/labels.parquet").to_pylist()}
     scored = toxicity_scores(spark, sample_dir).collect()

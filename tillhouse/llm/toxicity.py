@@ -144,7 +144,8 @@ def _once_per_text(texts: pa.Array) -> np.ndarray:
 def _suspects(pieces: list[_Examples]) -> tuple[np.ndarray, np.ndarray]:
     """The features that lean towards toxic texts, each with a first guess at the chance that it marks one.
 
-    The guess is the feature's toxic share, discounted unless its likelihood ratio stands out among all features.
+    The guess is the feature's toxic share, discounted unless its likelihood ratio stands out among the features that
+    are at least as frequent. By Zipf's law about one feature in k occurs in k texts or more.
     """
     in_toxic = (_once_per_text(texts.filter(toxic & counted)) for texts, toxic, counted in pieces)
     features, hits = np.unique(np.concatenate([np.empty(0, np.uint64), *in_toxic]), return_counts=True)
@@ -160,13 +161,11 @@ def _suspects(pieces: list[_Examples]) -> tuple[np.ndarray, np.ndarray]:
     usual, n_features = (hits.sum() + 1) / (n_held + 2), max(_TALLY_STEP * len(tally), len(features))
     share = (hits + usual) / (seen + 1)
     evidence = hits * np.log(share / usual) + (seen - hits) * np.log((1 - share) / (1 - usual))
-    chance = (share - usual) / (1 - usual) / (1 + n_features * np.exp(-evidence)) ** 2
+    chance = (share - usual) / (1 - usual) / (1 + n_features / seen * np.exp(-evidence)) ** 2
     return features[chance > _LEAST_CHANCE], chance[chance > _LEAST_CHANCE]
 
 
-def _fit(sample: pa.Table) -> ToxicityModel:
-    pieces = list(_examples(sample))
-    features, chance = _suspects(pieces)
+def _weigh(pieces: list[_Examples], features: np.ndarray, chance: np.ndarray) -> ToxicityModel:
     if not len(features):
         return ToxicityModel(features, chance)
     parts, n_sentences, n_texts = [], 0, 0
@@ -180,6 +179,28 @@ def _fit(sample: pa.Table) -> ToxicityModel:
     return ToxicityModel(features, fit_weights(bags, prior_weights(chance)))
 
 
+def _unexplained(examples: _Examples, model: ToxicityModel) -> _Examples:
+    """The examples, no longer counting the toxic ones that the model recognises."""
+    counted = examples.counted.copy()
+    if examples.toxic.any():
+        scores = model.assess(examples.texts.filter(examples.toxic)).field("score").to_numpy()
+        counted[examples.toxic] &= scores < THRESHOLD
+    return examples._replace(counted=counted)
+
+
+def _fit(sample: pa.Table) -> ToxicityModel:
+    """Search twice: a rarer kind of toxicity, or a rarer language, stands out only once the common one is explained."""
+    pieces = list(_examples(sample))
+    common = _suspects(pieces)
+    draft = _weigh(pieces, *common)
+    rarer = _suspects([_unexplained(piece, draft) for piece in pieces])
+    found, guesses = map(np.concatenate, zip(common, rarer, strict=True))
+    features, places = np.unique(found, return_inverse=True)
+    chance = np.zeros(len(features))
+    np.maximum.at(chance, places, guesses)
+    return _weigh(pieces, features, chance)
+
+
 def fit_toxicity(
     documents: DataFrame, labels: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS, sample_bytes: int = SAMPLE_BYTES
 ) -> ToxicityModel:

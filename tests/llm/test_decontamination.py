@@ -1,4 +1,6 @@
 import random
+from collections import Counter
+from fractions import Fraction
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -61,6 +63,44 @@ def test_nearly_all_passages_with_a_changed_word_are_found(spark):
     assert all(row.similarity == pytest.approx(1 - 5 / (len(items[row.doc_id]) - 4)) for row in rows)
 
 
+def compare_every_stretch(texts, items, least):
+    def shingles(sequence):
+        return Counter(tuple(sequence[at : at + 5]) for at in range(len(sequence) - 4))
+
+    def weight(held):
+        return sum(Fraction(times, holders[shingle]) for shingle, times in held.items())
+
+    holders = Counter(shingle for item in items for shingle in shingles(item))
+    for item_id, item in enumerate(items):
+        wanted = shingles(item)
+        for doc_id, text in enumerate(texts):
+            size = min(len(item), len(text))
+            held = [weight(wanted & shingles(text[at : at + size])) for at in range(len(text) - size + 1)]
+            if (similarity := float(max(held) / weight(wanted))) >= least:
+                yield doc_id, held.index(max(held)), size, similarity, item_id
+
+
+@pytest.mark.parametrize("least", [0.75, 0.4])
+def test_edited_passages_are_found_just_as_by_comparing_every_stretch(spark, least):
+    # Made up for the test: items with a run replaced, inserted or left out, an end cut off, or two such copies.
+    rng = random.Random(5)
+    template = words(rng, 12)
+    items = [*(words(rng, size) for size in (5, 8, 16, 40, 59)), words(rng, 3) * 8]
+    items += [template + words(rng, 14) for _ in range(4)]
+    passages = []
+    for item in items:
+        for run in range(1, 16):
+            at, other = rng.randrange(len(item)), words(rng, run)
+            passages += [item[:at] + other + item[at + run :], item[:at] + other + item[at:], item[:-run], item[run:]]
+            passages += [item[:at] + item[at + run :], item[:-run] + other * 5 + item[rng.randint(0, run) :]]
+    texts = [words(rng, rng.choice([0, 3, 20])) + passage + words(rng, rng.choice([0, 20])) for passage in passages]
+    table = benchmark(spark, enumerate(map(" ".join, items)))
+    found = find_benchmark_passages(documents(spark, enumerate(map(" ".join, texts))), table, least)
+    expected = bag(compare_every_stretch(texts, items, least))
+    assert any(similarity == least for *_, similarity, _ in expected)
+    assert bag(found.drop("row_key")) == expected
+
+
 def test_a_template_that_items_share_is_no_leak(spark):
     rng = random.Random(3)
     template = words(rng, 40)

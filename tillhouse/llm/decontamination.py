@@ -1,27 +1,27 @@
 """Finding the documents that contain a benchmark item, also when its case, layout or a few words were changed.
 
-Items are sorted into size classes a quarter apart, and every document is read in windows of each class's size. A
-window whose SimHash lies within the radius of an item's is a candidate. Windows advance by several words, and in
-return an item is indexed at every alignment, so a verbatim copy always gives one at distance 0.
+An item is compared with stretches of exactly its length: their similarity is the share of the item's shingle weight
+that the stretch holds. A shingle's weight is 1 divided by the number of different items that have it, so an
+instruction that many items share is little evidence for any of them.
 
-A candidate is verified on the stretch of exactly the item's length: its similarity is the share of the item's
-shingle weight that the stretch holds. A shingle's weight is 1 divided by the number of different items that have
-it, so an instruction that many items share is little evidence for any of them.
+Every shingle of a document is looked up among the items' anchors, their heaviest shingles. A stretch is passed over
+only if its anchors would miss the threshold even with all the item's other shingles, so the result is that of
+comparing every stretch with every item.
 """
 
 from collections import Counter
 from collections.abc import Iterator
 from functools import partial
 from itertools import count
+from math import lcm
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import as_lists, piecewise, ranges, text_pieces
+from tillhouse.llm.arrays import as_lists, offsets_of, pieces, piecewise, ranges, row_sums, rows_of, text_pieces
 from tillhouse.llm.corpus import read_table, whole_text
-from tillhouse.llm.simhash import HammingIndex, window_fingerprints
 from tillhouse.llm.words import plain_words, shingle_hashes, shingle_sets
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import join_on, split_by_keys
@@ -29,13 +29,16 @@ from tillhouse.sources.storage import checkpointed
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.75
-RADIUS = 11
 
 # This much of the benchmark is indexed and sent to the tasks at a time. A larger one takes more passes.
 INDEX_BYTES = 1 << 19
 
-# Short words are mostly those that every text has, so they get less say in a fingerprint.
-_WEIGHT_BY_LENGTH = np.array([0, 1, 1, 1, 3], np.uint8)
+# A table of the anchors' leading bits spares most of a document's shingles the search.
+_LEADING_BITS = 20
+_HITS_AT_ONCE = 1 << 18
+
+# Shares of an item's weight are added up in these units, and rounded in favour of a candidate.
+_WHOLE = 1 << 30
 
 _MATCH = pa.schema(
     dict.fromkeys(("doc_id", "row_key", "item_key", "first_word", "n_words"), pa.int64()) | {"similarity": pa.float64()}
@@ -43,12 +46,8 @@ _MATCH = pa.schema(
 _MATCH_COLUMNS = "doc_id long, row_key long, item_key long, first_word long, n_words long, similarity double"
 
 
-def _size_class(n_words: int) -> tuple[int, int]:
-    """The width and step of windows of which one is sure to lie within any ``n_words`` consecutive words."""
-    span = 1
-    while (wider := span + max(span // 4, 1)) <= n_words:
-        span = wider
-    return span - span // 7, span // 7 + 1
+def _leading(shingles: np.ndarray) -> np.ndarray:
+    return (shingles >> (64 - _LEADING_BITS)).view(np.int64)
 
 
 class _Texts:
@@ -57,73 +56,131 @@ class _Texts:
     def __init__(self, texts: pa.Array):
         words = plain_words(texts)
         self.hashes, self.offsets, self.sizes = words.hashes(), words.offsets, np.diff(words.offsets)
-        self.weights = _WEIGHT_BY_LENGTH.take(words.lengths, mode="clip")
-
-    def window_starts(self, width: int, step: int, among: np.ndarray | slice = slice(None)) -> np.ndarray:
-        return ranges(self.offsets[:-1][among], np.maximum((self.sizes[among] - width) // step + 1, 0), step)
 
     def locate(self, positions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         text = np.searchsorted(self.offsets, positions, "right") - 1
         return text, positions - self.offsets[text]
 
-    def shingles(self, text: int, first: int, n_words: int, width: int) -> Counter:
+    def shingles(self, text: int, first: int, n_words: int, width: int) -> list[int]:
         words = self.hashes[self.offsets[text] : self.offsets[text + 1]][first : first + n_words]
-        return Counter(shingle_hashes(words, width)[: max(len(words) - width + 1, 0)].tolist())
+        return shingle_hashes(words, width)[: max(len(words) - width + 1, 0)].tolist()
+
+
+class _Item:
+    """An item's shingles. Their weights are scaled to integers, so that sums and ties are exact."""
+
+    def __init__(self, key: int, shingles: list[int], holders: dict[int, int]):
+        self.key, self.span, self._times = key, len(shingles), Counter(shingles)
+        scale = lcm(*{holders.get(shingle, 1) for shingle in shingles})
+        self._weights = {shingle: scale // holders.get(shingle, 1) for shingle in shingles}
+        self._total = sum(map(self._weights.get, shingles))
+
+    def anchors(self, least: float) -> tuple[dict[int, int], int]:
+        """The share of each anchor, and how much of them a stretch needs to reach the similarity ``least``.
+
+        The lightest shingles, up to half of ``least``, are taken as held. So a text that merely has a shared
+        instruction isn't paired with all the items that have it too.
+        """
+        shares, rest = {}, self._total
+        for shingle in sorted(self._weights, key=self._weights.get, reverse=True):
+            shares[shingle] = self._weights[shingle] * _WHOLE // self._total + 1
+            rest -= self._weights[shingle] * self._times[shingle]
+            if rest / self._total <= least / 2:
+                break
+        return shares, int((least - rest / self._total) * _WHOLE)
+
+    def best_stretch(self, shingles: list[int]) -> tuple[int, float]:
+        """Where the best, then first, stretch begins among a text's consecutive shingles, and its similarity."""
+        lacking, held, most, first = dict(self._times), 0, 0, 0
+        for at, entering in enumerate(shingles):
+            if at >= self.span and (leaving := shingles[at - self.span]) in lacking:
+                lacking[leaving] += 1
+                if lacking[leaving] > 0:
+                    held -= self._weights[leaving]
+            if entering in lacking:
+                if lacking[entering] > 0:
+                    held += self._weights[entering]
+                lacking[entering] -= 1
+                if held > most:
+                    most, first = held, max(at - self.span + 1, 0)
+        return first, most / self._total
+
+
+class _AnchorIndex:
+    """Items whose shingles have ``width`` words, filed under their anchors."""
+
+    def __init__(self, items: list[_Item], width: int, least: float):
+        self._items, self._width, self._least = items, width, least
+        anchors, needed = zip(*(item.anchors(least) for item in items), strict=True)
+        self._needed, self._spans = np.array(needed), np.array([item.span for item in items])
+        self._offsets = offsets_of(np.array([len(own) for own in anchors]))
+        self._anchors = np.array([shingle for own in anchors for shingle in own], np.uint64)
+        self._shares = np.array([share for own in anchors for share in own.values()])
+
+    def _hits(self, texts: _Texts) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Item, position and share of every anchor in the texts, in that order and for some items at a time."""
+        known = np.zeros(1 << _LEADING_BITS, bool)
+        known[_leading(self._anchors)] = True
+        shingles = shingle_hashes(texts.hashes, self._width)
+        positions = np.flatnonzero(known.take(_leading(shingles)))
+        positions = positions[np.argsort(shingles[positions])]
+        firsts, stops = (np.searchsorted(shingles[positions], self._anchors, side) for side in ("left", "right"))
+        counts, owners = stops - firsts, rows_of(self._offsets)
+        for piece in pieces(row_sums(counts, self._offsets), _HITS_AT_ONCE):
+            own = np.arange(self._offsets[piece.start], self._offsets[piece.stop])
+            anchor, position = np.repeat(own, counts[own]), positions[ranges(firsts[own], counts[own])]
+            order = np.lexsort((position, owners[anchor]))
+            yield owners[anchor[order]], position[order], self._shares[anchor[order]]
+
+    def _candidates(self, texts: _Texts) -> Iterator[list[int]]:
+        """Ascending ``(item, text, first word, words)`` of regions with every stretch that may reach the threshold."""
+        for item, position, share in self._hits(texts):
+            place, totals = item * (len(texts.hashes) + self._spans.max()) + position, offsets_of(share)
+            enough = totals[np.searchsorted(place, place + self._spans[item])] - totals[:-1] >= self._needed[item]
+            item, (text, at) = item[enough], texts.locate(position[enough])
+            first, stop = np.maximum(at - self._spans[item] + 1, 0), at + self._spans[item] + self._width - 1
+            opens = np.ones(len(item), bool)
+            opens[1:] = (item[1:] != item[:-1]) | (text[1:] != text[:-1]) | (first[1:] > stop[:-1])
+            n_words = stop[np.roll(opens, -1)] - first[opens]
+            yield from np.column_stack([item[opens], text[opens], first[opens], n_words]).tolist()
+
+    def matches(self, texts: _Texts) -> Iterator[tuple[int, int, int, int, float]]:
+        best = {}
+        for number, text, first, n_words in self._candidates(texts):
+            item = self._items[number]
+            so_far = best.get((text, item.key), (0, 0, 0.0))[-1]
+            if so_far < 1:
+                into, similarity = item.best_stretch(texts.shingles(text, first, n_words, self._width))
+                if similarity >= self._least and similarity > so_far:
+                    size = int(min(item.span + self._width - 1, texts.sizes[text]))
+                    best[text, item.key] = first + into, size, similarity
+        return ((*pair, *found) for pair, found in best.items())
 
 
 class _ItemIndex:
-    def __init__(self, items: pa.Table, width: int, radius: int):
-        texts = _Texts(items["text"].combine_chunks())
-        self._keys, self._sizes, self._width = items["item_key"].to_pylist(), texts.sizes, width
-        self._shingles = [texts.shingles(item, 0, size, width) for item, size in enumerate(texts.sizes)]
+    def __init__(self, items: pa.Table, width: int, least: float):
+        texts, keys = _Texts(items["text"].combine_chunks()), items["item_key"].to_pylist()
         shared = items["shared"].combine_chunks().flatten()
-        shingles, holders = shared.field("shingle").to_numpy().view(np.uint64), shared.field("count").to_numpy()
-        self._weights = dict(zip(shingles.tolist(), (1 / holders).tolist(), strict=True))
-        classes = {item: _size_class(size) for item, size in enumerate(texts.sizes.tolist()) if size >= width}
-        self._steps = dict(classes.values())
-        starts = {
-            size: texts.window_starts(size, 1, np.array([item for item, own in classes.items() if own[0] == size]))
-            for size in self._steps
-        }
-        fingerprints = window_fingerprints(texts.hashes, texts.weights, starts)
-        self._windows = {
-            size: (HammingIndex(fingerprints[size], radius), *texts.locate(starts[size])) for size in starts
-        }
-
-    def _candidates(self, texts: _Texts) -> np.ndarray:
-        """Different rows ``(text, item, first word)``: where the item would begin if the near window is part of it."""
-        starts = {size: texts.window_starts(size, step) for size, step in self._steps.items()}
-        found = [np.empty((0, 3), np.int64)]
-        for size, fingerprints in window_fingerprints(texts.hashes, texts.weights, starts).items():
-            index, items, into_item = self._windows[size]
-            window, member = index.search(fingerprints).T
-            text, into_text = texts.locate(starts[size][window])
-            latest = np.maximum(texts.sizes[text] - self._sizes[items[member]], 0)
-            found.append(np.column_stack([text, items[member], np.clip(into_text - into_item[member], 0, latest)]))
-        return np.unique(np.concatenate(found), axis=0)
-
-    def _weight(self, shingles: Counter) -> float:
-        return sum(times * self._weights.get(shingle, 1) for shingle, times in shingles.items())
-
-    def matches(self, documents: pa.Array, least: float) -> Iterator[tuple[int, int, int, int, float]]:
+        shingles = shared.field("shingle").to_numpy().view(np.uint64)
+        holders = dict(zip(shingles.tolist(), shared.field("count").to_pylist(), strict=True))
+        indexed = [
+            _Item(keys[item], texts.shingles(item, 0, size, width), holders)
+            for item, size in enumerate(texts.sizes.tolist())
+            if size >= width
+        ]
+        self._indexes = [_AnchorIndex(indexed, width, least)] if indexed else []
+
+    def matches(self, documents: pa.Array) -> Iterator[tuple[int, int, int, int, float]]:
         """``(row, item key, first word, words, similarity)`` of the best, then first, stretch per row and item."""
-        texts, best = _Texts(documents), {}
-        for text, item, first in self._candidates(texts).tolist():
-            so_far = best.get((text, item), (0, 0, 0.0))[-1]
-            if so_far < 1:
-                wanted, n_words = self._shingles[item], int(min(self._sizes[item], texts.sizes[text]))
-                held = wanted & texts.shingles(text, first, n_words, self._width)
-                similarity = self._weight(held) / self._weight(wanted) if held else 0.0
-                if similarity >= least and similarity > so_far:
-                    best[text, item] = first, n_words, similarity
-        return ((text, self._keys[item], *found) for (text, item), found in best.items())
+        texts = _Texts(documents)
+        return (match for index in self._indexes for match in index.matches(texts))
 
 
-def _scan(index: _ItemIndex, least: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _scan(index: _ItemIndex, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for piece in text_pieces(batch["text"]):
             doc_ids, row_keys, texts = batch[piece].columns
-            found = [(doc_ids[row], row_keys[row], *match) for row, *match in index.matches(texts, least)]
+            found = [(doc_ids[row], row_keys[row], *match) for row, *match in index.matches(texts)]
             if found:
                 yield pa.record_batch(list(map(list, zip(*found, strict=True))), schema=_MATCH)
 
@@ -163,7 +220,7 @@ def find_benchmark_passages(
     benchmark: DataFrame,
     similarity: float = SIMILARITY,
     width: int = SHINGLE_WORDS,
-    radius: int = RADIUS,
+    *,
     index_bytes: int = INDEX_BYTES,
 ) -> DataFrame:
     """``(doc_id, row_key, first_word, n_words, similarity, item_id)`` for each item in each whole document.
@@ -175,7 +232,7 @@ def find_benchmark_passages(
     items = benchmark.select("item_id", F.xxhash64("text").alias("item_key"), whole_text("text").alias("text"))
     rows = documents.select(F.col("doc_id").cast("long"), _row_key(), whole_text("text").alias("text"))
     found = union_all(
-        checkpointed(rows.mapInArrow(partial(_scan, _ItemIndex(portion, width, radius), similarity), _MATCH_COLUMNS))
+        checkpointed(rows.mapInArrow(partial(_scan, _ItemIndex(portion, width, similarity)), _MATCH_COLUMNS))
         for portion in _portions(checkpointed(_weighted_items(items, width)), index_bytes)
     )
     return join_on(found, "item_key", items.drop("text"), "item_key").drop("item_key").distinct()

@@ -19,6 +19,7 @@ modification, are permitted provided that the following conditions are met:
 ENDORSEMENT = """3. Neither the name of the copyright holder nor the names of its contributors may be used to
    endorse or promote products derived from this software without specific prior written permission.
 """
+SHORT_ENDORSEMENT = "3. No name may be used to endorse or promote products derived from this software."
 MIT_PERMISSION = """Permission is hereby granted, free of charge, to any person
 obtaining a copy of this software (the "Software"), to deal in it, subject to the following conditions:
 
@@ -53,6 +54,15 @@ CASES = [
     ("Licensed under the Made-Up Shop Licence.", ["Unknown"], "unknown"),
     ("This file is not licensed under the MIT License.", [], "none"),
     ("The MIT License is shorter than the GPL. My driving licence is under the mit.", [], "none"),
+    ("This file is placed in the public\n * domain.", ["Public-Domain"], "public_domain"),
+    ("Released\nunder MIT.", ["MIT"], "permissive"),
+    ("Provided under MIT terms.", ["MIT"], "permissive"),
+    ("This code is covered by MPL 2.0.", ["MPL-2.0"], "copyleft"),
+    ("Use is governed by CC\n# BY 4.0.", ["CC-BY-4.0"], "permissive"),
+    ("It is subject to the terms of EPL 2.0.", ["EPL-2.0"], "copyleft"),
+    (BSD + SHORT_ENDORSEMENT, ["BSD-3-Clause"], "permissive"),
+    (MIT_PERMISSION + "You must keep it under your hat. " + MIT_NOTICE, ["Unknown"], "unknown"),
+    (MIT_PERMISSION + "Some call it public\ndomain. " + MIT_NOTICE, ["MIT"], "permissive"),
     ("Plain words go here. " * 20_000 + "Released under the MIT License.", ["MIT"], "permissive"),
     *((text, [], "none") for text in ODD_TEXTS),
 ]
@@ -73,6 +83,17 @@ def test_the_sentences_behind_a_finding_are_named(findings):
     assert findings[0].sentence_ids == ["Copyright", "AllRights", "BsdPermission", "BsdSource", "BsdBinary"]
 
 
+def test_skipping_text_without_a_cue_changes_no_finding(spark, monkeypatch):
+    texts = [text for text, *_ in CASES if text and len(text) < 2000]
+    verbs = "Licensed Licenced Released Distributed Published Available Provided Offered Used".split()
+    texts += [f"{verb} under ISC." for verb in [*verbs, "Modify it"]]
+    texts += [text.replace(" ", "\n * ") for text in texts]
+    rows = documents(spark, enumerate(texts))
+    skipping = dict(rows.select("doc_id", scan_licenses("text")).collect())
+    monkeypatch.setattr("tillhouse.llm.licenses.CUES", ("",))
+    assert dict(rows.select("doc_id", scan_licenses("text")).collect()) == skipping
+
+
 def test_the_sample_has_licences_just_where_a_line_states_one(spark, sample_dir, sample_texts):
     stated = {n for n, text in sample_texts.items() if "ed under " in text or "rights reserved" in text}
     assert stated and {row.doc_id for row in license_scan(spark, sample_dir).collect() if row.license} == stated

@@ -18,13 +18,20 @@ class Rule(NamedTuple):
 # From the most restrictive to the least.
 CATEGORIES = ("proprietary", "restricted", "copyleft", "unknown", "permissive", "public_domain")
 
-# Every known sentence holds one of these, and a sentence without any is ordinary text.
+# A normalised sentence that isn't known and has none of these is ordinary text, which interrupts a notice.
 KEYWORDS = (
-    *("licens", "licenc", "copyright", "©", "rights", "permission", "redistribut", "warrant", "liable"),
-    *("public domain", "creative commons", "creativecommons", "cc by", "cc-by", "cc0", "gpl", "advertising"),
+    *("licens", "copyright", "rights", "permission", "redistribut", "warrant", "liable"),
+    *("public domain", "creative commons", "creativecommons", "cc by", "cc0", "gpl", "advertising"),
     *("released under", "distributed under", "published under", "available under"),
 )
 
+# Every sentence pattern and keyword needs one of these in the raw text. Each lies within one word, so no line
+# wrapping or comment mark can hide it.
+CUES = (
+    *("licens", "licenc", "copyright", "©", "rights", "permission", "redistribut", "warrant", "liable"),
+    *("domain", "commons", "cc", "gpl", "advertising", "endorse", "under", "governed", "subject", "covered"),
+)
+
 _VERB = r"(?:licensed|released|distributed|published|available|provided|offered|modify it|used)"
 _GRANT = rf"(?:{_VERB} under|governed by|subject to the terms of|covered by|^license|spdx license identifier)"
 _LATER = r"(?=.{0,80}\b(?:or|any) later\b)"

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.corpus import read_table, whole_text
 from tillhouse.llm.expressions import let
-from tillhouse.llm.license_rules import CATEGORIES, DENIAL, KEYWORDS, OTHER_GRANT, PREAMBLE, RULES, SENTENCES
+from tillhouse.llm.license_rules import CATEGORIES, CUES, DENIAL, KEYWORDS, OTHER_GRANT, PREAMBLE, RULES, SENTENCES
 
 # Notices are often wrapped, so a line break ends a sentence only before an empty line or a typical opening.
 _LINE_MARGIN = r"[ \t\r/*#;%!<>-]*+"
@@ -25,9 +25,9 @@ _NORMALISATION = {"licenc": "licens", "©": " copyright c ", r"[^a-z0-9.]+|(?<!\
 _ORDINARY = "-"
 
 
-def _is_legal(text: Column) -> Column:
-    keywords = F.array(*map(F.lit, KEYWORDS))
-    return let(F.lower(text), lambda lowered: F.exists(keywords, lambda keyword: lowered.contains(keyword)))
+def _mentions(text: Column, parts: tuple[str, ...]) -> Column:
+    wanted = F.array(*map(F.lit, parts))
+    return let(F.lower(text), lambda lowered: F.exists(wanted, lambda part: lowered.contains(part)))
 
 
 def normalise(sentence: Column) -> Column:
@@ -45,9 +45,13 @@ def _identify(normal: Column) -> Column:
 
 
 def _identifiers(sentence: Column) -> Column:
-    affirmed = F.regexp_replace(normalise(sentence), f"{DENIAL}.*", "")
     ordinary = F.array_compact(F.array(F.when(sentence.rlike(r"\p{L}\W+\p{L}+\W+\p{L}"), _ORDINARY)))
-    return F.when(_is_legal(sentence), let(affirmed, _identify)).otherwise(ordinary)
+
+    def read(normal: Column) -> Column:
+        found = let(F.regexp_replace(normal, f"{DENIAL}.*", ""), _identify)
+        return let(found, lambda ids: F.when((F.size(ids) > 0) | _mentions(normal, KEYWORDS), ids).otherwise(ordinary))
+
+    return F.when(_mentions(sentence, CUES), let(normalise(sentence), read)).otherwise(ordinary)
 
 
 def _sequence_pattern(sentences: str) -> str:
@@ -85,7 +89,7 @@ def scan_licenses(text: Column | str) -> Column:
     text, nothing = whole_text(text), F.array().cast("array<string>")
     identifiers = F.flatten(F.transform(F.split(text, _SENTENCE_END), _identifiers))
     found = let(identifiers, lambda ids: let(_apply_rules(ids), lambda licenses: _findings(licenses, ids)))
-    return F.when(_is_legal(text), found).otherwise(_findings(nothing, nothing))
+    return F.when(_mentions(text, CUES), found).otherwise(_findings(nothing, nothing))
 
 
 def license_scan(spark: SparkSession, corpus_dir: str) -> DataFrame:

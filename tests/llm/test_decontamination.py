@@ -101,6 +101,20 @@ def test_edited_passages_are_found_just_as_by_comparing_every_stretch(spark, lea
     assert bag(found.drop("row_key")) == expected
 
 
+def test_items_shorter_than_a_shingle_are_found_whole(spark):
+    items = ["Zebu", "red fox", "name three rivers", "what is six squared", "?!", ""]
+    texts = ["a zebu, a RED\nfox", "Name three rivers.", "so what is six squared?", "zebus red", "fox what is six", "?!"]
+    found = find_benchmark_passages(documents(spark, enumerate(texts)), benchmark(spark, enumerate(items)))
+    assert bag(found.drop("row_key")) == [(0, 1, 1, 1.0, 0), (0, 3, 2, 1.0, 1), (1, 0, 3, 1.0, 2), (2, 1, 4, 1.0, 3)]
+
+
+def test_items_in_scripts_without_spaces_are_found_within_a_clause(spark):
+    items = ["法国的首都是哪一座城市", "いちばん高い山はどれですか", "แม่น้ำสายใดยาวที่สุด"]
+    texts = [f"请问{items[0]}呢", f"では{items[1]}と聞いた", f"ถามว่า{items[2]}ครับ", "法国的首都很美"]
+    found = find_benchmark_passages(documents(spark, enumerate(texts)), benchmark(spark, enumerate(items)))
+    assert bag(found.select("doc_id", "item_id", "similarity")) == [(0, 0, 1.0), (1, 1, 1.0), (2, 2, 1.0)]
+
+
 def test_a_template_that_items_share_is_no_leak(spark):
     rng = random.Random(3)
     template = words(rng, 40)
@@ -114,13 +128,15 @@ def test_odd_rows_are_judged_each_by_its_own_text(spark):
     rng = random.Random(4)
     item, long = words(rng, 20), " ".join(words(rng, 200_000))
     text = " ".join(item)
-    clean = [*enumerate(ODD_TEXTS), (None, "harmless"), (20, " ".join(item[:10])), (21, " ".join(item[10:]))]
+    odd = [row for row in enumerate(ODD_TEXTS) if row != (4, "word")]
+    clean = [*odd, (None, "harmless"), (20, " ".join(item[:10])), (21, " ".join(item[10:]))]
     leaking = [(None, text), (4, text), (30, "“" + ",\n".join(item).upper() + "”"), *[(31, f"{long} {text}")] * 2]
-    table = with_clashing_columns(documents(spark, clean + leaking))
+    table = with_clashing_columns(documents(spark, [*clean, (4, "word"), *leaking]))
     items = benchmark(spark, [(1, text), (1, text), (None, text), (2, None), (3, "word")])
     passages = find_benchmark_passages(table, items)
     assert bag(drop_contaminated(table, passages)) == bag(with_clashing_columns(documents(spark, clean)))
     expected = [(n, False, 0.0, []) for n, _ in clean] + [(n, True, 1.0, [None, 1]) for n, _ in leaking]
+    expected.append((4, True, 1.0, [3]))
     assert bag(contamination_report(table, passages).drop("passages")) == bag(expected)
 
 

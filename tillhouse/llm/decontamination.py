@@ -9,7 +9,7 @@ only if its anchors would miss the threshold even with all the item's other shin
 comparing every stretch with every item.
 """
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import partial
 from itertools import count
@@ -17,12 +17,13 @@ from math import lcm
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import as_lists, offsets_of, pieces, piecewise, ranges, row_sums, rows_of, text_pieces
 from tillhouse.llm.corpus import read_table, whole_text
-from tillhouse.llm.words import plain_words, shingle_hashes, shingle_sets
+from tillhouse.llm.words import Words, plain_words, shingle_hashes, shingle_sets
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import join_on, split_by_keys
 from tillhouse.sources.storage import checkpointed
@@ -40,12 +41,19 @@ _HITS_AT_ONCE = 1 << 18
 # Shares of an item's weight are added up in these units, and rounded in favour of a candidate.
 _WHOLE = 1 << 30
 
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]"
+
 _MATCH = pa.schema(
     dict.fromkeys(("doc_id", "row_key", "item_key", "first_word", "n_words"), pa.int64()) | {"similarity": pa.float64()}
 )
 _MATCH_COLUMNS = "doc_id long, row_key long, item_key long, first_word long, n_words long, similarity double"
 
 
+def _words(texts: pa.Array) -> Words:
+    """In scripts without spaces each character is a word, since an item can begin anywhere in a clause."""
+    return plain_words(pc.replace_substring_regex(texts, _UNSPACED, r" \0 "))
+
+
 def _leading(shingles: np.ndarray) -> np.ndarray:
     return (shingles >> (64 - _LEADING_BITS)).view(np.int64)
 
@@ -54,7 +62,7 @@ class _Texts:
     """The words of some texts as one sequence."""
 
     def __init__(self, texts: pa.Array):
-        words = plain_words(texts)
+        words = _words(texts)
         self.hashes, self.offsets, self.sizes = words.hashes(), words.offsets, np.diff(words.offsets)
 
     def locate(self, positions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -163,12 +171,11 @@ class _ItemIndex:
         shared = items["shared"].combine_chunks().flatten()
         shingles = shared.field("shingle").to_numpy().view(np.uint64)
         holders = dict(zip(shingles.tolist(), shared.field("count").to_pylist(), strict=True))
-        indexed = [
-            _Item(keys[item], texts.shingles(item, 0, size, width), holders)
-            for item, size in enumerate(texts.sizes.tolist())
-            if size >= width
-        ]
-        self._indexes = [_AnchorIndex(indexed, width, least)] if indexed else []
+        by_width = defaultdict(list)
+        for item, size in enumerate(texts.sizes.tolist()):
+            if own := min(width, size):
+                by_width[own].append(_Item(keys[item], texts.shingles(item, 0, size, own), holders))
+        self._indexes = [_AnchorIndex(indexed, own, least) for own, indexed in by_width.items()]
 
     def matches(self, documents: pa.Array) -> Iterator[tuple[int, int, int, int, float]]:
         """``(row, item key, first word, words, similarity)`` of the best, then first, stretch per row and item."""
@@ -194,7 +201,7 @@ def _weighted_items(items: DataFrame, width: int) -> DataFrame:
     """The different texts, each with the shingles that it ``shared`` with others and how many items have them."""
 
     def sets(texts: pa.Array) -> pa.Array:
-        hashes, offsets = shingle_sets(plain_words(texts), width)
+        hashes, offsets = shingle_sets(_words(texts), width)
         return as_lists(hashes.view(np.int64), offsets)
 
     texts = items.select("item_key", "text").distinct()
@@ -225,9 +232,10 @@ def find_benchmark_passages(
 ) -> DataFrame:
     """``(doc_id, row_key, first_word, n_words, similarity, item_id)`` for each item in each whole document.
 
-    Words are runs of letters and digits, in any case, and count from 0. ``row_key`` is a hash of id and text, so rows
-    with a null or repeated id are judged each by its own text. Null and empty documents match nothing, and neither do
-    items of fewer than ``width`` words. The documents aren't shuffled.
+    Words are runs of letters and digits, in any case, or single characters of Chinese, Japanese, Thai, Lao, Khmer and
+    Burmese, and count from 0. An item of fewer than ``width`` words is one shingle, so it is found only whole.
+    ``row_key`` is a hash of id and text, so rows with a null or repeated id are judged each by its own text. Documents
+    and items that are null or without words match nothing. The documents aren't shuffled.
     """
     items = benchmark.select("item_id", F.xxhash64("text").alias("item_key"), whole_text("text").alias("text"))
     rows = documents.select(F.col("doc_id").cast("long"), _row_key(), whole_text("text").alias("text"))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.comparing import bag, values
 from tests.shop import BEFORE, DURING, deliver, item, order
 from tillhouse.analytics import products, profile, rfm, sales, sketches
+from tillhouse.operators.association import cramers_v
 from tillhouse.operators.dedupe import keep_first
 from tillhouse.operators.joins import join_on
 from tillhouse.operators.ranges import TimeWindow
@@ -36,6 +37,15 @@ def rows_scanned(rows: DataFrame) -> list[int]:
     return [scan.metrics().apply("numOutputRows").value() for scan in scans]
 
 
+def bytes_shuffled(rows: DataFrame) -> int:
+    """How much all shuffles of a plan write. Adaptive execution has to be off, as it hides them."""
+    rows.collect()
+    steps = [rows._jdf.queryExecution().executedPlan()]
+    for step in steps:
+        steps.extend(map(step.children().apply, range(step.children().size())))
+    return sum(step.metrics().apply("shuffleBytesWritten").value() for step in steps if step.nodeName() == "Exchange")
+
+
 @pytest.fixture(autouse=True)
 def as_if_large(settings):
     """No table counts as small enough to broadcast, and partitions count as oversized early."""
@@ -71,6 +81,15 @@ def test_top_values_are_limited_before_they_are_shuffled_by_column(spark, unruly
     assert re.search(r"WindowGroupLimit .* Partial", plan.partition("Exchange")[2])
 
 
+def test_associations_of_ids_are_counted_without_shuffling_their_value_pairs(spark, settings):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    size = 30_000
+    n_values = [size * 100, size, size // 2, *[10] * 12]
+    columns = [F.pmod(F.xxhash64(F.lit(n), "id"), limit).alias(f"column_{n}") for n, limit in enumerate(n_values)]
+    table_bytes = size * len(columns) * 8
+    assert 0 < bytes_shuffled(cramers_v(spark.range(0, size, 1, 2).select(*columns))) < table_bytes
+
+
 def test_an_extract_filters_at_the_scans_and_discards_history_before_any_shuffle(spark, unruly_dir):
     raw = read_raw(spark, unruly_dir)
     keys = plan_of(extracts.touched_order_ids(raw.orders, raw.items, TimeWindow.ending_at(FIRST_RUN)))

@@ -5,6 +5,7 @@ import random
 from collections import Counter
 from datetime import timedelta
 from fractions import Fraction
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -16,6 +17,7 @@ from tests.shop import BEFORE, sale
 from tillhouse.analytics.forecast import weekly_model_uncertainty
 from tillhouse.analytics.regression import regression_coefficient_tests
 from tillhouse.analytics.sales import weekly_sales
+from tillhouse.operators import association
 from tillhouse.operators.arma import fit_arma
 from tillhouse.operators.association import cramers_v
 from tillhouse.operators.frames import literal_rows
@@ -110,6 +112,33 @@ def test_cramers_v_equals_that_of_the_contingency_table(spark):
     assert found.count() == 6
 
 
+@pytest.mark.parametrize("step", [1, -1])
+def test_cramers_v_is_exact_with_hot_and_rare_values_in_many_buckets(spark, monkeypatch, settings, step):
+    monkeypatch.setattr(association, "BUCKET_VALUES", 6000)
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "700"})
+    draw, size = random.Random(2), 9000
+    orders = draw.choices(range(-2000, 2000), k=size)
+    columns = {
+        "item": list(range(size)),
+        "basket": orders,
+        "buyer": [draw.choice((f"b{n // 2}", f"b{n // 2}", f"b{n % 1500}", "guest", None)) for n in orders],
+        "product": [draw.choice((n % 1700, draw.randrange(3000), 0, None)) for n in orders],
+        "coupon": [None if n < 3 else draw.randrange(2500) for n in range(size)],
+        "weekday": [n % 7 for n in orders],
+    }
+    names = list(columns)[::step]
+    schema = ", ".join(f"{name} {'string' if name == 'buyer' else 'int'}" for name in names)
+    rows = literal_rows(spark, zip(*map(columns.get, names), strict=True), schema).repartition(3)
+
+    def by_definition(first: list, second: list) -> float:
+        n_a, n_b, cells = Counter(first), Counter(second), Counter(zip(first, second, strict=True))
+        total = math.fsum(n * n / (n_a[a] * n_b[b]) for (a, b), n in cells.items())
+        return math.sqrt((total - 1) / (min(len(n_a), len(n_b)) - 1))
+
+    expected = {(a, b): by_definition(columns[a], columns[b]) for a, b in combinations(names, 2)}
+    assert {(a, b): v for a, b, v in bag(cramers_v(rows))} == pytest.approx(expected, rel=1e-9)
+
+
 def test_coefficient_tests_of_three_points(spark, source):
     points = [sale(n, item_price=float(n), item_unit_total=total) for n, total in enumerate([0.0, 2.0, 1.0])]
     slope = records(regression_coefficient_tests(spark, source(sales_order_item_flat=points)))[1]

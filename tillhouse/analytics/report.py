@@ -168,7 +168,9 @@ def _association_section(rows: DataFrame, percentiles: Percentiles, n_values: Ma
         if name not in percentiles:
             return F.col(name)
         value = profile.native_value(rows.schema[name])[1]
-        return sum((value > edge).cast("int") for edge in {percentiles[name][percent] for percent in DECILES})
+        edges = F.lit(sorted({percentiles[name][percent] for percent in DECILES}))
+        # Spelling out a comparison per edge would make the scan's generated code too long for the JVM to compile.
+        return F.when(value.isNotNull(), F.size(F.filter(edges, lambda edge: value > edge)))
 
     most_values_first = sorted(rows.columns, key=lambda name: 0 if name in percentiles else -n_values.get(name, 0))
     strengths = cramers_v(rows.select(*[category(name).alias(name) for name in most_values_first]))

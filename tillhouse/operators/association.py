@@ -1,39 +1,254 @@
-"""How strongly each pair of columns depends on each other, with every value a category of its own."""
+"""How strongly each pair of columns depends on each other, with every value a category of its own.
 
+For two columns, the sum of ``n(a, b)² / (n(a) n(b))`` over their value pairs is the number of values ``b`` less the
+sum of the *shortfalls* ``n(a, b) (1 - n(a, b) / n(a)) / n(b)``. An ``a`` that always has the same ``b`` has none.
+
+Ids and names make nearly a value pair per row and pair of columns, so such pairs are counted without being shuffled:
+
+1. The few frequent values of each column are counted and broadcast. Pairs of two of them combine before a shuffle.
+2. Any other pair has a rare value. A row goes once to the bucket of each of its rare values, in compressed blocks,
+   and there that value meets all other columns. Buckets are of an even size because hot values never enter them.
+3. The shortfalls of two rare values still lack ``n(b)``, and go on to the bucket of ``b`` for it.
+"""
+
+import math
+import sys
+import tempfile
+from collections.abc import Callable, Iterable, Iterator
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StructField
+
+from tillhouse.operators.frames import literal_rows, union_all
+
+# Tasks get this module's functions with their closure, so executors needn't have the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# How many values, rows times columns, a task works on at once.
+BUCKET_VALUES = 5_000_000
+
+# A value is frequent from this share of the rows on. The share falls when one value could overfill a bucket.
+FREQUENT_SHARE, LEAST_FREQUENT_SHARE = 1e-3, 1e-4
+
+_COUNTS = "a long, rank long, n long"
+_CELLS = "a long, b long, cell long, n_a long, n_b long, n long"
+_BLOCKS = "a long, bucket long, ranks binary, codes binary"
+_PARTS = "a long, b long, bucket long, amount double, codes binary, figures binary"
+_AMOUNTS = "a long, b long, amount double"
+
+# By column, the number of rows of each frequent value, indexed by its code.
+_Frequent = list[pd.Series]
+
+
+def _code(field: StructField) -> Column:
+    """A value as a long. Integers stand for themselves, which compresses better than their hashes."""
+    hashed = F.xxhash64(F.lit(0), field.name)
+    return F.coalesce(F.col(field.name).cast("long"), hashed) if isinstance(field.dataType, IntegralType) else hashed
+
+
+def _arrow_schema(schema: str) -> pa.Schema:
+    types = {"long": pa.int64(), "double": pa.float64(), "binary": pa.binary()}
+    return pa.schema([(name, types[kind]) for name, kind in map(str.split, schema.split(","))])
+
+
+def _batch(columns: Iterable, schema: str) -> pa.RecordBatch:
+    return pa.record_batch(list(columns), schema=_arrow_schema(schema))
+
+
+def _scan(coded: DataFrame, work: Callable[..., Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
+    """``mapInArrow``, with a task's output held in a temporary file until all its input is read.
+
+    A Python worker that sends much while its input is backed up can stall on its socket.
+    """
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        with tempfile.TemporaryFile() as held:
+            with pa.ipc.new_stream(held, _arrow_schema(schema)) as writer:
+                for batch in work(batches):
+                    writer.write_batch(batch)
+            held.seek(0)
+            yield from pa.ipc.open_stream(held)
+
+    return coded.mapInArrow(run, schema)
+
+
+def _pack(numbers: np.ndarray) -> bytes:
+    return numbers.nbytes.to_bytes(8) + pa.compress(numbers.tobytes(), "zstd", asbytes=True)
+
+
+def _unpack(packed: bytes, dtype: type) -> np.ndarray:
+    return np.frombuffer(pa.decompress(packed[8:], int.from_bytes(packed[:8]), "zstd"), dtype)
+
+
+def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """A task's codes by column and row, about a bucket's worth at a time."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(np.stack([column.to_numpy() for column in batch.columns]))
+        size += held[-1].size
+        if size >= BUCKET_VALUES:
+            chunk, held, size = np.hstack(held), [], 0
+            yield chunk
+    if size:
+        yield np.hstack(held)
+
+
+def _ranks(chunk: np.ndarray, known: Iterable[np.ndarray]) -> np.ndarray:
+    """The position of each code among the known ones of its column; -1 for the others."""
+    return np.stack([pd.Index(own).get_indexer(row).astype(np.int16) for own, row in zip(known, chunk, strict=True)])
+
+
+def _by_bucket(codes: np.ndarray, n_buckets: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Each bucket with the positions of its codes, equal ones side by side."""
+    buckets = pd.util.hash_array(codes) % n_buckets
+    order = np.lexsort((codes, buckets))
+    used, starts = np.unique(buckets[order], return_index=True)
+    return zip(used.tolist(), np.split(order, starts)[1:], strict=True)
+
+
+def _value_pairs(first: np.ndarray, second: np.ndarray, n_second: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The different pairs of two arrays of positions, and how often each occurs."""
+    cells, n = np.unique(first.astype(np.int64) * n_second + second, return_counts=True)
+    return *np.divmod(cells, n_second), n
+
+
+def _shortfall(n, n_a, n_b):
+    return (n_a - n) / n_a * n / n_b
+
+
+def _frequent_values(coded: DataFrame, size: int, share: float) -> _Frequent:
+    """By column, the values with at least ``share`` of the rows, or all if there are at most ``1 / share``.
+
+    A sketch that misses none of them names candidates, which are then counted exactly.
+    """
+    candidates = [np.array(codes, np.int64) for codes in coded.freqItems(coded.columns, share).first()]
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in _chunks(batches):
+            for a, ranks in enumerate(_ranks(chunk, candidates)):
+                found, n = np.unique(ranks[ranks >= 0], return_counts=True)
+                yield _batch([np.full(len(n), a), found, n], _COUNTS)
+
+    counts = [np.zeros_like(codes) for codes in candidates]
+    for a, rank, n in _scan(coded, count, _COUNTS).groupBy("a", "rank").sum("n").collect():
+        counts[a][rank] = n
+    kept = [(n >= share * size) | (n.sum() == size) for n in counts]
+    return [pd.Series(n[keep], codes[keep]) for codes, n, keep in zip(candidates, counts, kept, strict=True)]
+
+
+def _frequent_cells(batches: Iterable[pa.RecordBatch], frequent: _Frequent) -> Iterator[pa.RecordBatch]:
+    """A task's counts of the pairs of two frequent values."""
+    for chunk in _chunks(batches):
+        ranks = _ranks(chunk, [own.index for own in frequent])
+        for a, b in combinations(range(len(frequent)), 2):
+            both, n_a, n_b = (ranks[a] >= 0) & (ranks[b] >= 0), frequent[a].to_numpy(), frequent[b].to_numpy()
+            if both.any():
+                first, second, n = _value_pairs(ranks[a][both], ranks[b][both], len(n_b))
+                cell = first * len(n_b) + second
+                yield _batch([np.full(len(n), a), np.full(len(n), b), cell, n_a[first], n_b[second], n], _CELLS)
+
+
+def _blocks(batches: Iterable[pa.RecordBatch], frequent: _Frequent, n_buckets: list[int]) -> Iterator[pa.RecordBatch]:
+    """The rows with a rare value in column ``a``, by its bucket: all their ranks, and the rare codes from ``a`` on."""
+    for chunk in _chunks(batches):
+        ranks = _ranks(chunk, [own.index for own in frequent])
+        for a in range(len(frequent)):
+            rare, blocks = np.flatnonzero(ranks[a] < 0), []
+            for bucket, members in _by_bucket(chunk[a][rare], n_buckets[a]):
+                own_ranks, codes = ranks.take(rare[members], axis=1), chunk[a:].take(rare[members], axis=1)
+                blocks.append((a, bucket, _pack(own_ranks), _pack(codes[own_ranks[a:] < 0])))
+            if blocks:
+                yield _batch(zip(*blocks, strict=True), _BLOCKS)
+
+
+def _open_block(block: dict, n_columns: int) -> tuple[np.ndarray, np.ndarray]:
+    ranks = _unpack(block["ranks"], np.int16).reshape(n_columns, -1)
+    codes = np.zeros(ranks.shape, np.int64)
+    codes[block["a"] :][ranks[block["a"] :] < 0] = _unpack(block["codes"], np.int64)
+    return ranks, codes
+
+
+def _count_bucket(blocks: pa.Table, frequent: _Frequent, n_buckets: list[int]) -> pa.Table:
+    """Count a bucket's rare values against all frequent values, and against the rare ones of later columns.
+
+    A part's ``amount`` is the shortfall that is settled, and its ``figures`` those still to be divided by the counts
+    of its ``codes``. The part of a column with itself has the number of the bucket's values and their counts instead.
+    """
+    a, bucket = blocks["a"][0].as_py(), blocks["bucket"][0].as_py()
+    opened = (_open_block(block, len(frequent)) for block in blocks.to_pylist())
+    ranks, codes = map(np.hstack, zip(*opened, strict=True))
+    values, own, n_own = np.unique(codes[a], return_inverse=True, return_counts=True)
+    parts = [(a, a, bucket, len(values), _pack(values), _pack(n_own.astype(np.float64)))]
+    for b in range(len(frequent)):
+        rare, n_other = ranks[b] < 0, frequent[b].to_numpy()
+        first, second, n = _value_pairs(own[~rare], ranks[b][~rare], len(n_other))
+        margins = (n_own[first], n_other[second]) if a < b else (n_other[second], n_own[first])
+        parts.append((min(a, b), max(a, b), bucket, _shortfall(n, *margins).sum(), None, None))
+        if a < b:
+            others, other = np.unique(codes[b][rare], return_inverse=True)
+            first, second, n = _value_pairs(own[rare], other, len(others))
+            undivided = np.bincount(second, _shortfall(n, n_own[first], 1))
+            others, undivided = others[undivided > 0], undivided[undivided > 0]
+            for target, members in _by_bucket(others, n_buckets[b]):
+                parts.append((a, b, target, 0, _pack(others[members]), _pack(undivided[members])))
+    return pa.table(_batch(zip(*parts, strict=True), _PARTS))
+
+
+def _settle_bucket(table: pa.Table) -> pa.Table:
+    """The whole ``amount`` of each part that was sent to a bucket of column ``b``."""
+    parts = table.to_pylist()
+    own_counts_first = sorted((part for part in parts if part["codes"]), key=lambda part: -part["a"])
+    for part in own_counts_first:
+        codes, figures = _unpack(part["codes"], np.int64), _unpack(part["figures"], np.float64)
+        if part["a"] == part["b"]:
+            values, n_b = codes, figures
+        else:
+            part["amount"] = (figures / n_b[np.searchsorted(values, codes)]).sum()
+    return pa.table(_batch([[part[name] for part in parts] for name in ("a", "b", "amount")], _AMOUNTS))
+
+
+def _amounts(coded: DataFrame) -> DataFrame:
+    """The sum of shortfalls for the columns numbered ``a < b``, and the number of values for ``a = b``."""
+    spark, size, numbers = coded.sparkSession, coded.count(), range(len(coded.columns))
+    bucket_rows = BUCKET_VALUES / len(numbers)
+    share = max(min(FREQUENT_SHARE, bucket_rows / max(size, 1)), LEAST_FREQUENT_SHARE)
+    frequent = _frequent_values(coded, size, share)
+    bucket_loads = [(size - int(own.sum())) / bucket_rows for own in frequent]
+    n_buckets = [max(math.ceil(load), 1) for load in bucket_loads]
+    n_tasks = max(math.ceil(sum(bucket_loads)), spark.sparkContext.defaultParallelism)
+    known = spark.sparkContext.broadcast(frequent)
+
+    cells = _scan(coded, lambda batches: _frequent_cells(batches, known.value), _CELLS)
+    shortfall = _shortfall(F.sum("n"), F.col("n_a"), F.col("n_b")).alias("amount")
+    of_frequent = cells.groupBy("a", "b", "cell", "n_a", "n_b").agg(shortfall).select("a", "b", "amount")
+
+    blocks = _scan(coded, lambda batches: _blocks(batches, known.value, n_buckets), _BLOCKS)
+    by_a = blocks.repartition(n_tasks, "a", "bucket").groupBy("a", "bucket")
+    parts = by_a.applyInArrow(lambda table: _count_bucket(table, known.value, n_buckets), _PARTS)
+    of_rare = parts.repartition(n_tasks, "b", "bucket").groupBy("b", "bucket").applyInArrow(_settle_bucket, _AMOUNTS)
 
-from tillhouse.operators.frames import with_columns_once
-from tillhouse.operators.joins import join_on
+    start = [(a, b, float(len(frequent[a]) if a == b else 0)) for a in numbers for b in numbers[a:]]
+    amounts = union_all([literal_rows(spark, start, _AMOUNTS), of_frequent, of_rare])
+    return amounts.groupBy("a", "b").agg(F.sum("amount").alias("amount"))
 
 
 def cramers_v(rows: DataFrame) -> DataFrame:
     """``(column_a, column_b, cramers_v)`` for all pairs of columns, however many values they have. Null is a value.
 
     Cramér's V runs from 0 for independent columns to 1 when one determines the other, and is null if either is
-    constant. It follows from the sum of ``n(a, b)² / (n(a) n(b))`` over the value pairs that occur. Those are counted
-    as 64-bit hashes, combining repeats before the shuffle, and adding up by ``b`` then yields ``n(b)`` without a
-    second join. It is cheapest if the columns with the most values come first.
+    constant. Values other than integers are compared as 64-bit hashes. ``rows`` is read several times, so it should
+    be a stored or checkpointed table. It is cheapest if the columns with the most values come first.
     """
-    pairs = list(combinations(range(len(rows.columns)), 2))
-
-    def position(side: int) -> Column:
-        return F.from_json(F.lit(str([pair[side] for pair in pairs])), "array<int>")[F.col("pair")]
-
-    hashes = F.array(*[F.xxhash64(F.lit(number), name) for number, name in enumerate(rows.columns)])
-    coded = with_columns_once(rows, {"_codes": hashes}).select("_codes")
-    margins = coded.select(F.explode("_codes").alias("code")).groupBy("code").agg(F.count("*").alias("n_a"))
-    cells = (
-        coded.withColumn("pair", F.explode(F.from_json(F.lit(str(list(range(len(pairs))))), "array<int>")))
-        .groupBy("pair", F.col("_codes")[position(0)].alias("a"), F.col("_codes")[position(1)].alias("b"))
-        .agg(F.count("*").alias("n"))
-    )
-    share_of_a = F.col("n") / F.col("n_a")
-    by_b = join_on(cells, "a", margins, "code").groupBy("pair", "b")
-    by_b = by_b.agg((F.sum(share_of_a * F.col("n")) / F.sum("n")).alias("part"), F.sum(share_of_a).alias("a_values"))
-    fewer_values = F.least(F.rint(F.sum("a_values")), F.count("*"))
-    squared = F.try_divide(F.least(F.greatest(F.sum("part"), F.lit(1.0)), fewer_values) - 1, fewer_values - 1)
-    names = [F.lit(rows.columns)[position(side)].alias(f"column_{letter}") for side, letter in enumerate("ab")]
-    return by_b.groupBy("pair").agg(F.sqrt(squared).alias("cramers_v")).select(*names, "cramers_v")
+    amounts = _amounts(rows.select(*[_code(field).alias(f"code_{number}") for number, field in enumerate(rows.schema)]))
+    n_values = F.max(F.when(F.col("a") == F.col("b"), F.col("amount")))
+    pairs = amounts.withColumns({f"{side}_values": n_values.over(Window.partitionBy(side)) for side in "ab"})
+    fewer_values, total = F.least("a_values", "b_values"), F.col("b_values") - F.col("amount")
+    squared = F.try_divide(F.least(F.greatest(total, F.lit(1.0)), fewer_values) - 1, fewer_values - 1)
+    names = [F.lit(rows.columns)[F.col(side).cast("int")].alias(f"column_{side}") for side in "ab"]
+    return pairs.where("a < b AND a_values > 0").select(*names, F.sqrt(squared).alias("cramers_v"))

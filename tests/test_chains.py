@@ -1,16 +1,20 @@
 """The runs that chain all layers: what they keep, and what a stop leaves behind."""
 
+from datetime import timedelta
 from decimal import Decimal
 
 import pytest
 
 from tests.comparing import bag, by_key, values
-from tests.shop import BEFORE, DURING, customer, export, item, order, sale, utc
+from tests.shop import AFTER, BEFORE, DURING, customer, export, item, order, sale, utc
+from tillhouse.operators.ranges import TimeSlices, TimeWindow
+from tillhouse.plans import daily, extracts
 from tillhouse.plans.audit import AUDIT_TABLE, read_mark
 from tillhouse.plans.daily import warehouse_cumulative_run
 from tillhouse.plans.first_build import warehouse_first_build
 from tillhouse.schemas import MART_TABLE
-from tillhouse.settings import FIRST_RUN, SECOND_RUN
+from tillhouse.settings import FIRST_MARK, FIRST_RUN, SECOND_RUN
+from tillhouse.sources.inputs import read_raw
 from tillhouse.sources.tables import Warehouse
 
 NEXT_DAY = utc("2021-07-07 08:00")
@@ -42,6 +46,44 @@ def test_the_cumulative_run_keeps_every_day_and_survives_a_stop(spark, source, w
     assert read_mark(warehouse) == SECOND_RUN
 
 
+def test_items_find_stored_parents_that_the_day_s_batch_lacks(spark, source, warehouse):
+    # Made up for the test: a sku and an order number change hands on the second day, among repeats and nulls.
+    resold = item(2, 1, modified_at=NEXT_DAY)
+    folder = source(
+        stored_customer=[customer(1), customer(None)],
+        sales_order_item_flat=[sale(9), sale(9), sale(None), sale(4, order_id=None), sale(5, product_name=None)],
+        raw_customer=[customer(2), customer(2), customer(3, email=None)],
+        raw_salesorder=[order(1), order(2, 2, order_number="N1", modified_at=NEXT_DAY)]
+        + [order(3, 3, modified_at=NEXT_DAY), order(None, modified_at=NEXT_DAY)],
+        raw_salesorderitem=[item(1, 1, modified_at=DURING), resold, resold]
+        + [item(3, 2, 2, product_sku="S1", modified_at=AFTER), item(4, 3), item(5, 2, 5, product_name=None)]
+        + [item(6, None, modified_at=NEXT_DAY), item(None, 2)],
+    )
+    mart = warehouse_cumulative_run(spark, folder, warehouse.root)
+    merged = {(1, 1, 1, 1): 1, (2, 1, 1, 1): 1, (3, 2, 2, 2): 1}
+    kept = {(9, 9, 1, 1): 2, (None, None, 1, 1): 1, (4, None, 1, 1): 1, (5, 5, 1, 1): 1}
+    assert bag(mart, "item_id", "order_id", "customer_id", "product_id") == merged | kept
+    assert values(warehouse.table("ods.salesorderitem").read(), "item_id") == [1, 2, 3]
+
+
+def test_each_day_has_the_same_changes_in_tables_narrowed_to_several_days(spark, unruly_dir):
+    raw, span = read_raw(spark, unruly_dir), TimeWindow(FIRST_MARK, SECOND_RUN)
+    narrowed = extracts.narrowed_to(raw, span)
+    for day in TimeSlices(span, timedelta(days=1)):
+        expected = [bag(rows) for rows in extracts.changed_pairs(raw.orders, raw.items, day)]
+        assert all(expected)
+        assert [bag(rows) for rows in extracts.changed_pairs(narrowed.orders, narrowed.items, day)] == expected
+
+
+def test_a_long_backlog_is_scanned_a_week_at_a_time_and_merged_day_by_day(spark, empty_dir, monkeypatch):
+    merges, backlog = [], TimeWindow(FIRST_MARK, FIRST_MARK + timedelta(days=15, hours=6))
+    monkeypatch.setattr(daily, "narrowed_to", lambda raw, span: span)
+    monkeypatch.setattr(daily, "merge_window", lambda span, warehouse, day, pattern: merges.append((span, day)))
+    warehouse_cumulative_run(spark, empty_dir, run_time=backlog.end)
+    assert [day for _, day in merges] == list(TimeSlices(backlog, timedelta(days=1)))
+    assert all(span.covers(day) for span, day in merges) and len(dict(merges)) == 3
+
+
 def test_a_failed_stage_of_the_first_build_stops_the_later_ones(
     spark, source, warehouse, tmp_path, stop_before_publishing
 ):

@@ -1,6 +1,7 @@
 """The properties of the physical plans on which large tables depend."""
 
 import re
+from collections.abc import Callable
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -15,10 +16,10 @@ from tillhouse.operators.association import cramers_v
 from tillhouse.operators.dedupe import keep_first
 from tillhouse.operators.joins import join_on
 from tillhouse.operators.ranges import TimeWindow
-from tillhouse.plans import cleansing, extracts, landing, mart, source_load
+from tillhouse.plans import cleansing, daily, extracts, landing, mart, source_load
 from tillhouse.quality import reports
 from tillhouse.schemas import ORDER
-from tillhouse.settings import FIRST_RUN
+from tillhouse.settings import FIRST_RUN, SECOND_RUN
 from tillhouse.sources.exports import parse_lines, read_export
 from tillhouse.sources.inputs import read_mart, read_raw
 
@@ -46,6 +47,27 @@ def bytes_shuffled(rows: DataFrame) -> int:
     return sum(step.metrics().apply("shuffleBytesWritten").value() for step in steps if step.nodeName() == "Exchange")
 
 
+@pytest.fixture
+def scans_of(spark, monkeypatch) -> Callable[[str], int]:
+    """Counts the file scans, in all plans that are checkpointed, collected or written, whose path holds a text."""
+    frame, paths = type(spark.range(0)), []
+
+    def noting(action: Callable) -> Callable:
+        def run(rows: DataFrame):
+            leaves = rows._jdf.queryExecution().sparkPlan().collectLeaves()
+            for leaf in map(leaves.apply, range(leaves.size())):
+                if leaf.nodeName().startswith("Scan parquet"):
+                    paths.append(leaf.relation().location().rootPaths().mkString(" "))
+            return action(rows)
+
+        return run
+
+    monkeypatch.setattr(frame, "checkpoint", noting(frame.checkpoint))
+    monkeypatch.setattr(frame, "collect", noting(frame.collect))
+    monkeypatch.setattr(frame, "write", property(noting(frame.write.fget)))
+    return lambda text: sum(text in path for path in paths)
+
+
 @pytest.fixture(autouse=True)
 def as_if_large(settings):
     """No table counts as small enough to broadcast, and partitions count as oversized early."""
@@ -118,6 +140,17 @@ def test_both_extracts_of_a_window_come_from_stored_candidates(spark, unruly_dir
         assert "FileScan" not in plan_of(rows)
 
 
+@pytest.mark.parametrize(("run_time", "parent_scans"), [(FIRST_RUN, 1), (SECOND_RUN, 4)])
+def test_a_cumulative_run_shares_source_scans_and_reuses_merged_parents(
+    spark, unruly_dir, scans_of, run_time, parent_scans
+):
+    daily.warehouse_cumulative_run(spark, unruly_dir, run_time=run_time)
+    # One scan finds the touched orders, and one their rows.
+    assert (scans_of("raw_salesorder."), scans_of("raw_salesorderitem.")) == (2, 2)
+    # Each day audits the tables; the second also compares its batch with them and rewrites them.
+    assert (scans_of("ods/salesorder/"), scans_of("ods/product/")) == (parent_scans, parent_scans)
+
+
 def test_export_lines_are_judged_by_their_keys_alone(spark, unruly_dir):
     parsed = parse_lines(read_export(spark, unruly_dir, "salesorder"), ORDER).checkpoint()
     plan = plan_of(source_load.judge_keys(parsed, "salesorder", None))

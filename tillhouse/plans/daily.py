@@ -9,6 +9,7 @@ from tillhouse.functions.text import DIRT_PATTERN
 from tillhouse.operators.ranges import TimeSlices, TimeWindow
 from tillhouse.plans.audit import read_mark, record_loads, store_mark
 from tillhouse.plans.cleansing import CleansedTables, cleanse
+from tillhouse.plans.extracts import narrowed_to
 from tillhouse.plans.landing import land_window, load_window
 from tillhouse.plans.mart import flatten, load_mart
 from tillhouse.plans.merging import merge_into_mart, stored_near, taken_over
@@ -22,6 +23,9 @@ from tillhouse.sources.inputs import RawTables, read_raw
 from tillhouse.sources.storage import checkpointed
 from tillhouse.sources.tables import Warehouse
 
+# How many outstanding windows share a scan of the source. Each reads what it found for all of them, so they are few.
+WINDOWS_PER_SCAN = 7
+
 
 def warehouse_daily_run(
     spark: SparkSession,
@@ -53,12 +57,12 @@ def merge_window(raw: RawTables, warehouse: Warehouse, window: TimeWindow, patte
     spark, mart = warehouse.spark, warehouse.table(MART_TABLE)
     cleansed = cleanse(land_window(raw, warehouse, window, advance_mark=False), pattern).by_name()
     batches = concurrently(spark, {name: partial(checkpointed, rows) for name, rows in cleansed.items()})
-    items = merge_cleansed(CleansedTables(*batches.values()), warehouse)["salesorderitem"].batch
+    merged = merge_cleansed(CleansedTables(*batches.values()), warehouse)
 
-    orders = checkpointed(stored_near(warehouse.table("ods.salesorder"), items, "order_id"))
+    products, orders = (merged[name].outcome.drop("action") for name in ("product", "salesorder"))
     customers = stored_near(warehouse.table("ods.customer"), orders, "customer_id")
-    products = stored_near(warehouse.table("ods.product"), items, "product_id")
-    merge_into_mart(mart, flatten(CleansedTables(customers, products, orders, items)))
+    items = merged["salesorderitem"]
+    merge_into_mart(mart, flatten(CleansedTables(customers, products, orders, items.batch)), items.batch_keys)
 
     findings = collect_findings(standing_report(read_cleansed(warehouse).by_name()), "ods")
     findings |= collect_findings(standing_report({"sales_order_item_flat": mart.read()}), "dm")
@@ -88,6 +92,10 @@ def warehouse_cumulative_run(
     latest = TimeWindow.ending_at(run_time, interval_days)
     mark = read_mark(warehouse) or min(FIRST_MARK, latest.start)
     outstanding = latest if mark == latest.end else TimeWindow(mark, max(mark, latest.end))
-    for window in TimeSlices(outstanding, timedelta(days=interval_days)):
-        merge_window(raw, warehouse, window, pattern)
+    interval = timedelta(days=interval_days)
+    for span in TimeSlices(outstanding, WINDOWS_PER_SCAN * interval):
+        windows = TimeSlices(span, interval)
+        source = narrowed_to(raw, span) if len(windows) > 1 else raw
+        for window in windows:
+            merge_window(source, warehouse, window, pattern)
     return mart.read()

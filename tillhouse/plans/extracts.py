@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators.joins import KeyFilter, join_on, look_up, narrow_to_keys
 from tillhouse.operators.ranges import TimeSlices, TimeWindow
 from tillhouse.session import concurrently
+from tillhouse.sources.inputs import RawTables
 from tillhouse.sources.storage import checkpointed
 
 
@@ -97,6 +98,11 @@ def changed_pairs_by_slice(orders: DataFrame, items: DataFrame, slices: TimeSlic
     )
 
 
+def narrowed_to(raw: RawTables, window: TimeWindow) -> RawTables:
+    """The tables without most of their history. Any part of the window has the same changed pairs in them."""
+    return RawTables(raw.customers, *_stored_candidates(raw.orders, raw.items, window))
+
+
 def whole_order_items(orders: DataFrame, items: DataFrame, window: TimeWindow) -> DataFrame:
     """Every item row of a touched order, unchanged siblings and repeats included."""
     return look_up(items, "order_id", _touched(orders, items, window), "order_id")

@@ -18,13 +18,18 @@ from tillhouse.sources.tables import Table
 
 @dataclass(frozen=True)
 class Merged:
-    """A table after a merge, and the ``batch`` as it is stored now, with the ``action`` taken on each row."""
+    """A table after a merge. ``outcome`` holds its rows that pass ``batch_keys``, with the ``action`` taken on each."""
 
     table: Table
     key: list[str]
-    batch: DataFrame
+    outcome: DataFrame
     batch_keys: KeyFilter
 
+    @property
+    def batch(self) -> DataFrame:
+        """The batch as it is stored now, with the ``action`` taken on each row."""
+        return self.outcome.where(F.col("action") != "kept")
+
     def with_actions(self) -> DataFrame:
         """The whole table with every row's ``action``. Actions aren't stored: rows outside the batch are ``kept``."""
         near, far = self.batch_keys.split(self.table.read(), self.key[0])
@@ -50,19 +55,24 @@ def stored_near(table: Table, children: DataFrame, foreign_key: str) -> DataFram
     return read_near(table, table.live_folders(), table.schema.names[0], KeyFilter(children, foreign_key))
 
 
-def merge_into(table: Table, batch: DataFrame, key: Sequence[str], **rules) -> Merged:
-    """Upsert a checkpointed ``batch`` of one row per key by the ``rules`` of ``merge``.
+def merge_into(
+    table: Table, batch: DataFrame, key: Sequence[str], batch_keys: KeyFilter | None = None, **rules
+) -> Merged:
+    """Upsert a ``batch`` of one row per key by the ``rules`` of ``merge``.
 
     Only id ranges with an inserted or updated row are rewritten, so the same batch again writes nothing.
+    ``batch_keys`` has to pass every leading id of the batch, which is then read only once; without it the batch should
+    be checkpointed. The stored rows of any other ids that it passes are in the outcome too, as ``kept``.
     """
-    key, folders, batch_keys = list(key), table.live_folders(), KeyFilter(batch, key[0])
+    key, folders, batch_keys = list(key), table.live_folders(), batch_keys or KeyFilter(batch, key[0])
     rivals = read_near(table, folders, key[0], batch_keys)
-    outcome = checkpointed(merge(rivals, batch, key, **rules).where(F.col("action") != "kept"))
-    changes = outcome.where(F.col("action") != "unchanged").drop("action")
+    outcome = checkpointed(merge(rivals, batch, key, **rules))
+    changes = outcome.where(F.col("action").isin("inserted", "updated")).drop("action")
     rewrite_ranges(table, folders, key[0], changes, lambda rows: changes.union(rows.join(changes, key, "left_anti")))
     return Merged(table, key, outcome, batch_keys)
 
 
-def merge_into_mart(mart: Table, flattened: DataFrame) -> Merged:
-    """Upsert mart rows by item and order, comparing amounts in cents."""
-    return merge_into(mart, checkpointed(flattened), MART_KEY, compare_as=dict.fromkeys(MART_AMOUNTS, to_cents))
+def merge_into_mart(mart: Table, flattened: DataFrame, item_ids: KeyFilter | None = None) -> Merged:
+    """Upsert mart rows by item and order, comparing amounts in cents. ``item_ids`` has to pass all their items."""
+    batch = flattened if item_ids else checkpointed(flattened)
+    return merge_into(mart, batch, MART_KEY, item_ids, compare_as=dict.fromkeys(MART_AMOUNTS, to_cents))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.dedupe import keep_latest
 from tillhouse.operators.frames import literal_rows, union_tagged, with_zero_counts
+from tillhouse.operators.joins import KeyFilter
 from tillhouse.operators.merge import MERGE_ACTIONS
 from tillhouse.operators.ranges import as_instant
 from tillhouse.plans import cleansing
@@ -38,23 +39,32 @@ SKIPPED = "skipped"
 _PRESERVED = {"salesorder": ("created_at",)}
 
 
-def _merge(warehouse: Warehouse, name: str, batch: DataFrame) -> Merged:
-    return merge_into(warehouse.table(f"ods.{name}"), batch, [ID_COLUMN[name]], preserve=_PRESERVED.get(name, ()))
+def _merge(warehouse: Warehouse, name: str, batch: DataFrame, batch_keys: KeyFilter | None = None) -> Merged:
+    table = warehouse.table(f"ods.{name}")
+    return merge_into(table, batch, [ID_COLUMN[name]], batch_keys, preserve=_PRESERVED.get(name, ()))
 
 
 def merge_cleansed(batch: CleansedTables, warehouse: Warehouse) -> dict[str, Merged]:
-    """Merge checkpointed batches, parents first, without the orders and items whose parent isn't stored by then."""
-    parents = {"customer": batch.customers, "product": batch.products}
-    merged = concurrently(warehouse.spark, {name: partial(_merge, warehouse, name, parents[name]) for name in parents})
+    """Merge checkpointed batches, parents first, without the orders and items whose parent isn't stored by then.
 
-    def merge_with_parents(name: str, marked: DataFrame) -> None:
-        merged[name] = _merge(warehouse, name, checkpointed(marked.where(F.isnull("missing")).drop("missing")))
+    The outcomes of products and orders include every stored one that an item of the batch points to, so neither
+    table has to be read again for the items.
+    """
+    product_ids = KeyFilter(batch.products.select("product_id").union(batch.items.select("product_id")), "product_id")
+    order_ids = KeyFilter(batch.orders.select("id").union(batch.items.select("order_id")), "id")
+    steps = {
+        "customer": partial(_merge, warehouse, "customer", batch.customers),
+        "product": partial(_merge, warehouse, "product", batch.products, product_ids),
+    }
+    merged = concurrently(warehouse.spark, steps)
+
+    def merge_with_parents(name: str, marked: DataFrame, ids: KeyFilter) -> None:
+        merged[name] = _merge(warehouse, name, marked.where(F.isnull("missing")).drop("missing"), ids)
 
     customers = stored_near(merged["customer"].table, batch.orders, "customer_id")
-    merge_with_parents("salesorder", cleansing.mark_orphan_orders(batch.orders, customers))
-    orders = stored_near(merged["salesorder"].table, batch.items, "order_id")
-    products = stored_near(merged["product"].table, batch.items, "product_id")
-    merge_with_parents("salesorderitem", cleansing.mark_orphan_items(batch.items, orders, products))
+    merge_with_parents("salesorder", cleansing.mark_orphan_orders(batch.orders, customers), order_ids)
+    items = cleansing.mark_orphan_items(batch.items, merged["salesorder"].outcome, merged["product"].outcome)
+    merge_with_parents("salesorderitem", items, KeyFilter(batch.items, "item_id"))
     return merged
 
 

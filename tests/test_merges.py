@@ -1,5 +1,6 @@
 """Cumulative loads, and jobs that change how a table is stored."""
 
+import json
 from collections import Counter
 from datetime import date
 from pathlib import Path
@@ -116,6 +117,42 @@ def test_an_item_that_moved_stays_under_its_old_order_in_the_mart(spark, source)
     assert by_key(upserts.upsert_mart(spark, folder), "order_id", "action") == {1: "kept", 2: "inserted"}
 
 
+def mart_audit(warehouse) -> dict[str, int]:
+    return json.loads(by_key(warehouse.table(AUDIT_TABLE).read(), "table_name", "data_quality")[MART_TABLE])
+
+
+def test_stored_mart_rows_with_nulls_or_repeats_are_returned_and_audited(spark, source, warehouse):
+    # Made up for the test: a stored mart that breaks its own rules, with one row in a range that the batch misses.
+    distant = 3 << RANGE_BITS
+    matched = [sale(1, item_price=10.001), sale(2, product_name=None)] * 2
+    others = [sale(None), sale(1, order_id=None), sale(3, order_id=8), sale(3, order_id=8)]
+    folder = source(
+        sales_order_item_flat=[*matched, *others, sale(distant, item_price=-1.0)],
+        raw_customer=[customer(1)],
+        raw_salesorder=[order(n) for n in (1, 2, 3)],
+        raw_salesorderitem=[item(n, n) for n in (1, 2, 3, 3, None)],
+    )
+    assert bag(upserts.upsert_mart(spark, folder, warehouse.root), "item_id", "order_id", "item_price", "action") == {
+        (1, 1, 10.0, "unchanged"): 2,
+        (2, 2, 10.0, "updated"): 2,
+        (3, 3, 10.0, "inserted"): 1,
+        (None, None, 10.0, "kept"): 1,
+        (1, None, 10.0, "kept"): 1,
+        (3, 8, 10.0, "kept"): 2,
+        (distant, distant, -1.0, "kept"): 1,
+    }
+    counts = {name: count for name, count in mart_audit(warehouse).items() if count}
+    assert counts == {"inserted": 1, "updated": 2, "unchanged": 2, "kept": 5, "row_count": 10, "item_price_negative": 1}
+
+
+@pytest.mark.parametrize("n_stored", [0, 2])
+def test_an_empty_batch_keeps_the_mart_and_audits_every_count(spark, source, warehouse, n_stored):
+    folder = source(sales_order_item_flat=[sale(n) for n in range(n_stored)])
+    assert values(upserts.upsert_mart(spark, folder, warehouse.root), "action") == ["kept"] * n_stored
+    counts = mart_audit(warehouse)
+    assert (counts.pop("kept"), counts.pop("row_count"), list(counts.values())) == (n_stored, n_stored, [0] * 11)
+
+
 def test_hash_partitions_are_even_and_lose_no_row(spark, data_dir):
     folder = str(data_dir / "sf0.1")
     partitioned = maintenance.mart_hash_partition(spark, folder)

@@ -16,7 +16,7 @@ from tillhouse.operators.association import cramers_v
 from tillhouse.operators.dedupe import keep_first
 from tillhouse.operators.joins import join_on
 from tillhouse.operators.ranges import TimeWindow
-from tillhouse.plans import cleansing, daily, extracts, landing, mart, source_load
+from tillhouse.plans import cleansing, daily, extracts, landing, mart, source_load, upserts
 from tillhouse.quality import reports
 from tillhouse.schemas import ORDER
 from tillhouse.settings import FIRST_RUN, SECOND_RUN
@@ -151,6 +151,12 @@ def test_a_cumulative_run_shares_source_scans_and_reuses_merged_parents(
     assert (scans_of("ods/salesorder/"), scans_of("ods/product/")) == (parent_scans, parent_scans)
 
 
+def test_a_mart_upsert_scans_what_it_wrote_once_and_does_not_join_it_to_the_batch_again(spark, unruly_dir, scans_of):
+    plan = plan_of(upserts.upsert_mart(spark, unruly_dir))
+    assert scans_of("dm/sales_order_item_flat/00000002") == 1
+    assert plan.count("FileScan") == 1 and "hashpartitioning(item_id" not in plan
+
+
 def test_export_lines_are_judged_by_their_keys_alone(spark, unruly_dir):
     parsed = parse_lines(read_export(spark, unruly_dir, "salesorder"), ORDER).checkpoint()
     plan = plan_of(source_load.judge_keys(parsed, "salesorder", None))

upsert_mart: read the merged table once instead of four times

Symptom: After writing the mart, the job scanned it twice for the audit and twice for its result, and joined it to the batch again to find kept rows that the merge had already found.
Evidence: With 1,543,115 merged rows, those four scans were 6,172,460 of the 11,870,984 rows read, and building the result shuffled 122 of the job's 824 MB.
Fix: One scan counts both the quality checks and the kept rows. The result is the merge's own outcome plus the stored rows it never met, read from the earlier files, so use it before removing superseded writes. The other upsert jobs share these helpers.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1269 -> 1146 s, shuffle 8.65 -> 7.39 GB, spill 0.00 -> 0.00 GB, read 4.35 -> 2.85 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 218 -> 218 MB; at 6 GB of input CPU 5256 -> 4773 s, shuffle 62.66 -> 49.97 GB, spill 0.00 -> 0.00 GB, read 26.40 -> 17.13 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 672 -> 672 MB; with hot keys, at 1 GB of input CPU 1107 -> 1115 s, shuffle 8.18 -> 7.03 GB, spill 0.00 -> 0.00 GB, read 4.14 -> 2.77 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 252 -> 252 MB.

@@ -1,14 +1,15 @@
 """Merging a batch into a stored table at a cost that follows the batch, not the table."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import to_cents
 from tillhouse.operators.joins import KeyFilter
 from tillhouse.operators.merge import merge
+from tillhouse.quality.counting import count_where
 from tillhouse.schemas import MART_AMOUNTS, MART_KEY
 from tillhouse.sources.id_ranges import read_near, rewrite_ranges, store_in_ranges
 from tillhouse.sources.inputs import find_input
@@ -22,6 +23,7 @@ class Merged:
 
     table: Table
     key: list[str]
+    folders_before: list[str]
     outcome: DataFrame
     batch_keys: KeyFilter
 
@@ -31,15 +33,19 @@ class Merged:
         return self.outcome.where(F.col("action") != "kept")
 
     def with_actions(self) -> DataFrame:
-        """The whole table with every row's ``action``. Actions aren't stored: rows outside the batch are ``kept``."""
-        near, far = self.batch_keys.split(self.table.read(), self.key[0])
-        kept = far.unionByName(near.join(self.batch, self.key, "left_anti"))
-        return self.batch.unionByName(kept.withColumn("action", F.lit("kept")))
+        """The whole table with every row's ``action``. Actions aren't stored: rows outside the batch are ``kept``.
 
-    def action_counts(self) -> DataFrame:
-        """``(action, n_rows)``, to be added up per action."""
+        The rows beyond the outcome are read from the files before the merge, which spares scanning what it inserted.
+        So use the result before those files are removed as superseded.
+        """
+        _, far = self.batch_keys.split(self.table.read_folders(self.folders_before), self.key[0])
+        return self.outcome.unionByName(far.withColumn("action", F.lit("kept")))
+
+    def action_counts(self, checks: Mapping[str, Column] | None = None) -> DataFrame:
+        """``(action, n_rows)``, to be added up per action. The same scan of the table counts ``checks`` by name."""
         in_batch = self.batch.select(F.explode(F.create_map("action", F.lit(1), F.lit("kept"), F.lit(-1))))
-        return in_batch.union(self.table.read().select(F.lit("kept"), F.lit(1))).toDF("action", "n_rows")
+        in_table = count_where(self.table.read(), {"kept": F.lit(True), **(checks or {})})
+        return in_batch.union(in_table).toDF("action", "n_rows")
 
 
 def taken_over(table: Table, source_dir: str, input_name: str) -> Table:
@@ -69,7 +75,7 @@ def merge_into(
     outcome = checkpointed(merge(rivals, batch, key, **rules))
     changes = outcome.where(F.col("action").isin("inserted", "updated")).drop("action")
     rewrite_ranges(table, folders, key[0], changes, lambda rows: changes.union(rows.join(changes, key, "left_anti")))
-    return Merged(table, key, outcome, batch_keys)
+    return Merged(table, key, folders, outcome, batch_keys)
 
 
 def merge_into_mart(mart: Table, flattened: DataFrame, item_ids: KeyFilter | None = None) -> Merged:

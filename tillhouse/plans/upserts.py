@@ -23,7 +23,6 @@ from tillhouse.plans.cleansing import CleansedTables
 from tillhouse.plans.mart import flatten
 from tillhouse.plans.merging import Merged, merge_into, merge_into_mart, stored_near, taken_over
 from tillhouse.plans.ods import cleansed_input
-from tillhouse.quality.counting import count_where
 from tillhouse.quality.rules import collect_findings, standing_checks
 from tillhouse.schemas import ID_COLUMN, MART_TABLE
 from tillhouse.session import concurrently
@@ -163,8 +162,8 @@ def upsert_mart(
     warehouse = Warehouse(spark, warehouse_dir)
     table = taken_over(warehouse.table(MART_TABLE), source_dir, "sales_order_item_flat")
     merged, mart = merge_into_mart(table, flatten(cleansed_input(spark, source_dir))), table.read()
-    actions = with_zero_counts(merged.action_counts(), literal_rows(spark, zip(MERGE_ACTIONS), "action string"))
-    findings = count_where(mart, standing_checks("sales_order_item_flat", mart)).union(actions)
+    counts = merged.action_counts(standing_checks("sales_order_item_flat", mart))
+    findings = with_zero_counts(counts, literal_rows(spark, zip(MERGE_ACTIONS), "action string"))
     record_loads(warehouse, run_time, {MART_TABLE: dict(sorted(findings.collect()))})
     return merged.with_actions()
 
